@@ -1,0 +1,100 @@
+"""Upserts on plain Parquet: a batch writes only the rows that it touches, and the newest row of a key wins."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from caretrail.operators.joins import can_broadcast
+from caretrail.operators.ordering import first_per_key
+from caretrail.session import cached
+from caretrail.sources.versions import Versions, version_number
+
+COMPACT_AFTER = 16
+
+
+class KeyedTable:
+    """A table with one row per key, kept in the versions of an output. A null key is a key like any other.
+
+    Every writing method takes the ``folder`` of a version that is being published, so several tables can
+    change together. Once ``compact_after`` batches have piled up, a full snapshot is written as well.
+    """
+
+    def __init__(self, versions: Versions, name: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER):
+        self.versions = versions
+        self.name = name
+        self.keys = list(keys)
+        self.compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        parts = self._parts()
+        if not parts:
+            raise FileNotFoundError(f"{self.versions.path} has no {self.name} table yet")
+        return self._current(parts)
+
+    def upsert(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
+        path = f"{folder}/{self.name}/changes"
+        rows.withColumn("_version", F.lit(version_number(folder))).write.parquet(path)
+        parts = self._parts()
+        if len(parts) >= self.compact_after:
+            snapshot = self._current([*parts, path]).withColumn("_version", F.lit(version_number(folder)))
+            snapshot.write.parquet(f"{folder}/{self.name}/snapshot")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+        """Upsert ``combine`` of the new rows and the stored rows with their keys, which are marked ``is_stored``."""
+        parts = self._parts()
+        if not parts:
+            return self.upsert(combine(rows.withColumn("is_stored", F.lit(False))), folder)
+        with cached(rows) as new:
+            versioned = StructType([*new.schema, StructField("_version", IntegerType())])
+            stored = self._newest(self._join_keys(new.sparkSession.read.schema(versioned).parquet(*parts), new, "semi"))
+            both = new.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+            return self.upsert(combine(both), folder)
+
+    def keep_first(self, rows: DataFrame, order_by: str, folder: str) -> DataFrame:
+        """Keep the row with the lowest ``order_by`` for each key, and return what that changed.
+
+        A row that took the lead has ``weight`` 1 and the row that it displaced has -1, so totals over the
+        table can be kept current without reading it again.
+        """
+        row = F.struct(order_by, *rows.drop(order_by, *self.keys).columns)
+
+        def leaders(both: DataFrame) -> DataFrame:
+            contest = both.groupBy(self.keys).agg(
+                F.min(row).alias("first"), F.min(F.when(F.col("is_stored"), row)).alias("_displaced")
+            )
+            return contest.where(~F.col("first").eqNullSafe(F.col("_displaced"))).select(*self.keys, "first.*", "_displaced")
+
+        changes = self.merge(rows, leaders, folder)
+        displaced = changes.dropna(subset="_displaced").select(*self.keys, "_displaced.*", F.lit(-1).alias("weight"))
+        return changes.select(*rows.columns, F.lit(1).alias("weight")).unionByName(displaced)
+
+    def _parts(self) -> list[str]:
+        """The newest snapshot, if there is one, and the changes after it."""
+        snapshot = self.versions.published(f"{self.name}/snapshot")[-1:]
+        since = version_number(snapshot[0]) if snapshot else 0
+        changes = self.versions.published(f"{self.name}/changes")
+        return snapshot + [path for path in changes if version_number(path) > since]
+
+    def _current(self, parts: list[str]) -> DataFrame:
+        """The oldest part is the large one, and is filtered rather than aggregated."""
+        spark = self.versions.spark
+        rows = spark.read.parquet(parts[0])
+        if parts[1:]:
+            changes = spark.read.schema(rows.schema).parquet(*parts[1:])
+            rows = self._join_keys(rows, changes, "anti").drop("_version").unionByName(self._newest(changes))
+        return rows.drop("_version", "_displaced")
+
+    def _newest(self, versioned: DataFrame) -> DataFrame:
+        return first_per_key(versioned, self.keys, ["_version"], reverse=True).drop("_version")
+
+    def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        keys = other.select([F.col(key).alias(f"_{key}") for key in self.keys])
+        same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        return rows.join(F.broadcast(keys) if can_broadcast(keys) else keys, same, how)
