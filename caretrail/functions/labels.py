@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretrail.functions.text import as_column, trim_white_space
+from caretrail.functions.columns import as_column
+from caretrail.functions.text import trim_white_space
 
 Grouping = Mapping[str, Sequence[str]]
 

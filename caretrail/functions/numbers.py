@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from caretrail.functions.text import as_column
+from caretrail.functions.columns import as_column
 
 
 def share_within(measure: str, *keys: str) -> Column:

@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import as_column
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}:\d{2}"
 
 
-def as_column(column: Column | str) -> Column:
-    """A column given either as itself or by name."""
-    return F.col(column) if isinstance(column, str) else column
-
+def trim_white_space(text: Column | str) -> Column:
+    """Trim tabs and line breaks as well as the spaces that Spark's ``trim`` removes.
 
-def or_blank(text: Column | str) -> Column:
-    """The text, with ``''`` for null, so that missing values form a visible group."""
-    return F.coalesce(text, F.lit(""))
+    Trimming a set of characters is slow, so text that starts and ends above the space skips it.
+    """
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return F.when((text >= "!") & (last_byte > F.lit(b" ")), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def trim_white_space(text: Column | str) -> Column:
-    """Trim tabs and line breaks as well as the spaces that Spark's ``trim`` removes."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def without_suffix(text: Column | str, suffix: str) -> Column:
+    """The text without one final ``suffix``."""
+    text = as_column(text)
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
 
 
 def split_list(text: Column | str) -> Column:

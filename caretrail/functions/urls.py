@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretrail.functions.text import as_column, trim_white_space
+from caretrail.functions.columns import as_column
+from caretrail.functions.text import trim_white_space, without_suffix
 
 # Brands whose professional site is on a host such as hcp.<brand>, in order of precedence.
 HCP_BRANDS = ("zuvrelix", "qorvantyl")
@@ -22,13 +23,22 @@ URL_NOISE = ("http://", "https://", "www.")
 _HCP_WORD = "(?<![a-z])hcp(?![a-z])"
 
 
-def clean_url(url: Column | str) -> Column:
-    """The URL in lower case, without scheme, ``www.``, one final slash and outer white space; null if empty."""
+def bare_url(url: Column | str) -> Column:
+    """The URL in lower case, without any scheme or ``www.``."""
     text = F.lower(url)
     for noise in URL_NOISE:
         text = F.replace(text, F.lit(noise))
-    text = F.when(text.endswith("/"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return F.nullif(trim_white_space(text), F.lit(""))
+    return text
+
+
+def tidy_url(bare: Column | str) -> Column:
+    """A bare URL without one final slash and then without outer white space; null if nothing is left."""
+    return F.nullif(trim_white_space(without_suffix(bare, "/")), F.lit(""))
+
+
+def clean_url(url: Column | str) -> Column:
+    """The form in which URLs are compared: ``HTTPS://www.Brand.example/`` gives ``brand.example``."""
+    return tidy_url(bare_url(url))
 
 
 def site_root(clean: Column | str, hcp_brands: Sequence[str] = HCP_BRANDS) -> Column:

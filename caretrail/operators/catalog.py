@@ -2,8 +2,8 @@
 
 A page view belongs to the entries of its site root that list its section, or to all entries of the root
 if none does. That set of entries is its *route*. Routes are worked out once, on the catalog, so matching
-takes two equality lookups per page view, and a report that needs only a summary of a route (its first
-entry, its size) gets it without multiplying page views.
+takes only equality lookups, and a report that needs just a summary of a route (its first entry, its size)
+gets it without multiplying page views.
 """
 
 from __future__ import annotations
@@ -14,21 +14,24 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.functions.labels import PHARMA_CATEGORY
-from caretrail.functions.urls import HCP_BRANDS, clean_url, site_root, site_section
+from caretrail.functions.urls import HCP_BRANDS, bare_url, site_root, site_section, tidy_url
 from caretrail.operators.joins import join_lookup
-from caretrail.operators.ordering import first_per_key
 from caretrail.operators.reshape import with_column_once
 
 VIEW_COLUMNS = ["event_id", "dg_id", "session_id", "event_ts", "url"]
 SITE_ATTRIBUTES = ["site_category", "site_sub_category", "disease_category", "disease", "pharma_firm"]
 ENTRY_COLUMNS = ["url_category_id", "category_url", *SITE_ATTRIBUTES]
 
+ROUTE = ["root", "section"]
+WHOLE_ROOT = ""
+
 
 def with_url_keys(df: DataFrame, url: str = "url", hcp_brands: Sequence[str] = HCP_BRANDS) -> DataFrame:
     """Add the ``clean_url`` and the site ``root`` of a column of raw URLs."""
-    cleaned = with_column_once(df, "clean_url", clean_url(url))
-    return with_column_once(cleaned, "root", site_root("clean_url", hcp_brands))
+    cleaned = with_column_once(df.withColumn("clean_url", bare_url(url)), "clean_url", tidy_url("clean_url"))
+    return cleaned.withColumn("root", site_root("clean_url", hcp_brands))
 
 
 class SiteCatalog:
@@ -45,15 +48,18 @@ class SiteCatalog:
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The rows that page views are matched to: the first listing of each clean URL."""
-        listed = self.keyed.dropna(subset="clean_url").withColumnRenamed("url", "category_url")
-        firsts = listed.groupBy("clean_url", "root")
-        return firsts.agg(*[F.min_by(name, "url_category_id").alias(name) for name in ENTRY_COLUMNS])
+        """The rows that page views are matched to: the first listing of each clean URL.
+
+        They are partitioned by root, so that nothing derived from them needs another shuffle.
+        """
+        listed = self.keyed.where(present("clean_url")).withColumnRenamed("url", "category_url").repartition("root")
+        firsts = [F.min_by(name, "url_category_id").alias(name) for name in ENTRY_COLUMNS]
+        return listed.groupBy("root", "clean_url").agg(*firsts).withColumn("section", site_section("clean_url"))
 
     @cached_property
     def routes(self) -> DataFrame:
-        """Each entry twice: on the ``route`` of its section, and on the fallback route of its whole root."""
-        return self.entries.select(F.explode(F.array(_section_route(), "root")).alias("route"), *ENTRY_COLUMNS)
+        """Each entry twice: on the route of its ``section``, and with an empty section on that of its whole root."""
+        return self.entries.withColumn("section", F.explode(F.array("section", F.lit(WHOLE_ROOT))))
 
     @cached_property
     def pharma_routes(self) -> DataFrame:
@@ -61,26 +67,28 @@ class SiteCatalog:
         pharma = self.routes.where(F.col("site_category") == PHARMA_CATEGORY)
         return pharma.withColumnRenamed("url_category_id", "entry_id")
 
-    def first_entries(self, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+    def first_entries(self, columns: Sequence[str] = (), where: Column | None = None) -> DataFrame:
         """For each route, ``columns`` of the lowest entry that meets ``where``, and their ``entry_count``."""
         routes = self.routes if where is None else self.routes.where(where)
-        size = {"entry_count": F.count("*")}
-        return first_per_key(routes.select("route", "url_category_id", *columns), ["route"], ["url_category_id"], size)
+        firsts = [F.min_by(name, "url_category_id").alias(name) for name in ("url_category_id", *columns)]
+        return routes.groupBy(ROUTE).agg(*firsts, F.count("*").alias("entry_count"))
 
     def match(self, events: DataFrame, per_route: DataFrame, how: str = "left") -> DataFrame:
-        """Join page views to a table keyed by ``route``. They also gain their ``clean_url`` and ``root``."""
-        sections = self.keyed.select(_section_route().alias("section")).distinct().withColumn("_listed", F.lit(True))
-        keyed = with_url_keys(events, "url", self.hcp_brands).withColumn("section", _section_route())
-        routed = (
-            join_lookup(keyed, sections, "section", "left", spread_by="event_id")
-            .withColumn("route", F.when(F.col("_listed"), F.col("section")).otherwise(F.col("root")))
-            .drop("section", "_listed")
-        )
-        return join_lookup(routed, per_route, "route", how, spread_by="event_id").drop("route")
+        """Join page views to a table keyed by route. They also gain their ``clean_url`` and ``root``.
+
+        Few roots list several sections, and only the page views of those have their section worked out.
+        """
+        sections = self.entries.groupBy(ROUTE).agg(F.lit(True).alias("_listed"))
+        divided = sections.groupBy("root").agg((F.count("*") > 1).alias("_divided")).where("_divided")
+        views = join_lookup(with_url_keys(events, "url", self.hcp_brands), divided, "root", "left", "event_id")
+        views = views.withColumn("section", F.when(F.col("_divided"), site_section("clean_url")))
+        views = join_lookup(views, sections, ROUTE, "left", "event_id")
+        views = views.withColumn("section", F.when(F.col("_listed"), F.col("section")).otherwise(WHOLE_ROOT))
+        return join_lookup(views, per_route, ROUTE, how, "event_id").drop("section", "_divided", "_listed")
 
     def match_pharma(self, events: DataFrame, *columns: Column | str) -> DataFrame:
         """One row per page view and pharma entry that it belongs to, with the ``entry_id`` and ``columns``."""
-        return self.match(events, self.pharma_routes.select("route", "entry_id", *columns), "inner")
+        return self.match(events, self.pharma_routes.select(*ROUTE, "entry_id", *columns), "inner")
 
     def per_listing(self, per_entry: DataFrame) -> DataFrame:
         """Give the figures of each ``entry_id`` to every catalog row with that entry's raw URL."""
@@ -90,7 +98,7 @@ class SiteCatalog:
 
 def categorize_events(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """One row per page view and catalog entry; a page view without an entry stays, with null catalog columns."""
-    return catalog.match(events, catalog.routes).select(*events.columns, *ENTRY_COLUMNS)
+    return catalog.match(events, catalog.routes.select(*ROUTE, *ENTRY_COLUMNS)).select(*events.columns, *ENTRY_COLUMNS)
 
 
 def categorize_events_single(
@@ -100,7 +108,7 @@ def categorize_events_single(
 
     ``entry_count`` is the number of entries that it could have had.
     """
-    lowest = catalog.match(events, catalog.first_entries([]))
+    lowest = catalog.match(events, catalog.first_entries())
     same_url = catalog.entries.select("clean_url", F.col("url_category_id").alias("_same_url"))
     chosen = join_lookup(lowest, same_url, "clean_url", "left", spread_by="event_id").select(
         *events.columns,
@@ -116,8 +124,3 @@ def categorize_exact(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """The strict match: a page view's raw URL must equal a catalog URL with only ``http://`` deleted."""
     listed = catalog.rows.select(F.replace("url", F.lit("http://")).alias("url"), "url_category_id", *SITE_ATTRIBUTES)
     return join_lookup(events, listed, "url", "inner", spread_by="event_id")
-
-
-def _section_route() -> Column:
-    """A root holds no dot, so this never equals the route of a whole root."""
-    return F.concat("root", F.lit("."), site_section("clean_url"))

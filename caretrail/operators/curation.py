@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.text import or_blank, split_list, title_case
-from caretrail.operators.catalog import SiteCatalog, categorize_events_single
+from caretrail.functions.columns import or_blank, present
+from caretrail.functions.text import split_list, title_case
+from caretrail.operators.catalog import ROUTE, WHOLE_ROOT, SiteCatalog, categorize_events_single
 from caretrail.operators.ordering import with_row_id
 from caretrail.operators.reshape import stack
 from caretrail.sources.schemas import URL_CATEGORIES
@@ -39,7 +40,7 @@ def explode_diseases(catalog_rows: DataFrame, levels: Sequence[str] = DISEASE_LE
 
 def category_match_rate(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """One row: how many rows categorising gives, and the fraction of them that have a site category."""
-    sizes = catalog.routes.groupBy("route").agg(F.count("*").alias("rows"), F.count("site_category").alias("matched"))
+    sizes = catalog.routes.groupBy(ROUTE).agg(F.count("*").alias("rows"), F.count("site_category").alias("matched"))
     totals = catalog.match(events, sizes).agg(
         F.count("*").alias("clean_events"),
         F.zeroifnull(F.sum(F.coalesce("rows", F.lit(1)))).alias("categorised_rows"),
@@ -50,11 +51,11 @@ def category_match_rate(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
 
 def audit_roots(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """For each visited site root: whether the catalog lists it, and how many rows its ambiguity adds."""
-    sizes = catalog.routes.groupBy("route").count()
+    sizes = catalog.routes.groupBy(ROUTE).count()
     extra = F.coalesce(F.col("count") - 1, F.lit(0))
     visited = (
         catalog.match(events, sizes)
-        .dropna(subset="root")
+        .where(present("root"))
         .groupBy("root")
         .agg(
             F.count("*").alias("page_views"),
@@ -65,7 +66,7 @@ def audit_roots(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     )
     entries = F.zeroifnull("count")
     status = F.when(entries == 0, "unlisted").when(entries == 1, "single").otherwise("shared")
-    return visited.join(sizes.withColumnRenamed("route", "root"), "root", "left").select(
+    return visited.join(sizes.where(F.col("section") == WHOLE_ROOT), "root", "left").select(
         "root", entries.alias("entries"), status.alias("status"), *visited.columns[1:]
     )
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import or_blank, present
 from caretrail.functions.dates import calendar_parts
-from caretrail.functions.text import or_blank
 from caretrail.operators.joins import join_lookup
 from caretrail.operators.reshape import stack
 from caretrail.operators.sessions import session_breakdown
@@ -21,7 +21,7 @@ def attach_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 def platform_breakdown(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Page views and distinct visitors per platform. Repeated listings are counted, not multiplied out."""
-    listings = devices.dropna(subset="platform").groupBy("machine_fingerprint", "platform").count()
+    listings = devices.where(present("platform")).groupBy("machine_fingerprint", "platform").count()
     return (
         attach_devices(events, listings)
         .groupBy("platform")
@@ -35,7 +35,7 @@ def device_trend(
     """Active visitors and their mean sessions per mobile flag and period; years are pooled unless ``by_year``."""
     parts = calendar_parts("event_ts")
     kinds = devices.select("machine_fingerprint", or_blank("mobile").alias("mobile")).distinct()
-    views = attach_devices(events.dropna(subset=["dg_id", "session_id"]), kinds).select(
+    views = attach_devices(events.where(present("dg_id", "session_id")), kinds).select(
         "dg_id",
         "session_id",
         "mobile",

@@ -12,16 +12,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import or_blank, present, sums
 from caretrail.functions.dates import REPORTING_MONTHS, REPORTING_PERIODS, Periods, month_labels, reporting_period
-from caretrail.functions.labels import frequency_band, use_case
+from caretrail.functions.labels import frequency_band
 from caretrail.functions.numbers import bit_set, share_within
-from caretrail.functions.text import or_blank
-from caretrail.operators.catalog import SiteCatalog
+from caretrail.operators.catalog import ROUTE, SiteCatalog
 from caretrail.operators.joins import join_lookup, prefilter
-from caretrail.operators.ordering import first_per_key
 from caretrail.operators.personas import count_use_cases, with_persona
 from caretrail.operators.reshape import stack
-from caretrail.operators.sessions import session_breakdown, session_rows
+from caretrail.operators.sessions import session_breakdown, session_starts
 
 DAYS_PER_MONTH = 30
 
@@ -92,7 +91,7 @@ def visit_frequency(
 
 def urls_per_session(events: DataFrame) -> DataFrame:
     """Each visitor's ``sessions`` and the mean number of distinct raw URLs in them."""
-    pages = events.dropna(subset="session_id").groupBy("dg_id", "session_id").agg(F.countDistinct("url").alias("urls"))
+    pages = events.where(present("session_id")).groupBy("dg_id", "session_id").agg(F.countDistinct("url").alias("urls"))
     return pages.groupBy("dg_id").agg(F.count("*").alias("sessions"), F.avg("urls").alias("urls_per_session"))
 
 
@@ -100,10 +99,9 @@ def audience_personas(
     events: DataFrame, audience: DataFrame, catalog: SiteCatalog, by: Sequence[str] = ()
 ) -> DataFrame:
     """Personas from each audience's own page views, so a shared session goes to the first member in it."""
-    views = session_rows(events, catalog, ["site_category"]).drop("event_ts", "page_views")
-    own = join_lookup(views, audience.select(*by, "dg_id"), "dg_id", "inner", spread_by="event_id")
-    sessions = first_per_key(own, [*by, "session_id"], ["event_id"]).withColumn("use_case", use_case("site_category"))
-    return with_persona(count_use_cases(sessions, [*by, "dg_id"])).select(*by, "dg_id", "persona")
+    own = join_lookup(events, audience.select(*by, "dg_id"), "dg_id", "inner", spread_by="event_id")
+    counts = count_use_cases(session_starts(own, catalog, within=by), [*by, "dg_id"])
+    return with_persona(counts).select(*by, "dg_id", "persona")
 
 
 def npi_summary(
@@ -128,7 +126,7 @@ def npi_summary(
             *by,
             "dg_id",
             *PROFILE,
-            F.col("active_days").isNotNull().cast("int").alias("has_event"),
+            present("active_days").cast("int").alias("has_event"),
             "sessions_per_month",
             "urls_per_session",
             *[name for name in frequency.columns if name.startswith("frequency_category")],
@@ -143,8 +141,8 @@ def top_interests(
     events: DataFrame, catalog: SiteCatalog, attributes: Sequence[str] = ("disease_category", "site_category")
 ) -> DataFrame:
     """For each visitor and catalog attribute, the value seen in most sessions; ties go to the lowest value."""
-    topics = catalog.routes.select("route", stack("attribute", "value", {name: name for name in attributes}))
-    views = catalog.match(events, topics.dropna(subset="value").distinct(), "inner")
+    topics = catalog.routes.select(*ROUTE, stack("attribute", "value", {name: name for name in attributes}))
+    views = catalog.match(events, topics.where(present("value")).distinct(), "inner")
     rank = F.struct(-F.col("sessions"), "value")
     favourites = [F.min(F.when(F.col("attribute") == name, rank))["value"].alias(name) for name in attributes]
     return session_breakdown(views, "dg_id", "attribute", "value").groupBy("dg_id").agg(*favourites)
@@ -154,7 +152,7 @@ def sessions_per_doctor(events: DataFrame, visitors: DataFrame) -> DataFrame:
     """Active professionals, distinct sessions and their ratio for each specialty; a missing specialty is ``''``."""
     specialties = visitors.select("dg_id", or_blank("primary_specialty").alias("primary_specialty"))
     return (
-        join_lookup(events.dropna(subset="session_id"), specialties, "dg_id", "inner", spread_by="event_id")
+        join_lookup(events.where(present("session_id")), specialties, "dg_id", "inner", spread_by="event_id")
         .groupBy("primary_specialty")
         .agg(F.countDistinct("dg_id").alias("doctors"), F.countDistinct("session_id").alias("sessions"))
         .withColumn("sessions_per_doc", F.try_divide("sessions", "doctors"))
@@ -169,7 +167,7 @@ def content_by_frequency_band(sessions: DataFrame, frequency: DataFrame) -> Data
     return (
         per_visitor.join(frequency, "dg_id")
         .groupBy("frequency_category", "site_category")
-        .agg(F.sum("sessions").alias("sessions"), F.count("*").alias("visitors"), F.sum("page_views").alias("page_views"))
+        .agg(*sums("sessions"), F.count("*").alias("visitors"), *sums("page_views"))
         .withColumn("share", share_within("sessions", "frequency_category"))
     )
 

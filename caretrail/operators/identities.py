@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
+from caretrail.operators.components import connected_components, star_edges
 from caretrail.operators.joins import join_lookup
 from caretrail.sources.scratch import materialize
 
@@ -14,7 +16,7 @@ def link_identities(visitors: DataFrame, events: DataFrame) -> DataFrame:
     by_npi = visitors.select("dg_id", F.concat(F.lit("npi:"), F.col("npi_number").cast("string")).alias("trait"))
     devices = events.select("dg_id", "machine_fingerprint").distinct().join(visitors.select("dg_id"), "dg_id")
     by_device = devices.select("dg_id", F.concat(F.lit("device:"), "machine_fingerprint").alias("trait"))
-    traits = materialize(by_npi.unionByName(by_device).dropna())
+    traits = materialize(by_npi.unionByName(by_device).where(present("trait")))
 
     components = connected_components(star_edges(traits, "trait", "dg_id")).withColumnRenamed("node", "dg_id")
     linked = materialize(components.join(visitors.select("dg_id", "npi_number"), "dg_id"))
@@ -28,51 +30,5 @@ def link_identities(visitors: DataFrame, events: DataFrame) -> DataFrame:
         "dg_id",
         F.coalesce("group_id", "dg_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce("group_npis", F.col("npi_number").isNotNull().cast("bigint")).alias("group_npis"),
+        F.coalesce("group_npis", present("npi_number").cast("bigint")).alias("group_npis"),
     )
-
-
-def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
-    """Edges ``(a, b)`` from each member to the lowest of its group: as connected as all pairs, but linear in size."""
-    hubs = memberships.groupBy(group).agg(F.min(member).alias("a"), F.count("*").alias("size"))
-    spokes = join_lookup(memberships, hubs.where(F.col("size") > 1).drop("size"), group, "inner", spread_by=member)
-    return spokes.select("a", F.col(member).alias("b"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` on an edge ``(a, b)`` to another node the label of its ``component``.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
-    2020). Each pass merges every node into the neighbour that a fresh hash puts first, which shrinks the
-    graph by a constant factor on average, whatever its shape. So the number of passes is logarithmic even
-    for long chains, and finished components cost nothing further.
-    """
-    merges = []
-    remaining = _simplified(edges)
-    while not merges or not remaining.isEmpty():
-        merges.append(_merge_targets(remaining, seed=len(merges)))
-        remaining = _simplified(_relabel(_relabel(remaining, merges[-1], "a", "b"), merges[-1], "b", "a"))
-
-    labels = merges.pop()
-    while merges:
-        labels = materialize(_relabel(merges.pop(), labels, "target", "node"))
-    return labels.select("node", F.col("target").alias("component"))
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``target`` that comes first among itself and its neighbours."""
-    first_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("target")))
-
-
-def _relabel(rows: DataFrame, targets: DataFrame, column: str, spread_by: str) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets, where they have one."""
-    lookup = targets.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    joined = join_lookup(rows, lookup, column, "left", spread_by)
-    return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")

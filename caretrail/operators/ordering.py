@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from caretrail.operators.joins import can_broadcast
 from caretrail.sources.scratch import materialize
 
+# Up to this many rows are drawn by merging every task's own best, which needs no sort of the whole table.
+MAX_MERGED_LIMIT = 10_000
+
 
 def first_per_key(
     df: DataFrame,
@@ -32,12 +35,8 @@ def first_per_key(
 
 
 def top_k(df: DataFrame, measure: str, by: str, k: int = 10, within: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` rows with the highest ``measure`` in each group, with their ``place``; ties go to the lowest ``by``.
-
-    Spark applies the limit in every task before the shuffle.
-    """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc(measure), by))
-    return df.select(*within, place.alias("place"), by, measure).where(F.col("place") <= k)
+    """Each group's ``k`` rows with the highest ``measure`` and their ``place``; ties go to the lowest ``by``."""
+    return _leaders(df, k, [F.desc(measure)], by, within).select(*within, F.col("_place").alias("place"), by, measure)
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int | str = 0, within: Sequence[str] = ()) -> DataFrame:
@@ -46,15 +45,14 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int | str = 0, within: Se
     Rows are ranked by a hash of the seed and their unique ``key``, so the draw depends neither on row
     order nor on partitioning, and a retried task draws the same rows.
     """
-    lottery = [F.xxhash64(F.lit(seed), key), F.col(key)]
-    if not within:
-        return df.orderBy(*lottery).limit(n)
-    drawn = F.row_number().over(Window.partitionBy(*within).orderBy(*lottery))
-    return df.withColumn("_drawn", drawn).where(F.col("_drawn") <= n).drop("_drawn")
+    lottery = F.xxhash64(F.lit(seed), key)
+    if within or n > MAX_MERGED_LIMIT:
+        return _leaders(df, n, [lottery], key, within).drop("_place")
+    return df.orderBy(lottery, key).limit(n)
 
 
 def with_row_id(
-    df: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = (), start: int = 0
+    df: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = (), start: Column | int = 0
 ) -> DataFrame:
     """Number the rows of each group without gaps, in the given order.
 
@@ -81,6 +79,19 @@ def with_running_total(
     return _with_size_before(ranged, sizes, within).select(*df.columns, total.alias(name))
 
 
+def _leaders(df: DataFrame, k: int, order_by: Sequence[Column], key: str, within: Sequence[str]) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``_place``.
+
+    Spark cuts each task's rows down to a small ``k`` before a ranking window. For a larger one it would
+    gather whole groups, so the rows are numbered by ranges instead.
+    """
+    if k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        placed = df.withColumn("_place", F.row_number().over(Window.partitionBy(*within).orderBy(*order_by, key)))
+    else:
+        placed = with_row_id(df, "_place", [*order_by, key], within, start=1)
+    return placed.where(F.col("_place") <= k).withColumn("_place", F.col("_place").cast("int"))
+
+
 def _with_size_before(ranged: DataFrame, sizes: DataFrame, within: Sequence[str]) -> DataFrame:
     """Tell each row how much of its group lies in earlier ranges. The window holds one row per range."""
     before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_size")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import sums
 from caretrail.functions.numbers import percent_to_hundredths
 from caretrail.functions.text import split_list
 from caretrail.operators.curation import DISEASE_LEVELS
@@ -86,7 +87,7 @@ def peer_benchmark_monthly(monthly: DataFrame, bridge: DataFrame, min_sites: int
 
 
 def _pool(sites: DataFrame, *by: str) -> DataFrame:
-    return sites.groupBy(*by).agg(*[F.sum(name).alias(name) for name in ("sites", "authorized_visits", "total_visits")])
+    return sites.groupBy(*by).agg(*sums("sites", "authorized_visits", "total_visits"))
 
 
 def _mentions(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.functions.labels import SPECIALTY_GROUPS, USE_CASES, Grouping, specialty_group
 from caretrail.functions.numbers import share_within
 from caretrail.functions.simplex import persona_label, ternary_xy
@@ -75,7 +76,7 @@ def persona_profile(visitor_personas: DataFrame) -> DataFrame:
 def personas_by(visitor_personas: DataFrame, attribute: str) -> DataFrame:
     """Visitors and sessions per non-null ``attribute`` and persona, and the persona's share within the attribute."""
     return (
-        visitor_personas.dropna(subset=attribute)
+        visitor_personas.where(present(attribute))
         .groupBy(attribute, "persona")
         .agg(F.count("*").alias("visitors"), F.sum("total_sessions").alias("sessions"))
         .withColumn("share", share_within("visitors", attribute))
@@ -122,7 +123,9 @@ def engagement_segments(mix: DataFrame, regular: int = REGULAR_SESSIONS, light:
     return rows.select("segment", "visitors", F.try_divide("visitors", "everyone").alias("share"))
 
 
-def use_case_vectors(mix: DataFrame, min_sessions: int = REGULAR_SESSIONS, max_sessions: int | None = None) -> DataFrame:
+def use_case_vectors(
+    mix: DataFrame, min_sessions: int = REGULAR_SESSIONS, max_sessions: int | None = None
+) -> DataFrame:
     """The raw session counts of regular visitors as ``features``, in alphabetical order of use case."""
     regular = mix.where(F.col("total_sessions") >= min_sessions)
     if max_sessions is not None:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.operators.ordering import with_running_total
 from caretrail.operators.reshape import stack
 from caretrail.sources.scratch import materialize
@@ -19,7 +20,7 @@ SKETCH_MERGERS = 512
 def value_counts(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The frequency of each non-null value of several columns, given by label, in one pass."""
     values = {label: F.col(name).cast("string") for label, name in columns.items()}
-    cells = df.select(stack("source_column", "cell_value", values)).dropna(subset="cell_value")
+    cells = df.select(stack("source_column", "cell_value", values)).where(present("cell_value"))
     return cells.groupBy("source_column", "cell_value").agg(F.count("*").alias("row_count"))
 
 
@@ -27,7 +28,7 @@ def completeness(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """For each non-null value of ``by``: its ``row_count``, and how many of these rows have each column filled."""
     filled = {name: f"filled_{name}" for name in columns}
     counts = (
-        df.dropna(subset=by)
+        df.where(present(by))
         .groupBy(by)
         .agg(F.count("*").alias("row_count"), *[F.count(name).alias(alias) for name, alias in filled.items()])
         .select(by, "row_count", stack("column_name", "filled", filled))
@@ -42,7 +43,7 @@ def histogram(values: DataFrame) -> DataFrame:
     The last bin is closed, empty bins are listed, and a series of one value is centred in a range of 1.
     """
     value, low, high, bins = F.col("value"), F.col("low"), F.col("high"), F.col("bins")
-    tally = values.dropna(subset="value").groupBy("series", "bins", value.cast("double").alias("value")).count()
+    tally = values.where(present("value")).groupBy("series", "bins", value.cast("double").alias("value")).count()
     tally = materialize(tally)
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     ranges = tally.groupBy("series", "bins").agg(
@@ -63,7 +64,7 @@ def describe_column(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
     Quartiles are looked up in the cumulative counts of the distinct values, so no task holds a group.
     """
     value, count, before = F.col(column), F.col("count"), F.col("before")
-    tally = df.dropna(subset=column).groupBy(F.struct(F.lit(0), *by).alias("group"), column).count()
+    tally = df.where(present(column)).groupBy(F.struct(F.lit(0), *by).alias("group"), column).count()
     tally = with_running_total(tally, "before", "count", [column], within=["group"])
     totals = tally.groupBy("group").agg(
         F.sum(count).alias("row_count"), F.try_divide(F.sum(value * count), F.sum(count)).alias("mean")
@@ -97,7 +98,7 @@ def approx_quantiles(
     """One ``estimate`` per group and percentile: a value of the column whose rank is within ``rank_error``."""
     fractions = [percentile / 100 for percentile in percentiles]
     sketched = (
-        df.dropna(subset=column)
+        df.where(present(column))
         .groupBy(*by)
         .agg(
             F.count("*").alias("row_count"),
@@ -119,7 +120,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.001) -> Dat
     counters = math.ceil(3.5 / (min_share / 4))
     merger = F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))
     partial = (
-        df.dropna(subset=column)
+        df.where(present(column))
         .select(column, merger.alias("merger"))
         .groupBy("merger")
         .agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.functions.dates import REPORTING_PERIODS, Periods, reporting_period
 from caretrail.functions.numbers import bit_set, has_bit
 from caretrail.operators.catalog import SiteCatalog
@@ -19,7 +20,7 @@ def universe_coverage(universe: DataFrame) -> DataFrame:
     """Head counts per practitioner type and specialty group, and the tagged fraction of the group and the type."""
     counts = [F.sum(name).alias(name) for name in ("total_tagged", "total_universe")]
     tagged = F.try_divide(F.sum("total_tagged"), F.sum("total_universe"))
-    groups = universe.dropna(subset=GROUP).groupBy("practitioner_type", GROUP).agg(*counts, tagged.alias("pct_tagged"))
+    groups = universe.where(present(GROUP)).groupBy("practitioner_type", GROUP).agg(*counts, tagged.alias("pct_tagged"))
     return groups.join(universe.groupBy("practitioner_type").agg(tagged.alias("type_pct_tagged")), "practitioner_type")
 
 
@@ -40,7 +41,7 @@ def firm_reach_sketches(
     events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, precision: int = SKETCH_PRECISION
 ) -> DataFrame:
     """A mergeable HyperLogLog ``sketch`` of the NPIs reached per firm, specialty group and month."""
-    reached = _per_month(_firm_visitors(events, visitors, catalog).dropna(subset="npi_number"), all_time=False)
+    reached = _per_month(_firm_visitors(events, visitors, catalog).where(present("npi_number")), all_time=False)
     return reached.groupBy("pharma_firm", GROUP, "month").agg(F.hll_sketch_agg("npi_number", precision).alias("sketch"))
 
 
@@ -53,9 +54,9 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 def firm_sessions_daily(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """Sessions per firm and day. A session is credited once, at its first page view on any firm's site."""
-    owned = catalog.first_entries([], where=F.col("pharma_firm").isNotNull())
+    owned = catalog.first_entries(where=present("pharma_firm"))
     credited = (
-        catalog.match(events.dropna(subset="session_id"), owned, "inner")
+        catalog.match(events.where(present("session_id")), owned, "inner")
         .groupBy("session_id")
         .agg(*[F.min_by(name, "event_id").alias(name) for name in ("url_category_id", "event_ts")])
     )
@@ -75,14 +76,14 @@ def firm_sessions_by_period(daily: DataFrame, periods: Periods = REPORTING_PERIO
 
 
 def _firm_visitors(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog) -> DataFrame:
-    views = catalog.match_pharma(events, "pharma_firm").dropna(subset="pharma_firm")
+    views = catalog.match_pharma(events, "pharma_firm").where(present("pharma_firm"))
     return _visiting_months(views, visitors, "pharma_firm")
 
 
 def _visiting_months(views: DataFrame, visitors: DataFrame, owner: str) -> DataFrame:
     """One row per ``owner`` and listed visitor, with the ``months`` of their visits as a bit mask."""
     months = views.groupBy(owner, "dg_id").agg(bit_set(F.month(F.to_date("event_ts"))).alias("months"))
-    return months.join(visitors.select("dg_id", "npi_number", GROUP).dropna(subset=GROUP), "dg_id")
+    return months.join(visitors.select("dg_id", "npi_number", GROUP).where(present(GROUP)), "dg_id")
 
 
 def _per_month(rows: DataFrame, all_time: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.text import as_column
+from caretrail.functions.columns import as_column
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -33,4 +33,4 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies an ordinary column's expression into every filter that it pushes down, including those
     it infers from joins. It never does that with the output of a generator.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

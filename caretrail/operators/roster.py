@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.functions.labels import authorized_flag, is_bot
-from caretrail.functions.numbers import share_within
 from caretrail.operators.joins import join_lookup
 from caretrail.operators.ordering import first_per_key
 from caretrail.operators.reshape import stack, union_batches
@@ -20,13 +20,12 @@ DELIVERY_ORDER = ["file_name", "member_name", "record_no"]
 
 def drop_bot_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
     """Remove the page views of suspected bots. Those of unlisted or missing visitors stay."""
-    bots = visitors.where(is_bot()).select("dg_id")
-    return join_lookup(events, bots, "dg_id", "anti", spread_by="event_id").select(events.columns)
+    return join_lookup(events, _bots(visitors), "dg_id", "anti", spread_by="event_id").select(events.columns)
 
 
 def clean_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
     """The page views that reports are based on: those with a time and not made by a bot."""
-    return drop_bot_events(events.where(F.col("event_ts").isNotNull()), visitors)
+    return drop_bot_events(events.where(present("event_ts")), visitors)
 
 
 def untimed_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -34,10 +33,18 @@ def untimed_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
     return drop_bot_events(events.where(F.col("event_ts").isNull()), visitors)
 
 
+def unclean_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """All page views that :func:`clean_events` leaves out, with the ``reason``."""
+    bots = _bots(visitors).withColumn("reason", F.lit("suspected bot"))
+    reason = F.coalesce("reason", F.when(F.col("event_ts").isNull(), "no time")).alias("reason")
+    marked = join_lookup(events, bots, "dg_id", "left", spread_by="event_id")
+    return marked.select(*events.columns, reason).where(present("reason"))
+
+
 def flag_excluded_visitors(visitors: DataFrame) -> DataFrame:
     """Add ``exclude``: 1 for bots and for everyone whose NPI is on more than one roster row, else 0."""
     shared = _shared_npis(visitors).withColumn("_shared", F.lit(True))
-    exclude = is_bot() | F.col("_shared").isNotNull()
+    exclude = is_bot() | present("_shared")
     flagged = join_lookup(visitors, shared, "npi_number", "left", spread_by="dg_id")
     return flagged.select(*visitors.drop("exclude").columns, exclude.cast("int").alias("exclude"))
 
@@ -53,7 +60,7 @@ def filter_visitors(
         visitors = visitors.where(F.col("professional_designation") == designation)
     if specialty_contains is not None:
         visitors = visitors.where(F.col("primary_specialty").contains(specialty_contains))
-    return visitors.where(F.col("npi_number").isNotNull()) if require_npi else visitors
+    return visitors.where(present("npi_number")) if require_npi else visitors
 
 
 def select_cohort(visitors: DataFrame, npis: DataFrame | None = None) -> DataFrame:
@@ -89,7 +96,7 @@ def activation_rate(visitors: DataFrame, events: DataFrame, **dimensions: Column
     return (
         flag_has_event(visitors, events)
         .select(stack("dimension", "group_value", values), "has_event")
-        .dropna(subset="group_value")
+        .where(present("group_value"))
         .groupBy("dimension", "group_value")
         .agg(F.count("*").alias("visitors"), F.sum("has_event").alias("active_visitors"))
         .withColumn("pct_active", F.try_divide("active_visitors", "visitors"))
@@ -98,12 +105,9 @@ def activation_rate(visitors: DataFrame, events: DataFrame, **dimensions: Column
 
 def specialty_share(visitors: DataFrame) -> DataFrame:
     """Roster rows with an NPI for each specialty, and their fraction of the total."""
-    counts = (
-        visitors.dropna(subset="primary_specialty")
-        .groupBy("primary_specialty")
-        .agg(F.count("npi_number").alias("npi_count"))
-    )
-    return counts.withColumn("pct", share_within("npi_count"))
+    holders = visitors.where(present("primary_specialty"))
+    counts = holders.groupBy("primary_specialty").agg(F.count("npi_number").alias("npi_count"))
+    return counts.withColumn("pct", F.try_divide("npi_count", holders.agg(F.count("npi_number")).scalar()))
 
 
 def merge_roster(roster: DataFrame, records: DataFrame) -> DataFrame:
@@ -127,6 +131,10 @@ def with_change_type(roster: DataFrame, original: DataFrame) -> DataFrame:
     return roster.join(before, "dg_id", "left").select(*roster.columns, change.alias("change_type"))
 
 
+def _bots(visitors: DataFrame) -> DataFrame:
+    return visitors.where(is_bot()).select("dg_id")
+
+
 def _shared_npis(visitors: DataFrame) -> DataFrame:
-    holders = visitors.dropna(subset="npi_number").groupBy("npi_number").count()
+    holders = visitors.where(present("npi_number")).groupBy("npi_number").count()
     return holders.where(F.col("count") > 1).select("npi_number")

@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present, sums
 from caretrail.functions.dates import REPORTING_PERIODS, Periods, reporting_period
-from caretrail.functions.labels import OTHER_USE_CASE, THREE_WAY, USE_CASES, Grouping, use_case, volume_band
+from caretrail.functions.labels import (
+    FOUR_WAY,
+    OTHER_USE_CASE,
+    THREE_WAY,
+    USE_CASES,
+    Grouping,
+    use_case,
+    use_case_detailed,
+    volume_band,
+)
 from caretrail.functions.numbers import bit_set, has_bit, set_bits, share_within
-from caretrail.operators.catalog import SITE_ATTRIBUTES, SiteCatalog
+from caretrail.operators.catalog import ROUTE, SITE_ATTRIBUTES, VIEW_COLUMNS, SiteCatalog
 from caretrail.operators.joins import join_lookup
 from caretrail.operators.ordering import first_per_key, with_row_id
 from caretrail.operators.personas import count_use_cases, with_persona
@@ -24,7 +34,7 @@ def session_rows(events: DataFrame, catalog: SiteCatalog, attributes: Sequence[s
 
     It has the ``attributes`` of its lowest catalog entry, and ``page_views`` counts it once per entry.
     """
-    matched = catalog.match(events.dropna(subset="session_id"), catalog.first_entries(attributes))
+    matched = catalog.match(events.where(present("session_id")), catalog.first_entries(attributes))
     page_views = F.coalesce("entry_count", F.lit(1)).alias("page_views")
     return matched.select("session_id", "event_id", "dg_id", "event_ts", *attributes, page_views)
 
@@ -37,10 +47,16 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
     return first_per_key(pieces, ["session_id"], ["event_id"], {"page_views": F.sum("page_views")})
 
 
-def label_sessions(sessions: DataFrame, scheme: Grouping = THREE_WAY, periods: Periods = REPORTING_PERIODS) -> DataFrame:
+def label_sessions(
+    sessions: DataFrame, scheme: Grouping = THREE_WAY, periods: Periods = REPORTING_PERIODS
+) -> DataFrame:
     """Add each session's ``use_case`` and its reporting period, ``quarter``."""
-    labels = [use_case("site_category", scheme).alias("use_case"), reporting_period("event_ts", periods).alias("quarter")]
-    return sessions.select(*sessions.drop("page_views").columns, *labels, "page_views")
+    return sessions.select(
+        *sessions.drop("page_views").columns,
+        use_case("site_category", scheme).alias("use_case"),
+        reporting_period("event_ts", periods).alias("quarter"),
+        "page_views",
+    )
 
 
 def of_listed_visitors(sessions: DataFrame, visitors: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
@@ -60,6 +76,18 @@ def aggregate_sessions(
     return label_sessions(merge_sessions(session_rows(events, catalog, attributes)), scheme, periods)
 
 
+def session_starts(events: DataFrame, catalog: SiteCatalog, within: Sequence[str] = ()) -> DataFrame:
+    """The first page view of each session, separately ``within`` each group, with its three-way ``use_case``.
+
+    This is cheaper than :func:`aggregate_sessions`, because only first page views are matched to the catalog.
+    """
+    views = events.where(present("session_id")).select(*within, *VIEW_COLUMNS)
+    starts = first_per_key(views, [*within, "session_id"], ["event_id"])
+    use_cases = catalog.first_entries(["site_category"]).select(*ROUTE, use_case("site_category").alias("use_case"))
+    label = F.coalesce("use_case", F.lit(OTHER_USE_CASE)).alias("use_case")
+    return catalog.match(starts, use_cases).select(*within, "session_id", "event_id", "dg_id", "event_ts", label)
+
+
 def session_extract(sessions: DataFrame, visitors: DataFrame, personas: bool = True) -> DataFrame:
     """Sessions as the dashboard shows them, with their visitor's attributes.
 
@@ -76,9 +104,9 @@ def session_extract(sessions: DataFrame, visitors: DataFrame, personas: bool = T
 def mixed_sessions(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """Count sessions and their page views by the combination of use cases that they touch."""
     position = (F.array_position(F.lit(list(USE_CASES)), use_case("site_category")) - 1).cast("int")
-    per_route = catalog.routes.groupBy("route").agg(bit_set(position).alias("uses"), F.count("*").alias("page_views"))
+    per_route = catalog.routes.groupBy(ROUTE).agg(bit_set(position).alias("uses"), F.count("*").alias("page_views"))
     combinations = (
-        catalog.match(events.dropna(subset="session_id"), per_route)
+        catalog.match(events.where(present("session_id")), per_route)
         .fillna({"uses": 1 << USE_CASES.index(OTHER_USE_CASE), "page_views": 1})
         .groupBy("session_id")
         .agg(F.bit_or("uses").alias("uses"), F.sum("page_views").alias("page_views"))
@@ -95,6 +123,24 @@ def mixed_sessions(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     )
 
 
+def sessions_by_use_case(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
+    """Categorised page views, and the sessions that touch them, for each use case of each labelling ``scheme``."""
+    schemes = {
+        "three_way": use_case("site_category"),
+        "four_way": use_case("site_category", FOUR_WAY),
+        "detailed": use_case_detailed("site_category", "site_sub_category"),
+    }
+    kind = ["site_category", "site_sub_category"]
+    per_route = catalog.routes.groupBy(*ROUTE, *kind).count()
+    return (
+        catalog.match(events, per_route)
+        .select("session_id", F.coalesce("count", F.lit(1)).alias("page_views"), stack("scheme", "use_case", schemes))
+        .where(present("use_case"))
+        .groupBy("scheme", "use_case")
+        .agg(*sums("page_views"), F.countDistinct("session_id").alias("sessions"))
+    )
+
+
 def session_breakdown(events: DataFrame, *by: Column | str) -> DataFrame:
     """Distinct ``sessions`` for each group. A session counts once in every group that it touches."""
     return events.groupBy(*by).agg(F.countDistinct("session_id").alias("sessions"))
@@ -103,7 +149,7 @@ def session_breakdown(events: DataFrame, *by: Column | str) -> DataFrame:
 def activity_by_time(events: DataFrame) -> DataFrame:
     """Sessions that touch each hour of the day and each weekday (Monday is 0), from one shuffle of sessions."""
     touched = (
-        events.dropna(subset=["event_ts", "session_id"])
+        events.where(present("event_ts", "session_id"))
         .groupBy("session_id")
         .agg(bit_set(F.hour("event_ts")).alias("hour"), bit_set(F.weekday(F.to_date("event_ts"))).alias("dow"))
     )
@@ -119,13 +165,13 @@ def activity_by_time(events: DataFrame) -> DataFrame:
 
 def multi_event_sessions(events: DataFrame) -> DataFrame:
     """Every session with more than one page view, with its ``place`` by size, largest first."""
-    sizes = events.dropna(subset="session_id").groupBy("session_id").agg(F.count("*").alias("page_views"))
+    sizes = events.where(present("session_id")).groupBy("session_id").agg(F.count("*").alias("page_views"))
     return with_row_id(sizes.where(F.col("page_views") > 1), "place", [F.desc("page_views"), "session_id"], start=1)
 
 
 def sessions_per_visitor(events: DataFrame) -> DataFrame:
     """Each visitor's number of distinct sessions and its volume ``band``."""
-    return session_breakdown(events.dropna(subset="dg_id"), "dg_id").withColumn("band", volume_band("sessions"))
+    return session_breakdown(events.where(present("dg_id")), "dg_id").withColumn("band", volume_band("sessions"))
 
 
 def heavy_visitor_timelines(events: DataFrame, more_than: int = 200) -> DataFrame:

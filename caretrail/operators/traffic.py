@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import or_blank, present, sums
 from caretrail.functions.labels import authorized_flag
-from caretrail.functions.text import or_blank, strict_date
+from caretrail.functions.text import strict_date
 from caretrail.functions.urls import HCP_BRANDS
 from caretrail.operators.catalog import SiteCatalog, with_url_keys
 from caretrail.operators.joins import join_lookup
@@ -34,7 +35,7 @@ def checked_unknown_traffic(unknown: DataFrame, hcp_brands: Sequence[str] = HCP_
 
 def unknown_sessions_daily(unknown: DataFrame, hcp_brands: Sequence[str] = HCP_BRANDS) -> DataFrame:
     """Anonymous sessions per site root and day, leaving out rows with an invalid domain or date."""
-    valid = checked_unknown_traffic(unknown, hcp_brands).dropna(subset=["root", "dt"])
+    valid = checked_unknown_traffic(unknown, hcp_brands).where(present("root", "dt"))
     return valid.groupBy("root", "dt").agg(F.sum("sessions").alias("unk_sessions"))
 
 
@@ -42,14 +43,14 @@ def rejected_unknown_traffic(unknown: DataFrame) -> DataFrame:
     """What :func:`unknown_sessions_daily` leaves out, per domain and date as written, with the ``reason``."""
     reason = F.when(F.col("root").isNull(), "invalid domain").when(F.col("dt").isNull(), "invalid date")
     checked = checked_unknown_traffic(unknown).withColumn("reason", reason)
-    return checked.dropna(subset="reason").select("site_domain", "traffic_date", "reason", "row_count", "sessions")
+    return checked.where(present("reason")).select("site_domain", "traffic_date", "reason", "row_count", "sessions")
 
 
 def unknown_totals_by_site(unknown: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """Every catalog row with the all-time anonymous counts of its root, whatever their dates."""
     counts = ["sessions", "unique_urls", "pageviews"]
-    per_domain = unknown.groupBy("site_domain").agg(*_sums(counts))
-    per_root = with_url_keys(per_domain, "site_domain", catalog.hcp_brands).groupBy("root").agg(*_sums(counts))
+    per_domain = unknown.groupBy("site_domain").agg(*sums(*counts))
+    per_root = with_url_keys(per_domain, "site_domain", catalog.hcp_brands).groupBy("root").agg(*sums(*counts))
     totals = [F.col(name).alias(f"unk_{name}") for name in counts]
     return catalog.keyed.join(per_root, "root", "left").select("url_category_id", "url", "root", *totals)
 
@@ -111,7 +112,7 @@ def authorized_share_daily(activity: DataFrame, unknown_daily: DataFrame, missin
 
 def authorized_share_by(traffic: DataFrame, *by: Column | str) -> DataFrame:
     """Sum each measure on its own per group, skipping nulls, and take the share from the sums."""
-    return with_authorized_share(traffic.groupBy(*by).agg(*_sums(MEASURES)))
+    return with_authorized_share(traffic.groupBy(*by).agg(*sums(*MEASURES)))
 
 
 def authorized_share_monthly(daily: DataFrame, catalog: SiteCatalog, by_year: bool = False) -> DataFrame:
@@ -143,12 +144,12 @@ def authorized_share_baselines(
     overall = monthly.sparkSession.range(1, numPartitions=1).select(F.lit("overall").alias("level"))
     totals = (
         union_batches(site_months, overall)
-        .where(F.col("name").isNotNull() | (F.col("level") == "overall"))
+        .where(present("name") | (F.col("level") == "overall"))
         .groupBy("level", "name")
         .agg(
             F.count("month").alias("site_months"),
             F.count("total_visits").alias("site_months_with_total"),
-            *_sums(["authorized_visits", "total_visits"]),
+            *sums("authorized_visits", "total_visits"),
         )
     )
     return with_authorized_share(totals)
@@ -167,7 +168,7 @@ def site_authorized_totals(events: DataFrame, visitors: DataFrame, catalog: Site
 
 def identification_rate(monthly: DataFrame) -> DataFrame:
     """One row: the identified share of the site-months that have a total, as a mean and pooled."""
-    return monthly.dropna(subset="total_visits").agg(
+    return monthly.where(present("total_visits")).agg(
         F.count("*").alias("site_months"),
         F.avg(F.try_divide("identified_visits", "total_visits")).alias("mean_pct_identified"),
         F.try_divide(F.sum("identified_visits"), F.sum("total_visits")).alias("pooled_pct_identified"),
@@ -182,7 +183,7 @@ def reconcile_traffic(daily: DataFrame, unknown_daily: DataFrame, catalog: SiteC
     """
     month = F.month("dt").alias("month")
     site_months = daily.groupBy("url_category_id", month).agg(
-        *_sums(MEASURES),
+        *sums(*MEASURES),
         F.count("*").alias("days_identified"),
         F.count_if(F.col("unk_sessions").isNull()).alias("days_without_unknown"),
     )
@@ -207,7 +208,3 @@ def reconcile_traffic(daily: DataFrame, unknown_daily: DataFrame, catalog: SiteC
 
 def _authorization(visitors: DataFrame) -> DataFrame:
     return visitors.select("dg_id", authorized_flag().alias("authorized"))
-
-
-def _sums(names: Sequence[str]) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]

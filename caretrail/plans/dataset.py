@@ -73,24 +73,25 @@ class Dataset:
         return materialize(roster.select_cohort(self.visitors, self.target_lists))
 
     @cached_property
-    def sessions(self) -> DataFrame:
-        """All sessions, whoever started them, with the site category as their only catalog attribute."""
-        return sessions.aggregate_sessions(self.events, self.catalog, ["site_category"])
+    def session_starts(self) -> DataFrame:
+        """The first page view and the use case of every session, whoever started it."""
+        return sessions.session_starts(self.events, self.catalog)
 
     @cached_property
     def use_case_mix(self) -> DataFrame:
         """Each listed visitor's sessions by use case."""
-        return personas.use_case_mix(self.sessions, self.visitors)
+        return personas.use_case_mix(self.session_starts, self.visitors)
 
     @cached_property
     def personas(self) -> DataFrame:
         """Each listed visitor's persona."""
-        return personas.personas(self.sessions, self.visitors)
+        return personas.personas(self.session_starts, self.visitors)
 
     @cached_property
     def frequency(self) -> DataFrame:
         """The rate of activity of everyone with a clean page view."""
-        return engagement.visit_frequency(engagement.activity_calendar(self.events), engagement.latest_date(self.events))
+        calendar = engagement.activity_calendar(self.events)
+        return engagement.visit_frequency(calendar, engagement.latest_date(self.events))
 
     @cached_property
     def unknown_daily(self) -> DataFrame:

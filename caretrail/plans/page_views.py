@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.functions.dates import calendar_parts, reporting_period
 from caretrail.functions.labels import FOUR_WAY, use_case, use_case_detailed
 from caretrail.operators import catalog, roster
@@ -25,7 +26,7 @@ def load_clean_events(spark: SparkSession, data_dir: str, output_dir: str | None
 def url_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the clean URL and site root of every visited URL, with its page views."""
     data = Dataset(spark, data_dir)
-    urls = data.raw_events.dropna(subset="url").groupBy("url").agg(F.count("*").alias("page_views"))
+    urls = data.raw_events.where(present("url")).groupBy("url").agg(F.count("*").alias("page_views"))
     return catalog.with_url_keys(urls, "url", data.hcp_brands).select("url", "clean_url", "root", "page_views")
 
 

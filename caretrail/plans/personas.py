@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.functions.dates import reporting_period
 from caretrail.functions.simplex import rotate_shares
 from caretrail.operators import personas, profiling
 from caretrail.plans.dataset import Dataset
@@ -51,7 +52,8 @@ def persona_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def persona_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how professionals move between personas from the first reporting period to the second."""
     data = Dataset(spark, data_dir)
-    return personas.persona_shifts(data.sessions, data.visitors)
+    sessions = data.session_starts.withColumn("quarter", reporting_period("event_ts"))
+    return personas.persona_shifts(sessions, data.visitors)
 
 
 def specialty_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:

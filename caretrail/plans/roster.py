@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.functions.labels import known_grad_year
 from caretrail.operators import identities, profiling, roster
 from caretrail.operators.ordering import sample_rows, top_k
@@ -72,7 +73,7 @@ def specialty_share(spark: SparkSession, data_dir: str, output_dir: str | None =
 def top_specialties(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the most common specialties within each professional designation."""
     keys = ["professional_designation", "primary_specialty"]
-    counts = Dataset(spark, data_dir).visitors.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("visitors"))
+    counts = Dataset(spark, data_dir).visitors.where(present(*keys)).groupBy(keys).agg(F.count("*").alias("visitors"))
     return top_k(counts, "visitors", "primary_specialty", k, within=["professional_designation"])
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.functions.labels import FOUR_WAY
-from caretrail.operators import sessions
+from caretrail.operators import profiling, sessions
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.extracts import publish_extract
 from caretrail.sources.scratch import materialize
 from caretrail.sources.versions import publish_table
 
+DASHBOARD_FILTERS = ("site_category", "disease_category", "use_case", "persona")
+
 
 def build_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per session of a listed visitor, with its first site, use case and reporting period."""
@@ -21,9 +25,7 @@ def build_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def session_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the session extract, with visitor attributes, use case and persona."""
-    data = Dataset(spark, data_dir)
-    stored = materialize(sessions.aggregate_sessions(data.events, data.catalog))
-    return publish_extract(sessions.session_extract(stored, data.visitors), output_dir, "session_extract")
+    return publish_extract(_extract_rows(Dataset(spark, data_dir)), output_dir, "session_extract")
 
 
 def session_extract_four_way(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,6 +36,18 @@ def session_extract_four_way(spark: SparkSession, data_dir: str, output_dir: str
     return publish_extract(extract, output_dir, "session_extract_four_way")
 
 
+def session_profile(spark: SparkSession, data_dir: str, columns: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
+    """Count the sessions of the session extract by each value of the columns that the dashboard filters on."""
+    extract = _extract_rows(Dataset(spark, data_dir))
+    return profiling.value_counts(extract, {name: name for name in columns})
+
+
+def sessions_by_use_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count page views and sessions per use case, at each of the three levels of detail."""
+    data = Dataset(spark, data_dir)
+    return sessions.sessions_by_use_case(data.events, data.catalog)
+
+
 def mixed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which combinations of use cases occur within one session."""
     data = Dataset(spark, data_dir)
@@ -60,3 +74,7 @@ def heavy_visitor_timelines(spark: SparkSession, data_dir: str, more_than: int =
     step = ["event_id", "session_id", "event_ts", "url"]
     views = Dataset(spark, data_dir).raw_events.select("dg_id", *step)
     return sessions.heavy_visitor_timelines(views, more_than).select("dg_id", "step_no", *step)
+
+
+def _extract_rows(data: Dataset) -> DataFrame:
+    return sessions.session_extract(materialize(sessions.aggregate_sessions(data.events, data.catalog)), data.visitors)

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.functions.columns import present
 from caretrail.functions.dates import REPORTING_MONTHS, REPORTING_PERIODS, Periods
 from caretrail.functions.text import folder_name
-from caretrail.operators import audiences, engagement
+from caretrail.operators import audiences, engagement, roster
 from caretrail.operators.ordering import top_k
 from caretrail.operators.sessions import session_breakdown
 from caretrail.plans.dataset import Dataset
@@ -56,6 +58,15 @@ def specialty_frequency(spark: SparkSession, data_dir: str, min_visitors: int =
     return audiences.specialty_frequency(_member_activity(Dataset(spark, data_dir)), ["list_name"], min_visitors)
 
 
+def top_active_specialties(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """List the specialties with the most active members on each target list."""
+    data = Dataset(spark, data_dir)
+    active = roster.flag_has_event(data.members, data.events).where(F.col("has_event") == 1)
+    specialties = active.where(present("primary_specialty")).groupBy("list_name", "primary_specialty")
+    counts = specialties.agg(F.count("*").alias("active_visitors"))
+    return top_k(counts, "active_visitors", "primary_specialty", k, within=["list_name"])
+
+
 def sessions_by_site_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each list's sessions down by site category and by sub-category or disease category."""
     data = Dataset(spark, data_dir)
@@ -72,7 +83,7 @@ def pharma_sessions_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the hosts with the most sessions for each target list."""
     data = Dataset(spark, data_dir)
-    views = audiences.member_events(data.events.dropna(subset=["host", "session_id"]), data.members)
+    views = audiences.member_events(data.events.where(present("host", "session_id")), data.members)
     return top_k(session_breakdown(views, "list_name", "host"), "sessions", "host", k, within=["list_name"])
 
 

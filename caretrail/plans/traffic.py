@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.operators import peers, traffic
+from caretrail.operators.catalog import with_url_keys
 from caretrail.operators.curation import explode_diseases
 from caretrail.operators.ordering import with_row_id
+from caretrail.operators.reshape import drill_down
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.extracts import publish_extract
 from caretrail.sources.scratch import materialize
@@ -23,6 +25,14 @@ def unknown_traffic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rejected_unknown_traffic(Dataset(spark, data_dir).table("unknown_traffic"))
 
 
+def hcp_domain_traffic(spark: SparkSession, data_dir: str, domain_contains: str = "hcp") -> DataFrame:
+    """List the anonymous rows of domains that look aimed at professionals, with the root they are counted under."""
+    data = Dataset(spark, data_dir)
+    keyed = with_url_keys(data.table("unknown_traffic"), "site_domain", data.hcp_brands)
+    shown = ["site_domain", "root", "traffic_date", "unqualified", "sessions", "unique_urls", "pageviews"]
+    return drill_down(keyed, F.col("site_domain").contains(domain_contains), shown)
+
+
 def unknown_totals_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach all-time anonymous sessions, URLs and page views to every catalog row."""
     data = Dataset(spark, data_dir)

@@ -61,8 +61,8 @@ def _header(spark: SparkSession, paths: list[str]) -> list[str]:
     return next(csv.reader([line.value])) if line else []
 
 
-def _typed(field: StructField, present: bool) -> Column:
-    cell = F.col(field.name) if present else F.lit(None).cast("string")
+def _typed(field: StructField, in_file: bool) -> Column:
+    cell = F.col(field.name) if in_file else F.lit(None).cast("string")
     value = cell.try_cast(field.dataType)
     if isinstance(field.dataType, IntegralType):
         value = F.coalesce(value, whole_number(cell, field.dataType.simpleString()))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from caretrail.functions.columns import present
 from caretrail.operators.joins import can_broadcast
 from caretrail.operators.ordering import first_per_key
 from caretrail.session import cached
@@ -69,10 +70,11 @@ class KeyedTable:
             contest = both.groupBy(self.keys).agg(
                 F.min(row).alias("first"), F.min(F.when(F.col("is_stored"), row)).alias("_displaced")
             )
-            return contest.where(~F.col("first").eqNullSafe(F.col("_displaced"))).select(*self.keys, "first.*", "_displaced")
+            changed = contest.where(~F.col("first").eqNullSafe(F.col("_displaced")))
+            return changed.select(*self.keys, "first.*", "_displaced")
 
         changes = self.merge(rows, leaders, folder)
-        displaced = changes.dropna(subset="_displaced").select(*self.keys, "_displaced.*", F.lit(-1).alias("weight"))
+        displaced = changes.where(present("_displaced")).select(*self.keys, "_displaced.*", F.lit(-1).alias("weight"))
         return changes.select(*rows.columns, F.lit(1).alias("weight")).unionByName(displaced)
 
     def _parts(self) -> list[str]:

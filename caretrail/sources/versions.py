@@ -79,5 +79,6 @@ def publish_table(df: DataFrame, output_dir: str | None, name: str, quarantine:
     """Store ``df`` as the next version of a Parquet table, with the rows set aside, and read it back."""
     with Versions(df.sparkSession, output_dir, name).publish() as folder:
         parts = {"rows": df} if quarantine is None else {"rows": df, "quarantine": quarantine}
-        run_together(df.sparkSession, *[partial(rows.write.parquet, f"{folder}/{part}") for part, rows in parts.items()])
+        writes = [partial(rows.write.parquet, f"{folder}/{part}") for part, rows in parts.items()]
+        run_together(df.sparkSession, *writes)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretrail.functions.columns import present, sums
 from caretrail.operators import roster, traffic
 from caretrail.operators.catalog import VIEW_COLUMNS, SiteCatalog
 from caretrail.operators.reshape import union_batches
@@ -47,10 +48,10 @@ class AuthorizedShareStream:
         identified = traffic.count_visits(moved, self.catalog, "dt")
 
         sites = self.catalog.per_listing(self.catalog.pharma_routes.select("entry_id").distinct())
-        unknown = traffic.unknown_sessions_daily(batch.dropna(subset="site_domain"), self.catalog.hcp_brands)
+        unknown = traffic.unknown_sessions_daily(batch.where(present("site_domain")), self.catalog.hcp_brands)
         anonymous = unknown.join(sites.select("url_category_id", "root"), "root")
         self._site_days.merge(union_batches(identified, anonymous).select(*SITE_DAY, *COUNTS), _add_up, folder)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return traffic.with_total_visits(counts.groupBy(SITE_DAY).agg(*[F.sum(name).alias(name) for name in COUNTS]))
+    return traffic.with_total_visits(counts.groupBy(SITE_DAY).agg(*sums(*COUNTS)))

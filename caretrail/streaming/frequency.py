@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretrail.functions.columns import present
 from caretrail.functions.labels import is_bot
 from caretrail.operators import engagement, roster
 from caretrail.sources.keyed import KeyedTable
@@ -27,7 +28,8 @@ class VisitFrequencyStream:
 
     def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query."""
-        dates = events.dropna(subset="event_ts").groupBy("dg_id").agg(F.collect_set(F.to_date("event_ts")).alias("dates"))
+        timed = events.where(present("event_ts"))
+        dates = timed.groupBy("dg_id").agg(F.collect_set(F.to_date("event_ts")).alias("dates"))
         return [publish_batches(dates, self.versions, self._update, every, output_mode="update")]
 
     def read(self) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretrail.functions.columns import present, sums
 from caretrail.functions.simplex import persona_label
 from caretrail.operators import roster
 from caretrail.operators.catalog import VIEW_COLUMNS, SiteCatalog
 from caretrail.operators.personas import SHARE_COLUMNS, count_use_cases
-from caretrail.operators.sessions import aggregate_sessions
+from caretrail.operators.sessions import session_starts
 from caretrail.sources.keyed import KeyedTable
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
@@ -38,15 +39,14 @@ class PersonaStream:
 
     def read(self) -> DataFrame:
         """The current session counts and persona of everyone who has one."""
-        return self._personas.read().dropna(subset="persona")
+        return self._personas.read().where(present("persona"))
 
     def _update(self, batch: DataFrame, folder: str) -> None:
-        sessions = aggregate_sessions(roster.clean_events(batch, self.visitors), self.catalog, ["site_category"])
-        starts = sessions.select("session_id", "event_id", "dg_id", "use_case")
+        starts = session_starts(roster.clean_events(batch, self.visitors), self.catalog).drop("event_ts")
         changes = count_use_cases(self._sessions.keep_first(starts, "event_id", folder), weight=F.col("weight"))
         self._personas.merge(changes.select("dg_id", *COUNTS).join(self.visitors, "dg_id", "semi"), _add_up, folder)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("dg_id").agg(*[F.sum(name).alias(name) for name in COUNTS])
+    totals = counts.groupBy("dg_id").agg(*sums(*COUNTS))
     return totals.withColumn("persona", persona_label(*[F.col(name) for name in SHARE_COLUMNS]))

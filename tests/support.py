@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from caretrail.session import spark_session
 from caretrail.sources.schemas import TABLES
 
 SQL_TYPES = {
@@ -27,6 +28,19 @@ SQL_TYPES = {
 }
 
 
+def local_session(checkpoint_dir: Path) -> SparkSession:
+    """A small local session."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(checkpoint_dir)}
+    session = spark_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table from rows that give only the columns that matter."""
     return spark.createDataFrame(_arrow_table(name, rows), TABLES[name])
