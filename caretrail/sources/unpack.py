@@ -104,7 +104,8 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
     inline, value = cell.find("{*}is"), cell.findtext("{*}v")
     if inline is not None:
         return _rich_text(inline)
-    return shared[int(value)] if value and cell.get("t") == "s" else value
+    spellings = {"s": shared, "b": ["FALSE", "TRUE"]}.get(cell.get("t"))
+    return spellings[int(value)] if value and spellings is not None else value
 
 
 def _rich_text(item: ElementTree.Element) -> str:

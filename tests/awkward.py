@@ -22,7 +22,8 @@ HOSTS = [
     "nodot",
     "ÉTUDE.example",
 ]
-PATHS = ["", "", "", "/", "//", "/p", "/p/q", "/p?x=1", "/hcp", "/HCP/zuvrelix", "/a.example", '/"x",y', "/ ", "\t", "/資"]
+PATHS = ["", "", "", "/", "//", "/p", "/p/q", "/p?x=1", "/hcp", "/HCP/zuvrelix"]
+PATHS += ["/a.example", '/"x",y', "/ ", "\t", "/資"]
 NO_URL = [None, "", " ", "http://", "www./", "/"]
 CATEGORIES = [
     *["Pharma"] * 7,
@@ -120,7 +121,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "devices": [
             {
-                "machine_fingerprint": pick([fingerprint(), f"P{chance.randrange(5000)}", f"P{chance.randrange(5000)}"]),
+                "machine_fingerprint": pick([fingerprint(), *[f"P{chance.randrange(5000)}" for _ in range(2)]]),
                 "platform": pick(["Windows", "windows", "iOS", "", None]),
                 "mobile": pick(["Y", "N", "", None]),
             }

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from caretrail.session import spark_session
+from caretrail.sources.folders import Folder
 from caretrail.sources.schemas import TABLES
+from caretrail.sources.versions import Versions, version_number
 
 SQL_TYPES = {
     "string": "VARCHAR",
@@ -60,6 +65,36 @@ def write_rows(path: Path, name: str, rows: Iterable[dict]) -> None:
     pq.write_table(_arrow_table(name, rows), path)
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The records of an extract as another tool would read them, in file order."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as stream:
+            rows += csv.DictReader(stream)
+    return rows
+
+
+def latest_part(spark: SparkSession, output_dir: Path, name: str, part: str = "rows") -> DataFrame:
+    """A Parquet part of the version of an output that is in force."""
+    return spark.read.parquet(f"{Versions(spark, str(output_dir), name).latest()}/{part}")
+
+
+@contextmanager
+def stop_at(version: int, error: type[Exception] = InterruptedError, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped when a version is fully written: before it is published, or just ``after``."""
+    touch = Folder.touch
+
+    def stopping_touch(folder: Folder, name: str) -> None:
+        if after or version_number(name) != version:
+            touch(folder, name)
+        if version_number(name) == version:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped by the test"):
+        patch.setattr(Folder, "touch", stopping_touch)
+        yield
+
+
 def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Sequence) -> list:
     """The value of an expression for each row, in order."""
     tuples = [row if isinstance(row, tuple) else (row,) for row in rows]

@@ -39,5 +39,6 @@ def test_links_chain_through_npis_and_devices_but_not_through_strangers(shufflin
     devices = [("B", "x"), ("C", "x"), ("C", "y"), ("stranger", "y"), ("stranger", "z"), ("D", "z"), ("F", "7")]
     visitors = table(shuffling_spark, "visitors", [{"dg_id": name, "npi_number": npi} for name, npi in npis.items()])
     events = table(shuffling_spark, "web_events", [{"dg_id": name, "machine_fingerprint": f} for name, f in devices])
-    expected = [("A", "A", 3, 2), ("B", "A", 3, 2), ("C", "A", 3, 2), ("D", "D", 1, 0), ("E", "E", 1, 1), ("F", "F", 1, 0)]
+    expected = [("A", "A", 3, 2), ("B", "A", 3, 2), ("C", "A", 3, 2)]
+    expected += [("D", "D", 1, 0), ("E", "E", 1, 1), ("F", "F", 1, 0)]
     assert_rows(link_identities(visitors, events), expected)

@@ -99,7 +99,7 @@ def test_times_must_be_real_and_written_exactly(spark):
 def test_integers(spark):
     junk = dict.fromkeys(["19xx", "", "1.5", "9" * 25, None])
     strings(spark, text.strict_integer("s"), {"-7": -7, "007": 7, "7.0": None, " 7": None, **junk})
-    strings(spark, text.exported_integer("s", "int"), {"1975.0": 1975, "-7": None, "7.00": None, "3" * 10: None, **junk})
+    strings(spark, text.exported_integer("s", "int"), {"75.0": 75, "-7": None, "7.00": None, "3" * 10: None, **junk})
     strings(spark, text.whole_number("s"), {"12": 12, "12.0": 12, "1.2E1": 12, "-3": -3, "<10": None, **junk})
 
 

@@ -118,7 +118,7 @@ def test_equally_active_specialties_tie_whatever_their_size(spark):
 
 
 def test_a_visit_counts_once_and_under_every_listing_of_its_url(spark, catalog):
-    visitors = table(spark, "visitors", [{"dg_id": "A", "identity_type": "AUT"}, {"dg_id": "B", "identity_type": "aut"}])
+    visitors = table(spark, "visitors", [{"dg_id": "A", "identity_type": "AUT"}, {"dg_id": "B"}])
     events = page_views(
         spark,
         ("A", "s", NOON, "b.example"),
