@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +32,6 @@ def has_bit(mask: Column | str, position: Column | int) -> Column:
     return F.getbit(mask, F.lit(position)) == 1
 
 
-def set_bits(mask: Column | str, positions: Iterable[int]) -> Column:
-    """Those of ``positions`` that a :func:`bit_set` mask holds, as an array."""
-    candidates = F.expr(f"array({', '.join(map(str, positions))})")
-    return F.filter(candidates, lambda position: has_bit(mask, position))
+def set_bits(mask: Column | str) -> Column:
+    """The positions that a :func:`bit_set` mask holds, as an array."""
+    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda position: has_bit(mask, position))

@@ -11,6 +11,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}:\d{2}"
+_NUMBER = r"\s*[+-]?\d+(\.\d*)?([eE][+-]?\d{1,3})?\s*"
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -64,15 +65,16 @@ def strict_integer(text: Column | str) -> Column:
 
 def exported_integer(text: Column | str, data_type: str = "bigint") -> Column:
     """Digits with the optional ``.0`` that exports add to nullable integers; null for junk or overflow."""
-    return F.regexp_extract(text, r"\A(\d+)(?:\.0)?\z", 1).try_cast(data_type)
+    return F.nullif(F.regexp_extract(text, r"\A(\d+)(?:\.0)?\z", 1), F.lit("")).try_cast(data_type)
 
 
 def whole_number(text: Column | str, data_type: str = "bigint") -> Column:
     """A number without a fraction in any notation (``12``, ``12.0``, ``1.2E1``); anything else gives null."""
-    number = as_column(text).try_cast("decimal(38,19)")
+    number = _cast_if_matching(text, _NUMBER, "decimal(38,19)")
     return F.when(number == F.floor(number), number.try_cast(data_type))
 
 
 def _cast_if_matching(value: Column | str, pattern: str, data_type: str) -> Column:
+    """A failed ``try_cast`` costs a Java exception, so the pattern also keeps junk cheap."""
     text = as_column(value).cast("string")
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))

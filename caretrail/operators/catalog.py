@@ -9,7 +9,7 @@ gets it without multiplying page views.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,8 @@ WHOLE_ROOT = ""
 
 def with_url_keys(df: DataFrame, url: str = "url", hcp_brands: Sequence[str] = HCP_BRANDS) -> DataFrame:
     """Add the ``clean_url`` and the site ``root`` of a column of raw URLs."""
-    cleaned = with_column_once(df.withColumn("clean_url", bare_url(url)), "clean_url", tidy_url("clean_url"))
-    return cleaned.withColumn("root", site_root("clean_url", hcp_brands))
+    bare, clean, root = _url_key_steps(url, tuple(hcp_brands))
+    return with_column_once(df.withColumn("clean_url", bare), "clean_url", clean).withColumn("root", root)
 
 
 class SiteCatalog:
@@ -78,13 +78,12 @@ class SiteCatalog:
 
         Few roots list several sections, and only the page views of those have their section worked out.
         """
-        sections = self.entries.groupBy(ROUTE).agg(F.lit(True).alias("_listed"))
-        divided = sections.groupBy("root").agg((F.count("*") > 1).alias("_divided")).where("_divided")
-        views = join_lookup(with_url_keys(events, "url", self.hcp_brands), divided, "root", "left", "event_id")
+        views = with_url_keys(events, "url", self.hcp_brands)
+        views = join_lookup(views, self._divided_roots, "root", "left", spread_by="event_id")
         views = views.withColumn("section", F.when(F.col("_divided"), site_section("clean_url")))
-        views = join_lookup(views, sections, ROUTE, "left", "event_id")
+        views = join_lookup(views, self._sections, ROUTE, "left", spread_by="event_id")
         views = views.withColumn("section", F.when(F.col("_listed"), F.col("section")).otherwise(WHOLE_ROOT))
-        return join_lookup(views, per_route, ROUTE, how, "event_id").drop("section", "_divided", "_listed")
+        return join_lookup(views, per_route, ROUTE, how, spread_by="event_id").drop("section", "_divided", "_listed")
 
     def match_pharma(self, events: DataFrame, *columns: Column | str) -> DataFrame:
         """One row per page view and pharma entry that it belongs to, with the ``entry_id`` and ``columns``."""
@@ -95,6 +94,14 @@ class SiteCatalog:
         urls = self.rows.select(F.col("url_category_id").alias("entry_id"), "url")
         return per_entry.join(urls, "entry_id").join(self.keyed, "url").drop("entry_id")
 
+    @cached_property
+    def _sections(self) -> DataFrame:
+        return self.entries.groupBy(ROUTE).agg(F.lit(True).alias("_listed"))
+
+    @cached_property
+    def _divided_roots(self) -> DataFrame:
+        return self._sections.groupBy("root").agg((F.count("*") > 1).alias("_divided")).where("_divided")
+
 
 def categorize_events(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """One row per page view and catalog entry; a page view without an entry stays, with null catalog columns."""
@@ -124,3 +131,9 @@ def categorize_exact(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """The strict match: a page view's raw URL must equal a catalog URL with only ``http://`` deleted."""
     listed = catalog.rows.select(F.replace("url", F.lit("http://")).alias("url"), "url_category_id", *SITE_ATTRIBUTES)
     return join_lookup(events, listed, "url", "inner", spread_by="event_id")
+
+
+@cache
+def _url_key_steps(url: str, hcp_brands: tuple[str, ...]) -> tuple[Column, Column, Column]:
+    """Building these expressions takes hundreds of calls to the JVM, and most jobs need them several times."""
+    return bare_url(url), tidy_url("clean_url"), site_root("clean_url", hcp_brands)

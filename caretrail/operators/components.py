@@ -21,9 +21,9 @@ EDGES_PER_CHUNK = 1_000_000
 
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Edges ``(a, b)`` from each member to the lowest of its group: as connected as all pairs, but linear in size."""
-    hubs = memberships.groupBy(group).agg(F.min(member).alias("a"), F.count("*").alias("size"))
-    spokes = join_lookup(memberships, hubs.where(F.col("size") > 1).drop("size"), group, "inner", spread_by=member)
-    return spokes.select("a", F.col(member).alias("b"))
+    groups = memberships.groupBy(group).agg(F.min(member).alias("a"), F.count("*").alias("size"))
+    hubs = materialize(groups.where(F.col("size") > 1).drop("size"))
+    return join_lookup(memberships, hubs, group, "inner", spread_by=member).select("a", F.col(member).alias("b"))
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     remaining = _simplified(edges)
     while not merges or not remaining.isEmpty():
         merges.append(_merge_targets(remaining, len(merges), edges_per_chunk))
-        merged = _relabel(_relabel(remaining, merges[-1], "a", spread_by="b"), merges[-1], "b", spread_by="a")
+        merged = remaining.withColumn("edge", F.xxhash64("a", "b"))
+        for end in "ab":
+            merged = _relabel(merged, merges[-1], end, spread_by="edge")
         remaining = _simplified(merged)
 
     labels = merges.pop()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.columns import or_blank, present
 from caretrail.functions.dates import calendar_parts
+from caretrail.functions.numbers import bit_set
 from caretrail.operators.joins import join_lookup
-from caretrail.operators.reshape import stack
-from caretrail.operators.sessions import session_breakdown
+from caretrail.operators.reshape import count_bits, union_batches
 
 
 def attach_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
@@ -32,16 +32,19 @@ def platform_breakdown(events: DataFrame, devices: DataFrame) -> DataFrame:
 def device_trend(
     events: DataFrame, devices: DataFrame, grains: Sequence[str] = ("month", "week"), by_year: bool = False
 ) -> DataFrame:
-    """Active visitors and their mean sessions per mobile flag and period; years are pooled unless ``by_year``."""
+    """Active visitors and their mean sessions per mobile flag and period; years are pooled unless ``by_year``.
+
+    The periods that a session touches are bit sets, so all grains share one shuffle with one row per session.
+    """
     parts = calendar_parts("event_ts")
     kinds = devices.select("machine_fingerprint", or_blank("mobile").alias("mobile")).distinct()
-    views = attach_devices(events.where(present("dg_id", "session_id")), kinds).select(
-        "dg_id",
-        "session_id",
-        "mobile",
-        parts["year"].alias("year"),
-        stack("grain", "period_no", {grain: parts[grain] for grain in grains}),
-    )
-    keys = ["grain", "mobile", *(["year"] if by_year else []), "period_no"]
-    per_visitor = session_breakdown(views, *keys, "dg_id")
-    return per_visitor.groupBy(*keys).agg(F.count("*").alias("visitors"), F.avg("sessions").alias("mean_sessions"))
+    views = attach_devices(events.where(present("dg_id", "session_id")), kinds).withColumn("year", parts["year"])
+    group = ["mobile", "year"] if by_year else ["mobile"]
+    sessions = views.groupBy(*group, "dg_id", "session_id").agg(*[bit_set(parts[name]).alias(name) for name in grains])
+    visitors = sessions.groupBy(*group, "dg_id").agg(*[F.bit_or(name).alias(name) for name in grains])
+    both = union_batches(sessions.withColumn("is_session", F.lit(1)), visitors.withColumn("is_session", F.lit(0)))
+    counts = count_bits(both, grains, [*group, "is_session"])
+    session_count = F.sum(F.col("count") * F.col("is_session"))
+    visitor_count = F.sum("count") - session_count
+    periods = counts.groupBy(F.col("mask").alias("grain"), *group, F.col("position").alias("period_no"))
+    return periods.agg(visitor_count.alias("visitors"), (session_count / visitor_count).alias("mean_sessions"))

@@ -125,7 +125,7 @@ def npi_summary(
         .select(
             *by,
             "dg_id",
-            *PROFILE,
+            *[name for name in PROFILE if name in audience.columns],
             present("active_days").cast("int").alias("has_event"),
             "sessions_per_month",
             "urls_per_session",

@@ -14,7 +14,8 @@ from caretrail.sources.scratch import materialize
 def link_identities(visitors: DataFrame, events: DataFrame) -> DataFrame:
     """Each visitor's group, named after its lowest ``dg_id``, with its size and its number of distinct NPIs."""
     by_npi = visitors.select("dg_id", F.concat(F.lit("npi:"), F.col("npi_number").cast("string")).alias("trait"))
-    devices = events.select("dg_id", "machine_fingerprint").distinct().join(visitors.select("dg_id"), "dg_id")
+    used = events.where(present("machine_fingerprint")).select("dg_id", "machine_fingerprint").distinct()
+    devices = join_lookup(used, visitors.select("dg_id"), "dg_id", "inner", spread_by="machine_fingerprint")
     by_device = devices.select("dg_id", F.concat(F.lit("device:"), "machine_fingerprint").alias("trait"))
     traits = materialize(by_npi.unionByName(by_device).where(present("trait")))
 

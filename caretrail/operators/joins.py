@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.caretrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-HOT_KEYS = 1000
+# A key is hot if its rows would fill this much of an average partition, which also bounds how many there are.
+HOT_SHARE_OF_PARTITION = 0.25
 MAX_SALTS = 1000
 PROBE_SLICES = 64
 
@@ -30,6 +32,11 @@ def can_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= min(automatic, limit) or _measured_bytes(df) <= limit
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Hint a broadcast if :func:`can_broadcast` allows it, for a join whose keys are evenly spread anyway."""
+    return F.broadcast(df) if can_broadcast(df) else df
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, spread_by: str) -> DataFrame:
     """Join ``facts`` to ``lookup`` (``inner``, ``left``, ``semi`` or ``anti``) without a hot task.
 
@@ -44,7 +51,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
         return facts.join(lookup, keys, how)
 
     salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    copies = F.when(F.xxhash64(*keys).isin(_hot_key_hashes(facts, keys, spread_by)), salts).otherwise(1)
+    hot = _hot_key_hashes(facts, keys, spread_by, min_share=HOT_SHARE_OF_PARTITION / salts)
+    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
     spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -68,11 +76,13 @@ def _measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(sum(text, F.lit(8 * (len(df.columns) + 1))))).first()[0] or 0
 
 
-def _hot_key_hashes(facts: DataFrame, keys: list[str], spread_by: str) -> list[int]:
-    """Find the most frequent keys on a slice of the facts. A miss costs balance, never rows.
+def _hot_key_hashes(facts: DataFrame, keys: list[str], spread_by: str, min_share: float) -> list[int]:
+    """Find the keys with ``min_share`` of a slice of the facts. A miss costs balance, never rows.
 
     The slice is chosen by a hash and not by ``sample``, so that Spark pushes it down to the scan.
     """
     probe = facts.where(F.pmod(F.xxhash64(spread_by), F.lit(PROBE_SLICES)) == 0)
-    counts = probe.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    return [row.key_hash for row in counts.orderBy(F.desc("count"), "key_hash").take(HOT_KEYS)]
+    counts = probe.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(math.ceil(1 / min_share) + 1))
+    total = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count >= min_share * total]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 from caretrail.operators.joins import can_broadcast
 from caretrail.sources.scratch import materialize
 
-# Up to this many rows are drawn by merging every task's own best, which needs no sort of the whole table.
-MAX_MERGED_LIMIT = 10_000
-
 
 def first_per_key(
     df: DataFrame,
@@ -45,10 +43,10 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int | str = 0, within: Se
     Rows are ranked by a hash of the seed and their unique ``key``, so the draw depends neither on row
     order nor on partitioning, and a retried task draws the same rows.
     """
-    lottery = F.xxhash64(F.lit(seed), key)
-    if within or n > MAX_MERGED_LIMIT:
-        return _leaders(df, n, [lottery], key, within).drop("_place")
-    return df.orderBy(lottery, key).limit(n)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    if within:
+        return _leaders(df, n, [ticket], key, within).drop("_place")
+    return _low_tickets(df, ticket, n).orderBy(ticket, key).limit(n)
 
 
 def with_row_id(
@@ -64,19 +62,19 @@ def with_row_id(
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
     sizes = ranged.groupBy("_range", *within).agg(F.count("*").alias("_size"), F.min("_at").alias("_from"))
-    number = F.col("_before") + F.col("_at") - F.col("_from") + start
-    return _with_size_before(ranged, sizes, within).select(*df.columns, number.alias(name))
+    number = F.col("_at") + F.col("_shift") + start
+    return _with_shift(ranged, sizes, within).select(*df.columns, number.alias(name))
 
 
 def with_running_total(
     df: DataFrame, name: str, amount: str, order_by: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of each group, using ranges as :func:`with_row_id` does."""
+    """Add the sum of the integer ``amount`` over the earlier rows of each group, by ranges like :func:`with_row_id`."""
     ranged = materialize(df.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id()))
-    sizes = ranged.groupBy("_range", *within).agg(F.sum(amount).alias("_size"))
+    sizes = ranged.groupBy("_range", *within).agg(F.zeroifnull(F.sum(amount)).alias("_size"), F.lit(0).alias("_from"))
     so_far = Window.partitionBy("_range", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_before") + F.sum(amount).over(so_far) - F.col(amount)
-    return _with_size_before(ranged, sizes, within).select(*df.columns, total.alias(name))
+    total = F.col("_shift") + F.sum(amount).over(so_far) - F.col(amount)
+    return _with_shift(ranged, sizes, within).select(*df.columns, total.alias(name))
 
 
 def _leaders(df: DataFrame, k: int, order_by: Sequence[Column], key: str, within: Sequence[str]) -> DataFrame:
@@ -92,9 +90,34 @@ def _leaders(df: DataFrame, k: int, order_by: Sequence[Column], key: str, within
     return placed.where(F.col("_place") <= k).withColumn("_place", F.col("_place").cast("int"))
 
 
-def _with_size_before(ranged: DataFrame, sizes: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Tell each row how much of its group lies in earlier ranges. The window holds one row per range."""
+def _low_tickets(df: DataFrame, ticket: Column, n: int) -> DataFrame:
+    """At least the ``n`` rows with the lowest random tickets, and about twice as many at most.
+
+    The cut comes from counting tickets by their number of binary digits, which has at most 63 values.
+    """
+    digits = F.length(F.bin(ticket))
+    kept = 0
+    for length, count in sorted(df.groupBy(digits).count().collect()):
+        kept += count
+        if kept >= n:
+            return df.where(ticket <= 2**length - 1)
+    return df
+
+
+def _with_shift(ranged: DataFrame, sizes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the ``_shift`` from a position that starts at ``_from`` in its range to a position in the whole group.
+
+    ``sizes`` has one row per range and group, so without groups it is as small as the number of partitions.
+    """
+    if not within:
+        pieces = sorted(sizes.collect())
+        shifts, before = [0] * (pieces[-1]._range + 1 if pieces else 0), 0
+        for number, size, origin in pieces:
+            shifts[number] = before - origin
+            before += size
+        return ranged.withColumn("_shift", F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range"))
+
     before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_size")
-    piece = F.struct("_range", *within)
-    offsets = sizes.withColumns({"_before": before, "_piece": piece}).drop("_range", "_size", *within)
-    return ranged.withColumn("_piece", piece).join(F.broadcast(offsets) if can_broadcast(sizes) else offsets, "_piece")
+    piece = F.struct("_range", *within).alias("_piece")
+    shifts = sizes.select(piece, (before - F.col("_from")).alias("_shift"))
+    return ranged.select("*", piece).join(F.broadcast(shifts) if can_broadcast(sizes) else shifts, "_piece")

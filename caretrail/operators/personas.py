@@ -28,14 +28,13 @@ REGULAR_SESSIONS = 5
 LIGHT_SESSIONS = 3
 
 
-def count_use_cases(sessions: DataFrame, by: Sequence[str] = ("dg_id",), weight: Column | None = None) -> DataFrame:
+def count_use_cases(sessions: DataFrame, by: Sequence[str] = ("dg_id",), weight: Column | int = 1) -> DataFrame:
     """``total_sessions`` and the sessions of each use case per group; a ``weight`` of -1 takes a session back."""
-    weight = F.lit(1) if weight is None else weight
     counts = [
         F.sum(F.when(F.col("use_case") == label, weight).otherwise(0)).alias(name)
         for label, name in COUNT_COLUMNS.items()
     ]
-    return sessions.groupBy(*by).agg(F.sum(weight).alias("total_sessions"), *counts)
+    return sessions.groupBy(*by).agg(F.sum(F.lit(weight)).alias("total_sessions"), *counts)
 
 
 def with_persona(counts: DataFrame) -> DataFrame:

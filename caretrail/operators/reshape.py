@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.columns import as_column
+from caretrail.functions.columns import as_column, sums
+from caretrail.functions.numbers import set_bits
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -27,6 +28,13 @@ def stack(label: str, value: str, values: Mapping[str, Column | str]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def count_bits(df: DataFrame, masks: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """For each group, bit-set column (``mask``) and ``position``, the ``count`` of rows that hold it."""
+    patterns = df.select(*by, stack("mask", "bits", {name: name for name in masks}))
+    positions = patterns.groupBy(*by, "mask", "bits").count().withColumn("position", F.explode(set_bits("bits")))
+    return positions.groupBy(*by, "mask", "position").agg(*sums("count"))
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly expression.
 

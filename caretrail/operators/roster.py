@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.columns import present
 from caretrail.functions.labels import authorized_flag, is_bot
-from caretrail.operators.joins import join_lookup
+from caretrail.operators.joins import broadcast_if_small, join_lookup
 from caretrail.operators.ordering import first_per_key
 from caretrail.operators.reshape import stack, union_batches
 from caretrail.sources.schemas import VISITORS
@@ -84,10 +84,12 @@ def flag_has_event(visitors: DataFrame, events: DataFrame) -> DataFrame:
     return visitors.join(active, "dg_id", "left").select(*visitors.columns, has_event)
 
 
-def visitor_events(events: DataFrame, visitors: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """The page views of listed visitors, with their ``authorized`` flag and the chosen ``attributes``."""
+def visitor_events(
+    events: DataFrame, visitors: DataFrame, attributes: Sequence[str] = (), spread_by: str = "event_id"
+) -> DataFrame:
+    """The page views or visits of listed visitors, with their ``authorized`` flag and the chosen ``attributes``."""
     people = visitors.select("dg_id", authorized_flag().alias("authorized"), *attributes)
-    return join_lookup(events, people, "dg_id", "inner", spread_by="event_id")
+    return join_lookup(events, people, "dg_id", "inner", spread_by)
 
 
 def activation_rate(visitors: DataFrame, events: DataFrame, **dimensions: Column) -> DataFrame:
@@ -116,8 +118,12 @@ def merge_roster(roster: DataFrame, records: DataFrame) -> DataFrame:
     The result remembers which record each row came from. Offering old deliveries again therefore
     changes nothing, and cannot undo newer ones.
     """
-    both = union_batches(roster, records).select("dg_id", *DELIVERY_ORDER, *ATTRIBUTES)
-    return flag_excluded_visitors(first_per_key(both, ["dg_id"], DELIVERY_ORDER, reverse=True))
+    delivered = broadcast_if_small(records.select("dg_id").distinct())
+    contenders = union_batches(roster.join(delivered, "dg_id", "semi"), records)
+    contenders = contenders.select("dg_id", *DELIVERY_ORDER, *ATTRIBUTES)
+    winners = first_per_key(contenders, ["dg_id"], DELIVERY_ORDER, reverse=True)
+    merged = union_batches(roster.join(delivered, "dg_id", "anti"), winners)
+    return flag_excluded_visitors(merged.select(winners.columns))
 
 
 def with_change_type(roster: DataFrame, original: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import present, sums
-from caretrail.functions.dates import REPORTING_PERIODS, Periods, reporting_period
+from caretrail.functions.dates import REPORTING_PERIODS, Periods, calendar_parts, reporting_period
 from caretrail.functions.labels import (
     FOUR_WAY,
     OTHER_USE_CASE,
@@ -19,12 +19,12 @@ from caretrail.functions.labels import (
     use_case_detailed,
     volume_band,
 )
-from caretrail.functions.numbers import bit_set, has_bit, set_bits, share_within
+from caretrail.functions.numbers import bit_set, has_bit, share_within
 from caretrail.operators.catalog import ROUTE, SITE_ATTRIBUTES, VIEW_COLUMNS, SiteCatalog
 from caretrail.operators.joins import join_lookup
 from caretrail.operators.ordering import first_per_key, with_row_id
 from caretrail.operators.personas import count_use_cases, with_persona
-from caretrail.operators.reshape import stack
+from caretrail.operators.reshape import count_bits, stack
 from caretrail.sources.schemas import SESSION_EXTRACT
 from caretrail.sources.scratch import materialize
 
@@ -96,13 +96,13 @@ def session_extract(sessions: DataFrame, visitors: DataFrame, personas: bool = T
     """
     people = visitors.select("dg_id", "npi_number", "primary_specialty", "primary_specialty_group")
     if personas:
-        people = people.join(with_persona(count_use_cases(sessions)).select("dg_id", "persona"), "dg_id")
+        people = materialize(people.join(with_persona(count_use_cases(sessions)).select("dg_id", "persona"), "dg_id"))
     described = of_listed_visitors(sessions, people, people.columns[1:])
     return described.select([name for name in SESSION_EXTRACT.names if personas or name != "persona"])
 
 
 def mixed_sessions(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
-    """Count sessions and their page views by the combination of use cases that they touch."""
+    """Count sessions and their page views by the combination of use cases that they touch, of which there are 15."""
     position = (F.array_position(F.lit(list(USE_CASES)), use_case("site_category")) - 1).cast("int")
     per_route = catalog.routes.groupBy(ROUTE).agg(bit_set(position).alias("uses"), F.count("*").alias("page_views"))
     combinations = (
@@ -146,21 +146,12 @@ def session_breakdown(events: DataFrame, *by: Column | str) -> DataFrame:
     return events.groupBy(*by).agg(F.countDistinct("session_id").alias("sessions"))
 
 
-def activity_by_time(events: DataFrame) -> DataFrame:
+def activity_by_time(events: DataFrame, units: Sequence[str] = ("hour", "dow")) -> DataFrame:
     """Sessions that touch each hour of the day and each weekday (Monday is 0), from one shuffle of sessions."""
-    touched = (
-        events.where(present("event_ts", "session_id"))
-        .groupBy("session_id")
-        .agg(bit_set(F.hour("event_ts")).alias("hour"), bit_set(F.weekday(F.to_date("event_ts"))).alias("dow"))
-    )
-    patterns = touched.select(stack("time_unit", "buckets", {"hour": "hour", "dow": "dow"}))
-    return (
-        patterns.groupBy("time_unit", "buckets")
-        .count()
-        .select("time_unit", F.explode(set_bits("buckets", range(24))).alias("bucket"), "count")
-        .groupBy("time_unit", "bucket")
-        .agg(F.sum("count").alias("sessions"))
-    )
+    parts = calendar_parts("event_ts")
+    sessions = events.where(present("event_ts", "session_id")).groupBy("session_id")
+    touched = sessions.agg(*[bit_set(parts[unit]).alias(unit) for unit in units])
+    return count_bits(touched, units).toDF("time_unit", "bucket", "sessions")
 
 
 def multi_event_sessions(events: DataFrame) -> DataFrame:

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import or_blank, present, sums
-from caretrail.functions.labels import authorized_flag
 from caretrail.functions.text import strict_date
 from caretrail.functions.urls import HCP_BRANDS
 from caretrail.operators.catalog import SiteCatalog, with_url_keys
-from caretrail.operators.joins import join_lookup
 from caretrail.operators.reshape import stack, union_batches, with_column_once
+from caretrail.operators.roster import visitor_events
 
 MEASURES = ["authorized_visits", "identified_visits", "unk_sessions", "total_visits"]
 
@@ -62,20 +61,18 @@ def pharma_visits(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog)
         .groupBy("dg_id", "session_id", "entry_id")
         .agg(F.min("event_id").alias("event_id"), F.to_date(F.min_by("event_ts", "event_id")).alias("dt"))
     )
-    return join_lookup(visits, _authorization(visitors), "dg_id", "inner", spread_by="session_id")
+    return visitor_events(visits, visitors, spread_by="session_id")
 
 
-def pharma_page_views(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, *by: Column) -> DataFrame:
-    """The page views of listed visitors, counted as ``visits`` per visitor, pharma entry and ``by``."""
-    views = catalog.match_pharma(events).groupBy("dg_id", "entry_id", *by).agg(F.count("*").alias("visits"))
-    return views.join(_authorization(visitors), "dg_id")
+def pharma_page_views(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog) -> DataFrame:
+    """One row per page view of a listed visitor and pharma entry, on its own date."""
+    return visitor_events(catalog.match_pharma(events), visitors).withColumn("dt", F.to_date("event_ts"))
 
 
-def count_visits(visits: DataFrame, catalog: SiteCatalog, *by: str) -> DataFrame:
-    """Total the ``visits`` column, in all and where authorized, for every catalog listing of each entry."""
+def count_visits(visits: DataFrame, catalog: SiteCatalog, *by: str, weight: Column | int = 1) -> DataFrame:
+    """Count all and authorized visits for every catalog listing of each entry; a ``weight`` of -1 takes one back."""
     totals = visits.groupBy("entry_id", *by).agg(
-        F.sum(F.col("visits") * F.col("authorized")).alias("authorized_visits"),
-        F.sum("visits").alias("identified_visits"),
+        F.sum(F.col("authorized") * weight).alias("authorized_visits"), F.sum(F.lit(weight)).alias("identified_visits")
     )
     return catalog.per_listing(totals)
 
@@ -84,10 +81,7 @@ def pharma_activity_daily(
     events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, count_page_views: bool = False
 ) -> DataFrame:
     """Identified and authorized visits per pharma site and day; or page views, with ``count_page_views``."""
-    if count_page_views:
-        visits = pharma_page_views(events, visitors, catalog, F.to_date("event_ts").alias("dt"))
-    else:
-        visits = pharma_visits(events, visitors, catalog).withColumn("visits", F.lit(1))
+    visits = (pharma_page_views if count_page_views else pharma_visits)(events, visitors, catalog)
     firm = or_blank("pharma_firm").alias("pharma_firm")
     daily = count_visits(visits, catalog, "dt")
     return daily.select("url_category_id", "url", "root", firm, "dt", "authorized_visits", "identified_visits")
@@ -204,7 +198,3 @@ def reconcile_traffic(daily: DataFrame, unknown_daily: DataFrame, catalog: SiteC
             F.try_divide("authorized_visits", F.col("identified_visits") + anonymous).alias("pct_all_traffic"),
         )
     )
-
-
-def _authorization(visitors: DataFrame) -> DataFrame:
-    return visitors.select("dg_id", authorized_flag().alias("authorized"))

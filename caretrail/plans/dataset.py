@@ -67,11 +67,6 @@ class Dataset:
         """The visitors who are neither bots nor share an NPI."""
         return roster.select_cohort(self.visitors)
 
-    @cached_property
-    def members(self) -> DataFrame:
-        """One roster row per target list and member. It is stored, because reports join it several times."""
-        return materialize(roster.select_cohort(self.visitors, self.target_lists))
-
     @cached_property
     def session_starts(self) -> DataFrame:
         """The first page view and the use case of every session, whoever started it."""
@@ -98,6 +93,11 @@ class Dataset:
         """Valid anonymous sessions per site root and day."""
         return traffic.unknown_sessions_daily(self.table("unknown_traffic"), self.hcp_brands)
 
+    def members(self, *attributes: str) -> DataFrame:
+        """One row per target list and member, with roster ``attributes``. It is stored, to be sized and joined."""
+        members = roster.select_cohort(self.visitors, self.target_lists)
+        return materialize(members.select("list_name", "dg_id", *attributes))
+
     def site_days(self, count_page_views: bool = False, missing_as_zero: bool = False) -> DataFrame:
         """Identified and anonymous traffic per pharma site and day."""
         activity = traffic.pharma_activity_daily(self.events, self.visitors, self.catalog, count_page_views)

@@ -12,6 +12,8 @@ from caretrail.plans.dataset import Dataset
 from caretrail.plans.sessions import session_extract
 from caretrail.sources.extracts import publish_extract, read_extract
 from caretrail.sources.schemas import SESSION_EXTRACT
+from caretrail.sources.scratch import scratch_dir
+from caretrail.sources.versions import Versions
 
 
 def visitor_personas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,10 +28,11 @@ def persona_coordinates_extract(
 
     Without ``session_extract_dir`` the session extract is written first.
     """
-    if session_extract_dir:
-        sessions = read_extract(spark, session_extract_dir, SESSION_EXTRACT)
-    else:
-        sessions = session_extract(spark, data_dir, output_dir)
+    output_dir = output_dir or scratch_dir(spark)
+    if not session_extract_dir:
+        session_extract(spark, data_dir, output_dir)
+        session_extract_dir = Versions(spark, output_dir, "session_extract").latest() + "/rows"
+    sessions = read_extract(spark, session_extract_dir, SESSION_EXTRACT)
     rotated = rotate_shares(*[F.col(share) for share in personas.SHARE_COLUMNS.values()])
     coordinates = (
         personas.personas(sessions, Dataset(spark, data_dir).visitors)

@@ -33,7 +33,8 @@ def npi_summary_target_lists(
     The lists are those of the data folder, or those in ``lists_csv`` (``list_name``, ``npi_number``).
     """
     data = Dataset(spark, data_dir, lists_csv)
-    summary = engagement.npi_summary(data.events, data.members, data.catalog, ["list_name"], periods, months)
+    members = data.members(*engagement.PROFILE)
+    summary = engagement.npi_summary(data.events, members, data.catalog, ["list_name"], periods, months)
     return publish_extract(summary, output_dir, "npi_summary_target_lists", split_by=folder_name("list_name"))
 
 
@@ -48,20 +49,22 @@ def target_list_benchmark(
 ) -> DataFrame:
     """Compare each list's mix of activity, frequency, persona and specialty with that of the whole cohort."""
     data = Dataset(spark, data_dir)
-    everyone = audiences.with_baseline(data.members, data.cohort)
+    attributes = [name for name in dimensions if name in engagement.PROFILE]
+    everyone = audiences.with_baseline(data.members(*attributes), data.cohort)
     summary = engagement.npi_summary(data.events, everyone, data.catalog, audiences.AUDIENCE, periods=None, months=())
     return audiences.compare_with_baseline(summary, dimensions)
 
 
 def specialty_frequency(spark: SparkSession, data_dir: str, min_visitors: int = 10) -> DataFrame:
     """Find the most and the least active specialty on each list."""
-    return audiences.specialty_frequency(_member_activity(Dataset(spark, data_dir)), ["list_name"], min_visitors)
+    activity = _member_activity(Dataset(spark, data_dir), "primary_specialty")
+    return audiences.specialty_frequency(activity, ["list_name"], min_visitors)
 
 
 def top_active_specialties(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the specialties with the most active members on each target list."""
     data = Dataset(spark, data_dir)
-    active = roster.flag_has_event(data.members, data.events).where(F.col("has_event") == 1)
+    active = roster.flag_has_event(data.members("primary_specialty"), data.events).where(F.col("has_event") == 1)
     specialties = active.where(present("primary_specialty")).groupBy("list_name", "primary_specialty")
     counts = specialties.agg(F.count("*").alias("active_visitors"))
     return top_k(counts, "active_visitors", "primary_specialty", k, within=["list_name"])
@@ -70,22 +73,22 @@ def top_active_specialties(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def sessions_by_site_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each list's sessions down by site category and by sub-category or disease category."""
     data = Dataset(spark, data_dir)
-    return audiences.sessions_by_site_category(audiences.member_events(data.events, data.members), data.catalog)
+    return audiences.sessions_by_site_category(audiences.member_events(data.events, data.members()), data.catalog)
 
 
 def pharma_sessions_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which disease areas each list reads about on pharma sites, overall and by specialty."""
     data = Dataset(spark, data_dir)
-    views = audiences.member_events(data.events, data.members, ["primary_specialty"])
+    views = audiences.member_events(data.events, data.members("primary_specialty"))
     return audiences.pharma_sessions_by_disease(views, data.catalog)
 
 
 def top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the hosts with the most sessions for each target list."""
     data = Dataset(spark, data_dir)
-    views = audiences.member_events(data.events.where(present("host", "session_id")), data.members)
+    views = audiences.member_events(data.events.where(present("host", "session_id")), data.members())
     return top_k(session_breakdown(views, "list_name", "host"), "sessions", "host", k, within=["list_name"])
 
 
-def _member_activity(data: Dataset) -> DataFrame:
-    return engagement.npi_summary(data.events, data.members, by=["list_name"], periods=None, months=())
+def _member_activity(data: Dataset, *attributes: str) -> DataFrame:
+    return engagement.npi_summary(data.events, data.members(*attributes), by=["list_name"], periods=None, months=())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from caretrail.functions.text import whole_number
+from caretrail.functions.text import whole_number, without_suffix
 from caretrail.operators.ordering import with_row_id
 
 
@@ -63,7 +63,7 @@ def _header(spark: SparkSession, paths: list[str]) -> list[str]:
 
 def _typed(field: StructField, in_file: bool) -> Column:
     cell = F.col(field.name) if in_file else F.lit(None).cast("string")
-    value = cell.try_cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
-        value = F.coalesce(value, whole_number(cell, field.dataType.simpleString()))
-    return value.alias(field.name)
+    if not isinstance(field.dataType, IntegralType):
+        return cell.try_cast(field.dataType).alias(field.name)
+    plain = without_suffix(cell, ".0").try_cast(field.dataType)
+    return F.coalesce(plain, whole_number(cell, field.dataType.simpleString())).alias(field.name)

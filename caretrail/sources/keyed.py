@@ -6,12 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from caretrail.functions.columns import present
-from caretrail.operators.joins import can_broadcast
+from caretrail.operators.joins import broadcast_if_small
 from caretrail.operators.ordering import first_per_key
-from caretrail.session import cached
+from caretrail.sources.tables import read_parquet, store_parquet
 from caretrail.sources.versions import Versions, version_number
 
 COMPACT_AFTER = 16
@@ -24,39 +23,42 @@ class KeyedTable:
     change together. Once ``compact_after`` batches have piled up, a full snapshot is written as well.
     """
 
-    def __init__(self, versions: Versions, name: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self, versions: Versions, name: str, schema: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+    ):
         self.versions = versions
         self.name = name
+        self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._parts()
-        if not parts:
-            raise FileNotFoundError(f"{self.versions.path} has no {self.name} table yet")
-        return self._current(parts)
+        return self._current(self._parts())
 
     def upsert(self, rows: DataFrame, folder: str) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
-        path = f"{folder}/{self.name}/changes"
-        rows.withColumn("_version", F.lit(version_number(folder))).write.parquet(path)
+        path, version = f"{folder}/{self.name}/changes", F.lit(version_number(folder))
+        rows.withColumn("_version", version).write.parquet(path)
         parts = self._parts()
         if len(parts) >= self.compact_after:
-            snapshot = self._current([*parts, path]).withColumn("_version", F.lit(version_number(folder)))
+            snapshot = self._current([*parts, path]).withColumn("_version", version)
             snapshot.write.parquet(f"{folder}/{self.name}/snapshot")
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return read_parquet(self.versions.spark, rows.schema, path)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-        """Upsert ``combine`` of the new rows and the stored rows with their keys, which are marked ``is_stored``."""
+        """Upsert ``combine`` of the new rows and the stored rows with their keys, which are marked ``is_stored``.
+
+        The new rows are written first, so that they are computed once and their size is known. If their keys
+        are few, the stored table is only scanned and never shuffled.
+        """
         parts = self._parts()
         if not parts:
             return self.upsert(combine(rows.withColumn("is_stored", F.lit(False))), folder)
-        with cached(rows) as new:
-            versioned = StructType([*new.schema, StructField("_version", IntegerType())])
-            stored = self._newest(self._join_keys(new.sparkSession.read.schema(versioned).parquet(*parts), new, "semi"))
-            both = new.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
-            return self.upsert(combine(both), folder)
+        new = store_parquet(rows, f"{folder}/{self.name}/incoming")
+        stored = self._newest(self._join_keys(self._load(parts), new, "semi")).select(new.columns)
+        both = new.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+        return self.upsert(combine(both), folder)
 
     def keep_first(self, rows: DataFrame, order_by: str, folder: str) -> DataFrame:
         """Keep the row with the lowest ``order_by`` for each key, and return what that changed.
@@ -86,12 +88,14 @@ class KeyedTable:
 
     def _current(self, parts: list[str]) -> DataFrame:
         """The oldest part is the large one, and is filtered rather than aggregated."""
-        spark = self.versions.spark
-        rows = spark.read.parquet(parts[0])
-        if parts[1:]:
-            changes = spark.read.schema(rows.schema).parquet(*parts[1:])
-            rows = self._join_keys(rows, changes, "anti").drop("_version").unionByName(self._newest(changes))
-        return rows.drop("_version", "_displaced")
+        base = self._load(parts[:1]).drop("_version")
+        if not parts[1:]:
+            return base
+        changes = self._load(parts[1:])
+        return self._join_keys(base, changes, "anti").unionByName(self._newest(changes))
+
+    def _load(self, parts: list[str]) -> DataFrame:
+        return read_parquet(self.versions.spark, f"{self.schema}, _version int", *parts)
 
     def _newest(self, versioned: DataFrame) -> DataFrame:
         return first_per_key(versioned, self.keys, ["_version"], reverse=True).drop("_version")
@@ -99,4 +103,4 @@ class KeyedTable:
     def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.select([F.col(key).alias(f"_{key}") for key in self.keys])
         same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        return rows.join(F.broadcast(keys) if can_broadcast(keys) else keys, same, how)
+        return rows.join(broadcast_if_small(keys), same, how)

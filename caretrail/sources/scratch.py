@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.sources.folders import Folder
+from caretrail.sources.tables import store_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +36,4 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share the work, keeps column pruning, and gives the
     optimizer a real size in place of an estimate.
     """
-    path = f"{scratch_dir(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return store_parquet(df, scratch_dir(df.sparkSession, "step") + "/rows")

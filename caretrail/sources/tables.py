@@ -1,10 +1,11 @@
-"""Input tables, stored as ``<data_dir>/<name>.parquet`` (one file or a folder of files)."""
+"""Parquet tables. An input table is stored as ``<data_dir>/<name>.parquet`` (one file or a folder of files)."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caretrail.sources.schemas import TABLES
 
@@ -18,9 +19,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read Parquet with a known schema, which spares the job that would infer it. No paths give no rows."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+
+
+def store_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return the rows as read from there."""
+    df.write.parquet(path)
+    return read_parquet(df.sparkSession, df.schema, path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:

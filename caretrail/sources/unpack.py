@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import struct
 import sys
 import zipfile
 import zlib
@@ -23,19 +24,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_BYTES = 4 * 1024 * 1024
 
-_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError, LookupError, SyntaxError)
+# What the zip, compression and XML readers raise on a damaged or encrypted file.
+_DAMAGED = (
+    zipfile.BadZipFile,
+    struct.error,
+    zlib.error,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    SyntaxError,
+    ValueError,
+)
 
 
 def unzip(files: DataFrame, suffix: str) -> DataFrame:
-    """One row per archive member whose name ends in ``suffix``: ``file_name``, ``member_name`` and ``body``."""
+    """One row per UTF-8 member whose name ends in ``suffix``: ``file_name``, ``member_name`` and ``body``."""
 
     def members(archive: zipfile.ZipFile) -> Iterator[dict]:
         for name in dict.fromkeys(archive.namelist()):
             body = archive.read(name)
             if name.endswith(suffix):
-                yield {"member_name": name, "body": body}
+                yield {"member_name": name, "body": body.decode("utf-8")}
 
-    return _unpack(files, members, member_name=pa.string(), body=pa.binary())
+    return _unpack(files, members, member_name=pa.string(), body=pa.string())
 
 
 def sheet_rows(files: DataFrame, header_row: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from caretrail.session import run_together
 from caretrail.sources.folders import Folder
 from caretrail.sources.scratch import scratch_dir
+from caretrail.sources.tables import read_parquet, store_parquet
 
 MARKER = "_SUCCESS"
 _DIGITS = 8
@@ -69,16 +70,12 @@ class Versions:
 
     def read_all(self, part: str, schema: StructType | str) -> DataFrame:
         """The Parquet rows of ``part`` in all complete versions, for outputs to which each version appends."""
-        paths = self.published(part)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_parquet(self.spark, schema, *self.published(part))
 
 
 def publish_table(df: DataFrame, output_dir: str | None, name: str, quarantine: DataFrame | None = None) -> DataFrame:
     """Store ``df`` as the next version of a Parquet table, with the rows set aside, and read it back."""
     with Versions(df.sparkSession, output_dir, name).publish() as folder:
         parts = {"rows": df} if quarantine is None else {"rows": df, "quarantine": quarantine}
-        writes = [partial(rows.write.parquet, f"{folder}/{part}") for part, rows in parts.items()]
-        run_together(df.sparkSession, *writes)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+        writes = [partial(store_parquet, rows, f"{folder}/{part}") for part, rows in parts.items()]
+        return run_together(df.sparkSession, *writes)[0]

@@ -14,6 +14,9 @@ from caretrail.sources.keyed import KeyedTable
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
 
+VISITS = "dg_id string, session_id string, entry_id bigint, event_id bigint, dt date, authorized int"
+SITE_DAYS = """url_category_id bigint, dt date, authorized_visits bigint, identified_visits bigint,
+    unk_sessions bigint, total_visits bigint, pct_authorized double"""
 SITE_DAY = ["url_category_id", "dt"]
 COUNTS = ["authorized_visits", "identified_visits", "unk_sessions"]
 
@@ -30,8 +33,8 @@ class AuthorizedShareStream:
         self.visitors = visitors
         self.catalog = catalog
         self.versions = Versions(visitors.sparkSession, output_dir, "authorized_share_stream")
-        self._visits = KeyedTable(self.versions, "visits", ["dg_id", "session_id", "entry_id"])
-        self._site_days = KeyedTable(self.versions, "site_days", SITE_DAY)
+        self._visits = KeyedTable(self.versions, "visits", VISITS, ["dg_id", "session_id", "entry_id"])
+        self._site_days = KeyedTable(self.versions, "site_days", SITE_DAYS, SITE_DAY)
 
     def start(self, events: DataFrame, unknown: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query."""
@@ -44,8 +47,8 @@ class AuthorizedShareStream:
 
     def _update(self, batch: DataFrame, folder: str) -> None:
         visits = traffic.pharma_visits(roster.clean_events(batch, self.visitors), self.visitors, self.catalog)
-        moved = self._visits.keep_first(visits, "event_id", folder).withColumnRenamed("weight", "visits")
-        identified = traffic.count_visits(moved, self.catalog, "dt")
+        moved = self._visits.keep_first(visits, "event_id", folder)
+        identified = traffic.count_visits(moved, self.catalog, "dt", weight=F.col("weight"))
 
         sites = self.catalog.per_listing(self.catalog.pharma_routes.select("entry_id").distinct())
         unknown = traffic.unknown_sessions_daily(batch.where(present("site_domain")), self.catalog.hcp_brands)

@@ -7,8 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caretrail.operators import roster
 from caretrail.operators.catalog import VIEW_COLUMNS, SiteCatalog, categorize_events
+from caretrail.sources.schemas import WEB_EVENTS
+from caretrail.sources.tables import read_parquet
 from caretrail.streaming.feeds import trigger
 
+CATEGORIZED_EVENTS = """event_id bigint, dg_id string, session_id string, event_ts timestamp_ntz, url string,
+    url_category_id bigint, category_url string, site_category string, site_sub_category string,
+    disease_category string, disease string, pharma_firm string"""
+
 
 class CategorizedEventStream:
     """Appends to a table of categorised page views. Spark's file sink commits each batch exactly once."""
@@ -20,23 +26,24 @@ class CategorizedEventStream:
 
     def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume two queries: one for the table, and one that quarantines rows without a time."""
-        clean = roster.clean_events(events.select(VIEW_COLUMNS), self.visitors)
-        outputs = {
-            "rows": categorize_events(clean, self.catalog),
-            "quarantine": roster.untimed_events(events, self.visitors),
-        }
         return [
             stream.writeStream.format("parquet")
             .option("checkpointLocation", f"{self.path}/checkpoint/{name}")
             .trigger(**trigger(every))
             .start(f"{self.path}/{name}")
-            for name, stream in outputs.items()
+            for name, stream in self._outputs(events).items()
         ]
 
     def read(self) -> DataFrame:
         """The categorised page views so far."""
-        return self.visitors.sparkSession.read.parquet(f"{self.path}/rows")
+        return read_parquet(self.visitors.sparkSession, CATEGORIZED_EVENTS, f"{self.path}/rows")
 
     def quarantine(self) -> DataFrame:
         """The page views that arrived without a time."""
-        return self.visitors.sparkSession.read.parquet(f"{self.path}/quarantine")
+        return read_parquet(self.visitors.sparkSession, WEB_EVENTS, f"{self.path}/quarantine")
+
+    def _outputs(self, events: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "rows": categorize_events(roster.clean_events(events.select(VIEW_COLUMNS), self.visitors), self.catalog),
+            "quarantine": roster.untimed_events(events, self.visitors),
+        }

@@ -53,10 +53,11 @@ def stream_visit_frequency(
     output_dir: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each professional's active days and frequency band current as page views arrive."""
     stream = VisitFrequencyStream(Dataset(spark, data_dir).visitors, output_dir)
-    await_all(stream.start(read_feed(spark, events_dir, "web_events", files_per_batch), every))
+    await_all(stream.start(read_feed(spark, events_dir, "web_events", files_per_batch), every, state_partitions))
     return stream.read()
 
 

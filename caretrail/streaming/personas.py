@@ -16,6 +16,8 @@ from caretrail.sources.keyed import KeyedTable
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
 
+SESSIONS = "session_id string, event_id bigint, dg_id string, use_case string"
+PERSONAS = "dg_id string, total_sessions bigint, pharma bigint, publications bigint, social bigint, persona string"
 COUNTS = ["total_sessions", *SHARE_COLUMNS]
 
 
@@ -30,8 +32,8 @@ class PersonaStream:
         self.visitors = visitors
         self.catalog = catalog
         self.versions = Versions(visitors.sparkSession, output_dir, "persona_stream")
-        self._sessions = KeyedTable(self.versions, "sessions", ["session_id"])
-        self._personas = KeyedTable(self.versions, "personas", ["dg_id"])
+        self._sessions = KeyedTable(self.versions, "sessions", SESSIONS, ["session_id"])
+        self._personas = KeyedTable(self.versions, "personas", PERSONAS, ["dg_id"])
 
     def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query."""

@@ -85,6 +85,7 @@ def test_roster_archives_are_read_in_full_or_not_at_all(spark):
         }
     )
     bodies = {"good": good, "cut": good[:-30], "altered": good.replace(b"ignored", b"changed"), "empty": b""}
+    bodies["not text"] = archive({"a.csv": "dg_id\nU4\n", "b.csv": b"dg_id\n\xff\n"})
     records = deliveries.roster_records(files(spark, bodies))
     shown = ["member_name", "record_no", "visitor_id", "dg_id", "npi_number", "grad_year", "suspected_bot"]
     assert_rows(
@@ -97,7 +98,7 @@ def test_roster_archives_are_read_in_full_or_not_at_all(spark):
         ],
     )
     quarantined = deliveries.rejected(records).select("file_name", "record_no")
-    assert_rows(quarantined, [("good", 1), ("cut", None), ("altered", None), ("empty", None)])
+    assert_rows(quarantined, [("good", 1), ("cut", None), ("altered", None), ("empty", None), ("not text", None)])
 
 
 def test_workbooks_are_read_from_their_first_tab(spark):

@@ -118,7 +118,7 @@ def test_percentages_take_halves_up(spark):
 def test_bit_sets_hold_all_64_positions(spark):
     positions = spark.createDataFrame([(0,), (5,), (5,), (63,), (None,)], "position int")
     packed = positions.agg(numbers.bit_set("position").alias("mask"))
-    assert packed.select(numbers.set_bits("mask", range(64))).first()[0] == [0, 5, 63]
+    assert packed.select(numbers.set_bits("mask")).first()[0] == [0, 5, 63]
 
 
 def test_reporting_periods_end_before_their_cutoff(spark):

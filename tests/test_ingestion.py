@@ -129,4 +129,5 @@ def test_merged_sessions_equal_sessions_built_at_once(spark, tmp_path):
     versions = Versions(spark, str(tmp_path), "current_sessions")
     assert EventLog(versions).quarantine().count() == len(bodies)
     rewritten = spark.read.parquet(versions.published("sessions/changes")[1]).count()
-    assert rewritten <= 200 < KeyedTable(versions, "sessions", ["session_id"]).read().count()
+    stored = KeyedTable(versions, "sessions", ingestion.STORED_SESSIONS, ["session_id"]).read().count()
+    assert rewritten <= 200 < stored
