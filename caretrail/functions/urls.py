@@ -32,8 +32,13 @@ def bare_url(url: Column | str) -> Column:
 
 
 def tidy_url(bare: Column | str) -> Column:
-    """A bare URL without one final slash and then without outer white space; null if nothing is left."""
-    return F.nullif(trim_white_space(without_suffix(bare, "/")), F.lit(""))
+    """A bare URL without one final slash and then without outer white space; null if nothing is left.
+
+    Trimming is slow on long text. White space sorts below the slash, so two comparisons spare most URLs.
+    """
+    bare = as_column(bare)
+    is_tidy = (bare > "/") & (F.substring(bare.cast("binary"), -1, 1) > F.lit(b"/"))
+    return F.when(is_tidy, bare).otherwise(F.nullif(trim_white_space(without_suffix(bare, "/")), F.lit("")))
 
 
 def clean_url(url: Column | str) -> Column:

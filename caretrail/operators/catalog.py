@@ -31,7 +31,8 @@ WHOLE_ROOT = ""
 def with_url_keys(df: DataFrame, url: str = "url", hcp_brands: Sequence[str] = HCP_BRANDS) -> DataFrame:
     """Add the ``clean_url`` and the site ``root`` of a column of raw URLs."""
     bare, clean, root = _url_key_steps(url, tuple(hcp_brands))
-    return with_column_once(df.withColumn("clean_url", bare), "clean_url", clean).withColumn("root", root)
+    cleaned = with_column_once(df.withColumn("clean_url", bare), "clean_url", clean)
+    return with_column_once(cleaned, "root", root)
 
 
 class SiteCatalog:
@@ -74,11 +75,12 @@ class SiteCatalog:
         return routes.groupBy(ROUTE).agg(*firsts, F.count("*").alias("entry_count"))
 
     def match(self, events: DataFrame, per_route: DataFrame, how: str = "left") -> DataFrame:
-        """Join page views to a table keyed by route. They also gain their ``clean_url`` and ``root``.
+        """Join page views to a table keyed by route. They gain ``clean_url`` and ``root`` unless they have them.
 
         Few roots list several sections, and only the page views of those have their section worked out.
         """
-        views = with_url_keys(events, "url", self.hcp_brands)
+        is_keyed = {"clean_url", "root"} <= set(events.columns)
+        views = events if is_keyed else with_url_keys(events, "url", self.hcp_brands)
         views = join_lookup(views, self._divided_roots, "root", "left", spread_by="event_id")
         views = views.withColumn("section", F.when(F.col("_divided"), site_section("clean_url")))
         views = join_lookup(views, self._sections, ROUTE, "left", spread_by="event_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.columns import or_blank, present
 from caretrail.functions.text import split_list, title_case
-from caretrail.operators.catalog import ROUTE, WHOLE_ROOT, SiteCatalog, categorize_events_single
+from caretrail.operators.catalog import ROUTE, WHOLE_ROOT, SiteCatalog, categorize_events_single, with_url_keys
 from caretrail.operators.ordering import with_row_id
 from caretrail.operators.reshape import stack
 from caretrail.sources.schemas import URL_CATEGORIES
@@ -74,7 +74,7 @@ def audit_roots(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
 def compare_catalogs(events: DataFrame, old: SiteCatalog, new: SiteCatalog) -> DataFrame:
     """Count page views by their category under two catalogs, and those whose firm changes or is lost."""
     compared = ["site_category", "pharma_firm"]
-    views = events.select("event_id", "url")
+    views = with_url_keys(events.select("event_id", "url"), "url", old.hcp_brands)
     for version, catalog in (("old", old), ("new", new)):
         labels = [F.col(name).alias(f"{version}_{name}") for name in compared]
         views = categorize_events_single(views, catalog, compared).select(*views.columns, *labels)

@@ -21,6 +21,7 @@ from caretrail.operators.joins import join_lookup, prefilter
 from caretrail.operators.personas import count_use_cases, with_persona
 from caretrail.operators.reshape import stack
 from caretrail.operators.sessions import session_breakdown, session_starts
+from caretrail.sources.scratch import materialize
 
 DAYS_PER_MONTH = 30
 
@@ -37,58 +38,53 @@ PROFILE = [
 ]
 
 
-def activity_calendar(events: DataFrame, periods: Periods | None = None) -> DataFrame:
-    """Each visitor's first date, last date and active days per ``month``, cut further by ``period`` if asked.
+def visitor_activity(events: DataFrame, periods: Periods | None = None, months: Sequence[date] = ()) -> DataFrame:
+    """Each visitor's ``first_date``, ``last_date`` and ``active_days``.
 
-    The days of a month are collected in a bit mask, so at most one row per visitor and month leaves a task.
+    Each of ``periods`` adds ``first_<period>`` and ``days_<period>``, and each of ``months`` adds
+    ``days_<month>``. Days are gathered as bit sets, so at most one row per visitor and month leaves a task.
     """
     day = F.to_date("event_ts")
     by_period = [reporting_period("event_ts", periods).alias("period")] if periods else []
-    return events.groupBy("dg_id", F.trunc(day, "month").alias("month"), *by_period).agg(
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        F.bit_count(bit_set(F.dayofmonth(day))).alias("active_days"),
+    calendar = events.groupBy("dg_id", F.trunc(day, "month").alias("month"), *by_period).agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.bit_count(bit_set(F.dayofmonth(day))).alias("days")
     )
+    totals = {"first_date": F.min("first"), "last_date": F.max("last"), "active_days": F.sum("days")}
+    for name in periods or ():
+        totals[f"first_{name}"] = F.min(F.when(F.col("period") == name, F.col("first")))
+        totals[f"days_{name}"] = F.sum(F.when(F.col("period") == name, F.col("days")))
+    for name, start in month_labels(months).items():
+        totals[f"days_{name}"] = F.sum(F.when(F.col("month") == start, F.col("days")).otherwise(0))
+    return calendar.groupBy("dg_id").agg(*[total.alias(name) for name, total in totals.items()])
 
 
-def latest_date(events: DataFrame) -> Column:
-    """The date of the latest page view, for use as a constant in another query."""
-    return events.agg(F.to_date(F.max("event_ts"))).scalar()
-
-
-def visit_frequency(
-    calendar: DataFrame, until: Column, periods: Periods | None = None, months: Sequence[date] = ()
-) -> DataFrame:
-    """Each visitor's rate of activity and its band: overall, for each of ``periods`` and for each of ``months``.
+def activity_rates(activity: DataFrame, periods: Periods | None = None, months: Sequence[date] = ()) -> DataFrame:
+    """Turn a :func:`visitor_activity` table, which is read twice, into rates and frequency bands.
 
-    ``sessions_per_month`` is active days per 30 days, from the visitor's first date to ``until``. A period's
-    rate runs from the first date in the period to ``until`` as well, and is null for an idle period. A
-    month is banded by its plain number of active days.
+    ``sessions_per_month`` is active days per 30 days, from the visitor's first date to anyone's last. A
+    period's rate runs from the first date in the period to that same end, and is null for an idle period.
+    A month is banded by its plain number of active days.
     """
-    labels = month_labels(months)
-    totals = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
-    totals.append(F.sum("active_days").alias("active_days"))
-    bands = {"frequency_category": _monthly_rate("active_days", "first_date")}
-    for name in periods or ():
-        inside = F.col("period") == name
-        totals.append(F.sum(F.when(inside, F.col("active_days"))).alias(f"days_{name}"))
-        totals.append(F.min(F.when(inside, F.col("first_date"))).alias(f"first_{name}"))
-        bands[f"frequency_category_{name}"] = _monthly_rate(f"days_{name}", f"first_{name}")
-    for name, start in labels.items():
-        totals.append(F.sum(F.when(F.col("month") == start, F.col("active_days")).otherwise(0)).alias(f"days_{name}"))
-        bands[f"frequency_category_{name}"] = F.col(f"days_{name}")
-
-    per_visitor = calendar.groupBy("dg_id").agg(*totals).withColumn("until", until)
-    return per_visitor.select(
+    rates = {
+        "frequency_category": _monthly_rate("active_days", "first_date"),
+        **{f"frequency_category_{name}": _monthly_rate(f"days_{name}", f"first_{name}") for name in periods or ()},
+        **{f"frequency_category_{name}": F.col(f"days_{name}") for name in month_labels(months)},
+    }
+    return activity.withColumn("until", activity.agg(F.max("last_date")).scalar()).select(
         "dg_id",
         "first_date",
         "last_date",
         "active_days",
-        bands["frequency_category"].alias("sessions_per_month"),
-        *[frequency_band(rate).alias(name) for name, rate in bands.items()],
+        rates["frequency_category"].alias("sessions_per_month"),
+        *[frequency_band(rate).alias(name) for name, rate in rates.items()],
     )
 
 
+def visit_frequency(events: DataFrame, periods: Periods | None = None, months: Sequence[date] = ()) -> DataFrame:
+    """The :func:`activity_rates` of everyone with a page view, from one pass over the page views."""
+    return activity_rates(materialize(visitor_activity(events, periods, months)), periods, months)
+
+
 def urls_per_session(events: DataFrame) -> DataFrame:
     """Each visitor's ``sessions`` and the mean number of distinct raw URLs in them."""
     pages = events.where(present("session_id")).groupBy("dg_id", "session_id").agg(F.countDistinct("url").alias("urls"))
@@ -117,11 +113,11 @@ def npi_summary(
     ``events`` are all clean page views, whose latest date ends every rate. ``by`` names the columns that
     tell several audiences apart. With a ``catalog`` the members also get their ``persona``.
     """
-    own = prefilter(events, audience.select("dg_id"))
-    frequency = visit_frequency(activity_calendar(own, periods), latest_date(events), periods, months)
+    frequency = visit_frequency(events, periods, months)
+    depth = urls_per_session(prefilter(events, audience.select("dg_id")))
     summary = (
         audience.join(frequency, "dg_id", "left")
-        .join(urls_per_session(own), "dg_id", "left")
+        .join(depth, "dg_id", "left")
         .select(
             *by,
             "dg_id",

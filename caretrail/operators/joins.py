@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.caretrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot if its rows would fill this much of an average partition, which also bounds how many there are.
-HOT_SHARE_OF_PARTITION = 0.25
-MAX_SALTS = 1000
+# A key is hot if its rows would fill this much of an average partition.
+HOT_SHARE_OF_PARTITION = 0.125
+MAX_HOT_KEYS = 2000
 PROBE_SLICES = 64
 
+# Pieces land in partitions at random, so it takes many of them per partition to even out.
+PIECES_PER_PARTITION = 64
+
 
 def can_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to send to every executor.
@@ -41,8 +45,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     """Join ``facts`` to ``lookup`` (``inner``, ``left``, ``semi`` or ``anti``) without a hot task.
 
     A small lookup is broadcast and the facts are not shuffled at all. Beyond that size the join is a
-    shuffle in which the most frequent keys, null included, are salted: their facts are spread over all
-    partitions by the fine-grained column ``spread_by``, and only their lookup rows are copied to match.
+    shuffle in which hot keys, null included, are salted: their facts are split by the fine-grained column
+    ``spread_by``, and only their lookup rows are copied to match. A stream cannot be probed for hot keys,
+    so its batches are left to Spark's adaptive skew handling.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if can_broadcast(lookup):
@@ -50,9 +55,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     if facts.isStreaming:
         return facts.join(lookup, keys, how)
 
-    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    hot = _hot_key_hashes(facts, keys, spread_by, min_share=HOT_SHARE_OF_PARTITION / salts)
-    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    copies = _salts_per_key(facts, F.xxhash64(*keys), spread_by)
     spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -76,13 +79,20 @@ def _measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(sum(text, F.lit(8 * (len(df.columns) + 1))))).first()[0] or 0
 
 
-def _hot_key_hashes(facts: DataFrame, keys: list[str], spread_by: str, min_share: float) -> list[int]:
-    """Find the keys with ``min_share`` of a slice of the facts. A miss costs balance, never rows.
+def _salts_per_key(facts: DataFrame, key_hash: Column, spread_by: str) -> Column:
+    """Into how many pieces to split each key: 1, or for a hot key a power of two in proportion to its rows.
 
-    The slice is chosen by a hash and not by ``sample``, so that Spark pushes it down to the scan.
+    Keys are counted on a slice of the facts, so a miss costs balance but never rows. The slice is chosen by
+    a hash and not by ``sample``, so that Spark pushes it down to the scan.
     """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probe = facts.where(F.pmod(F.xxhash64(spread_by), F.lit(PROBE_SLICES)) == 0)
-    counts = probe.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(math.ceil(1 / min_share) + 1))
-    total = largest.pop(None, 0)
-    return [key_hash for key_hash, count in largest.items() if count >= min_share * total]
+    counts = probe.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    average = largest.pop(None, 0) / partitions
+
+    by_salts = defaultdict(list)
+    for value, count in largest.items():
+        if count > HOT_SHARE_OF_PARTITION * average:
+            by_salts[2 ** math.ceil(math.log2(PIECES_PER_PARTITION * count / average))].append(value)
+    return F.coalesce(*[F.when(key_hash.isin(values), salts) for salts, values in by_salts.items()], F.lit(1))

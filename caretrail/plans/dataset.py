@@ -85,8 +85,7 @@ class Dataset:
     @cached_property
     def frequency(self) -> DataFrame:
         """The rate of activity of everyone with a clean page view."""
-        calendar = engagement.activity_calendar(self.events)
-        return engagement.visit_frequency(calendar, engagement.latest_date(self.events))
+        return engagement.visit_frequency(self.events)
 
     @cached_property
     def unknown_daily(self) -> DataFrame:

@@ -15,6 +15,11 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more classes than the default cache holds, so every batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own case mapping spares each executor several seconds of building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Streaming state has a row per visitor, which doesn't belong on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

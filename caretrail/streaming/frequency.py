@@ -14,7 +14,7 @@ from caretrail.sources.keyed import KeyedTable
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
 
-ACTIVITY = "dg_id string, first_date date, last_date date, active_days int"
+ACTIVITY = "dg_id string, first_date date, last_date date, active_days bigint"
 
 
 class VisitFrequencyStream:
@@ -45,15 +45,14 @@ class VisitFrequencyStream:
 
     def read(self) -> DataFrame:
         """The current visit frequency of the cohort's active members."""
-        activity = self._activity.read()
-        frequency = engagement.visit_frequency(activity, until=activity.agg(F.max("last_date")).scalar())
-        return frequency.join(roster.select_cohort(self.visitors), "dg_id", "semi")
+        cohort = roster.select_cohort(self.visitors).select("dg_id")
+        return engagement.activity_rates(self._activity.read()).join(cohort, "dg_id")
 
     def _update(self, changed: DataFrame, folder: str) -> None:
         activity = changed.select(
             "dg_id",
             F.array_min("dates").alias("first_date"),
             F.array_max("dates").alias("last_date"),
-            F.size("dates").alias("active_days"),
+            F.size("dates").cast("bigint").alias("active_days"),
         )
         self._activity.upsert(activity.join(self.visitors.where(is_bot()), "dg_id", "anti"), folder)

@@ -28,12 +28,12 @@ def test_a_salted_join_equals_a_plain_one(shuffling_spark, how):
     assert_rows(joined, facts.join(small, "key", how))
 
 
-def test_hot_and_null_keys_reach_several_partitions(shuffling_spark):
-    joined = join_lookup(skewed_facts(shuffling_spark), lookup(shuffling_spark), "key", "left", spread_by="id")
-    partitions = joined.withColumn("partition", F.spark_partition_id()).groupBy("key").agg(F.countDistinct("partition"))
-    spread = dict(partitions.collect())
-    assert spread["hot"] > 1
-    assert spread[None] > 1
+def test_no_partition_holds_a_whole_hot_or_null_key(shuffling_spark):
+    facts = skewed_facts(shuffling_spark, rows=60_000)
+    joined = join_lookup(facts, lookup(shuffling_spark).where("value != 2"), "key", "left", spread_by="id")
+    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 12_000
 
 
 def test_a_small_lookup_is_broadcast(spark):

@@ -71,8 +71,7 @@ def test_rates_count_days_up_to_anyones_latest_date(spark):
         for day in range(days)
         for hour in (0, 23)
     ]
-    events = page_views(spark, *rows)
-    frequency = engagement.visit_frequency(engagement.activity_calendar(events), engagement.latest_date(events))
+    frequency = engagement.visit_frequency(page_views(spark, *rows))
     assert_rows(
         frequency.select("dg_id", "sessions_per_month", "frequency_category"),
         [
