@@ -74,8 +74,9 @@ def _estimated_bytes(df: DataFrame) -> int:
 
 
 def _measured_bytes(df: DataFrame) -> int:
-    """The size in Spark's row format: a word for the null flags, a word per column, and the text."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in df.dtypes if data_type == "string"]
+    """The size in Spark's row format: a word for the null flags, a word per column, and long values as text."""
+    variable = [name for name, data_type in df.dtypes if data_type in ("string", "binary") or "<" in data_type]
+    text = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable]
     return df.agg(F.sum(sum(text, F.lit(8 * (len(df.columns) + 1))))).first()[0] or 0
 
 

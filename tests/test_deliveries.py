@@ -12,6 +12,9 @@ from hypothesis import strategies as st
 
 from caretrail.sources import deliveries, schemas
 from caretrail.sources.csv_tables import read_csv_table
+from caretrail.sources.event_log import EventLog
+from caretrail.sources.records import csv_records, read_files
+from caretrail.sources.versions import Versions
 from tests.files import archive, deliver, workbook
 from tests.support import assert_rows
 
@@ -33,26 +36,26 @@ def test_records_read_back_as_python_wrote_them(spark, tables):
         csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(rows)
         bodies[str(number)] = text.getvalue()
         expected += [(str(number), position, row) for position, row in enumerate(rows[1:])]
-    records = deliveries.csv_records(files(spark, bodies)).where("record_no is not null")
+    records = csv_records(files(spark, bodies), names=[]).where("record_no is not null")
     assert_rows(records.select("file_name", "record_no", "cells"), expected)
 
 
 def test_very_long_cells_and_records_are_read_whole(spark):
     body = 'a,b\n"' + 'x""\n' * 100_000 + '",y\n"z"' + ",w" * 50_000
-    first, second = deliveries.csv_records(files(spark, {"long": body})).orderBy("record_no").collect()
+    first, second = csv_records(files(spark, {"long": body}), names=[]).orderBy("record_no").collect()
     assert first.cells == ['x"\n' * 100_000, "y"]
     assert len(second.cells) == 50_001
 
 
 def test_event_files_are_matched_by_header_and_validated(spark):
     bodies = {
-        "plain": '﻿ url , timestamp ,extra,dg_id\r\n\r\n" a,""b""\n ",2017-08-21 10:00:00,x, U1 \r\n,,,\r\n',
+        "plain": '\ufeff url , timestamp ,extra,dg_id\r\n\r\n" a,""b""\n ",2017-08-21 10:00:00,x, U1 \r\n,,,\r\n',
         "indexed": ",dg_id,timestamp\n-7,U1,\n\n8,U2,2017-02-30 10:00:00\nnine,U3,\n,U4,\n11,U5\n12,U6,,\n13,U7,",
         "header only": "dg_id\n",
         "empty": "",
         "binary": b"dg_id\n\xff\n",
     }
-    records = deliveries.event_records(files(spark, bodies))
+    records = deliveries.event_records(csv_records(files(spark, bodies), deliveries.EVENT_COLUMNS))
     assert_rows(
         deliveries.accepted(records).select("file_name", "record_no", "event_id", "dg_id", "event_ts", "url", "host"),
         [
@@ -75,6 +78,28 @@ def test_event_files_are_matched_by_header_and_validated(spark):
     )
 
 
+def test_large_files_load_the_same_when_many_tasks_share_them(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    lines = ["{n},U{n},plain\n", '{n},"U,""{n}""",é\r\n', "\n", "\r\n", "{n},short\n", '{n},5" tall,a\rb\n', "x,U,\n"]
+    body = "\ufeff\n, dg_id ,url\r\n" + "".join(lines[n % len(lines)].format(n=n) for n in range(300))
+    bodies = {
+        "a cut.csv": body,
+        "b small.csv": "dg_id\nU\n",
+        "c line break.csv": body + '1,"two\nlines",x\n' + body,
+        "d not text.csv": body.encode() + b"\xff",
+        "e blank.csv": "\n" * 2000,
+        "f cut.csv": body.rstrip(),
+    }
+    inbox = deliver(tmp_path / "inbox", bodies)
+    whole, cut = EventLog(Versions(session, None, "whole")), EventLog(Versions(session, None, "cut"), 1000)
+    for log in (whole, cut):
+        log.load(inbox)
+    assert whole.events().count() > 500
+    for table in (EventLog.events, EventLog.quarantine, EventLog.ledger):
+        assert_rows(table(cut), table(whole))
+
+
 def test_roster_archives_are_read_in_full_or_not_at_all(spark):
     good = archive(
         {
@@ -130,12 +155,13 @@ def test_workbooks_are_read_from_their_first_tab(spark):
 
 def test_file_names_are_kept_or_decoded(spark, tmp_path):
     names = {"a b+c.csv": "a b+c.csv", "100%.csv": "100%.csv", "%5Fa%3Ab%C3%A9.csv": "_a:bé.csv"}
-    listed = deliveries.read_files(spark, deliver(tmp_path, dict.fromkeys(names, "x")))
+    listed = read_files(spark, deliver(tmp_path, dict.fromkeys(names, "x")))
     assert_rows(listed.select("file_name"), [(name,) for name in names.values()])
 
 
 def test_exported_tables_get_their_declared_schema(spark, tmp_path):
-    folder = deliver(tmp_path, {"a.csv": '﻿, npi_number ,dg_id,a.b\n3,1234567890.0," U,""1""\r\n",x\n4,n/a,"",x\n'})
+    body = '\ufeff, npi_number ,dg_id,a.b\n3,1234567890.0," U,""1""\r\n",x\n4,n/a,"",x\n'
+    folder = deliver(tmp_path, {"a.csv": body})
     visitors = read_csv_table(spark, folder, schemas.VISITORS, "visitor_id", defaults={"suspected_bot": "N"})
     assert visitors.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.VISITORS]
     expected = [(3, ' U,"1"\r\n', 1234567890, "N", None), (4, None, None, "N", None)]
