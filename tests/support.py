@@ -34,9 +34,17 @@ SQL_TYPES = {
 
 
 def local_session(checkpoint_dir: Path) -> SparkSession:
-    """A small local session."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(checkpoint_dir)}
-    session = spark_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    """A small local session that keeps little history, since the tests run thousands of queries."""
+    settings = {
+        "spark.checkpoint.dir": str(checkpoint_dir),
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
+    }
+    session = spark_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
