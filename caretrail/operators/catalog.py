@@ -81,11 +81,11 @@ class SiteCatalog:
         """
         is_keyed = {"clean_url", "root"} <= set(events.columns)
         views = events if is_keyed else with_url_keys(events, "url", self.hcp_brands)
-        views = join_lookup(views, self._divided_roots, "root", "left", spread_by="event_id")
+        views = join_lookup(views, self._divided_roots, "root", "left")
         views = views.withColumn("section", F.when(F.col("_divided"), site_section("clean_url")))
-        views = join_lookup(views, self._sections, ROUTE, "left", spread_by="event_id")
+        views = join_lookup(views, self._sections, ROUTE, "left")
         views = views.withColumn("section", F.when(F.col("_listed"), F.col("section")).otherwise(WHOLE_ROOT))
-        return join_lookup(views, per_route, ROUTE, how, spread_by="event_id").drop("section", "_divided", "_listed")
+        return join_lookup(views, per_route, ROUTE, how).drop("section", "_divided", "_listed")
 
     def match_pharma(self, events: DataFrame, *columns: Column | str) -> DataFrame:
         """One row per page view and pharma entry that it belongs to, with the ``entry_id`` and ``columns``."""
@@ -119,20 +119,20 @@ def categorize_events_single(
     """
     lowest = catalog.match(events, catalog.first_entries())
     same_url = catalog.entries.select("clean_url", F.col("url_category_id").alias("_same_url"))
-    chosen = join_lookup(lowest, same_url, "clean_url", "left", spread_by="event_id").select(
+    chosen = join_lookup(lowest, same_url, "clean_url", "left").select(
         *events.columns,
         F.coalesce("_same_url", "url_category_id").alias("url_category_id"),
         F.coalesce("entry_count", F.lit(0)).cast("int").alias("entry_count"),
     )
     details = catalog.rows.withColumnRenamed("url", "category_url").select("url_category_id", *columns)
-    described = join_lookup(chosen, details, "url_category_id", "left", spread_by="event_id")
+    described = join_lookup(chosen, details, "url_category_id", "left")
     return described.select(*events.columns, *details.columns, "entry_count")
 
 
 def categorize_exact(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
     """The strict match: a page view's raw URL must equal a catalog URL with only ``http://`` deleted."""
     listed = catalog.rows.select(F.replace("url", F.lit("http://")).alias("url"), "url_category_id", *SITE_ATTRIBUTES)
-    return join_lookup(events, listed, "url", "inner", spread_by="event_id")
+    return join_lookup(events, listed, "url", "inner")
 
 
 @cache

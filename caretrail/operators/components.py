@@ -23,7 +23,7 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Edges ``(a, b)`` from each member to the lowest of its group: as connected as all pairs, but linear in size."""
     groups = memberships.groupBy(group).agg(F.min(member).alias("a"), F.count("*").alias("size"))
     hubs = materialize(groups.where(F.col("size") > 1).drop("size"))
-    return join_lookup(memberships, hubs, group, "inner", spread_by=member).select("a", F.col(member).alias("b"))
+    return join_lookup(memberships, hubs, group, "inner").select("a", F.col(member).alias("b"))
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -39,14 +39,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     remaining = _simplified(edges)
     while not merges or not remaining.isEmpty():
         merges.append(_merge_targets(remaining, len(merges), edges_per_chunk))
-        merged = remaining.withColumn("edge", F.xxhash64("a", "b"))
-        for end in "ab":
-            merged = _relabel(merged, merges[-1], end, spread_by="edge")
-        remaining = _simplified(merged)
+        remaining = _simplified(_relabel(_relabel(remaining, merges[-1], "a"), merges[-1], "b"))
 
     labels = merges.pop()
     while merges:
-        labels = materialize(_relabel(merges.pop(), labels, "target", spread_by="node"))
+        labels = materialize(_relabel(merges.pop(), labels, "target"))
     return labels.select("node", F.col("target").alias("component"))
 
 
@@ -55,10 +52,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _relabel(rows: DataFrame, targets: DataFrame, column: str, spread_by: str) -> DataFrame:
+def _relabel(rows: DataFrame, targets: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their targets, where they have one."""
     lookup = targets.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    joined = join_lookup(rows, lookup, column, "left", spread_by)
+    joined = join_lookup(rows, lookup, column, "left")
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 

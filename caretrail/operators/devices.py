@@ -16,7 +16,7 @@ from caretrail.operators.reshape import count_bits, union_batches
 
 def attach_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per page view and listing of its device; page views from unlisted devices are dropped."""
-    return join_lookup(events, devices, "machine_fingerprint", "inner", spread_by="event_id")
+    return join_lookup(events, devices, "machine_fingerprint", "inner")
 
 
 def platform_breakdown(events: DataFrame, devices: DataFrame) -> DataFrame:

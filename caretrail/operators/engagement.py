@@ -95,7 +95,7 @@ def audience_personas(
     events: DataFrame, audience: DataFrame, catalog: SiteCatalog, by: Sequence[str] = ()
 ) -> DataFrame:
     """Personas from each audience's own page views, so a shared session goes to the first member in it."""
-    own = join_lookup(events, audience.select(*by, "dg_id"), "dg_id", "inner", spread_by="event_id")
+    own = join_lookup(events, audience.select(*by, "dg_id"), "dg_id", "inner")
     counts = count_use_cases(session_starts(own, catalog, within=by), [*by, "dg_id"])
     return with_persona(counts).select(*by, "dg_id", "persona")
 
@@ -148,7 +148,7 @@ def sessions_per_doctor(events: DataFrame, visitors: DataFrame) -> DataFrame:
     """Active professionals, distinct sessions and their ratio for each specialty; a missing specialty is ``''``."""
     specialties = visitors.select("dg_id", or_blank("primary_specialty").alias("primary_specialty"))
     return (
-        join_lookup(events.where(present("session_id")), specialties, "dg_id", "inner", spread_by="event_id")
+        join_lookup(events.where(present("session_id")), specialties, "dg_id", "inner")
         .groupBy("primary_specialty")
         .agg(F.countDistinct("dg_id").alias("doctors"), F.countDistinct("session_id").alias("sessions"))
         .withColumn("sessions_per_doc", F.try_divide("sessions", "doctors"))

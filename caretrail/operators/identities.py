@@ -15,7 +15,7 @@ def link_identities(visitors: DataFrame, events: DataFrame) -> DataFrame:
     """Each visitor's group, named after its lowest ``dg_id``, with its size and its number of distinct NPIs."""
     by_npi = visitors.select("dg_id", F.concat(F.lit("npi:"), F.col("npi_number").cast("string")).alias("trait"))
     used = events.where(present("machine_fingerprint")).select("dg_id", "machine_fingerprint").distinct()
-    devices = join_lookup(used, visitors.select("dg_id"), "dg_id", "inner", spread_by="machine_fingerprint")
+    devices = join_lookup(used, visitors.select("dg_id"), "dg_id", "inner")
     by_device = devices.select("dg_id", F.concat(F.lit("device:"), "machine_fingerprint").alias("trait"))
     traits = materialize(by_npi.unionByName(by_device).where(present("trait")))
 
@@ -26,7 +26,7 @@ def link_identities(visitors: DataFrame, events: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.countDistinct("npi_number").alias("group_npis"),
     )
-    grouped = join_lookup(linked.drop("npi_number"), groups, "component", "inner", spread_by="dg_id")
+    grouped = join_lookup(linked.drop("npi_number"), groups, "component", "inner")
     return visitors.join(grouped, "dg_id", "left").select(
         "dg_id",
         F.coalesce("group_id", "dg_id").alias("group_id"),

@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.caretrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot if its rows would fill this much of an average partition.
-HOT_SHARE_OF_PARTITION = 0.125
-MAX_HOT_KEYS = 2000
-PROBE_SLICES = 64
-
-# Pieces land in partitions at random, so it takes many of them per partition to even out.
-PIECES_PER_PARTITION = 64
-
 
 def can_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to send to every executor.
@@ -41,24 +31,26 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if can_broadcast(df) else df
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, spread_by: str) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
     """Join ``facts`` to ``lookup`` (``inner``, ``left``, ``semi`` or ``anti``) without a hot task.
 
-    A small lookup is broadcast and the facts are not shuffled at all. Beyond that size the join is a
-    shuffle in which hot keys, null included, are salted: their facts are split by the fine-grained column
-    ``spread_by``, and only their lookup rows are copied to match. A stream cannot be probed for hot keys,
-    so its batches are left to Spark's adaptive skew handling.
+    A small lookup is broadcast and the facts are not shuffled at all. A large one goes to :func:`join_split`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if facts.isStreaming:
-        return facts.join(lookup, keys, how)
+    return join_split(facts, lookup, keys, how)
+
 
-    copies = _salts_per_key(facts, F.xxhash64(*keys), spread_by)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def join_split(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join whose hot keys, null included, are split between tasks. The facts are read once.
+
+    Adaptive execution splits oversized partitions by their measured size, but it leaves alone a join that
+    shares its partitioning with an aggregation or join next to it. A redundant extra key gives this join a
+    partitioning of its own, so that it can always be split.
+    """
+    own = {"_own_key": F.hash(*keys)}
+    return facts.withColumns(own).join(lookup.withColumns(own), [*keys, *own], how).drop(*own)
 
 
 def prefilter(facts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -78,22 +70,3 @@ def _measured_bytes(df: DataFrame) -> int:
     variable = [name for name, data_type in df.dtypes if data_type in ("string", "binary") or "<" in data_type]
     text = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable]
     return df.agg(F.sum(sum(text, F.lit(8 * (len(df.columns) + 1))))).first()[0] or 0
-
-
-def _salts_per_key(facts: DataFrame, key_hash: Column, spread_by: str) -> Column:
-    """Into how many pieces to split each key: 1, or for a hot key a power of two in proportion to its rows.
-
-    Keys are counted on a slice of the facts, so a miss costs balance but never rows. The slice is chosen by
-    a hash and not by ``sample``, so that Spark pushes it down to the scan.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = facts.where(F.pmod(F.xxhash64(spread_by), F.lit(PROBE_SLICES)) == 0)
-    counts = probe.select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    average = largest.pop(None, 0) / partitions
-
-    by_salts = defaultdict(list)
-    for value, count in largest.items():
-        if count > HOT_SHARE_OF_PARTITION * average:
-            by_salts[2 ** math.ceil(math.log2(PIECES_PER_PARTITION * count / average))].append(value)
-    return F.coalesce(*[F.when(key_hash.isin(values), salts) for salts, values in by_salts.items()], F.lit(1))

@@ -20,7 +20,7 @@ DELIVERY_ORDER = ["file_name", "member_name", "record_no"]
 
 def drop_bot_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
     """Remove the page views of suspected bots. Those of unlisted or missing visitors stay."""
-    return join_lookup(events, _bots(visitors), "dg_id", "anti", spread_by="event_id").select(events.columns)
+    return join_lookup(events, _bots(visitors), "dg_id", "anti").select(events.columns)
 
 
 def clean_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def unclean_events(events: DataFrame, visitors: DataFrame) -> DataFrame:
     """All page views that :func:`clean_events` leaves out, with the ``reason``."""
     bots = _bots(visitors).withColumn("reason", F.lit("suspected bot"))
     reason = F.coalesce("reason", F.when(F.col("event_ts").isNull(), "no time")).alias("reason")
-    marked = join_lookup(events, bots, "dg_id", "left", spread_by="event_id")
+    marked = join_lookup(events, bots, "dg_id", "left")
     return marked.select(*events.columns, reason).where(present("reason"))
 
 
@@ -45,7 +45,7 @@ def flag_excluded_visitors(visitors: DataFrame) -> DataFrame:
     """Add ``exclude``: 1 for bots and for everyone whose NPI is on more than one roster row, else 0."""
     shared = _shared_npis(visitors).withColumn("_shared", F.lit(True))
     exclude = is_bot() | present("_shared")
-    flagged = join_lookup(visitors, shared, "npi_number", "left", spread_by="dg_id")
+    flagged = join_lookup(visitors, shared, "npi_number", "left")
     return flagged.select(*visitors.drop("exclude").columns, exclude.cast("int").alias("exclude"))
 
 
@@ -71,9 +71,9 @@ def select_cohort(visitors: DataFrame, npis: DataFrame | None = None) -> DataFra
     one row for each list they are on.
     """
     if npis is None:
-        cohort = join_lookup(visitors.where(~is_bot()), _shared_npis(visitors), "npi_number", "anti", spread_by="dg_id")
+        cohort = join_lookup(visitors.where(~is_bot()), _shared_npis(visitors), "npi_number", "anti")
         return cohort.select(visitors.columns)
-    members = join_lookup(visitors, npis.distinct(), "npi_number", "inner", spread_by="dg_id")
+    members = join_lookup(visitors, npis.distinct(), "npi_number", "inner")
     return members.select(*npis.drop("npi_number").columns, *visitors.columns)
 
 
@@ -84,12 +84,10 @@ def flag_has_event(visitors: DataFrame, events: DataFrame) -> DataFrame:
     return visitors.join(active, "dg_id", "left").select(*visitors.columns, has_event)
 
 
-def visitor_events(
-    events: DataFrame, visitors: DataFrame, attributes: Sequence[str] = (), spread_by: str = "event_id"
-) -> DataFrame:
+def visitor_events(events: DataFrame, visitors: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """The page views or visits of listed visitors, with their ``authorized`` flag and the chosen ``attributes``."""
     people = visitors.select("dg_id", authorized_flag().alias("authorized"), *attributes)
-    return join_lookup(events, people, "dg_id", "inner", spread_by)
+    return join_lookup(events, people, "dg_id", "inner")
 
 
 def activation_rate(visitors: DataFrame, events: DataFrame, **dimensions: Column) -> DataFrame:

@@ -61,7 +61,7 @@ def label_sessions(
 
 def of_listed_visitors(sessions: DataFrame, visitors: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Keep the sessions that one of ``visitors`` started, and add that visitor's ``attributes``."""
-    known = join_lookup(sessions, visitors.select("dg_id", *attributes), "dg_id", "inner", spread_by="session_id")
+    known = join_lookup(sessions, visitors.select("dg_id", *attributes), "dg_id", "inner")
     return known.select(*sessions.columns, *attributes)
 
 
@@ -168,5 +168,5 @@ def sessions_per_visitor(events: DataFrame) -> DataFrame:
 def heavy_visitor_timelines(events: DataFrame, more_than: int = 200) -> DataFrame:
     """All page views of the visitors with ``more_than`` so many sessions, numbered in time order as ``step_no``."""
     heavy = materialize(sessions_per_visitor(events).where(F.col("sessions") > more_than).select("dg_id"))
-    views = join_lookup(events, heavy, "dg_id", "semi", spread_by="event_id")
+    views = join_lookup(events, heavy, "dg_id", "semi")
     return with_row_id(views, "step_no", [F.asc_nulls_last("event_ts"), "event_id"], within=["dg_id"], start=1)

@@ -61,7 +61,7 @@ def pharma_visits(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog)
         .groupBy("dg_id", "session_id", "entry_id")
         .agg(F.min("event_id").alias("event_id"), F.to_date(F.min_by("event_ts", "event_id")).alias("dt"))
     )
-    return visitor_events(visits, visitors, spread_by="session_id")
+    return visitor_events(visits, visitors)
 
 
 def pharma_page_views(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog) -> DataFrame:

@@ -31,7 +31,7 @@ def cluster_visitors(
     sizes = clustered.groupBy("cluster_no").agg(
         F.count("*").alias("cluster_size"), F.avg("total_sessions").alias("cluster_mean_sessions")
     )
-    described = join_lookup(clustered, sizes, "cluster_no", "inner", spread_by="dg_id")
+    described = join_lookup(clustered, sizes, "cluster_no", "inner")
     return described.select("dg_id", "features", "cluster_no", "centre", "cluster_size", "cluster_mean_sessions")
 
 
@@ -42,7 +42,7 @@ def cluster_persona_shares(spark: SparkSession, data_dir: str, k: int = 3, seed:
     clustered = clustering.cluster(vectors, "shares", k, seed=seed)
     sizes = clustered.groupBy("cluster_no", "persona").count()
     agreement = sizes.select("cluster_no", "persona", share_within("count", "cluster_no").alias("persona_agreement"))
-    described = join_lookup(clustered, agreement, ["cluster_no", "persona"], "inner", spread_by="dg_id")
+    described = join_lookup(clustered, agreement, ["cluster_no", "persona"], "inner")
     return described.select(*clustered.columns, "persona_agreement")
 
 

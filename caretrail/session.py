@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from skew handling.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One job generates more classes than the default cache holds, so every batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own case mapping spares each executor several seconds of building ICU tables.

@@ -101,7 +101,7 @@ def _line_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     headers = numbered.where(F.col("record_no") < 0)
     layouts = materialize(headers.select("file_name", _layout(F.col("record"), names).alias("layout")))
     records = numbered.where(F.col("record_no") >= 0).withColumn("reason", F.lit(None).cast("string"))
-    return _with_cells(join_lookup(records, layouts, "file_name", "inner", spread_by="line").drop("block", "line"))
+    return _with_cells(join_lookup(records, layouts, "file_name", "inner").drop("block", "line"))
 
 
 def _with_cells(records: DataFrame) -> DataFrame:

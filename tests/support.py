@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from caretrail.operators.joins import BROADCAST_LIMIT_SETTING
 from caretrail.session import spark_session
 from caretrail.sources.folders import Folder
 from caretrail.sources.schemas import TABLES
@@ -49,6 +50,24 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
     return session
 
 
+def skew_sensitive(spark: SparkSession) -> SparkSession:
+    """A session without broadcasts in which a few thousand rows on one key already count as skew."""
+    session = spark.newSession()
+    settings = {
+        BROADCAST_LIMIT_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators.joins import BROADCAST_LIMIT_SETTING, can_broadcast, join_lookup, prefilter
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, skew_sensitive
 
 
 def skewed_facts(session, rows=6000):
@@ -21,23 +21,34 @@ def lookup(session):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(shuffling_spark, how):
+def test_a_shuffled_join_equals_a_plain_one(shuffling_spark, how):
     facts, small = skewed_facts(shuffling_spark), lookup(shuffling_spark)
-    joined = join_lookup(facts, small, "key", how, spread_by="id")
+    joined = join_lookup(facts, small, "key", how)
     assert "Broadcast" not in physical_plan(joined)
     assert_rows(joined, facts.join(small, "key", how))
 
 
-def test_no_partition_holds_a_whole_hot_or_null_key(shuffling_spark):
-    facts = skewed_facts(shuffling_spark, rows=60_000)
-    joined = join_lookup(facts, lookup(shuffling_spark).where("value != 2"), "key", "left", spread_by="id")
-    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+def test_no_partition_holds_a_whole_hot_or_null_key(spark):
+    session = skew_sensitive(spark)
+    facts = skewed_facts(session, rows=60_000).repartition(16)
+    joined = join_lookup(facts, lookup(session).where("value != 2"), "key", "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("id"))
+    sizes = [size for _, size, _ in tasks.collect()]
     assert sum(sizes) == 60_000
-    assert max(sizes) < 12_000
+    assert max(sizes) < 6_000
+
+
+def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
+    session = skew_sensitive(spark)
+    facts = skewed_facts(session, rows=60_000).repartition(16)
+    totals = lookup(session).groupBy("key").agg(F.sum("value").alias("value"))
+    result = join_lookup(facts, totals, "key", "inner").groupBy("key").agg(F.max("id"), F.sum("value"))
+    assert_rows(result, [("hot", 19_999, 60_000)])
+    assert "skew=true" in physical_plan(result)
 
 
 def test_a_small_lookup_is_broadcast(spark):
-    plan = physical_plan(join_lookup(skewed_facts(spark), lookup(spark), "key", "left", spread_by="id"))
+    plan = physical_plan(join_lookup(skewed_facts(spark), lookup(spark), "key", "left"))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
 
