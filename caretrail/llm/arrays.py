@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Iterable
 from typing import Iterator
 
@@ -116,6 +117,15 @@ class Words:
         self.offsets = offsets - blanks.searchsorted(offsets)
         self.lengths = np.diff(self.offsets)
 
+    def padded(self, size: int | np.ndarray) -> Words:
+        """These words, with empty ones added to the end of each text until it has ``size``."""
+        padded, missing = copy.copy(self), np.maximum(size - self.lengths, 0)
+        padded.distinct = pa.concat_arrays([self.distinct, pa.array([""], self.distinct.type)])
+        padded.codes = np.insert(self.codes, np.repeat(self.offsets[1:], missing), len(self.distinct))
+        padded.lengths = self.lengths + missing
+        padded.offsets = offsets_of(padded.lengths)
+        return padded
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every process."""
         raw = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)

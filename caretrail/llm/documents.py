@@ -27,6 +27,11 @@ def document_key() -> Column:
     return F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("digest")).alias("doc")
 
 
+def ticket(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random but is a hash of the columns, so a retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, beside the stored ``findings`` for its ``doc`` or nulls.
 

@@ -5,14 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm import decontamination, line_dedup, packing, token_store
+from caretrail.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    token_store,
+    url_filter,
+)
+from caretrail.llm.documents import document_key
+from caretrail.llm.pii_candidates import BASE_KINDS
 from caretrail.llm.tokens import Vocabulary
+from caretrail.llm.url_filter import ALLOW, BLOCK, Rule
+from caretrail.operators.joins import join_split
 from caretrail.sources.tables import table_path
 from caretrail.sources.versions import Versions, publish_table
 
 SEQUENCE_LENGTH = 1024
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 2
 STORE_VOCABULARY, STORE_END_ID = "word_bpe_49k.json", 1
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -20,6 +44,22 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def filter_urls(spark: SparkSession, data_dir: str, labelled_urls: str | None = None) -> DataFrame:
+    """Allow or block every page's URL, by the site rules or else by a classifier of its spelling.
+
+    ``labelled_urls`` is a Parquet table of ``url`` and ``blocked`` to learn from. Without it, the classifier
+    learns from the pages that the rules decide.
+    """
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    labelled = spark.read.parquet(labelled_urls) if labelled_urls else url_filter.labels_from_rules(pages, URL_RULES)
+    return url_filter.filter_urls(pages, URL_RULES, url_filter.fit_url_model(labelled)).drop("url")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return near_dedup.near_duplicate_classes(read(spark, data_dir))
+
+
 def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that contain a passage of a benchmark item, even with some words replaced."""
     docs = read(spark, data_dir).select("doc_id", "text")
@@ -68,6 +108,45 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(read(spark, data_dir).select("doc_id", "text"))
 
 
+def identify_languages(spark: SparkSession, data_dir: str, vocabulary: str = MULTILINGUAL_VOCABULARY) -> DataFrame:
+    """Predict every document's language, holding a third of the documents out of training to measure accuracy."""
+    docs = read(spark, data_dir).select("doc_id", _in_fold(3, 1).alias("held_out"), "text", "lang")
+    models = language_id.fit_language_models(docs.where(~F.col("held_out")), Vocabulary(vocabulary))
+    return language_id.identify_languages(docs, models).drop("text", "lang")
+
+
+def score_documents(spark: SparkSession, data_dir: str, vocabulary: str = MULTILINGUAL_VOCABULARY) -> DataFrame:
+    """Score every document with an attention model and a unigram baseline, both learned from six sevenths of them."""
+    docs = read(spark, data_dir).select("doc_id", _in_fold(7, 2).alias("held_out"), "text")
+    is_training = ~F.col("held_out")
+    baseline = lm_scoring.unigram_baseline(docs, is_training).dropDuplicates(["doc"])
+    tokenized = lm_scoring.tokenize(docs.select("*", document_key()), Vocabulary(vocabulary))
+    network = lm_scoring.train_language_model(tokenized.where(is_training), Vocabulary(vocabulary))
+    scored = join_split(lm_scoring.score_texts(tokenized, network), baseline, ["doc"], "inner")
+    return scored.select("doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide which documents read like ordinary text in one of the corpus's languages."""
+    docs = read(spark, data_dir)
+    return quality.judge_quality(docs.select("doc_id", "text"), quality.fit_references(docs)).drop("text")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, with counts and a digest of those in strict formats."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    found = pii.find_personal_data(read(spark, data_dir))
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("spans").alias("spans"))
+
+
 def packing_layout(
     docs: DataFrame, vocabulary: str = PACKING_VOCABULARY, end_id: int = PACKING_END_ID, capacity: int = SEQUENCE_LENGTH
 ) -> DataFrame:

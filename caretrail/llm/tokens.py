@@ -51,12 +51,12 @@ class Vocabulary:
         return _RankEncoder(self.pieces()) if self.name.endswith(".tiktoken") else _JsonEncoder(self._content)
 
 
-def token_ids(text: Column | str, vocabulary: Vocabulary, end_id: int) -> Column:
+def token_ids(text: Column | str, vocabulary: Vocabulary, end_id: int, lower_ascii: bool = False) -> Column:
     """The ids of the whole text followed by ``end_id``. A null text counts as empty."""
 
     def prepare():
         encoder = vocabulary.encoder()
-        return lambda texts: binary_array(*encoder.encode(texts, end_id))
+        return lambda texts: binary_array(*encoder.encode(pc.ascii_lower(texts) if lower_ascii else texts, end_id))
 
     return sliced_udf(prepare, "binary")(text)
 
