@@ -89,7 +89,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFam
     item_seeds = store(item_seeds.select("seed", "item_id", needed, _around(family).alias("item_words")).distinct())
 
     doc_seeds = _may_occur(_seeds(docs.select(document_key(), "text"), family), item_seeds)
-    doc_seeds = doc_seeds.select("seed", "doc", "at", _around(family).alias("doc_words"))
+    # If verification were fused into the loop over all words, the generated method would be too large to compile.
+    doc_seeds = store(doc_seeds.select("seed", "doc", "at", _around(family).alias("doc_words")))
     hits = join_lookup(doc_seeds, item_seeds, "seed", "inner").withColumn("agreement", _agreement(family))
 
     one_window = (1 << family.window) - 1
