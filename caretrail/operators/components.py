@@ -33,15 +33,17 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     2020). Each pass merges every node into a connected node that a fresh hash puts first, which shrinks
     the graph by a constant factor on average. So the number of passes is logarithmic even for long chains,
     and finished components cost nothing further. Tasks look beyond direct neighbours, through chunks of at
-    most ``edges_per_chunk`` edges, which saves most of those passes.
+    most ``edges_per_chunk`` edges, which saves most of those passes; a graph that has shrunk to a single chunk
+    is finished in one.
     """
     merges = []
-    remaining = _simplified(edges)
-    while not merges or not remaining.isEmpty():
-        merges.append(_merge_targets(remaining, len(merges), edges_per_chunk))
+    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+    while remaining.count() > edges_per_chunk:
+        offers = _offers(remaining, len(merges), edges_per_chunk)
+        merges.append(materialize(offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))))
         remaining = _simplified(_relabel(_relabel(remaining, merges[-1], "a"), merges[-1], "b"))
 
-    labels = merges.pop()
+    labels = materialize(_offers(remaining.coalesce(1), len(merges), edges_per_chunk).drop("rank"))
     while merges:
         labels = materialize(_relabel(merges.pop(), labels, "target"))
     return labels.select("node", F.col("target").alias("component"))
@@ -59,8 +61,8 @@ def _relabel(rows: DataFrame, targets: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def _merge_targets(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """For each node, the ``target`` of lowest rank among those that some chunk of edges connects it to."""
+def _offers(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """For each chunk of edges and each node in it, the ``target`` of lowest ``rank`` that it is connected to."""
 
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_per_chunk):
@@ -68,8 +70,7 @@ def _merge_targets(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFra
 
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     node_type = edges.schema["a"].dataType.simpleString()
-    offered = ranked.mapInArrow(offers, f"node {node_type}, target {node_type}, rank bigint")
-    return materialize(offered.groupBy("node").agg(F.min_by("target", "rank").alias("target")))
+    return ranked.mapInArrow(offers, f"node {node_type}, target {node_type}, rank bigint")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
