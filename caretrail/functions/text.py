@@ -48,9 +48,9 @@ def strict_date(value: Column | str) -> Column:
     return _cast_if_matching(value, _DATE, "date")
 
 
-def strict_timestamp(text: Column | str) -> Column:
-    """A real time written exactly ``yyyy-MM-dd HH:mm:ss``, without a zone; anything else gives null."""
-    return _cast_if_matching(text, f"{_DATE} {_TIME}", "timestamp_ntz")
+def strict_timestamp(text: Column | str, fractions: bool = False) -> Column:
+    """A real time written exactly ``yyyy-MM-dd HH:mm:ss``, if allowed with ``fractions`` of a second; else null."""
+    return _cast_if_matching(text, f"{_DATE} {_TIME}" + (r"(\.\d{1,6})?" if fractions else ""), "timestamp_ntz")
 
 
 def strict_integer(text: Column | str) -> Column:

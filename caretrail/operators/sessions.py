@@ -29,14 +29,27 @@ from caretrail.sources.schemas import SESSION_EXTRACT
 from caretrail.sources.scratch import materialize
 
 
-def session_rows(events: DataFrame, catalog: SiteCatalog, attributes: Sequence[str] = SITE_ATTRIBUTES) -> DataFrame:
-    """Each page view as a session of its own, ready for :func:`merge_sessions`.
+def session_pieces(events: DataFrame, catalog: SiteCatalog) -> DataFrame:
+    """Each visitor's part of each session, as :func:`piece_totals` describes it."""
+    matched = catalog.match(events.where(present("session_id")), catalog.first_entries())
+    return matched.groupBy("session_id", "dg_id").agg(*piece_totals())
 
-    It has the ``attributes`` of its lowest catalog entry, and ``page_views`` counts it once per entry.
+
+def piece_totals(views: Column | int = 1) -> list[Column]:
+    """Of matched rows that each stand for some ``views``: the first one's id, time and lowest catalog entry.
+
+    ``page_views`` counts a view once per entry. All are of fixed width, so page views are hashed, not sorted.
     """
-    matched = catalog.match(events.where(present("session_id")), catalog.first_entries(attributes))
-    page_views = F.coalesce("entry_count", F.lit(1)).alias("page_views")
-    return matched.select("session_id", "event_id", "dg_id", "event_ts", *attributes, page_views)
+    firsts = [F.min_by(name, "event_id").alias(name) for name in ("event_id", "event_ts", "url_category_id")]
+    return [*firsts, F.sum(F.coalesce("entry_count", F.lit(1)) * views).alias("page_views")]
+
+
+def whole_sessions(pieces: DataFrame, catalog: SiteCatalog, attributes: Sequence[str] = SITE_ATTRIBUTES) -> DataFrame:
+    """Merge :func:`session_pieces`, and only then add the ``attributes`` of each session's first entry."""
+    first_view = ["session_id", "event_id", "dg_id", "event_ts"]
+    merged = merge_sessions(pieces.where(present("session_id")).select(*first_view, "url_category_id", "page_views"))
+    described = join_lookup(merged, catalog.rows.select("url_category_id", *attributes), "url_category_id", "left")
+    return described.select(*first_view, *attributes, "page_views")
 
 
 def merge_sessions(pieces: DataFrame) -> DataFrame:
@@ -73,7 +86,7 @@ def aggregate_sessions(
     periods: Periods = REPORTING_PERIODS,
 ) -> DataFrame:
     """One labelled row per session, whoever started it. ``attributes`` must include ``site_category``."""
-    return label_sessions(merge_sessions(session_rows(events, catalog, attributes)), scheme, periods)
+    return label_sessions(whole_sessions(session_pieces(events, catalog), catalog, attributes), scheme, periods)
 
 
 def session_starts(events: DataFrame, catalog: SiteCatalog, within: Sequence[str] = ()) -> DataFrame:
@@ -146,12 +159,12 @@ def session_breakdown(events: DataFrame, *by: Column | str) -> DataFrame:
     return events.groupBy(*by).agg(F.countDistinct("session_id").alias("sessions"))
 
 
-def activity_by_time(events: DataFrame, units: Sequence[str] = ("hour", "dow")) -> DataFrame:
-    """Sessions that touch each hour of the day and each weekday (Monday is 0), from one shuffle of sessions."""
+def activity_by_time(events: DataFrame, units: Sequence[str] = ("hour", "dow"), by: Sequence[str] = ()) -> DataFrame:
+    """Each group's sessions that touch each hour of the day and each weekday (Monday is 0), from one shuffle."""
     parts = calendar_parts("event_ts")
-    sessions = events.where(present("event_ts", "session_id")).groupBy("session_id")
+    sessions = events.where(present("event_ts", "session_id")).groupBy(*by, "session_id")
     touched = sessions.agg(*[bit_set(parts[unit]).alias(unit) for unit in units])
-    return count_bits(touched, units).toDF("time_unit", "bucket", "sessions")
+    return count_bits(touched, units, by).toDF(*by, "time_unit", "bucket", "sessions")
 
 
 def multi_event_sessions(events: DataFrame) -> DataFrame:

@@ -1,54 +1,66 @@
-"""Tables exported as headed CSV, in one file or in many with the same header."""
+"""Tables exported as headed CSV, in one file or in a folder of files."""
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType, TimestampNTZType
 
-from caretrail.functions.text import whole_number, without_suffix
+from caretrail.functions.columns import present
+from caretrail.functions.text import strict_timestamp, whole_number, without_suffix
 from caretrail.operators.ordering import with_row_id
+from caretrail.sources.inbox import Inbox
+from caretrail.sources.records import INDEX, cell, file_records, has_column
 
 
-def read_csv_table(
-    spark: SparkSession,
-    paths: str | Sequence[str],
+def csv_table_records(
+    inbox: Inbox,
     schema: StructType,
     id_column: str | None = None,
-    renames: Mapping[str, str] | None = None,
-    defaults: Mapping[str, object] | None = None,
-    multiline: bool = True,
+    aliases: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read headed CSV into ``schema``, matching columns by trimmed name. Empty cells are null.
+    """Every record with the columns of ``schema``, its origin, its raw text and a ``reason`` if it is malformed.
 
-    An unnamed first column is ``id_column``; files without that column have their records numbered from
-    0 in file order. A file whose header differs from the others fails the job instead of being misread.
-    Pass ``multiline=False`` if no cell holds a line break, so that Spark can split large files.
+    Columns are matched by each file's own trimmed header, under their name or their entry in ``aliases``.
+    One that a file lacks takes its entry in ``defaults``, or null. An unnamed first column is ``id_column``;
+    without either, records are numbered from 0 in file order. A record is malformed if its cells don't match
+    the header, its id is not an integer or another value doesn't have its type, except that junk in place of
+    an optional number counts as missing.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    header = _header(spark, paths) or schema.names
-    cells = spark.read.csv(
-        paths,
-        schema=StructType([StructField(name, StringType()) for name in header]),
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        enforceSchema=False,
-    )
-    rows = normalize_columns(cells, id_column, defaults).withColumnsRenamed(dict(renames or {}))
-    if id_column and id_column not in rows.columns:
-        position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        rows = with_row_id(rows.withColumn("_position", position), id_column, ["_position"])
-    return rows.select([_typed(field, field.name in rows.columns) for field in schema])
+    aliases, defaults = {id_column: INDEX, **(aliases or {})}, defaults or {}
+    records = file_records(inbox, [*schema.names, *(set(aliases.values()) - {INDEX})]).where(present("record_no"))
+
+    def text(name: str) -> Column:
+        alias = aliases.get(name, name)
+        return F.when(has_column(name), cell(name)).when(has_column(alias), cell(alias)).otherwise(defaults.get(name))
+
+    values = {field.name: _typed(text(field.name), field.dataType) for field in schema}
+    checked = [field.name for field in schema if not isinstance(field.dataType, StringType | IntegralType)]
+    reasons = [F.when(present(text(name)) & F.isnull(name), f"invalid {name}") for name in checked]
+    if id_column:
+        has_id = has_column(id_column) | has_column(INDEX)
+        if not records.where(~has_id & (F.col("record_no") == 0)).isEmpty():
+            records = with_row_id(records, "position", ["file_name", "record_no"])
+            values[id_column] = F.when(has_id, values[id_column]).otherwise(F.col("position"))
+        reasons.append(F.when(F.isnull(id_column), "invalid id"))
+    reason = F.coalesce("reason", *reasons).alias("reason")
+    return records.withColumns(values).select(*schema.names, "file_name", "record_no", "record", reason)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, **layout: object) -> DataFrame:
+    """The :func:`csv_table_records` of a file or folder as a plain table. A malformed record fails the job."""
+    records = csv_table_records(Inbox(spark, path), schema, **layout)
+    problem = F.format_string("%s in record %s of %s", "reason", "record_no", "file_name")
+    return records.where(F.isnull(F.assert_true(F.isnull("reason"), problem))).select(schema.names)
 
 
 def normalize_columns(
     df: DataFrame, index_name: str | None = None, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Trim the column names, call an unnamed first column ``index_name`` and add absent ``defaults``."""
+    """The same header rules for a table read some other way: trim names, name the index, add absent ``defaults``."""
     names = [name.strip() for name in df.columns]
     if index_name and names[0] in ("", "_c0"):
         names[0] = index_name
@@ -56,14 +68,7 @@ def normalize_columns(
     return df.toDF(*names).withColumns(absent)
 
 
-def _header(spark: SparkSession, paths: list[str]) -> list[str]:
-    line = spark.read.text(paths).first()
-    return next(csv.reader([line.value])) if line else []
-
-
-def _typed(field: StructField, in_file: bool) -> Column:
-    cell = F.col(field.name) if in_file else F.lit(None).cast("string")
-    if not isinstance(field.dataType, IntegralType):
-        return cell.try_cast(field.dataType).alias(field.name)
-    plain = without_suffix(cell, ".0").try_cast(field.dataType)
-    return F.coalesce(plain, whole_number(cell, field.dataType.simpleString())).alias(field.name)
+def _typed(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        return F.coalesce(without_suffix(text, ".0").try_cast(data_type), whole_number(text, data_type.simpleString()))
+    return strict_timestamp(text, fractions=True) if data_type == TimestampNTZType() else text.try_cast(data_type)

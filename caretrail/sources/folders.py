@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._copy_file = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._new_path(path)).toString()
@@ -19,6 +22,25 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def files(self, pattern: str) -> dict[str, int]:
+        """The names and sizes of the files in this folder that match ``pattern``."""
+        found = self._files.globStatus(self._new_path(self.path, pattern)) or []
+        return {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+
+    def copy(self, new_names: Mapping[str, str], to: Folder) -> None:
+        """Copy some files to another folder, under new names."""
+        for name, new_name in new_names.items():
+            source, target = self._new_path(self.path, name), self._new_path(to.path, new_name)
+            self._copy_file(self._files, source, to._files, target, False, self._files.getConf())
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file that must not exist yet."""
+        stream = self._files.create(self._new_path(self.path, name), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def make(self, name: str) -> None:
         """Create a sub-folder."""
         self._files.mkdirs(self._new_path(self.path, name))

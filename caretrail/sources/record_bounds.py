@@ -1,0 +1,84 @@
+"""Where CSV records begin and end in files that many tasks read, although quoted cells may hold line breaks.
+
+A task cannot know whether its block starts inside quotes, so it works through its lines under both assumptions.
+One row per block then settles which holds, and how many records came before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from caretrail.operators.joins import join_lookup
+from caretrail.sources.scratch import materialize
+
+QUOTED = r'"(?:[^"]++|"")*+"'
+BLANK_LINES = ("", "\r")
+
+_CLOSED_CELL = rf'(?:{QUOTED}|(?!"))[^,]*+'
+_ALL_CLOSED = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
+_BLOCK = ["file_name", "block"]
+
+# The two assumptions, and whether a quote is open at the start under each.
+_CASES = {"if_closed": False, "if_open": True}
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of :meth:`Inbox.lines` into each ``record``, with a ``record_no`` from -1, the header.
+
+    Blank lines between records are dropped. If a quote is never closed, the lines from there on stay apart,
+    share one number and are marked ``unclosed``.
+    """
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_no")
+    line = F.col("line")
+    lines = lines.withColumn("line_no", F.monotonically_increasing_id()).withColumns(
+        {
+            "if_closed": line.contains('"') & ~line.rlike(_ALL_CLOSED),
+            "if_open": ~line.contains('"') | ~F.concat(F.lit('"'), line).rlike(_ALL_CLOSED),
+        }
+    )
+    lines = _follow_quotes(lines, in_block)
+    begins = {case: ~F.col(f"before_{case}") & ~line.isin(*BLANK_LINES) for case in _CASES}
+    lines = materialize(lines.withColumns({f"n_{case}": F.count_if(begins[case]).over(in_block) for case in _CASES}))
+
+    placed = join_lookup(lines, materialize(_settle_blocks(lines)), _BLOCK, "inner")
+    placed = placed.withColumn("record_no", F.col("records_before") + _in_fact("n_") - 2)
+    placed = placed.withColumn("unclosed", F.col("record_no").eqNullSafe(F.col("unclosed_no")))
+    is_part = (_in_fact("before_") | _in_fact("")) & ~F.col("unclosed")
+
+    keys = ["file_name", "record_no", "unclosed"]
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+    single = placed.where(~is_part & ~line.isin(*BLANK_LINES)).select(*keys, line.alias("record"))
+    return single.unionByName(placed.where(is_part).groupBy(keys).agg(joined.alias("record")))
+
+
+def _follow_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn whether a quote is open after each piece alone into whether it is after, and before, all so far.
+
+    A piece keeps the state, flips it or sets it. So the state is the last one that was set, flipped as often
+    as it has been since.
+    """
+    if_closed, if_open = map(F.col, _CASES)
+    pieces = pieces.withColumn("flipped", F.count_if(if_closed & ~if_open).over(order) % 2 == 1)
+    last_set = F.last(F.when(if_closed == if_open, if_closed != F.col("flipped")), ignorenulls=True).over(order)
+    after = {case: F.coalesce(last_set, F.lit(start)) != F.col("flipped") for case, start in _CASES.items()}
+    before = {f"before_{case}": F.lag(case, 1, start).over(order) for case, start in _CASES.items()}
+    return pieces.withColumns(after).withColumns(before).drop("flipped")
+
+
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """Whether each block ``starts_open``, its ``records_before``, and the number of its file's unclosed record."""
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = [F.max_by(name, "line_no").alias(name) for case in _CASES for name in (case, f"n_{case}")]
+    blocks = _follow_quotes(lines.groupBy(_BLOCK).agg(*ends), in_file)
+    return blocks.withColumn("starts_open", F.col("before_if_closed")).select(
+        *_BLOCK,
+        "starts_open",
+        (F.sum(_in_fact("n_")).over(in_file) - _in_fact("n_")).alias("records_before"),
+        F.when(F.last("if_closed").over(whole_file), F.sum(_in_fact("n_")).over(whole_file) - 2).alias("unclosed_no"),
+    )
+
+
+def _in_fact(prefix: str) -> Column:
+    return F.when(F.col("starts_open"), F.col(f"{prefix}if_open")).otherwise(F.col(f"{prefix}if_closed"))

@@ -1,4 +1,4 @@
-"""Folders of files, and the numbered records of CSV files that each have a header of their own.
+"""The numbered records of CSV files that each have a header of their own.
 
 Spark's CSV reader applies one header to all files and cannot say which record of a file was bad, so
 records and cells are split here with Spark's string functions.
@@ -8,73 +8,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.text import trim_white_space, without_suffix
 from caretrail.operators.joins import join_lookup
-from caretrail.operators.ordering import with_row_id
 from caretrail.operators.reshape import union_batches, with_column_once
+from caretrail.sources.inbox import Inbox
+from caretrail.sources.record_bounds import BLANK_LINES, QUOTED, split_records
 from caretrail.sources.scratch import materialize
 
 # The name by which an unnamed first column is read.
 INDEX = "_index"
 
 # A cell is optional quoted text, which may hold commas, line breaks and doubled quotes, then plain text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
+_CELL = rf"(?:{QUOTED})?+[^,\n]*+"
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_CELL}(?:,{_CELL})*+)(?:\n|\z)"
 
-# A line in which every cell that opens a quote also closes it.
-_CLOSED_CELL = rf'(?:{_QUOTED}|(?!"))[^,]*+'
-_WHOLE_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 
-_BLANK_LINES = ("", "\r")
+def file_records(inbox: Inbox, names: Sequence[str]) -> DataFrame:
+    """Split CSV files of any size into ``file_name``, ``record_no``, the raw ``record`` and its ``cells``.
 
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a folder: ``file_name``, ``length`` and ``body``.
-
-    Names are percent-decoded, so one that Spark would not list, such as ``_a:b.csv``, can be dropped off
-    encoded. A filter on ``file_name`` is applied to the listing, before any file is opened.
+    The columns ``names`` can then be read with :func:`cell`. Blank lines aren't records. A malformed record
+    has a ``reason``, and a file without even a header gives one row with a reason and a null ``record_no``.
     """
-    return spark.read.format("binaryFile").load(folder).select(_file_name(), "length", F.col("content").alias("body"))
+    records, is_header = split_records(inbox.lines()), (F.col("record_no") < 0) & ~F.col("unclosed")
+    layouts = materialize(records.where(is_header).select("file_name", _layout(F.col("record"), names).alias("layout")))
+
+    reason = F.when(F.col("unclosed"), "unclosed quote").when(~F.is_valid_utf8("record"), "not UTF-8")
+    checked = records.where(~is_header).withColumns({"reason": reason, "record": F.make_valid_utf8("record")})
+    empty = inbox.listing().join(records.where(F.col("record_no") < 0), "file_name", "anti")
+    parsed = _with_cells(join_lookup(checked.drop("unclosed"), layouts, "file_name", "left"))
+    return union_batches(parsed, empty.withColumn("reason", F.lit("empty file")))
 
 
-def csv_records(files: DataFrame, names: Sequence[str], origin: Sequence[str] = ("file_name",)) -> DataFrame:
-    """Split the UTF-8 CSV in ``body`` into ``record_no``, the raw ``record`` and its ``cells``.
+def text_records(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like :func:`file_records`, for whole texts in ``body`` that have been unpacked from archives.
 
-    The columns ``names`` can then be read with :func:`cell`, and the ``origin`` columns are passed through.
-    Blank lines aren't records. A malformed record has a ``reason``, and a file without records gives one
-    row with a null ``record_no``.
+    Other columns, among them an earlier ``reason``, are passed through. A text without records gives one row
+    with a null ``record_no``.
     """
-    lines = F.regexp_extract_all(F.try_validate_utf8(F.col("body").cast("string")), F.lit(_RECORD), 1)
-    for blank in _BLANK_LINES:
+    lines = F.regexp_extract_all("body", F.lit(_RECORD), 1)
+    for blank in BLANK_LINES:
         lines = F.array_remove(lines, blank)
-    per_file = {"layout": _layout(F.get("lines", 0), names), "reason": F.when(F.col("lines").isNull(), "not UTF-8")}
+    split = texts.withColumn("lines", lines).withColumn("layout", _layout(F.get("lines", 0), names)).drop("body")
     numbered = F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("record_no", "record")
-    split = files.select(*origin, lines.alias("lines")).withColumns(per_file)
-    return _with_cells(split.select(*origin, *per_file, numbered))
-
-
-def csv_records_in_parallel(files: DataFrame, names: Sequence[str], folder: str, large: Sequence[str]) -> DataFrame:
-    """The :func:`csv_records` of ``files`` from a folder, with many tasks sharing each of the ``large`` ones.
-
-    A file can be cut at any line break only if none lies inside a quoted cell. That is checked first, and
-    a file that fails the check is parsed whole like the small ones.
-    """
-    if not large:
-        return csv_records(files, names)
-    lines = files.sparkSession.read.text(folder, lineSep="\n").select(
-        _file_name(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("record")
-    )
-    line, name = F.col("record"), F.col("file_name")
-    is_whole = F.is_valid_utf8(line) & (~line.contains('"') | line.rlike(_WHOLE_RECORD))
-    uncuttable = lines.where(name.isin(large) & ~is_whole).agg(F.collect_set(name)).first()[0]
-    is_cut = name.isin(sorted(set(large) - set(uncuttable)))
-
-    records = _line_records(lines.where(is_cut & ~line.isin(*_BLANK_LINES)), names)
-    return union_batches(csv_records(files.where(~is_cut), names), records, files.where(is_cut).select(name))
+    return _with_cells(split.select(*split.drop("lines").columns, numbered))
 
 
 def layout(header: Column, names: Sequence[str]) -> Column:
@@ -94,16 +73,6 @@ def cell(name: str) -> Column:
     return F.nullif(F.get("cells", f"layout.{name}"), F.lit(""))
 
 
-def _line_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Number the lines of each file from -1, which is its header."""
-    placed = lines.withColumn("line", F.monotonically_increasing_id())
-    numbered = with_row_id(placed, "record_no", ["block", "line"], within=["file_name"], start=-1)
-    headers = numbered.where(F.col("record_no") < 0)
-    layouts = materialize(headers.select("file_name", _layout(F.col("record"), names).alias("layout")))
-    records = numbered.where(F.col("record_no") >= 0).withColumn("reason", F.lit(None).cast("string"))
-    return _with_cells(join_lookup(records, layouts, "file_name", "inner").drop("block", "line"))
-
-
 def _with_cells(records: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", F.when(F.size("cells") != F.col("layout._width"), "wrong cell count"))
     split = with_column_once(records, "cells", _cells(F.col("record")))
@@ -125,11 +94,3 @@ def _cells(record: Column) -> Column:
 def _unquoted(text: Column) -> Column:
     inner = F.regexp_replace(text, r'(?s)\A"(.*)"', "$1")
     return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
-
-
-def _file_name() -> Column:
-    """Spark reports names percent-encoded, on top of any encoding that they were dropped off with."""
-    name = F.col("_metadata.file_name")
-    for _ in range(2):
-        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-    return name.alias("file_name")

@@ -7,6 +7,7 @@ to Spark. The module is sent along with the tasks, so executors need nothing ins
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import struct
 import sys
@@ -27,6 +28,7 @@ BATCH_BYTES = 4 * 1024 * 1024
 # What the zip, compression and XML readers raise on a damaged or encrypted file.
 _DAMAGED = (
     zipfile.BadZipFile,
+    lzma.LZMAError,
     struct.error,
     zlib.error,
     EOFError,
@@ -43,9 +45,12 @@ def unzip(files: DataFrame, suffix: str) -> DataFrame:
 
     def members(archive: zipfile.ZipFile) -> Iterator[dict]:
         for name in dict.fromkeys(archive.namelist()):
-            body = archive.read(name)
-            if name.endswith(suffix):
-                yield {"member_name": name, "body": body.decode("utf-8")}
+            with archive.open(name) as member:
+                if name.endswith(suffix):
+                    yield {"member_name": name, "body": member.read().decode("utf-8")}
+                # Other members aren't kept, but reading them to the end verifies their checksums.
+                while member.read(BATCH_BYTES):
+                    pass
 
     return _unpack(files, members, member_name=pa.string(), body=pa.string())
 
@@ -72,9 +77,9 @@ def _unpack(files: DataFrame, read: Callable[[zipfile.ZipFile], Iterator[dict]],
                 try:
                     with zipfile.ZipFile(io.BytesIO(body.as_py())) as archive:
                         rows += [{"file_name": name, **row} for row in read(archive)]
+                        size += sum(member.file_size for member in archive.infolist())
                 except _DAMAGED as error:
                     rows.append({"file_name": name, "error": f"unreadable file: {error}"})
-                size += body.as_buffer().size
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0

@@ -20,10 +20,10 @@ def deliver(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
-def archive(members: Mapping[str, str | bytes]) -> bytes:
-    """An uncompressed zip file."""
+def archive(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_STORED) -> bytes:
+    """A zip file, by default uncompressed."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as packed:
+    with zipfile.ZipFile(buffer, "w", compression) as packed:
         for name, body in members.items():
             packed.writestr(name, body)
     return buffer.getvalue()

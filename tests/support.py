@@ -39,6 +39,8 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(checkpoint_dir),
         "spark.driver.memory": "6g",
+        # On tiny tables the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "20",
@@ -68,6 +70,33 @@ def skew_sensitive(spark: SparkSession) -> SparkSession:
     return session
 
 
+def with_small_blocks(spark: SparkSession, size: int) -> SparkSession:
+    """A session that gives each ``size`` bytes of a file to another task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    return session
+
+
+@contextmanager
+def recorded_actions(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Every DataFrame that is written, collected or counted inside the block."""
+    frames, sample = [], spark.range(0)
+    actions = {type(sample): ("collect", "count", "isEmpty"), type(sample.write): ("parquet", "csv")}
+
+    def recording(action):
+        def record(target, *arguments, **options):
+            frames.append(target if isinstance(target, DataFrame) else target._df)
+            return action(target, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield frames
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
+import random
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -11,12 +14,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caretrail.sources import deliveries, schemas
-from caretrail.sources.csv_tables import read_csv_table
+from caretrail.sources.csv_tables import normalize_columns, read_csv_table
 from caretrail.sources.event_log import EventLog
-from caretrail.sources.records import csv_records, read_files
+from caretrail.sources.inbox import Inbox
+from caretrail.sources.records import file_records, text_records
 from caretrail.sources.versions import Versions
 from tests.files import archive, deliver, workbook
-from tests.support import assert_rows
+from tests.support import assert_rows, with_small_blocks
 
 CELL = st.text(alphabet='a ,"\n\r\\é', max_size=5)
 CSV_FILE = st.tuples(st.lists(st.lists(CELL, min_size=2, max_size=4), min_size=1, max_size=6), st.booleans())
@@ -27,6 +31,10 @@ def files(spark, bodies):
     return spark.createDataFrame(rows, "file_name string, body binary")
 
 
+def texts(spark, bodies):
+    return files(spark, bodies).selectExpr("file_name", "string(body) body", "string(null) reason")
+
+
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(CSV_FILE, min_size=20, max_size=30))
 def test_records_read_back_as_python_wrote_them(spark, tables):
@@ -36,26 +44,37 @@ def test_records_read_back_as_python_wrote_them(spark, tables):
         csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(rows)
         bodies[str(number)] = text.getvalue()
         expected += [(str(number), position, row) for position, row in enumerate(rows[1:])]
-    records = csv_records(files(spark, bodies), names=[]).where("record_no is not null")
+    records = text_records(texts(spark, bodies), names=[]).where("record_no is not null")
     assert_rows(records.select("file_name", "record_no", "cells"), expected)
 
 
-def test_very_long_cells_and_records_are_read_whole(spark):
-    body = 'a,b\n"' + 'x""\n' * 100_000 + '",y\n"z"' + ",w" * 50_000
-    first, second = csv_records(files(spark, {"long": body}), names=[]).orderBy("record_no").collect()
-    assert first.cells == ['x"\n' * 100_000, "y"]
-    assert len(second.cells) == 50_001
+def test_records_with_line_breaks_read_back_when_many_tasks_share_a_file(spark, tmp_path):
+    draw, text = random.Random(1), io.StringIO()
+    rows = [["".join(draw.choices('a ,"\n\n\ré', k=draw.choice([0, 2, 5, 5, 90]))) for _ in "ab"] for _ in range(200)]
+    csv.writer(text).writerows(rows)
+    inbox = Inbox(with_small_blocks(spark, 100), deliver(tmp_path, {"f.csv": text.getvalue()}))
+    assert inbox.lines().select("block").distinct().count() > 50
+    assert_rows(file_records(inbox, []).select("record_no", "cells"), enumerate(rows[1:]))
+
 
+def test_very_long_cells_and_records_are_read_whole(spark, tmp_path):
+    bodies = {"long": 'a,b\n"' + 'x""\n' * 100_000 + '",y\n"z"' + ",w" * 50_000}
+    for records in (text_records(texts(spark, bodies), []), file_records(Inbox(spark, deliver(tmp_path, bodies)), [])):
+        first, second = sorted(records.select("record_no", "cells").collect())
+        assert first.cells == ['x"\n' * 100_000, "y"]
+        assert len(second.cells) == 50_001
 
-def test_event_files_are_matched_by_header_and_validated(spark):
+
+def test_event_files_are_matched_by_header_and_validated(spark, tmp_path):
     bodies = {
         "plain": '\ufeff url , timestamp ,extra,dg_id\r\n\r\n" a,""b""\n ",2017-08-21 10:00:00,x, U1 \r\n,,,\r\n',
         "indexed": ",dg_id,timestamp\n-7,U1,\n\n8,U2,2017-02-30 10:00:00\nnine,U3,\n,U4,\n11,U5\n12,U6,,\n13,U7,",
         "header only": "dg_id\n",
         "empty": "",
-        "binary": b"dg_id\n\xff\n",
+        "binary": b"dg_id\n\xff\nU8\n",
+        "cut off": 'dg_id\nU9\n"U\nV',
     }
-    records = deliveries.event_records(csv_records(files(spark, bodies), deliveries.EVENT_COLUMNS))
+    records = deliveries.event_records(file_records(Inbox(spark, deliver(tmp_path, bodies)), deliveries.EVENT_COLUMNS))
     assert_rows(
         deliveries.accepted(records).select("file_name", "record_no", "event_id", "dg_id", "event_ts", "url", "host"),
         [
@@ -63,6 +82,8 @@ def test_event_files_are_matched_by_header_and_validated(spark):
             ("plain", 1, 1, None, None, None, None),
             ("indexed", 0, -7, "U1", None, None, None),
             ("indexed", 6, 13, "U7", None, None, None),
+            ("binary", 1, 1, "U8", None, None, None),
+            ("cut off", 0, 0, "U9", None, None, None),
         ],
     )
     assert_rows(
@@ -73,14 +94,14 @@ def test_event_files_are_matched_by_header_and_validated(spark):
             ("indexed", 3, "invalid id"),
             ("indexed", 4, "wrong cell count"),
             ("indexed", 5, "wrong cell count"),
-            ("binary", None, "not UTF-8"),
+            ("binary", 0, "not UTF-8"),
+            ("empty", None, "empty file"),
+            *[("cut off", 1, "unclosed quote")] * 2,
         ],
     )
 
 
 def test_large_files_load_the_same_when_many_tasks_share_them(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     lines = ["{n},U{n},plain\n", '{n},"U,""{n}""",é\r\n', "\n", "\r\n", "{n},short\n", '{n},5" tall,a\rb\n', "x,U,\n"]
     body = "\ufeff\n, dg_id ,url\r\n" + "".join(lines[n % len(lines)].format(n=n) for n in range(300))
     bodies = {
@@ -90,9 +111,10 @@ def test_large_files_load_the_same_when_many_tasks_share_them(spark, tmp_path):
         "d not text.csv": body.encode() + b"\xff",
         "e blank.csv": "\n" * 2000,
         "f cut.csv": body.rstrip(),
+        "g.csv.gz": gzip.compress(body.encode()),
     }
     inbox = deliver(tmp_path / "inbox", bodies)
-    whole, cut = EventLog(Versions(session, None, "whole")), EventLog(Versions(session, None, "cut"), 1000)
+    whole, cut = (EventLog(Versions(session, None, "log")) for session in (spark, with_small_blocks(spark, 700)))
     for log in (whole, cut):
         log.load(inbox)
     assert whole.events().count() > 500
@@ -111,6 +133,8 @@ def test_roster_archives_are_read_in_full_or_not_at_all(spark):
     )
     bodies = {"good": good, "cut": good[:-30], "altered": good.replace(b"ignored", b"changed"), "empty": b""}
     bodies["not text"] = archive({"a.csv": "dg_id\nU4\n", "b.csv": b"dg_id\n\xff\n"})
+    packed = archive({"a.csv": "dg_id\n" + "U5\n" * 500}, zipfile.ZIP_LZMA)
+    bodies["bad lzma"] = packed[:44] + b"\xff" * 8 + packed[52:]
     records = deliveries.roster_records(files(spark, bodies))
     shown = ["member_name", "record_no", "visitor_id", "dg_id", "npi_number", "grad_year", "suspected_bot"]
     assert_rows(
@@ -123,7 +147,7 @@ def test_roster_archives_are_read_in_full_or_not_at_all(spark):
         ],
     )
     quarantined = deliveries.rejected(records).select("file_name", "record_no")
-    assert_rows(quarantined, [("good", 1), ("cut", None), ("altered", None), ("empty", None), ("not text", None)])
+    assert_rows(quarantined, [(name, 1 if name == "good" else None) for name in bodies])
 
 
 def test_workbooks_are_read_from_their_first_tab(spark):
@@ -153,32 +177,35 @@ def test_workbooks_are_read_from_their_first_tab(spark):
     assert_rows(deliveries.rejected(records).select("file_name"), [("cut",), ("not xml",), ("no sheet",)])
 
 
-def test_file_names_are_kept_or_decoded(spark, tmp_path):
-    names = {"a b+c.csv": "a b+c.csv", "100%.csv": "100%.csv", "%5Fa%3Ab%C3%A9.csv": "_a:bé.csv"}
-    listed = read_files(spark, deliver(tmp_path, dict.fromkeys(names, "x")))
-    assert_rows(listed.select("file_name"), [(name,) for name in names.values()])
+def test_no_file_is_overlooked_or_renamed(spark, tmp_path):
+    names = ["a b+c.csv", "a%20b+c.csv", "100%.csv", "é[1]*.csv", "_c.csv", ".d %41.csv"]
+    bodies = {name: name.encode() for name in names} | {"empty.zip": b"", "_empty": b""}
+    assert_rows(Inbox(spark, deliver(tmp_path, bodies | {"_SUCCESS": b""})).bodies(), bodies.items())
 
 
 def test_exported_tables_get_their_declared_schema(spark, tmp_path):
     body = '\ufeff, npi_number ,dg_id,a.b\n3,1234567890.0," U,""1""\r\n",x\n4,n/a,"",x\n'
     folder = deliver(tmp_path, {"a.csv": body})
-    visitors = read_csv_table(spark, folder, schemas.VISITORS, "visitor_id", defaults={"suspected_bot": "N"})
+    visitors = read_csv_table(spark, folder, schemas.VISITORS, id_column="visitor_id", defaults={"suspected_bot": "N"})
     assert visitors.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.VISITORS]
     expected = [(3, ' U,"1"\r\n', 1234567890, "N", None), (4, None, None, "N", None)]
     assert_rows(visitors.select("visitor_id", "dg_id", "npi_number", "suspected_bot", "gender"), expected)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_records_without_ids_are_numbered_in_file_order(spark, tmp_path, multiline):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+def test_records_without_ids_are_numbered_in_file_order(spark, tmp_path):
     parts = {"a.csv": range(5), "b.csv": range(5, 900), "c.csv": range(900, 950)}
     folder = deliver(tmp_path, {name: "url\n" + "".join(f"{n}\n" for n in part) for name, part in parts.items()})
-    catalog = read_csv_table(session, folder, schemas.URL_CATEGORIES, "url_category_id", multiline=multiline)
+    catalog = read_csv_table(with_small_blocks(spark, 500), folder, schemas.URL_CATEGORIES, id_column="url_category_id")
     assert_rows(catalog.select("url_category_id", "url"), [(n, str(n)) for n in range(950)])
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header_and_a_malformed_record_is_refused(spark, tmp_path):
     folder = deliver(tmp_path, {"a.csv": "platform,mobile\niOS,Y\n", "b.csv": "mobile,platform\nY,iOS\n"})
-    with pytest.raises(Exception, match="header"):
-        read_csv_table(spark, folder, schemas.DEVICES).collect()
+    assert_rows(read_csv_table(spark, folder, schemas.DEVICES), [(None, "iOS", "Y")] * 2)
+    with pytest.raises(Exception, match="wrong cell count in record 0 of c.csv"):
+        read_csv_table(spark, deliver(tmp_path, {"c.csv": "mobile\nY,N\n"}) + "/c.csv", schemas.DEVICES).collect()
+
+
+def test_headers_of_other_tables_are_normalised(spark):
+    normal = normalize_columns(spark.createDataFrame([(7, "x")], ["_c0", " name "]), "id", {"name": "", "bot": "N"})
+    assert normal.first().asDict() == {"id": 7, "name": "x", "bot": "N"}

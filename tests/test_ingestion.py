@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 
 import pytest
@@ -16,7 +17,7 @@ from caretrail.sources.tables import read_table
 from caretrail.sources.versions import Versions
 from tests.awkward import awkward_tables
 from tests.files import archive, deliver, workbook
-from tests.support import assert_rows, latest_part, run_sql, stop_at, write_dataset
+from tests.support import assert_rows, latest_part, run_sql, stop_at, with_small_blocks, write_dataset
 
 
 def test_loading_a_dataset_twice_replaces_it(spark, tmp_path):
@@ -40,6 +41,45 @@ def test_loading_a_dataset_twice_replaces_it(spark, tmp_path):
     assert_rows(set_aside.select("event_id", "reason"), [(6, "suspected bot"), (7, "no time")])
 
 
+def test_a_dataset_read_by_many_tasks_keeps_line_breaks_and_quarantines_malformed_records(spark, tmp_path):
+    malformed = {
+        "7,a,2017-03-01 10:00:00,extra": "wrong cell count",
+        "8,short": "wrong cell count",
+        "x,a,2017-03-01 10:00:00": "invalid id",
+        ",a,2017-03-01 10:00:00": "invalid id",
+        "9,a,2017": "invalid event_ts",
+    }
+    views = [f'{n},"a\n{n}",2017-03-01 10:00:00' for n in range(100, 200)]
+    exports = {
+        "visitors": "dg_id\n",
+        "web_events": "\n".join([",url,timestamp", *views[:50], *malformed, *views[50:]]),
+        "devices": "",
+        "url_categories": "url,disease\n" + "".join(f'{n},"x,\ny"\n' for n in range(60)),
+    }
+    for name, body in exports.items():
+        deliver(tmp_path / "csv" / name, {"part.csv": body})
+    report = ingestion.load_dataset(with_small_blocks(spark, 200), str(tmp_path / "csv"), str(tmp_path))
+    assert_rows(report.select("rows_read", "rows_stored"), [(0, 0), (105, 100), (0, 0), (60, 60)])
+
+    def stored(table, *columns):
+        return latest_part(spark, tmp_path, "dataset", f"{table}.parquet").select(*columns)
+
+    assert_rows(stored("web_events", "event_id", "url"), [(n, f"a\n{n}") for n in range(100, 200)])
+    catalog = stored("url_categories", "url_category_id", "url", "disease")
+    assert_rows(catalog, [(n, str(n), "x,\ny") for n in range(60)])
+    assert_rows(stored("quarantine", "record", "reason"), malformed.items())
+
+
+def test_files_load_whatever_their_names(spark, tmp_path):
+    first = {"day 1.csv": "dg_id\nA\n", "_c.csv": "dg_id\nB\n"}
+    later = {"day%201.csv": "dg_id\nC\n", "f.csv.gz": gzip.compress(b"dg_id\nD\n"), "nothing.csv": ""}
+    for delivery in (first, later):
+        events = ingestion.ingest_event_files(spark, deliver(tmp_path / "inbox", delivery), str(tmp_path))
+    assert_rows(events.select("file_name", "dg_id"), zip(first | later, "ABCD"))
+    quarantine = EventLog(Versions(spark, str(tmp_path), "delivered_events")).quarantine()
+    assert_rows(quarantine, [("nothing.csv", None, "empty file", None)])
+
+
 def test_kept_dropped_and_quarantined_page_views_add_up(spark, awkward_dir, tmp_path):
     kept = load_clean_events(spark, awkward_dir, str(tmp_path)).collect()
     quarantined = latest_part(spark, tmp_path, "clean_events", "quarantine").collect()
@@ -72,13 +112,16 @@ def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path, job):
 
 
 def test_unreadable_files_are_quarantined(spark, tmp_path):
-    archives = deliver(tmp_path / "zip", {"a.zip": archive({"v.csv": "dg_id\nA\n"}), "b.zip": "cut"})
+    archives = deliver(tmp_path / "zip", {"a.zip": archive({"v.csv": "dg_id\nA\n"}), "b.zip": "cut", "c.zip": ""})
     assert_rows(ingestion.ingest_roster_archives(spark, archives, str(tmp_path)).select("dg_id"), [("A",)])
-    assert_rows(latest_part(spark, tmp_path, "delivered_roster", "quarantine").select("file_name"), [("b.zip",)])
+    quarantined = latest_part(spark, tmp_path, "delivered_roster", "quarantine")
+    assert_rows(quarantined.select("file_name"), [("b.zip",), ("c.zip",)])
 
-    reports = deliver(tmp_path / "xlsx", {"a.xlsx": workbook('<row r="6"><c><v>1</v></c></row>'), "b.xlsx": "cut"})
+    report = workbook('<row r="6"><c><v>1</v></c></row>')
+    reports = deliver(tmp_path / "xlsx", {"a.xlsx": report, "b.xlsx": "cut", "c.xlsx": ""})
     assert_rows(ingestion.read_universe_reports(spark, reports, str(tmp_path)).select("sheet_row"), [(6,)])
-    assert_rows(latest_part(spark, tmp_path, "universe_reports", "quarantine").select("file_name"), [("b.xlsx",)])
+    quarantined = latest_part(spark, tmp_path, "universe_reports", "quarantine")
+    assert_rows(quarantined.select("file_name"), [("b.xlsx",), ("c.xlsx",)])
 
 
 def test_the_last_roster_record_wins_and_exclusion_follows(spark, tmp_path):
