@@ -24,7 +24,12 @@ def bit_set(position: Column | str) -> Column:
 
     Unlike ``collect_set`` it has a fixed width, so Spark keeps its fast hash aggregation.
     """
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), as_column(position)))
+    return F.bit_or(single_bit(position))
+
+
+def single_bit(position: Column | str) -> Column:
+    """The mask that holds only ``position``."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), as_column(position))
 
 
 def has_bit(mask: Column | str, position: Column | int) -> Column:
@@ -33,5 +38,7 @@ def has_bit(mask: Column | str, position: Column | int) -> Column:
 
 
 def set_bits(mask: Column | str) -> Column:
-    """The positions that a :func:`bit_set` mask holds, as an array."""
-    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda position: has_bit(mask, position))
+    """The positions that a :func:`bit_set` mask holds, as an array. Most masks hold one, which needs no search."""
+    mask = as_column(mask)
+    searched = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda position: has_bit(mask, position))
+    return F.when((F.bit_count(mask) == 1) & (mask > 0), F.array(F.bit_count(mask - 1))).otherwise(searched)

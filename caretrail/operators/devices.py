@@ -11,7 +11,7 @@ from caretrail.functions.columns import or_blank, present
 from caretrail.functions.dates import calendar_parts
 from caretrail.functions.numbers import bit_set
 from caretrail.operators.joins import join_lookup
-from caretrail.operators.reshape import count_bits, union_batches
+from caretrail.operators.reshape import count_bits
 
 
 def attach_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
@@ -19,18 +19,22 @@ def attach_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
     return join_lookup(events, devices, "machine_fingerprint", "inner")
 
 
-def platform_breakdown(events: DataFrame, devices: DataFrame) -> DataFrame:
+def platform_breakdown(events: DataFrame, devices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Page views and distinct visitors per platform. Repeated listings are counted, not multiplied out."""
     listings = devices.where(present("platform")).groupBy("machine_fingerprint", "platform").count()
     return (
         attach_devices(events, listings)
-        .groupBy("platform")
+        .groupBy(*by, "platform")
         .agg(F.sum("count").alias("page_views"), F.countDistinct("dg_id").alias("visitors"))
     )
 
 
 def device_trend(
-    events: DataFrame, devices: DataFrame, grains: Sequence[str] = ("month", "week"), by_year: bool = False
+    events: DataFrame,
+    devices: DataFrame,
+    grains: Sequence[str] = ("month", "week"),
+    by_year: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Active visitors and their mean sessions per mobile flag and period; years are pooled unless ``by_year``.
 
@@ -40,11 +44,10 @@ def device_trend(
     kinds = devices.select("machine_fingerprint", or_blank("mobile").alias("mobile")).distinct()
     views = attach_devices(events.where(present("dg_id", "session_id")), kinds).withColumn("year", parts["year"])
     group = ["mobile", "year"] if by_year else ["mobile"]
-    sessions = views.groupBy(*group, "dg_id", "session_id").agg(*[bit_set(parts[name]).alias(name) for name in grains])
-    visitors = sessions.groupBy(*group, "dg_id").agg(*[F.bit_or(name).alias(name) for name in grains])
-    both = union_batches(sessions.withColumn("is_session", F.lit(1)), visitors.withColumn("is_session", F.lit(0)))
-    counts = count_bits(both, grains, [*group, "is_session"])
-    session_count = F.sum(F.col("count") * F.col("is_session"))
-    visitor_count = F.sum("count") - session_count
-    periods = counts.groupBy(F.col("mask").alias("grain"), *group, F.col("position").alias("period_no"))
-    return periods.agg(visitor_count.alias("visitors"), (session_count / visitor_count).alias("mean_sessions"))
+    visitor = [*by, *group, "dg_id"]
+    sessions = views.groupBy(*visitor, "session_id").agg(*[bit_set(parts[name]).alias(name) for name in grains])
+    return (
+        count_bits(sessions, grains, visitor)
+        .groupBy(*by, F.col("mask").alias("grain"), *group, F.col("position").alias("period_no"))
+        .agg(F.count("*").alias("visitors"), F.avg("count").alias("mean_sessions"))
+    )

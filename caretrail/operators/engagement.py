@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.columns import or_blank, present, sums
 from caretrail.functions.dates import REPORTING_MONTHS, REPORTING_PERIODS, Periods, month_labels, reporting_period
-from caretrail.functions.labels import frequency_band
+from caretrail.functions.labels import frequency_band, use_case
 from caretrail.functions.numbers import bit_set, share_within
 from caretrail.operators.catalog import ROUTE, SiteCatalog
-from caretrail.operators.joins import join_lookup, prefilter
+from caretrail.operators.joins import can_broadcast, join_lookup
+from caretrail.operators.ordering import first_per_key
 from caretrail.operators.personas import count_use_cases, with_persona
 from caretrail.operators.reshape import stack
-from caretrail.operators.sessions import session_breakdown, session_starts
+from caretrail.operators.sessions import piece_totals, session_breakdown
 from caretrail.sources.scratch import materialize
 
 DAYS_PER_MONTH = 30
@@ -44,22 +45,14 @@ def visitor_activity(events: DataFrame, periods: Periods | None = None, months:
     Each of ``periods`` adds ``first_<period>`` and ``days_<period>``, and each of ``months`` adds
     ``days_<month>``. Days are gathered as bit sets, so at most one row per visitor and month leaves a task.
     """
-    day = F.to_date("event_ts")
-    by_period = [reporting_period("event_ts", periods).alias("period")] if periods else []
-    calendar = events.groupBy("dg_id", F.trunc(day, "month").alias("month"), *by_period).agg(
-        F.min(day).alias("first"), F.max(day).alias("last"), F.bit_count(bit_set(F.dayofmonth(day))).alias("days")
-    )
-    totals = {"first_date": F.min("first"), "last_date": F.max("last"), "active_days": F.sum("days")}
-    for name in periods or ():
-        totals[f"first_{name}"] = F.min(F.when(F.col("period") == name, F.col("first")))
-        totals[f"days_{name}"] = F.sum(F.when(F.col("period") == name, F.col("days")))
-    for name, start in month_labels(months).items():
-        totals[f"days_{name}"] = F.sum(F.when(F.col("month") == start, F.col("days")).otherwise(0))
-    return calendar.groupBy("dg_id").agg(*[total.alias(name) for name, total in totals.items()])
+    month = _month_keys(periods)
+    return _calendar_totals(events.withColumns(month).groupBy("dg_id", *month).agg(*_day_sets()), periods, months)
 
 
-def activity_rates(activity: DataFrame, periods: Periods | None = None, months: Sequence[date] = ()) -> DataFrame:
-    """Turn a :func:`visitor_activity` table, which is read twice, into rates and frequency bands.
+def activity_rates(
+    activity: DataFrame, periods: Periods | None = None, months: Sequence[date] = (), until: Column | None = None
+) -> DataFrame:
+    """Turn a :func:`visitor_activity` table into rates and bands. It is read twice unless given its last date.
 
     ``sessions_per_month`` is active days per 30 days, from the visitor's first date to anyone's last. A
     period's rate runs from the first date in the period to that same end, and is null for an idle period.
@@ -70,7 +63,7 @@ def activity_rates(activity: DataFrame, periods: Periods | None = None, months:
         **{f"frequency_category_{name}": _monthly_rate(f"days_{name}", f"first_{name}") for name in periods or ()},
         **{f"frequency_category_{name}": F.col(f"days_{name}") for name in month_labels(months)},
     }
-    return activity.withColumn("until", activity.agg(F.max("last_date")).scalar()).select(
+    return activity.withColumn("until", activity.agg(F.max("last_date")).scalar() if until is None else until).select(
         "dg_id",
         "first_date",
         "last_date",
@@ -91,12 +84,42 @@ def urls_per_session(events: DataFrame) -> DataFrame:
     return pages.groupBy("dg_id").agg(F.count("*").alias("sessions"), F.avg("urls").alias("urls_per_session"))
 
 
+def activity_digest(
+    events: DataFrame, catalog: SiteCatalog | None, periods: Periods | None, audience: DataFrame | None = None
+) -> DataFrame:
+    """All that a summary needs, stored after one pass over the page views.
+
+    It has a row per visitor and month (and period) with their active days, and a row per visitor and session
+    with its distinct ``urls`` and, given a ``catalog``, its :func:`piece_totals`. Visitors outside a small
+    ``audience`` are pooled under a null id, since only their last date matters.
+    """
+    if audience is not None and can_broadcast(audience.select("dg_id")):
+        members = F.broadcast(audience.groupBy("dg_id").agg(F.lit(True).alias("is_member")))
+        own = {name: F.when(F.col("is_member"), F.col(name)) for name in ("dg_id", "session_id")}
+        events = events.join(members, "dg_id", "left").withColumns(own)
+
+    by_session = F.col("by_session")
+    keys = {name: F.when(by_session, F.col(name)) for name in ("session_id", "url")}
+    keys |= {name: F.when(~by_session, key) for name, key in _month_keys(periods).items()}
+    twice = events.withColumn("by_session", F.explode(F.lit([True, False]))).where(~by_session | present("session_id"))
+    first_view = [F.min_by(name, "event_id").alias(name) for name in ("event_id", "event_ts")]
+    pages = twice.withColumns(keys).groupBy("dg_id", *keys).agg(*first_view, F.count("*").alias("views"), *_day_sets())
+
+    totals = [F.count("url").alias("urls"), *[F.max(name).alias(name) for name in ("first", "last", "days")]]
+    if catalog:
+        pages, totals = catalog.match(pages, catalog.first_entries()), totals + piece_totals(F.col("views"))
+    return materialize(pages.groupBy("dg_id", "session_id", "month", "period").agg(*totals))
+
+
 def audience_personas(
-    events: DataFrame, audience: DataFrame, catalog: SiteCatalog, by: Sequence[str] = ()
+    pieces: DataFrame, audience: DataFrame, catalog: SiteCatalog, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Personas from each audience's own page views, so a shared session goes to the first member in it."""
-    own = join_lookup(events, audience.select(*by, "dg_id"), "dg_id", "inner")
-    counts = count_use_cases(session_starts(own, catalog, within=by), [*by, "dg_id"])
+    """Personas from each audience's own parts of sessions, so a shared session goes to the first member in it."""
+    own = join_lookup(pieces, audience.select(*by, "dg_id"), "dg_id", "inner")
+    own = own.select(*by, "session_id", "event_id", "dg_id", "url_category_id")
+    categories = catalog.rows.select("url_category_id", "site_category")
+    starts = join_lookup(first_per_key(own, [*by, "session_id"], ["event_id"]), categories, "url_category_id", "left")
+    counts = count_use_cases(starts.withColumn("use_case", use_case("site_category")), [*by, "dg_id"])
     return with_persona(counts).select(*by, "dg_id", "persona")
 
 
@@ -113,8 +136,22 @@ def npi_summary(
     ``events`` are all clean page views, whose latest date ends every rate. ``by`` names the columns that
     tell several audiences apart. With a ``catalog`` the members also get their ``persona``.
     """
-    frequency = visit_frequency(events, periods, months)
-    depth = urls_per_session(prefilter(events, audience.select("dg_id")))
+    return summarize_digest(activity_digest(events, catalog, periods, audience), audience, catalog, by, periods, months)
+
+
+def summarize_digest(
+    digest: DataFrame,
+    audience: DataFrame,
+    catalog: SiteCatalog | None,
+    by: Sequence[str],
+    periods: Periods | None,
+    months: Sequence[date],
+) -> DataFrame:
+    """The :func:`npi_summary` from an :func:`activity_digest` with the same catalog and periods."""
+    pieces = digest.where(present("session_id"))
+    activity = _calendar_totals(digest.where(present("month")), periods, months)
+    frequency = activity_rates(activity, periods, months, until=digest.agg(F.max("last")).scalar())
+    depth = pieces.groupBy("dg_id").agg(F.avg("urls").alias("urls_per_session"))
     summary = (
         audience.join(frequency, "dg_id", "left")
         .join(depth, "dg_id", "left")
@@ -130,7 +167,7 @@ def npi_summary(
     )
     if catalog is None:
         return summary
-    return summary.join(audience_personas(events, audience, catalog, by), [*by, "dg_id"], "left")
+    return summary.join(audience_personas(pieces, audience, catalog, by), [*by, "dg_id"], "left")
 
 
 def top_interests(
@@ -144,12 +181,12 @@ def top_interests(
     return session_breakdown(views, "dg_id", "attribute", "value").groupBy("dg_id").agg(*favourites)
 
 
-def sessions_per_doctor(events: DataFrame, visitors: DataFrame) -> DataFrame:
+def sessions_per_doctor(events: DataFrame, visitors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Active professionals, distinct sessions and their ratio for each specialty; a missing specialty is ``''``."""
-    specialties = visitors.select("dg_id", or_blank("primary_specialty").alias("primary_specialty"))
+    specialties = visitors.select(*by, "dg_id", or_blank("primary_specialty").alias("primary_specialty"))
     return (
         join_lookup(events.where(present("session_id")), specialties, "dg_id", "inner")
-        .groupBy("primary_specialty")
+        .groupBy(*by, "primary_specialty")
         .agg(F.countDistinct("dg_id").alias("doctors"), F.countDistinct("session_id").alias("sessions"))
         .withColumn("sessions_per_doc", F.try_divide("sessions", "doctors"))
     )
@@ -168,6 +205,25 @@ def content_by_frequency_band(sessions: DataFrame, frequency: DataFrame) -> Data
     )
 
 
+def _month_keys(periods: Periods | None) -> dict[str, Column]:
+    return {"month": F.trunc(F.to_date("event_ts"), "month"), "period": reporting_period("event_ts", periods or {})}
+
+
+def _day_sets() -> list[Column]:
+    day = F.to_date("event_ts")
+    return [F.min(day).alias("first"), F.max(day).alias("last"), F.bit_count(bit_set(F.dayofmonth(day))).alias("days")]
+
+
+def _calendar_totals(calendar: DataFrame, periods: Periods | None, months: Sequence[date]) -> DataFrame:
+    totals = {"first_date": F.min("first"), "last_date": F.max("last"), "active_days": F.sum("days")}
+    for name in periods or ():
+        totals[f"first_{name}"] = F.min(F.when(F.col("period") == name, F.col("first")))
+        totals[f"days_{name}"] = F.sum(F.when(F.col("period") == name, F.col("days")))
+    for name, start in month_labels(months).items():
+        totals[f"days_{name}"] = F.sum(F.when(F.col("month") == start, F.col("days")).otherwise(0))
+    return calendar.groupBy("dg_id").agg(*[total.alias(name) for name, total in totals.items()])
+
+
 def _monthly_rate(days: str, first_date: str) -> Column:
     """One division of two integers, so that a rate of exactly 1 or 10 stays on its side of a band's edge."""
     return F.col(days) * DAYS_PER_MONTH / F.greatest(F.datediff("until", first_date), F.lit(1))

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.numbers import single_bit
+
 BROADCAST_LIMIT_SETTING = "spark.caretrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A Bloom filter has at most this many 64-bit blocks, however many keys it holds, so it can always be broadcast.
+FILTER_BLOCKS = 1 << 21
+FILTER_BITS_PER_KEY = 4
+
 
 def can_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to send to every executor.
@@ -54,11 +61,18 @@ def join_split(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def prefilter(facts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the facts that match no row of ``wanted``, but only if that needs no shuffle.
+    """Keep all facts that match a row of ``wanted`` and few others, without shuffling them. Null matches null.
 
-    This is a saving ahead of an aggregation; the caller still joins the result to what it wants.
+    This is a saving ahead of an exact join, through a blocked Bloom filter. Against ten million wanted rows
+    about 1 in 100 other facts gets through.
     """
-    return facts.join(F.broadcast(wanted), wanted.columns, "semi") if can_broadcast(wanted) else facts
+    key = F.xxhash64(*wanted.columns)
+    block = F.shiftrightunsigned("_hash", 32).bitwiseAND(FILTER_BLOCKS - 1).alias("_block")
+    places = [F.shiftright("_hash", 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS_PER_KEY)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), map(single_bit, places))
+    blocks = wanted.withColumn("_hash", key).groupBy(block).agg(F.bit_or(bits).alias("_bits"))
+    probed = facts.withColumn("_hash", key).select("*", block).join(F.broadcast(blocks), "_block")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_hash", "_block", "_bits")
 
 
 def _estimated_bytes(df: DataFrame) -> int:

@@ -1,0 +1,44 @@
+"""Parquet folders whose files each hold a range of keys, with an index that tells which files a lookup needs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caretrail.operators.ordering import with_running_total
+from caretrail.operators.reshape import union_batches
+from caretrail.sources.folders import Folder
+from caretrail.sources.tables import store_parquet
+
+_INDEX = "_key_ranges/rows"
+
+
+def write_in_key_order(rows: DataFrame, keys: Sequence[str], path: str) -> None:
+    """Write ``rows`` sorted by ``keys``. If that takes several files, index the lowest and highest key of each."""
+    stored = store_parquet(rows.repartitionByRange(*keys).sortWithinPartitions(*keys), path)
+    if len(stored.inputFiles()) > 1:
+        by_file = stored.groupBy(F.col("_metadata.file_name").alias("file"))
+        ranges = by_file.agg(F.min(F.struct(*keys)).alias("lowest"), F.max(F.struct(*keys)).alias("highest"))
+        ranges.write.parquet(f"{path}/{_INDEX}")
+
+
+def files_with_keys(folders: Sequence[str], wanted: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The files whose range holds a key of ``wanted``, and the whole of each folder that has no index.
+
+    The ends of all ranges are sorted in among the wanted keys, and a file is needed if any lie between its ends.
+    """
+    spark = wanted.sparkSession
+    indexed = [folder for folder in folders if Folder(spark, folder).glob(_INDEX)]
+    if not indexed:
+        return list(folders)
+
+    marks = [wanted.select(F.struct(*keys).alias("key"), F.lit(0).alias("side"), F.lit(1).alias("n"))]
+    for folder in indexed:
+        ranges = spark.read.parquet(f"{folder}/{_INDEX}").withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
+        for end, side in (("lowest", -1), ("highest", 1)):
+            marks.append(ranges.select(F.col(end).alias("key"), F.lit(side).alias("side"), F.lit(0).alias("n"), "file"))
+    ends = with_running_total(union_batches(*marks), "keys_before", "n", ["key", "side"]).where(F.col("side") != 0)
+    touched = ends.groupBy("file").agg(F.sum(F.col("side") * F.col("keys_before")).alias("n")).where(F.col("n") > 0)
+    return [folder for folder in folders if folder not in indexed] + [row.file for row in touched.collect()]

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import present
-from caretrail.operators.joins import broadcast_if_small
+from caretrail.operators.joins import broadcast_if_small, can_broadcast, prefilter
 from caretrail.operators.ordering import first_per_key
+from caretrail.sources.folders import Folder
+from caretrail.sources.key_ranges import files_with_keys, write_in_key_order
 from caretrail.sources.tables import read_parquet, store_parquet
 from caretrail.sources.versions import Versions, version_number
 
@@ -20,7 +22,9 @@ class KeyedTable:
     """A table with one row per key, kept in the versions of an output. A null key is a key like any other.
 
     Every writing method takes the ``folder`` of a version that is being published, so several tables can
-    change together. Once ``compact_after`` batches have piled up, a full snapshot is written as well.
+    change together. Once ``compact_after`` parts have piled up, the newer ones are merged. An older part is
+    rewritten only when they have grown to half its size, so a row is rewritten a logarithmic number of times.
+    The first part and the merged ones are laid out by key, which lets a batch skip the files it doesn't touch.
     """
 
     def __init__(
@@ -39,24 +43,29 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, folder: str) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
         path, version = f"{folder}/{self.name}/changes", F.lit(version_number(folder))
-        rows.withColumn("_version", version).write.parquet(path)
-        parts = self._parts()
+        parts, versioned = self._parts(), rows.withColumn("_version", version)
+        if parts:
+            versioned.write.parquet(path)
+        else:
+            write_in_key_order(versioned, self.keys, path)
         if len(parts) >= self.compact_after:
-            snapshot = self._current([*parts, path]).withColumn("_version", version)
-            snapshot.write.parquet(f"{folder}/{self.name}/snapshot")
+            self._compact([*parts, path], folder)
         return read_parquet(self.versions.spark, rows.schema, path)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
         """Upsert ``combine`` of the new rows and the stored rows with their keys, which are marked ``is_stored``.
 
-        The new rows are written first, so that they are computed once and their size is known. If their keys
-        are few, the stored table is only scanned and never shuffled.
+        The new rows are written first, so that they are computed once and their size is known. Stored rows with
+        other keys are dropped where they are read, so the shuffle follows the batch and not the history.
         """
         parts = self._parts()
         if not parts:
             return self.upsert(combine(rows.withColumn("is_stored", F.lit(False))), folder)
         new = store_parquet(rows, f"{folder}/{self.name}/incoming")
-        stored = self._newest(self._join_keys(self._load(parts), new, "semi")).select(new.columns)
+        candidates = self._load(files_with_keys(parts, new, self.keys))
+        if not can_broadcast(new.select(self.keys)):
+            candidates = prefilter(candidates, new.select(self.keys))
+        stored = self._newest(self._join_keys(candidates, new, "semi")).select(new.columns)
         both = new.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
         return self.upsert(combine(both), folder)
 
@@ -80,11 +89,24 @@ class KeyedTable:
         return changes.select(*rows.columns, F.lit(1).alias("weight")).unionByName(displaced)
 
     def _parts(self) -> list[str]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        snapshot = self.versions.published(f"{self.name}/snapshot")[-1:]
-        since = version_number(snapshot[0]) if snapshot else 0
-        changes = self.versions.published(f"{self.name}/changes")
-        return snapshot + [path for path in changes if version_number(path) > since]
+        """The parts in force, oldest first. A ``snapshot`` replaces all before it, ``since-<n>`` those from n on."""
+        parts: list[str] = []
+        for path in self.versions.published(f"{self.name}/*"):
+            kind, _, since = path.rsplit("/", 1)[1].partition("-")
+            if kind in ("since", "snapshot"):
+                parts = [part for part in parts if version_number(part) < int(since or 0)]
+            if kind != "incoming":
+                parts.append(path)
+        return parts
+
+    def _compact(self, parts: list[str], folder: str) -> None:
+        sizes = [sum(Folder(self.versions.spark, part).files("part-*").values()) for part in parts]
+        first = len(parts) - 2
+        while first > 0 and 2 * sum(sizes[first:]) >= sizes[first - 1]:
+            first -= 1
+        merged = self._current(parts[first:]).withColumn("_version", F.lit(version_number(folder)))
+        kind = f"since-{version_number(parts[first])}" if first else "snapshot"
+        write_in_key_order(merged, self.keys, f"{folder}/{self.name}/{kind}")
 
     def _current(self, parts: list[str]) -> DataFrame:
         """The oldest part is the large one, and is filtered rather than aggregated."""

@@ -27,11 +27,14 @@ def shuffling_spark(spark) -> SparkSession:
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample data")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

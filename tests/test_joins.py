@@ -61,6 +61,8 @@ def test_the_size_is_measured_when_the_estimate_is_too_high(spark):
     assert not can_broadcast(rows.where("id < 100"))
 
 
-def test_prefilter_never_shuffles(spark, shuffling_spark):
-    assert prefilter(skewed_facts(spark), lookup(spark).select("key")).count() == 2001
-    assert prefilter(skewed_facts(shuffling_spark), lookup(shuffling_spark).select("key")).count() == 6000
+def test_prefilter_keeps_every_match_and_few_others_whatever_the_broadcast_limit(shuffling_spark):
+    assert prefilter(skewed_facts(shuffling_spark), lookup(shuffling_spark).select("key")).count() == 4001
+    kept = prefilter(shuffling_spark.range(300_000), shuffling_spark.range(100_000))
+    matches, total = kept.agg(F.count_if(F.col("id") < 100_000), F.count("*")).first()
+    assert matches == 100_000 and total < 100_020

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from caretrail.registry import JOBS
+from tests.support import physical_plan, recorded_actions
 
 
 def operators(result):
@@ -42,6 +43,23 @@ def test_page_views_are_scanned_once_pruned_and_aggregated_before_the_shuffle(sp
     assert above[above.index("Exchange") - 1].endswith("Aggregate")
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("build_sessions", 1),
+        ("authorized_share_monthly", 1),
+        ("npi_summary", 1),
+        ("npi_summary_target_lists", 1),
+        ("device_trend", 1),
+        ("refresh_dashboard_extracts", 2),
+    ],
+)
+def test_page_view_scans_in_all_plans_of_a_job_without_broadcasts(shuffling_spark, awkward_dir, name, scans):
+    with recorded_actions(shuffling_spark) as frames:
+        JOBS[name](shuffling_spark, awkward_dir).collect()
+    assert sum(physical_plan(frame.select("*")).count("web_events.parquet") for frame in frames) == scans
+
+
 @pytest.mark.parametrize("name", ["label_events", "categorize_events_single", "categorize_exact"])
 def test_matching_does_not_shuffle_page_views(spark, sample_dir, name):
     [(_, above)] = page_view_scans(spark, sample_dir, name)

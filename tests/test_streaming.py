@@ -7,10 +7,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caretrail.plans.dataset import Dataset
 from caretrail.plans.sql import statement, with_statements
 from caretrail.streaming import jobs
+from caretrail.streaming.categorization import CategorizedEventStream
+from caretrail.streaming.feeds import await_all, read_feed
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, run_sql, stop_at, write_dataset, write_rows
+from tests.support import assert_matches_sql, assert_rows, run_sql, skew_sensitive, stop_at, write_dataset, write_rows
 
 PERSONA_COLUMNS = "dg_id, total_sessions, pharma, publications, social, persona"
 TABLES = awkward_tables()
@@ -40,6 +43,18 @@ def test_categorised_page_views_are_appended_once(spark, awkward_dir, arrive, tm
     assert_rows(spark.read.parquet(f"{tmp_path}/categorized_event_stream/quarantine"), run_sql(awkward_dir, untimed))
 
 
+def test_a_stream_splits_a_hot_visitor_when_the_roster_is_not_broadcast(spark, awkward_dir, arrive, tmp_path):
+    for first in range(0, 24_000, 3000):
+        views = [{"event_id": n, "dg_id": f"{n if n % 3 else 'hot'}"} for n in range(first, first + 3000)]
+        folder = arrive("web_events", [view | {"event_ts": datetime(2017, 3, 1)} for view in views])
+    data = Dataset(skew_sensitive(spark), awkward_dir)
+    stream = CategorizedEventStream(data.visitors, data.catalog, str(tmp_path))
+    queries = stream.start(read_feed(data.spark, folder, "web_events"))
+    await_all(queries)
+    assert "Join(skew=true) [dg_id" in queries[0]._jsq.explainInternal(False)
+    assert stream.read().count() == 24_000
+
+
 @pytest.mark.parametrize(
     ("job", "query"),
     [
