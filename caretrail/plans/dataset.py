@@ -49,7 +49,7 @@ class Dataset:
     def target_lists(self) -> DataFrame:
         """The NPIs that clients submitted: those in ``lists_csv`` if it was given, else the stored ones."""
         if self.lists_csv:
-            return read_csv_table(self.spark, self.lists_csv, TARGET_LISTS).fillna({"list_name": ""})
+            return materialize(read_csv_table(self.spark, self.lists_csv, TARGET_LISTS).fillna({"list_name": ""}))
         return self.table("target_lists")
 
     @cached_property

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import REPORTING_PERIODS, Periods
@@ -21,14 +21,14 @@ def site_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Write the share of each specialty group that every pharma site reaches, monthly and over all time."""
     data = Dataset(spark, data_dir)
     rows = reach.site_reach(data.events, data.visitors, data.catalog, universe_coverage(spark, data_dir))
-    return publish_extract(rows, output_dir, "site_reach", split_by=_time_grain())
+    return publish_extract(rows, output_dir, "site_reach", **_time_grains())
 
 
 def firm_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the share of each specialty group that every firm reaches, monthly and over all time, highest first."""
     data = Dataset(spark, data_dir)
     rows = reach.firm_reach(data.events, data.visitors, data.catalog, universe_coverage(spark, data_dir))
-    return publish_extract(rows, output_dir, "firm_reach", order_by=[F.desc("pct_of_universe")], split_by=_time_grain())
+    return publish_extract(rows, output_dir, "firm_reach", order_by=[F.desc("pct_of_universe")], **_time_grains())
 
 
 def approx_firm_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,5 +53,6 @@ def firm_sessions_by_period(
     return publish_extract(rows, output_dir, "firm_sessions_by_period")
 
 
-def _time_grain() -> Column:
-    return F.when(F.col("month").isNull(), "all_time").otherwise("monthly")
+def _time_grains() -> dict[str, object]:
+    grain = F.when(F.col("month").isNull(), "all_time").otherwise("monthly")
+    return {"split_by": grain, "expected": ["all_time", "monthly"]}

@@ -14,6 +14,7 @@ from caretrail.operators.ordering import sample_rows, top_k
 from caretrail.operators.reshape import union_batches
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.extracts import publish_extract
+from caretrail.sources.scratch import materialize
 
 OPTIONAL_ATTRIBUTES = (
     "npi_number",
@@ -37,20 +38,29 @@ def select_cohort(
     designation: str | None = "Physician",
     specialty_contains: str | None = "Onc",
     require_npi: bool = True,
+    lists_csv: str | None = None,
 ) -> DataFrame:
     """Find an audience on each target list, and in the cohort under a null list, and mark who is active."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, lists_csv)
     flagged = roster.flag_excluded_visitors(data.visitors)
     eligible = roster.filter_visitors(flagged, designation, specialty_contains, require_npi)
-    listed = roster.select_cohort(eligible, data.table("target_lists"))
+    listed = roster.select_cohort(eligible, data.target_lists)
     audience = roster.flag_has_event(union_batches(listed, eligible.where(F.col("exclude") == 0)), data.events)
     return audience.select("list_name", "dg_id", "npi_number", "primary_specialty", "exclude", "has_event")
 
 
 def sample_target_lists(
-    spark: SparkSession, data_dir: str, seed: int = 0, size: int = 1000, physicians_size: int = 10000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    size: int = 1000,
+    physicians_size: int = 10000,
 ) -> DataFrame:
-    """Draw three repeatable random lists of NPI holders: from everyone, oncologists, and the cohort's physicians."""
+    """Draw three repeatable random lists of NPI holders: from everyone, oncologists, and the cohort's physicians.
+
+    They are written as an extract that the reports on target lists accept as ``lists_csv``.
+    """
     data = Dataset(spark, data_dir)
     pools = {
         "any_npi": (roster.filter_visitors(data.visitors, require_npi=True), size),
@@ -58,10 +68,21 @@ def sample_target_lists(
         "physicians": (roster.filter_visitors(data.cohort, "Physician", require_npi=True), physicians_size),
     }
     samples = [
-        sample_rows(pool.select(F.lit(name).alias("sample_name"), "dg_id", "npi_number"), n, "dg_id", f"{seed}/{name}")
+        sample_rows(pool.select(F.lit(name).alias("list_name"), "dg_id", "npi_number"), n, "dg_id", f"{seed}/{name}")
         for name, (pool, n) in pools.items()
     ]
-    return union_batches(*samples)
+    written = publish_extract(union_batches(*samples), output_dir, "sample_target_lists")
+    return written.withColumnRenamed("list_name", "sample_name")
+
+
+def sample_active_visitors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0, size: int = 1000
+) -> DataFrame:
+    """Draw a repeatable random list of NPI holders with a clean page view, as an extract for ``lists_csv``."""
+    data = Dataset(spark, data_dir)
+    holders = roster.flag_has_event(roster.filter_visitors(data.visitors, require_npi=True), data.events)
+    pool = holders.where(F.col("has_event") == 1).select(F.lit("active").alias("list_name"), "dg_id", "npi_number")
+    return publish_extract(sample_rows(materialize(pool), size, "dg_id", seed), output_dir, "sample_active_visitors")
 
 
 def specialty_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that report on the lists of NPIs that clients submit. All lists are handled in the same pass."""
+"""Jobs that report on the lists of NPIs that clients submit. All lists are handled in the same pass.
+
+The lists are those of the data folder, or with ``lists_csv`` those in a submitted file or folder of headed CSV
+with the columns ``npi_number`` and, for several lists, ``list_name``.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,8 @@ from pyspark.sql import functions as F
 from caretrail.functions.columns import present
 from caretrail.functions.dates import REPORTING_MONTHS, REPORTING_PERIODS, Periods
 from caretrail.functions.text import folder_name
-from caretrail.operators import audiences, engagement, roster
+from caretrail.operators import audiences, devices, engagement, roster, sessions
 from caretrail.operators.ordering import top_k
-from caretrail.operators.sessions import session_breakdown
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.extracts import publish_extract
 
@@ -35,59 +38,91 @@ def npi_summary_target_lists(
     data = Dataset(spark, data_dir, lists_csv)
     members = data.members(*engagement.PROFILE)
     summary = engagement.npi_summary(data.events, members, data.catalog, ["list_name"], periods, months)
-    return publish_extract(summary, output_dir, "npi_summary_target_lists", split_by=folder_name("list_name"))
+    folder = folder_name("list_name")
+    expected = [name for (name,) in data.target_lists.select("list_name").distinct().select(folder).collect()]
+    return publish_extract(summary, output_dir, "npi_summary_target_lists", split_by=folder, expected=expected)
 
 
-def target_list_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_list_overview(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
     """Report how many of each list's professionals are active, how often and how deeply."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, lists_csv)
     return audiences.audience_overview(_member_activity(data), data.target_lists.select("list_name").distinct())
 
 
 def target_list_benchmark(
-    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = BENCHMARK_DIMENSIONS
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = BENCHMARK_DIMENSIONS, lists_csv: str | None = None
 ) -> DataFrame:
     """Compare each list's mix of activity, frequency, persona and specialty with that of the whole cohort."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, lists_csv)
     attributes = [name for name in dimensions if name in engagement.PROFILE]
     everyone = audiences.with_baseline(data.members(*attributes), data.cohort)
     summary = engagement.npi_summary(data.events, everyone, data.catalog, audiences.AUDIENCE, periods=None, months=())
     return audiences.compare_with_baseline(summary, dimensions)
 
 
-def specialty_frequency(spark: SparkSession, data_dir: str, min_visitors: int = 10) -> DataFrame:
+def specialty_frequency(
+    spark: SparkSession, data_dir: str, min_visitors: int = 10, lists_csv: str | None = None
+) -> DataFrame:
     """Find the most and the least active specialty on each list."""
-    activity = _member_activity(Dataset(spark, data_dir), "primary_specialty")
+    activity = _member_activity(Dataset(spark, data_dir, lists_csv), "primary_specialty")
     return audiences.specialty_frequency(activity, ["list_name"], min_visitors)
 
 
-def top_active_specialties(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_active_specialties(spark: SparkSession, data_dir: str, k: int = 10, lists_csv: str | None = None) -> DataFrame:
     """List the specialties with the most active members on each target list."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, lists_csv)
     active = roster.flag_has_event(data.members("primary_specialty"), data.events).where(F.col("has_event") == 1)
     specialties = active.where(present("primary_specialty")).groupBy("list_name", "primary_specialty")
     counts = specialties.agg(F.count("*").alias("active_visitors"))
     return top_k(counts, "active_visitors", "primary_specialty", k, within=["list_name"])
 
 
-def sessions_by_site_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_by_site_category(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
     """Break each list's sessions down by site category and by sub-category or disease category."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, lists_csv)
     return audiences.sessions_by_site_category(audiences.member_events(data.events, data.members()), data.catalog)
 
 
-def pharma_sessions_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
+def pharma_sessions_by_disease(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
     """Show which disease areas each list reads about on pharma sites, overall and by specialty."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, lists_csv)
     views = audiences.member_events(data.events, data.members("primary_specialty"))
     return audiences.pharma_sessions_by_disease(views, data.catalog)
 
 
-def top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_hosts(spark: SparkSession, data_dir: str, k: int = 10, lists_csv: str | None = None) -> DataFrame:
     """List the hosts with the most sessions for each target list."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, lists_csv)
     views = audiences.member_events(data.events.where(present("host", "session_id")), data.members())
-    return top_k(session_breakdown(views, "list_name", "host"), "sessions", "host", k, within=["list_name"])
+    return top_k(sessions.session_breakdown(views, "list_name", "host"), "sessions", "host", k, within=["list_name"])
+
+
+def target_list_platforms(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
+    """Count each list's page views and visitors per device platform."""
+    data = Dataset(spark, data_dir, lists_csv)
+    views = audiences.member_events(data.events, data.members())
+    return devices.platform_breakdown(views, data.table("devices"), by=["list_name"])
+
+
+def target_list_device_trend(
+    spark: SparkSession, data_dir: str, by_year: bool = False, lists_csv: str | None = None
+) -> DataFrame:
+    """Track each list's mean sessions per member on mobile and other devices, by month and by week."""
+    data = Dataset(spark, data_dir, lists_csv)
+    views = audiences.member_events(data.events, data.members())
+    return devices.device_trend(views, data.table("devices"), by_year=by_year, by=["list_name"])
+
+
+def target_list_activity_by_time(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
+    """Show at which hours and on which weekdays each list's members have their sessions."""
+    data = Dataset(spark, data_dir, lists_csv)
+    return sessions.activity_by_time(audiences.member_events(data.events, data.members()), by=["list_name"])
+
+
+def target_list_sessions_per_doctor(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
+    """Compare the specialties on each list by sessions per active member."""
+    data = Dataset(spark, data_dir, lists_csv)
+    return engagement.sessions_per_doctor(data.events, data.members("primary_specialty"), by=["list_name"])
 
 
 def _member_activity(data: Dataset, *attributes: str) -> DataFrame:

@@ -30,7 +30,7 @@ def hcp_domain_traffic(spark: SparkSession, data_dir: str, domain_contains: str
     data = Dataset(spark, data_dir)
     keyed = with_url_keys(data.table("unknown_traffic"), "site_domain", data.hcp_brands)
     shown = ["site_domain", "root", "traffic_date", "unqualified", "sessions", "unique_urls", "pageviews"]
-    return drill_down(keyed, F.col("site_domain").contains(domain_contains), shown)
+    return drill_down(keyed, F.lower("site_domain").contains(domain_contains.lower()), shown)
 
 
 def unknown_totals_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +66,15 @@ def authorized_share_by_disease(spark: SparkSession, data_dir: str, output_dir:
     """Write the monthly authenticated share, one extract per clean disease category and one per disease."""
     data = Dataset(spark, data_dir)
     shares = traffic.authorized_share_by_disease(materialize(data.site_months()), explode_diseases(data.catalog.rows))
-    return publish_extract(shares, output_dir, "authorized_share_by_disease", split_by=F.col("level"))
+    levels = {"split_by": F.col("level"), "expected": ["disease_category", "disease"]}
+    return publish_extract(shares, output_dir, "authorized_share_by_disease", **levels)
 
 
 def authorized_share_by_firm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all-time authenticated page views against total traffic, one extract for firms and one for sites."""
     shares = traffic.authorized_share_by_firm(Dataset(spark, data_dir).site_days(count_page_views=True))
-    return publish_extract(shares, output_dir, "authorized_share_by_firm", split_by=F.col("level"))
+    levels = {"split_by": F.col("level"), "expected": ["firm", "site"]}
+    return publish_extract(shares, output_dir, "authorized_share_by_firm", **levels)
 
 
 def authorized_share_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +108,15 @@ def peer_benchmark(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_sites: int = 3, within_category: bool = False
 ) -> DataFrame:
     """Write every pharma site's authenticated share next to the pooled shares of its category and diseases."""
-    sites = materialize(site_authorized_totals(spark, data_dir))
+    sites = site_authorized_totals(spark, data_dir)
     return publish_extract(peers.peer_benchmark(sites, min_sites, within_category), output_dir, "peer_benchmark")
 
 
+def peer_benchmark_within_category(spark: SparkSession, data_dir: str, min_sites: int = 3) -> DataFrame:
+    """Compare every pharma site with its peers, taking those for a disease only from the site's own category."""
+    return peers.peer_benchmark(site_authorized_totals(spark, data_dir), min_sites, within_category=True)
+
+
 def peer_benchmark_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_sites: int = 4
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caretrail.sources.folders import Folder
 from caretrail.sources.versions import Versions
 
 # Cells may hold line breaks, so a reader cannot split a file; this bounds the work of one task.
@@ -23,11 +24,13 @@ def write_extract(
     columns: Sequence[str] | None = None,
     order_by: Sequence[Column | str] = (),
     split_by: Column | None = None,
+    expected: Sequence[str] = (),
 ) -> None:
     """Write ``columns`` of ``df`` to a new folder of headed CSV files.
 
     With ``order_by``, reading the files in name order gives sorted rows. With ``split_by``, each of its
-    values gets an extract of its own in the sub-folder ``extract=<value>``.
+    values gets an extract of its own in the sub-folder ``extract=<value>``, and each ``expected`` value
+    without rows gets one with just the header.
     """
     folders = [] if split_by is None else ["extract"]
     rows = df if split_by is None else df.withColumn("extract", split_by)
@@ -41,6 +44,10 @@ def write_extract(
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .csv(path, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
+    if expected:
+        folder = Folder(df.sparkSession, path)
+        for empty in {f"extract={value}" for value in expected} - set(folder.glob("extract=*")):
+            folder.write(f"{empty}/part-00000.csv", f"{','.join(columns or df.columns)}\n".encode())
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -64,8 +71,9 @@ def publish_extract(
     name: str,
     order_by: Sequence[Column | str] = (),
     split_by: Column | None = None,
+    expected: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``df`` as the next version of the extract ``name`` and return the rows as read back."""
     with Versions(df.sparkSession, output_dir, name).publish() as folder:
-        write_extract(df, f"{folder}/rows", order_by=order_by, split_by=split_by)
+        write_extract(df, f"{folder}/rows", order_by=order_by, split_by=split_by, expected=expected)
     return read_extract(df.sparkSession, f"{folder}/rows", df.schema)

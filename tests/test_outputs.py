@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from caretrail.cli import build_parser, main
 from caretrail.plans.dashboard import refresh_dashboard_extracts
 from caretrail.plans.personas import persona_coordinates_extract
 from caretrail.plans.reach import firm_reach
+from caretrail.plans.roster import sample_active_visitors
 from caretrail.plans.sql import statement
 from caretrail.plans.target_lists import npi_summary_target_lists
 from caretrail.registry import JOBS
@@ -44,8 +46,25 @@ def test_wrong_input_schemas_stop_the_refresh_before_it_writes(spark, tmp_path):
 def test_each_submitted_list_gets_an_extract_of_its_own(spark, awkward_dir, tmp_path):
     lists = deliver(tmp_path / "lists", {"a.csv": "list_name,npi_number\né/1,9999999999\nè/1,9999999999.0\nnone,5\n"})
     npi_summary_target_lists(spark, awkward_dir, str(tmp_path), lists_csv=lists)
-    extracts = tmp_path.glob("npi_summary_target_lists/*/rows/extract=*")
-    assert sorted(list({row["list_name"] for row in csv_rows(folder)}) for folder in extracts) == [["è/1"], ["é/1"]]
+    extracts = sorted(tmp_path.glob("npi_summary_target_lists/*/rows/extract=*"))
+    names = sorted(list({row["list_name"] for row in csv_rows(folder)}) for folder in extracts)
+    assert names == [[], ["è/1"], ["é/1"]]
+    assert len({next(folder.glob("*.csv")).read_text(encoding="utf-8").split("\n")[0] for folder in extracts}) == 1
+
+
+def test_a_report_without_rows_still_has_an_extract_for_each_grain(spark, empty_dir, tmp_path):
+    assert firm_reach(spark, empty_dir, str(tmp_path)).count() == 0
+    assert [csv_rows(folder) for folder in tmp_path.glob("firm_reach/*/rows/extract=*")] == [[], []]
+
+
+def test_the_dashboard_takes_other_dates_and_a_drawn_sample_as_its_list(spark, awkward_dir, tmp_path):
+    drawn = sample_active_visitors(spark, awkward_dir, str(tmp_path), size=3).collect()
+    lists = f"{tmp_path}/sample_active_visitors/v00000001/rows"
+    refresh_dashboard_extracts(spark, awkward_dir, str(tmp_path), {"all": date(9999, 1, 1)}, [date(2018, 1, 1)], lists)
+    summary = csv_rows(tmp_path / "dashboard/v00000001/npi_summary_target_lists")
+    assert len({row.dg_id for row in drawn} & {row["dg_id"] for row in summary if row["has_event"] == "1"}) == 3
+    assert list(summary[0])[-3:] == ["frequency_category_all", "frequency_category_january", "persona"]
+    assert {row["quarter"] for row in csv_rows(tmp_path / "dashboard/v00000001/session_extract")} == {"all"}
 
 
 def test_all_time_firm_reach_is_ordered_by_share_of_the_universe(spark, sample_dir, tmp_path):
