@@ -32,14 +32,14 @@ def ticket(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, beside the stored ``findings`` for its ``doc`` or nulls.
 
     The struct keeps the caller's columns apart from the operator's. Texts stay in place if the findings are
     small enough to broadcast; otherwise they are shuffled once, and not sorted.
     """
     rows = docs.select(F.struct("*").alias("row"), document_key())
-    return rows.join(F.broadcast(findings) if can_broadcast(findings) else findings.hint("shuffle_hash"), "doc", "left")
+    return rows.join(F.broadcast(findings) if can_broadcast(findings) else findings.hint("shuffle_hash"), "doc", how)
 
 
 def unwrap(found: DataFrame, **results: Column) -> DataFrame:

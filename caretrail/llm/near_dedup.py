@@ -28,7 +28,7 @@ from caretrail.llm.corpus_counts import with_corpus_counts
 from caretrail.llm.documents import LAST_ID, document_key, store, unwrap, with_findings
 from caretrail.llm.weighted_minhash import band_keys, common_weight, samples
 from caretrail.operators.components import connected_components
-from caretrail.operators.joins import join_lookup, join_split
+from caretrail.operators.joins import join_lookup, join_split, prefilter
 
 # Sums of weights are rounded differently in different places, which must not lose a pair right at the threshold.
 ROUNDING = 1e-9
@@ -78,21 +78,20 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id`` and ``doc``, with the ``keeper`` and ``class_size`` of its class."""
     texts = docs.select("doc_id", "text")
     rows = store(texts.select("doc_id", document_key(), _node("text"), F.octet_length("text").alias("n_bytes")))
-    nodes = rows.groupBy("node").agg(
-        F.min("doc").alias("first"), F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes")
-    )
-    nodes = store(nodes)
+    nodes = rows.groupBy("node").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+    rows = join_lookup(rows, store(nodes.where(F.col("n") > 1)), "node", "left").fillna({"n": 1, "n_bytes": 0})
 
-    copied = join_lookup(rows, nodes.where(F.col("copies") > 1).select("node", "first"), "node", "inner")
-    later = store(copied.where(F.col("doc") != F.col("first")).groupBy("doc").count())
-    distinct = with_findings(texts, later).where(F.isnull("count")).select("doc", _node("row.text"), "row.text")
-    n_texts, n_bytes = nodes.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
-    components = _link(store(_weigh(distinct, n_texts, n_bytes, similarity)), similarity.threshold - ROUNDING)
+    later = rows.where(F.col("doc") != F.col("first")).select("doc")
+    distinct = with_findings(texts, later, "anti").select("doc", _node("row.text"), "row.text")
+    sizes = rows.agg(F.sum(1 / F.col("n")), F.sum(F.col("n_bytes") / F.col("n"))).fillna(0).first()
+    components = _link(store(_weigh(distinct, *map(round, sizes), similarity)), similarity.threshold - ROUNDING)
 
-    nodes = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    classes = nodes.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
-    labelled = join_split(nodes.select("node", "component"), classes, ["component"], "inner")
-    return join_split(rows, labelled, ["node"], "inner")
+    rows = join_lookup(rows, components, "node", "left")
+    rows = rows.withColumn("component", F.coalesce("component", F.when(F.col("n") > 1, F.col("node"))))
+    classes = rows.where(F.isnotnull("component")).groupBy("component")
+    classes = store(classes.agg(F.min("doc").alias("keeper"), F.count("*").alias("class_size")))
+    alone = {"keeper": F.coalesce("keeper", "doc"), "class_size": F.coalesce("class_size", F.lit(1))}
+    return join_lookup(rows, classes, "component", "left").withColumns(alone)
 
 
 def _node(text: str) -> Column:
@@ -156,16 +155,16 @@ def _link(vectors: DataFrame, threshold: float) -> DataFrame:
     members = vectors.select("node", "shared", "private", F.explode("bands").alias("bucket"))
     hub = F.min(F.struct(private_share, "node"))["node"].alias("hub")
     hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
-    members = store(join_split(members, hubs, ["bucket"], "inner"))
+    members = join_lookup(members, store(hubs), "bucket", "inner")
 
     spokes = members.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     stars = connected_components(_verified(spokes, vectors, threshold))
 
-    members = members.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = join_lookup(members, stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
     of_hubs = stars.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     stray = F.col("component") != F.coalesce("hub_component", "hub")
     cell = F.floor(private_share * CELLS_PER_UNIT)
-    members = join_split(members, of_hubs, ["hub"], "left").withColumns({"stray": stray, "cell": cell})
+    members = join_lookup(members, of_hubs, "hub", "left").withColumns({"stray": stray, "cell": cell})
 
     links = _verified(_stray_pairs(store(members.drop("hub", "hub_component")), threshold), vectors, threshold)
     return stars if links.isEmpty() else connected_components(links.union(stars))
@@ -176,7 +175,8 @@ def _stray_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
     A stray is held against a summary of each cell first, and is sent only to the tiles of cells that pass.
     """
-    cells = members.groupBy("bucket", "cell").agg(
+    strays = members.where("stray").drop("cell")
+    cells = prefilter(members, strays.select("bucket")).groupBy("bucket", "cell").agg(
         F.min("shared").alias("least_shared"),
         F.max("shared").alias("most_shared"),
         F.min("private").alias("least_private"),
@@ -185,13 +185,13 @@ def _stray_pairs(members: DataFrame, threshold: float) -> DataFrame:
     )
     cells = store(cells)
     closest = F.least(F.greatest("shared", "least_shared"), "most_shared")
-    visits = join_split(members.where("stray").drop("cell"), cells, ["bucket"], "inner").where(
+    visits = join_lookup(strays, cells, "bucket", "inner").where(
         ~F.col("component").eqNullSafe(F.col("only_component")) & _may_match(closest, "least_private", threshold)
     )
     tiles = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
     visits = visits.select("bucket", "cell", tiles, "node", "component", "shared", "private")
 
-    hosts = join_split(members, cells.select("bucket", "cell", "n_tiles"), ["bucket", "cell"], "inner")
+    hosts = join_lookup(members, cells.select("bucket", "cell", "n_tiles"), ["bucket", "cell"], "inner")
     host = F.struct("node", "component", "shared", "private", "stray").alias("host")
     hosts = hosts.select("bucket", "cell", F.pmod(F.xxhash64("node"), "n_tiles").alias("tile"), host)
 
