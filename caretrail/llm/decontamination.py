@@ -10,21 +10,16 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.llm.documents import document_key, store, unwrap, with_findings
-from caretrail.operators.joins import join_lookup
+from caretrail.operators.joins import join_lookup, prefilter
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The Bloom filter of the benchmark's seeds has at most this many 64-bit blocks, whatever the benchmark's size.
-FILTER_BLOCKS = 1 << 21
-FILTER_BITS_PER_SEED = 4
-
 
 @dataclass(frozen=True)
 class SeedFamily:
@@ -88,7 +83,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFam
     item_seeds = _seeds(benchmark.select("item_id", "text"), family)
     item_seeds = store(item_seeds.select("seed", "item_id", needed, _around(family).alias("item_words")).distinct())
 
-    doc_seeds = _may_occur(_seeds(docs.select(document_key(), "text"), family), item_seeds)
+    doc_seeds = prefilter(_seeds(docs.select(document_key(), "text"), family), item_seeds.select("seed"))
     # If verification were fused into the loop over all words, the generated method would be too large to compile.
     doc_seeds = store(doc_seeds.select("seed", "doc", "at", _around(family).alias("doc_words")))
     hits = join_lookup(doc_seeds, item_seeds, "seed", "inner").withColumn("agreement", _agreement(family))
@@ -117,20 +112,6 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     return rows.withColumn("seed", F.explode(F.array(*map(seed, family.masks)))).where(F.isnotnull("seed"))
 
 
-def _may_occur(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The rows whose seed passes a blocked Bloom filter of ``item_seeds``: all that occur there, and few others."""
-    block = F.shiftrightunsigned("seed", 32).bitwiseAND(FILTER_BLOCKS - 1).alias("block")
-    places = [F.shiftright("seed", 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS_PER_SEED)]
-    bits = reduce(lambda a, b: a.bitwiseOR(b), map(_single_bit, places))
-    blocks = item_seeds.groupBy(block).agg(F.bit_or(bits).alias("set_bits"))
-    probed = seeds.select("*", block).join(F.broadcast(blocks), "block")
-    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits)
-
-
-def _single_bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
 def _around(family: SeedFamily) -> Column:
     """The words of all windows that can contain the seed at ``at``."""
     return F.slice("words", F.col("at") + 1, family.reach + family.window)

@@ -170,7 +170,8 @@ def _is_valid(kind: str, value: str) -> bool:
         weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
         return 13 <= len(digits) <= 19 and sum(number // 10 + number % 10 for number in weighted) % 10 == 0
     if kind == "iban":
-        return int("".join(str(int(character, 36)) for character in value[4:] + value[:4] if character != " ")) % 97 == 1
+        rotated = (value[4:] + value[:4]).replace(" ", "")
+        return int("".join(str(int(character, 36)) for character in rotated)) % 97 == 1
     return kind != "phone" or 9 <= len(digits) <= 15
 
 

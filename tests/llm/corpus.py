@@ -64,7 +64,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows as a DataFrame of several partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(3)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def with_clashing_columns(docs: DataFrame, *more: str) -> DataFrame:

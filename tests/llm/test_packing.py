@@ -65,7 +65,8 @@ def test_sequences_hold_exactly_the_pieces_of_the_documents(request, session):
     rows += [(200, " a" * 127), (201, " a" * 128), (202, " a" * 255)]
     docs = with_clashing_columns(frame(request.getfixturevalue(session), rows), "piece", "length")
     packed = pack_pieces(cut_pieces(docs, Vocabulary(VOCABULARY), 2, 128), 128)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     expected = []
     for (doc_id, _), ids in zip(rows, library_ids(VOCABULARY, [text for _, text in rows], 2)):

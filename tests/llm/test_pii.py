@@ -79,7 +79,7 @@ def test_personal_data_is_redacted_and_other_text_is_left_alone(spark):
     cases += [(doc_id, text, text) for doc_id, text in [*enumerate(HARMLESS), *odd_rows()]]
     docs = with_clashing_columns(frame(spark, [case[:2] for case in cases]), "spans", "candidates")
     found = find_personal_data(docs)
-    assert [tuple(span) for span in found.where("doc_id = 0 and size(spans) > 0").first().spans] == [("email", 8, 30, True)]
+    assert_rows(found.where("doc_id = 0 and size(spans) > 0").first().spans, [("email", 8, 30, True)])
     assert_rows(redact(docs, found).select("doc_id", "text", "spans"), [(i, left, "mine") for i, _, left in cases])
 
 

@@ -59,7 +59,7 @@ def test_prose_of_any_length_is_kept_and_junk_is_not(spark, references):
     words, draw = prose(99, 300).split(), random.Random(1)
     # Deliberately corrupted text: shouting, symbols, a table of numbers, and stuffing with three common words.
     junk = [" ".join(words).upper(), "### ".join(words), " ".join(map(str, range(300)))]
-    junk.append(" ".join(word for _ in range(90) for word in [*draw.sample(["av", "som", "på"], 3), draw.choice(words)]))
+    junk.append(" ".join(" ".join([*draw.sample(["av", "som", "på"], 3), draw.choice(words)]) for _ in range(90)))
     found = judge_quality(frame(spark, clean + [(0, text, None) for text in junk], LABELLED), references).collect()
     assert all(row.kept == (row.doc_id == 1) and not row.base_failed for row in found)
     assert all(row.reference == row.lang for row in found if row.kept and row.n_words > 50)
