@@ -30,16 +30,18 @@ def file_records(inbox: Inbox, names: Sequence[str]) -> DataFrame:
     """Split CSV files of any size into ``file_name``, ``record_no``, the raw ``record`` and its ``cells``.
 
     The columns ``names`` can then be read with :func:`cell`. Blank lines aren't records. A malformed record
-    has a ``reason``, and a file without even a header gives one row with a reason and a null ``record_no``.
+    has a ``reason``. Each file also gives a row with a null ``record_no``, which has a reason if it is empty.
     """
-    records, is_header = split_records(inbox.lines()), (F.col("record_no") < 0) & ~F.col("unclosed")
-    layouts = materialize(records.where(is_header).select("file_name", _layout(F.col("record"), names).alias("layout")))
+    records, is_first = split_records(inbox.lines()), F.col("record_no") < 0
+    headers = records.where(is_first).groupBy("file_name").agg(F.min("record").alias("header"))
+    layouts = materialize(headers.select("file_name", _layout(F.col("header"), names).alias("layout")))
 
     reason = F.when(F.col("unclosed"), "unclosed quote").when(~F.is_valid_utf8("record"), "not UTF-8")
-    checked = records.where(~is_header).withColumns({"reason": reason, "record": F.make_valid_utf8("record")})
-    empty = inbox.listing().join(records.where(F.col("record_no") < 0), "file_name", "anti")
-    parsed = _with_cells(join_lookup(checked.drop("unclosed"), layouts, "file_name", "left"))
-    return union_batches(parsed, empty.withColumn("reason", F.lit("empty file")))
+    checked = records.where(~is_first | F.col("unclosed"))
+    checked = checked.withColumns({"reason": reason, "record": F.make_valid_utf8("record")}).drop("unclosed")
+    files = inbox.listing().join(layouts, "file_name", "left")
+    files = files.select("file_name", F.when(F.isnull("layout"), "empty file").alias("reason"))
+    return union_batches(_with_cells(join_lookup(checked, layouts, "file_name", "inner")), files)
 
 
 def text_records(texts: DataFrame, names: Sequence[str]) -> DataFrame:
