@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,6 +21,9 @@ from caretrail.llm.arrays import offsets_of, ranges
 # Logits are cut off here, which makes exponentials safe without subtracting a maximum.
 LOGIT_LIMIT = np.float32(40)
 
+# So many logits stay in a processor's cache through all the steps of a softmax.
+LOGITS_PER_BLOCK = 1 << 16
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -128,25 +132,17 @@ class AttentionModel:
         classes = self._class_of_rank.take(targets)
         bounds = offsets_of(np.bincount(classes, minlength=len(self._class_starts)))
         order = classes.argsort(kind="stable")[: bounds[-2]]
-        states, ranks = hidden.take(order, axis=0), targets.take(order)
-
-        chosen = classes.take(order)
-        found, d_states = _choose(states, parts.classes, self._class_prior, chosen, slopes and slopes.classes)
-        for number in np.flatnonzero(np.diff(bounds[:-1])):
-            rows, members = slice(*bounds[number : number + 2]), slice(*self._class_starts[number : number + 2])
-            vectors, d_vectors = parts.outputs[members], slopes and slopes.outputs[members]
-            for block in _blocks(rows, max(1, (1 << 20) // len(vectors))):
-                chosen = ranks[block] - members.start
-                within, d_within = _choose(states[block], vectors, self._token_prior[members], chosen, d_vectors)
-                found[block] += within
-                if slopes:
-                    d_states[block] += d_within
-
-        # Padding takes the row of zeros that is appended here.
+        states, rows, members = hidden.take(order, axis=0), bounds[:-1].tolist(), self._class_starts.tolist()
+
+        any_class = _Softmax(parts.classes, self._class_prior, [0, len(parts.classes)], slopes and slopes.classes)
+        in_class = _Softmax(parts.outputs, self._token_prior, members, slopes and slopes.outputs)
+        of_class, d_class = any_class.choose(states, [0, len(states)], classes.take(order).astype(np.intp))
+        of_token, d_token = in_class.choose(states, rows, targets.take(order).astype(np.intp))
+
+        # Padding is not among the states, and takes the last row, which stays zero.
         places = np.full(len(targets), len(order))
         places[order] = np.arange(len(order))
-        d_hidden = slopes and np.vstack([d_states, np.zeros_like(hidden[:1])]).take(places, axis=0)
-        return np.append(found, np.float32(0)).take(places), d_hidden
+        return (of_class + of_token).take(places), slopes and (d_class + d_token).take(places, axis=0)
 
 
 class Trainer:
@@ -191,24 +187,42 @@ class _Parts:
         self.embeddings, self.outputs = self.tokens[0::2], self.tokens[1::2]
 
 
-def _choose(
-    states: np.ndarray, vectors: np.ndarray, prior: np.ndarray, chosen: np.ndarray, d_vectors: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each state's choice under a softmax that reweights ``prior``.
+@dataclass
+class _Softmax:
+    """Choices among groups of ``vectors`` that begin at ``starts``, by a softmax that reweights their ``prior``."""
+
+    vectors: np.ndarray
+    prior: np.ndarray
+    starts: list[int]
+    gradient: np.ndarray | None
 
-    With ``d_vectors``, the derivative by ``vectors`` is added to it and the one by ``states`` is returned too.
-    """
-    factors = _exp(vectors @ states.T)
-    totals = prior @ factors
-    cells = chosen * np.int64(len(states)) + np.arange(len(states))
-    chosen_prior = prior.take(chosen)
-    log_probabilities = np.log(factors.take(cells) / totals) + np.log(chosen_prior)
-    if d_vectors is None:
-        return log_probabilities, None
-    factors *= -1 / totals
-    factors.reshape(-1)[cells] += 1 / chosen_prior
-    d_vectors += (factors @ states) * prior[:, None]
-    return log_probabilities, factors.T @ (vectors * prior[:, None])
+    def choose(self, states: np.ndarray, rows: list[int], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probability of each state's choice, where the states of each group begin at ``rows``.
+
+        With a ``gradient``, the derivative by the vectors is added to it and the one by the states is returned
+        too. Both results have one more row, of zeros.
+        """
+        shares, chosen_prior = np.ones(len(states) + 1, states.dtype), self.prior.take(chosen)
+        d_states = None if self.gradient is None else np.zeros((len(states) + 1, states.shape[1]), states.dtype)
+        for block, members in self._blocks(rows):
+            vectors, prior, own = self.vectors[members], self.prior[members], states[block]
+            factors = _exp(vectors @ own.T)
+            totals = prior @ factors
+            cells = (chosen[block] - members.start) * len(own) + np.arange(len(own))
+            np.divide(factors.take(cells), totals, out=shares[block])
+            if d_states is not None:
+                factors *= -1 / totals
+                factors.put(cells, 1 / chosen_prior[block] - shares[block])
+                self.gradient[members] += (factors @ own) * prior[:, None]
+                np.matmul(factors.T, vectors * prior[:, None], out=d_states[block])
+        np.log(shares, out=shares)[:-1] += np.log(chosen_prior)
+        return shares, d_states
+
+    def _blocks(self, rows: list[int]) -> Iterator[tuple[slice, slice]]:
+        for (first, last), (low, high) in zip(pairwise(rows), pairwise(self.starts)):
+            size = max(16, LOGITS_PER_BLOCK // (high - low))
+            for start in range(first, last, size):
+                yield slice(start, min(start + size, last)), slice(low, high)
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
@@ -226,7 +240,3 @@ def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     present = np.bincount(rows) > 0
     codes = (present.cumsum() - 1).take(rows)
     matrix[np.flatnonzero(present)] += np.stack([np.bincount(codes, column) for column in values.T], axis=1)
-
-
-def _blocks(rows: slice, size: int) -> Iterator[slice]:
-    return (slice(first, min(first + size, rows.stop)) for first in range(rows.start, rows.stop, size))
