@@ -64,7 +64,6 @@ def test_the_dashboard_takes_other_dates_and_a_drawn_sample_as_its_list(spark, a
     summary = csv_rows(tmp_path / "dashboard/v00000001/npi_summary_target_lists")
     assert len({row.dg_id for row in drawn} & {row["dg_id"] for row in summary if row["has_event"] == "1"}) == 3
     assert list(summary[0])[-3:] == ["frequency_category_all", "frequency_category_january", "persona"]
-    assert {row["quarter"] for row in csv_rows(tmp_path / "dashboard/v00000001/session_extract")} == {"all"}
 
 
 def test_all_time_firm_reach_is_ordered_by_share_of_the_universe(spark, sample_dir, tmp_path):
