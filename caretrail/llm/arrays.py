@@ -63,7 +63,9 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of all the given ranges, one range after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    positions = np.arange(offsets[-1])
+    positions += np.repeat(starts - offsets[:-1], lengths)
+    return positions
 
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -94,6 +96,12 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text or byte string, the same in every process."""
+    raw = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -126,16 +134,11 @@ class Words:
         padded.offsets = offsets_of(padded.lengths)
         return padded
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every process."""
-        raw = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
-
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every run of ``size`` words within a text: its hash, its text and its first word's place in ``codes``."""
         counts = np.maximum(self.lengths - size + 1, 0)
         starts = ranges(self.offsets[:-1], counts)
-        hashes = words = self.hashes()[self.codes]
+        hashes = words = hash_values(self.distinct)[self.codes]
         for step in range(1, size):
             hashes = mix(hashes[:-1]) + words[step:]
         return mix(hashes[starts]), owners(offsets_of(counts)), starts

@@ -62,7 +62,8 @@ def store(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, "step") + "/rows"
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        df.write.options(**LARGE_ROW_OPTIONS).parquet(path, compression="zstd")
+        writer = df.write.options(**LARGE_ROW_OPTIONS).option("parquet.compression.codec.zstd.level", 1)
+        writer.parquet(path, compression="zstd")
     return read_parquet(spark, df.schema, path)
 
 

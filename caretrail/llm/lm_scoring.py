@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.llm.arrays import Words, byte_view, row_sums, sliced_udf, slices, struct_array
+from caretrail.llm.arrays import Words, byte_view, hash_values, row_sums, sliced_udf, slices, struct_array
 from caretrail.llm.attention import AttentionModel, Shape, Trainer
 from caretrail.llm.corpus_counts import with_corpus_counts
 from caretrail.llm.documents import document_key, store, ticket, with_fields
@@ -106,7 +106,7 @@ def _word_tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     """The ascending hashes of a chunk's distinct tokens, each token's place among them, and the texts' offsets."""
     words = Words(pc.ascii_lower(chunk["text"].fill_null("")))
     words = words.padded(words.lengths + 1)
-    keys, places = np.unique(words.hashes(), return_inverse=True)
+    keys, places = np.unique(hash_values(words.distinct), return_inverse=True)
     return keys, places[words.codes], words.offsets
 
 

@@ -24,9 +24,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     piece that takes the remainder. A null or empty text is a piece of just the end id; null ids are kept,
     and a repeated row gives its pieces again.
     """
+    shared_encoder = vocabulary.shared_encoder()
 
     def prepare():
-        encoder = vocabulary.encoder()
+        encoder = shared_encoder()
         return lambda texts: _cut(*encoder.encode(texts, end_id), capacity)
 
     pieces = sliced_udf(prepare, "array<struct<start:bigint,length:bigint,ids:binary>>")("text")

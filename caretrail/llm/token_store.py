@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from caretrail.llm.arrays import binary_array, byte_view, offsets_of, runs, sliced_udf
+from caretrail.llm.arrays import binary_array, byte_view, offsets_of, runs, sliced_udf, struct_array
 from caretrail.llm.documents import LARGE_ROW_OPTIONS, constant_array, store
 from caretrail.llm.rans import CHECKPOINT_TYPE, Coder, scaled_frequencies
-from caretrail.llm.tokens import ID_TYPE, Vocabulary, id_counts
+from caretrail.llm.tokens import ID_TYPE, Vocabulary, add_counts
 from caretrail.sources.tables import read_parquet
 
 BLOCK_TEXT_BYTES = 3 << 20
@@ -47,7 +47,7 @@ def write_token_store(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     plain = store(_plain_blocks(ordered, vocabulary, end_id, block_text_bytes))
-    frequencies = scaled_frequencies(id_counts(plain, max(vocabulary.encoder().n_ids, end_id + 1)))
+    frequencies = scaled_frequencies(add_counts(plain.select(F.inline("counts"))))
 
     blocks = plain.withColumn("payload", _encoded("ids", frequencies)).select(
         "shard",
@@ -90,13 +90,16 @@ def read_token_store(spark: SparkSession, path: str, between: tuple[int, int] |
 
 def _plain_blocks(ordered: DataFrame, vocabulary: Vocabulary, end_id: int, block_text_bytes: int) -> DataFrame:
     """Tokenize each partition, called a shard, into blocks that know their ``offset`` in it."""
+    shared_encoder = vocabulary.shared_encoder()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = vocabulary.encoder(), 0
+        encoder, offset = shared_encoder(), 0
         for batch in batches:
             for first, last in runs(byte_view(batch["text"])[1], block_text_bytes):
                 rows = batch[first:last]
                 ids, offsets = encoder.encode(rows["text"].fill_null(""), end_id)
+                counts = np.bincount(ids)
+                used = struct_array(id=np.flatnonzero(counts), n=counts[counts > 0])
                 yield pa.record_batch(
                     {
                         "shard": rows["shard"][:1],
@@ -104,12 +107,13 @@ def _plain_blocks(ordered: DataFrame, vocabulary: Vocabulary, end_id: int, block
                         "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                         "lengths": [np.diff(offsets)],
                         "n_ids": [len(ids)],
+                        "counts": pa.ListArray.from_arrays([0, len(used)], used),
                         "ids": binary_array(ids, offsets[[0, -1]]),
                     }
                 )
                 offset += len(ids)
 
-    schema = f"shard int, offset bigint, {_DOCUMENTS}, n_ids bigint, ids binary"
+    schema = f"shard int, offset bigint, {_DOCUMENTS}, n_ids bigint, counts array<struct<id:long,n:long>>, ids binary"
     return ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(tokenize, schema)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -13,15 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import tokenizers
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm.arrays import binary_array, byte_view, offsets_of, ranges, runs, sliced_udf, slices
+from caretrail.llm.arrays import binary_array, byte_view, hash_values, offsets_of, ranges, runs, sliced_udf, slices
 
 ID_TYPE = "<u4"
-REMEMBERED_FRAGMENTS = 1_000_000
+REMEMBERED_FRAGMENTS = 1_500_000
 REMEMBERED_IDS = 8_000_000
-BYTES_PER_CALL = 8192
+BYTES_PER_CALL = 1 << 15
+WORDS_PER_TEXT = 100
 
 # How the rank files of byte-level vocabularies expect a text to be split before merging.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,12 +51,24 @@ class Vocabulary:
         """A new encoder, with nothing remembered."""
         return _RankEncoder(self.pieces()) if self.name.endswith(".tiktoken") else _JsonEncoder(self._content)
 
+    def shared_encoder(self) -> Callable[[], Encoder]:
+        """A function for the tasks of a job that gives all those in one worker process the same encoder."""
+        shared = SparkSession.active().sparkContext.broadcast({"vocabulary": self})
+
+        def get() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = shared.value["vocabulary"].encoder()
+            return shared.value["encoder"]
+
+        return get
+
 
 def token_ids(text: Column | str, vocabulary: Vocabulary, end_id: int, lower_ascii: bool = False) -> Column:
     """The ids of the whole text followed by ``end_id``. A null text counts as empty."""
+    shared_encoder = vocabulary.shared_encoder()
 
     def prepare():
-        encoder = vocabulary.encoder()
+        encoder = shared_encoder()
         return lambda texts: binary_array(*encoder.encode(pc.ascii_lower(texts) if lower_ascii else texts, end_id))
 
     return sliced_udf(prepare, "binary")(text)
@@ -70,17 +83,20 @@ def id_counts(rows: DataFrame, n_ids: int) -> np.ndarray:
             counts += np.bincount(byte_view(values, ID_TYPE)[0], minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = rows.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_ids, np.int64)
-    counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+    return add_counts(rows.select("ids").mapInArrow(count, "id long, n long"), n_ids)
+
+
+def add_counts(partial: DataFrame, n_ids: int = 1) -> np.ndarray:
+    """The sum of ``n`` for each ``id``, in an array of at least ``n_ids``; the vocabulary bounds its size."""
+    totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), n_ids).astype(np.int64)
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, but asks it only once for each distinct fragment of text.
 
     Texts are cut where no token can cross: before a space that follows a visible character, and between a
-    letter and a full stop or comma. Most fragments repeat, which saves about four fifths of the work.
+    letter and a full stop or comma. Most fragments repeat, which saves over nine tenths of the work.
     """
 
     def __init__(self, marked: np.ndarray, marks_ends: bool):
@@ -97,9 +113,7 @@ class Encoder:
         cuts = _safe_cuts(content) if self._may_cut else np.zeros(len(content) + 1, bool)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        codes = self._remember(binary_array(content, cuts))
-        starts = self._offsets[codes]
-        lengths = self._offsets[codes + 1] - starts
+        starts, lengths = self._remember(binary_array(content, cuts))
         bounds = offsets_of(lengths)[cuts.searchsorted(offsets)]
         return np.insert(self._ids[ranges(starts, lengths)], bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -108,17 +122,33 @@ class Encoder:
 
     def _forget(self) -> None:
         self._known, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        self._hashes, self._place_by_hash = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
-    def _remember(self, fragments: pa.Array) -> np.ndarray:
-        """Each fragment's place among the known ones, after learning the ids of those that are new."""
+    def _remember(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each fragment's ids start among the remembered ones and how many they are, after learning new ones."""
         if len(self._known) > REMEMBERED_FRAGMENTS or len(self._ids) > REMEMBERED_IDS:
             self._forget()
-        n_known = len(self._known)
-        encoded = pa.concat_arrays([self._known, fragments]).dictionary_encode()
-        ids, lengths = self._learn(encoded.dictionary[n_known:].cast(pa.string()))
-        self._known, self._ids = encoded.dictionary, np.concatenate([self._ids, ids])
+        encoded = fragments.dictionary_encode()
+        hashes = hash_values(encoded.dictionary)
+        order = hashes.argsort()
+        distinct, hashes = encoded.dictionary.take(order), hashes[order]
+
+        at, is_new = self._hashes.searchsorted(hashes), np.ones(len(hashes), bool)
+        places = np.zeros(len(hashes), np.int64)
+        if len(self._known):
+            places[order] = self._place_by_hash.take(at, mode="clip")
+            is_new = pc.not_equal(self._known.take(places[order]), distinct).to_numpy(zero_copy_only=False)
+
+        new = distinct.filter(is_new)
+        new_places = places[order[is_new]] = len(self._known) + np.arange(len(new))
+        ids, lengths = self._learn(new.cast(pa.string()))
+        self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
+        self._place_by_hash = np.insert(self._place_by_hash, at[is_new], new_places)
+        self._known, self._ids = pa.concat_arrays([self._known, new]), np.concatenate([self._ids, ids])
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + lengths.cumsum()])
-        return encoded.indices.to_numpy()[n_known:]
+
+        codes, starts = encoded.indices.to_numpy().astype(np.intp), self._offsets[places]
+        return starts.take(codes), (self._offsets[places + 1] - starts).take(codes)
 
     def _learn(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some fragments, and how many each has."""
@@ -138,7 +168,7 @@ class Encoder:
 
     def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize plain words as one text, which is faster, and part the ids at the vocabulary's word marks."""
-        ids, _ = self._each(["".join(words)])
+        ids, _ = self._each(["".join(words[at : at + WORDS_PER_TEXT]) for at in range(0, len(words), WORDS_PER_TEXT)])
         marks = np.flatnonzero(self._marked[ids])
         if len(marks) != len(words) or not self._may_cut:
             return self._each(words)
@@ -179,6 +209,8 @@ def _safe_cuts(content: np.ndarray) -> np.ndarray:
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    # From U+00C0 to U+00FF all are letters but the signs for times and divided by.
+    letter[1:] |= (before[:-1] == 0xC3) & ((before[1:] | 0x20) != 0xB7)
     cuts = np.zeros(len(content) + 1, bool)
     cuts[1:-1] = (visible & (after == ord(" "))) | (letter & ((after == ord(".")) | (after == ord(","))))
     return cuts
