@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.operators.joins import join_lookup
-from caretrail.sources.scratch import materialize
+from caretrail.sources.scratch import keeps_only_result, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,6 +26,7 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     return join_lookup(memberships, hubs, group, "inner").select("a", F.col(member).alias("b"))
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give every ``node`` on an edge ``(a, b)`` to another node the label of its ``component``.
 

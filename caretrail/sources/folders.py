@@ -57,3 +57,8 @@ class Folder:
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    def remove_temporary(self) -> None:
+        """Remove this folder early if :meth:`make_temporary` made it in this application; otherwise do nothing."""
+        if self._files.cancelDeleteOnExit(self._new_path(self.path)):
+            self._files.delete(self._new_path(self.path), True)

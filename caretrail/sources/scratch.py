@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,9 @@ from caretrail.sources.tables import store_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that scratch_dir has made for the innermost running function that keeps only its result.
+_made: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,7 +33,31 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str = "output") -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    path = Folder(spark, shared_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    _made.get([]).append(path)
+    return path
+
+
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a function that returns a stored table: when it does, remove the other scratch folders that it made."""
+
+    @wraps(compute)
+    def tidy(*arguments: object, **options: object) -> DataFrame:
+        made: list[str] = []
+        outer = _made.set(made)
+        try:
+            result = compute(*arguments, **options)
+        finally:
+            _made.reset(outer)
+        in_use = {part for file in result.inputFiles() for part in file.split("/")}
+        for path in made:
+            if path.rsplit("/", 1)[1] in in_use:
+                _made.get([]).append(path)
+            else:
+                Folder(result.sparkSession, path).remove_temporary()
+        return result
+
+    return tidy
 
 
 def materialize(df: DataFrame) -> DataFrame:
