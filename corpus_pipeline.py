@@ -7,12 +7,15 @@ but the last return the columns that they were given, and no rows if they were g
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.llm import decontamination, jobs, language_id, line_dedup, near_dedup
 from caretrail.llm.documents import store, unwrap
 from caretrail.llm.tokens import Vocabulary
+from caretrail.sources.scratch import keeps_only_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,15 @@ STAGES = [
 ]
 
 
+@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, and return the last one's result."""
     docs = jobs.read(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = _apply(stage, spark, docs, sf_dir)
     return docs
+
+
+@keeps_only_result
+def _apply(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return store(stage(spark, docs, sf_dir))
