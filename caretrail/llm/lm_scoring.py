@@ -31,10 +31,12 @@ ROUND_BOUNDS = (0, 0.02, 0.2, 1)
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the subword ``ids`` of each whole text and an end mark in place of ``text``; null counts as empty.
 
-    The result is stored, so that training and scoring share one tokenization.
+    The result is stored, so that training and scoring share one tokenization. Its files are sorted by a random
+    ``turn`` from 0 to 1, which lets a round of training skip the pages that hold other rounds' documents.
     """
     ids = token_ids("text", vocabulary, end_id=vocabulary.encoder().n_ids, lower_ascii=True)
-    return store(docs.withColumn("ids", ids).drop("text"))
+    in_turn = docs.withColumn("turn", ticket("doc_id", "text")).sortWithinPartitions("turn")
+    return store(in_turn.withColumn("ids", ids).drop("text"))
 
 
 def train_language_model(tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape = Shape()) -> AttentionModel:
@@ -45,7 +47,7 @@ def train_language_model(tokenized: DataFrame, vocabulary: Vocabulary, shape: Sh
     apart for long. A retried task repeats its steps exactly, but the weights depend on how the input is split.
     """
     network, steps = AttentionModel(id_counts(tokenized, vocabulary.encoder().n_ids + 1), shape), 0
-    turn = ticket("doc_id", "ids")
+    turn = F.col("turn")
     for low, high in pairwise(ROUND_BOUNDS):
         network, steps = _train_round(tokenized.where((turn >= low) & (turn < high)).select("ids"), network, steps)
     return network
