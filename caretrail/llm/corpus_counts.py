@@ -29,6 +29,7 @@ def with_corpus_counts(
 ) -> DataFrame:
     """Apply ``finish`` to chunks of ``rows``, which hold ``n_bytes`` of text and are spread by their ``doc``.
 
+    Rows with the same ``doc`` meet in one chunk, so a caller must first merge those that repeat many times.
     ``tally`` gives a chunk's distinct unsigned 64-bit keys in ascending order, and its own count of each.
     ``finish`` gets the chunk again, with the sum of those counts over all chunks, and returns ``schema``.
     """
@@ -40,14 +41,14 @@ def with_corpus_counts(
         bucket = ((keys >> 32) * n_chunks >> 32).astype(np.int64)
         starts = np.flatnonzero(np.diff(bucket, prepend=-1))
         offsets = np.append(starts, len(keys))
-        packed = {"keys": binary_array(keys, offsets), "counts": binary_array(counts.astype(np.uint32), offsets)}
+        packed = {"keys": binary_array(keys, offsets), "counts": binary_array(counts.astype(np.int64), offsets)}
         return pa.table({"bucket": bucket[starts], "asker": pa.repeat(chunk["chunk"][0], len(starts)), **packed})
 
     def answer(bucket: pa.Table) -> pa.Table:
         questions = _batch(bucket)
         keys, offsets = byte_view(questions["keys"], np.uint64)
         codes = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(codes, byte_view(questions["counts"], np.uint32)[0]).astype(np.int64)
+        totals = np.bincount(codes, byte_view(questions["counts"], np.int64)[0]).astype(np.int64)
         return bucket.select(["asker", "bucket"]).append_column("totals", binary_array(totals[codes], offsets))
 
     def use(chunk: pa.Table, answers: pa.Table) -> pa.Table:

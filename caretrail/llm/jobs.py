@@ -119,7 +119,7 @@ def score_documents(spark: SparkSession, data_dir: str, vocabulary: str = MULTIL
     """Score every document with an attention model and a unigram baseline, both learned from six sevenths of them."""
     docs = read(spark, data_dir).select("doc_id", _in_fold(7, 2).alias("held_out"), "text")
     is_training = ~F.col("held_out")
-    baseline = lm_scoring.unigram_baseline(docs, is_training).dropDuplicates(["doc"])
+    baseline = lm_scoring.unigram_baseline(docs, is_training)
     tokenized = lm_scoring.tokenize(docs.select("*", document_key()), Vocabulary(vocabulary))
     network = lm_scoring.train_language_model(tokenized.where(is_training), Vocabulary(vocabulary))
     scored = join_split(lm_scoring.score_texts(tokenized, network), baseline, ["doc"], "inner")

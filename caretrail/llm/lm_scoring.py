@@ -72,34 +72,38 @@ def score_texts(tokenized: DataFrame, network: AttentionModel) -> DataFrame:
 
 
 def unigram_baseline(docs: DataFrame, is_training: Column) -> DataFrame:
-    """Score each row by exact word counts over all the rows where ``is_training`` holds.
+    """Score each document by exact word counts over all the rows where ``is_training`` holds.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark. With c a token's
     count, N the number of training tokens and V that of distinct ones, ``base_score`` sums
     ``log10((c + 1) / (N + V + 1))``. Also returned are ``doc``, ``n_tokens``, ``n_known`` (tokens with c > 0)
-    and ``train_tokens`` (N). Null counts as empty, and a repeated row counts each time.
+    and ``train_tokens`` (N). Null counts as empty, and a repeated row counts each time but is returned once.
     """
 
     def tally(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys, codes, offsets = _word_tokens(chunk)
-        training = np.repeat(chunk["training"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        return keys, np.bincount(codes[training], minlength=len(keys))
+        return keys, np.bincount(codes, np.repeat(chunk["weight"].to_numpy(), np.diff(offsets)), len(keys))
 
     def finish(chunk: pa.RecordBatch, counts: np.ndarray) -> pa.Table:
         _, codes, offsets = _word_tokens(chunk)
         terms = {"n_known": counts > 0, "log_counts": np.log10(counts + 1), "types": 1 / np.maximum(counts, 1)}
         sums = {name: row_sums(term[codes], offsets) for name, term in terms.items()}
         keys = dict(zip(["id", "digest"], chunk["doc"].flatten()))
-        return pa.table({**keys, "training": chunk["training"], "n_tokens": np.diff(offsets), **sums})
+        return pa.table({**keys, "weight": chunk["weight"], "n_tokens": np.diff(offsets), **sums})
 
-    schema = "id long, digest long, training boolean, n_tokens long, n_known long, log_counts double, types double"
-    rows = docs.select(document_key(), F.coalesce(is_training, F.lit(False)).alias("training"), "text")
-    n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    rows = docs.select(document_key(), F.when(is_training, 1.0).otherwise(0.0).alias("weight"), "text")
+    sizes = rows.groupBy("doc").agg(F.max(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n_rows"))
+    n_bytes, most_rows = sizes.agg(F.sum("n_bytes"), F.max("n_rows")).fillna(0).first()
+    if most_rows > 1:
+        rows = rows.groupBy("doc", "text").agg(F.sum("weight").alias("weight"))
+
+    schema = "id long, digest long, weight double, n_tokens long, n_known long, log_counts double, types double"
     sums = store(with_corpus_counts(rows, n_bytes, tally, finish, schema)).withColumn("doc", F.struct("id", "digest"))
 
     # A word with count c adds 1/c at each of its c occurrences, so these fractions add up to V.
-    n_tokens, n_types = sums.where("training").agg(F.sum("n_tokens"), F.sum("types")).fillna(0).first()
-    base_score = F.col("log_counts") - F.col("n_tokens") * float(np.log10(n_tokens + round(n_types) + 1))
+    totals = sums.agg(*[F.sum(F.col("weight") * F.col(name)) for name in ("n_tokens", "types")])
+    n_tokens, n_types = map(round, totals.fillna(0).first())
+    base_score = F.col("log_counts") - F.col("n_tokens") * float(np.log10(n_tokens + n_types + 1))
     train_tokens = F.lit(n_tokens).cast("long").alias("train_tokens")
     return sums.select("doc", "n_tokens", "n_known", train_tokens, base_score.alias("base_score"))
 

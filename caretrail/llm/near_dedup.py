@@ -83,8 +83,10 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     later = rows.where(F.col("doc") != F.col("first")).select("doc")
     distinct = with_findings(texts, later, "anti").select("doc", _node("row.text"), "row.text")
-    sizes = rows.agg(F.sum(1 / F.col("n")), F.sum(F.col("n_bytes") / F.col("n"))).fillna(0).first()
-    components = _link(store(_weigh(distinct, *map(round, sizes), similarity)), similarity.threshold - ROUNDING)
+    n_texts, n_bytes, n_rows = map(round, rows.agg(*_sizes()).fillna(0).first())
+    if n_rows > n_texts:
+        distinct = distinct.distinct()
+    components = _link(store(_weigh(distinct, n_texts, n_bytes, similarity)), similarity.threshold - ROUNDING)
 
     rows = join_lookup(rows, components, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", F.when(F.col("n") > 1, F.col("node"))))
@@ -94,6 +96,12 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return join_lookup(rows, classes, "component", "left").withColumns(alone)
 
 
+def _sizes() -> list[Column]:
+    """The number of distinct texts, their bytes, and the number of rows that hold the first document with each."""
+    is_first = F.col("doc") == F.coalesce("first", "doc")
+    return [F.sum(1 / F.col("n")), F.sum(F.col("n_bytes") / F.col("n")), F.count_if(is_first)]
+
+
 def _node(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("node")
 
@@ -113,7 +121,7 @@ def _weigh(texts: DataFrame, n_texts: int, n_bytes: int, similarity: Similarity)
         viable = shared >= (similarity.threshold - ROUNDING) * (shared + private)
         kept = np.repeat(viable, np.diff(shingles.offsets)) & (frequency > 1)
         offsets = offsets_of(row_sums(kept, shingles.offsets)[viable])
-        vectors = pa.table({"node": shingles.nodes, "shared": shared, "private": private}).filter(viable)
+        vectors = pa.table({"node": chunk["node"], "shared": shared, "private": private}).filter(viable)
         vectors = vectors.append_column("keys", binary_array(shingles.keys[kept], offsets))
         vectors = vectors.append_column("weights", binary_array(weights[kept], offsets))
         bands = [_bands(vector, similarity) for vector in vectors.to_pylist()]
@@ -124,11 +132,10 @@ def _weigh(texts: DataFrame, n_texts: int, n_bytes: int, similarity: Similarity)
 
 
 class _Shingles:
-    """For each distinct node of a chunk, the ascending hashes of its distinct shingles and their counts."""
+    """For each node of a chunk, the ascending hashes of its distinct shingles and their counts."""
 
     def __init__(self, chunk: pa.RecordBatch, size: int):
-        self.nodes = chunk["node"].unique()
-        words = Words(pc.utf8_lower(chunk["text"].take(pc.index_in(self.nodes, chunk["node"])).fill_null("")))
+        words = Words(pc.utf8_lower(chunk["text"].fill_null("")))
         hashes, owner, _ = words.padded(size).windows(size)
         per_text = np.split(hashes, np.flatnonzero(np.diff(owner)) + 1)
         keys, counts = zip(*(np.unique(shingles, return_counts=True) for shingles in per_text))

@@ -94,7 +94,7 @@ def test_the_baseline_equals_counting_words(spark, rows):
     size = counts.total() + len(counts) + 1
     expected = [
         (len(own), sum(t in counts for t in own), counts.total(), sum(math.log10((counts[t] + 1) / size) for t in own))
-        for own in tokens
+        for own in dict(zip(rows, tokens)).values()
     ]
     docs = with_clashing_columns(frame(spark, rows), "training", "chunk")
     assert_rows(unigram_baseline(docs, F.col("doc_id") % 2 == 0).drop("doc"), expected)
