@@ -39,6 +39,7 @@ def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.
     for values in batches:
         for first, last in runs(byte_view(values)[1], size):
             yield values[first:last].fill_null("")
+            pa.default_memory_pool().release_unused()
 
 
 def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -14,6 +14,7 @@ from caretrail.sources.scratch import scratch_dir
 from caretrail.sources.tables import read_parquet
 
 LAST_ID = 2**63 - 1
+ARROW_BATCH_BYTES = 8 << 20
 
 # Rows can hold whole documents, so row groups are kept small and their size is checked from the first row on.
 LARGE_ROW_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -61,7 +62,10 @@ def store(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "step") + "/rows"
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES),
+    ):
         writer = df.write.options(**LARGE_ROW_OPTIONS).option("parquet.compression.codec.zstd.level", 1)
         writer.parquet(path, compression="zstd")
     return read_parquet(spark, df.schema, path)

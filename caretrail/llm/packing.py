@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caretrail.llm.arrays import binary_array, offsets_of, owners, sliced_udf, struct_array
 from caretrail.llm.documents import store, unwrap
 from caretrail.llm.packing_plan import Pattern, plan_sequences
-from caretrail.llm.tokens import Vocabulary
+from caretrail.llm.tokens import TEXT_BYTES_PER_SLICE, Vocabulary
 from caretrail.operators.joins import join_lookup
 from caretrail.operators.ordering import with_row_id
 
@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
         encoder = shared_encoder()
         return lambda texts: _cut(*encoder.encode(texts, end_id), capacity)
 
-    pieces = sliced_udf(prepare, "array<struct<start:bigint,length:bigint,ids:binary>>")("text")
+    pieces = sliced_udf(prepare, "array<struct<start:bigint,length:bigint,ids:binary>>", TEXT_BYTES_PER_SLICE)("text")
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "cut")).select("doc_id", "piece", "cut.*")
 
 

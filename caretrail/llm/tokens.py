@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from caretrail.llm.arrays import binary_array, byte_view, hash_values, offsets_of, ranges, runs, sliced_udf, slices
 
 ID_TYPE = "<u4"
-REMEMBERED_FRAGMENTS = 1_500_000
+TEXT_BYTES_PER_SLICE = 2 << 20
+REMEMBERED_FRAGMENTS = 1_000_000
 REMEMBERED_IDS = 8_000_000
 BYTES_PER_CALL = 1 << 15
 WORDS_PER_TEXT = 100
@@ -71,7 +72,7 @@ def token_ids(text: Column | str, vocabulary: Vocabulary, end_id: int, lower_asc
         encoder = shared_encoder()
         return lambda texts: binary_array(*encoder.encode(pc.ascii_lower(texts) if lower_ascii else texts, end_id))
 
-    return sliced_udf(prepare, "binary")(text)
+    return sliced_udf(prepare, "binary", TEXT_BYTES_PER_SLICE)(text)
 
 
 def id_counts(rows: DataFrame, n_ids: int) -> np.ndarray:
