@@ -54,11 +54,12 @@ class Vocabulary:
 
     def shared_encoder(self) -> Callable[[], Encoder]:
         """A function for the tasks of a job that gives all those in one worker process the same encoder."""
-        shared = SparkSession.active().sparkContext.broadcast({"vocabulary": self})
+        # A broadcast is pickled by reference, so it holds only the place for the encoder and none of our classes.
+        shared = SparkSession.active().sparkContext.broadcast({})
 
         def get() -> Encoder:
             if "encoder" not in shared.value:
-                shared.value["encoder"] = shared.value["vocabulary"].encoder()
+                shared.value["encoder"] = self.encoder()
             return shared.value["encoder"]
 
         return get
