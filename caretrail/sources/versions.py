@@ -22,7 +22,6 @@ from caretrail.sources.tables import read_parquet, store_parquet
 
 MARKER = "_SUCCESS"
 _DIGITS = 8
-_ANY_VERSION = "v" + "[0-9]" * _DIGITS + "*"
 
 
 def version_number(path: str) -> int:
@@ -30,21 +29,36 @@ def version_number(path: str) -> int:
     return int(re.findall(rf"(?:^|/)v(\d{{{_DIGITS}}})", path)[-1])
 
 
+def _after(names: list[str]) -> str:
+    """A glob for the versions that follow the last of ``names``: those whose first differing digit is higher."""
+    digits = f"{version_number(names[-1]) if names else 0:0{_DIGITS}d}"
+    higher = [
+        f"{digits[:at]}[{int(digit) + 1}-9]" + "[0-9]" * (_DIGITS - at - 1)
+        for at, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return "v{" + ",".join(higher) + "}*"
+
+
 class Versions:
     """The versions of one output, ``<output_dir>/<name>/v00000001`` and so on, written by one job at a time.
 
-    Without an ``output_dir`` they go to a scratch folder that lasts as long as the application.
+    Without an ``output_dir`` they go to a scratch folder that lasts as long as the application. A complete
+    version never changes, so each is looked into once, and a stream's batches don't reopen all earlier ones.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
         self.spark = spark
         self._folder = Folder(spark, f"{output_dir or scratch_dir(spark)}/{name}")
         self.path = self._folder.path
+        self._known: list[str] = []
+        self._known_parts: dict[str, tuple[int, list[str]]] = {}
 
     @contextmanager
     def publish(self, label: str | None = None) -> Iterator[str]:
         """Yield a new folder to write to; it becomes visible only if the block ends without an error."""
-        taken = self._folder.glob(_ANY_VERSION)
+        last = self._complete()[-1:]
+        taken = last + self._folder.glob(_after(last))
         number = version_number(taken[-1]) + 1 if taken else 1
         name = f"v{number:0{_DIGITS}d}" + (f"-{label}" if label else "")
         self._folder.make(name)
@@ -53,13 +67,11 @@ class Versions:
 
     def published(self, part: str | None = None) -> list[str]:
         """The complete versions, oldest first; or, with ``part``, that sub-folder of those that have it."""
-        complete = {marker.split("/")[0] for marker in self._folder.glob(f"{_ANY_VERSION}/{MARKER}")}
-        names = self._folder.glob(f"{_ANY_VERSION}/{part}") if part else sorted(complete)
-        return [f"{self.path}/{name}" for name in names if name.split("/")[0] in complete]
+        return [f"{self.path}/{name}" for name in (self._parts(part) if part else self._complete())]
 
     def has(self, label: str) -> bool:
         """Whether a version with this label is complete, which lets a repeated step be skipped."""
-        return bool(self._folder.glob(f"{_ANY_VERSION}-{label}/{MARKER}"))
+        return any(name.partition("-")[2] == label for name in self._complete())
 
     def latest(self) -> str:
         """The folder of the version in force."""
@@ -72,6 +84,20 @@ class Versions:
         """The Parquet rows of ``part`` in all complete versions, for outputs to which each version appends."""
         return read_parquet(self.spark, schema, *self.published(part))
 
+    def _complete(self) -> list[str]:
+        known = self._known
+        self._known = known + [marker.split("/")[0] for marker in self._folder.glob(f"{_after(known)}/{MARKER}")]
+        return self._known
+
+    def _parts(self, part: str) -> list[str]:
+        complete = self._complete()
+        n_searched, names = self._known_parts.get(part, (0, []))
+        if new := set(complete[n_searched:]):
+            found = self._folder.glob(f"{_after(complete[:n_searched])}/{part}")
+            names = names + [name for name in found if name.split("/")[0] in new]
+            self._known_parts[part] = len(complete), names
+        return names
+
 
 def publish_table(df: DataFrame, output_dir: str | None, name: str, quarantine: DataFrame | None = None) -> DataFrame:
     """Store ``df`` as the next version of a Parquet table, with the rows set aside, and read it back."""
