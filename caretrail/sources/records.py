@@ -30,9 +30,10 @@ def file_records(inbox: Inbox, names: Sequence[str]) -> DataFrame:
     """Split CSV files of any size into ``file_name``, ``record_no``, the raw ``record`` and its ``cells``.
 
     The columns ``names`` can then be read with :func:`cell`. Blank lines aren't records. A malformed record
-    has a ``reason``. Each file also gives a row with a null ``record_no``, which has a reason if it is empty.
+    has a ``reason``. Each file also gives a row with a null ``record_no``, which has a reason if the file is
+    empty or was skipped as damaged.
     """
-    records, is_first = split_records(inbox.lines()), F.col("record_no") < 0
+    records, is_first = inbox.read_through(split_records), F.col("record_no") < 0
     headers = records.where(is_first).groupBy("file_name").agg(F.min("record").alias("header"))
     layouts = materialize(headers.select("file_name", _layout(F.col("header"), names).alias("layout")))
 
@@ -40,10 +41,21 @@ def file_records(inbox: Inbox, names: Sequence[str]) -> DataFrame:
     checked = records.where(~is_first | F.col("unclosed"))
     checked = checked.withColumns({"reason": reason, "record": F.make_valid_utf8("record")}).drop("unclosed")
     files = inbox.listing().join(layouts, "file_name", "left")
-    files = files.select("file_name", F.when(F.isnull("layout"), "empty file").alias("reason"))
+    failure = F.when(F.col("file_name").isin(inbox.damaged), "damaged file").when(F.isnull("layout"), "empty file")
+    files = files.select("file_name", failure.alias("reason"))
     return union_batches(_with_cells(join_lookup(checked, layouts, "file_name", "inner")), files)
 
 
+def usable_files(inbox: Inbox) -> list[str]:
+    """The names of the files that :func:`file_records` would find neither empty nor damaged."""
+
+    def filled(lines: DataFrame) -> list[str]:
+        names = lines.where(~F.col("line").isin(*BLANK_LINES)).select("file_name").distinct()
+        return [row.file_name for row in names.collect()]
+
+    return inbox.read_through(filled) if inbox.names else []
+
+
 def text_records(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Like :func:`file_records`, for whole texts in ``body`` that have been unpacked from archives.
 

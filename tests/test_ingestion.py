@@ -80,6 +80,29 @@ def test_files_load_whatever_their_names(spark, tmp_path):
     assert_rows(quarantine, [("nothing.csv", None, "empty file", None)])
 
 
+def test_a_failed_upload_is_quarantined_once_and_loaded_when_it_is_sent_again(spark, tmp_path):
+    whole = gzip.compress(b"dg_id\n" + b"A\n" * 300)
+    failed = {"cut 1.csv.gz": whole[:-5], "_plain.csv.gz": "dg_id\nB\nnot compressed\n", "nothing.csv": ""}
+    inbox = deliver(tmp_path / "inbox", failed | {"good.csv": "dg_id\nC\n"})
+    log = EventLog(Versions(spark, str(tmp_path), "delivered_events"))
+    log.load(inbox)
+    assert_rows(log.events().select("dg_id"), [("C",)])
+
+    deliver(tmp_path / "inbox", {"cut 1.csv.gz": whole, "nothing.csv": "dg_id\nD\n"})
+    for _ in range(2):
+        log.load(inbox)
+    assert_rows(log.events().select("row_id", "dg_id"), enumerate("C" + "A" * 300 + "D"))
+    assert_rows(log.quarantine().select("file_name", "reason"), zip(failed, ["damaged file"] * 2 + ["empty file"]))
+
+
+def test_a_cut_off_export_does_not_replace_the_dataset(spark, tmp_path):
+    for name in ingestion.EXPORT_LAYOUTS:
+        deliver(tmp_path / "csv" / name, {"part.csv.gz": gzip.compress(b"dg_id\nA\n")[:-5]})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingestion.load_dataset(spark, str(tmp_path / "csv"), str(tmp_path))
+    assert Versions(spark, str(tmp_path), "dataset").published() == []
+
+
 def test_kept_dropped_and_quarantined_page_views_add_up(spark, awkward_dir, tmp_path):
     kept = load_clean_events(spark, awkward_dir, str(tmp_path)).collect()
     quarantined = latest_part(spark, tmp_path, "clean_events", "quarantine").collect()
