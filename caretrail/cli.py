@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_type_hints
 
@@ -38,26 +38,28 @@ _OPTION_STYLES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "caretrail") -> argparse.ArgumentParser:
     """The parser of all sub-commands."""
-    parser = argparse.ArgumentParser(prog="caretrail", description="Run one job and show the start of its result.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job and show the start of its result.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "caretrail"
+) -> None:
     """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, rows_to_show = options.pop("job"), options.pop("show")
     spark = spark_session(settings=dict(setting.split("=", 1) for setting in options.pop("conf")))
     table_dir = options.pop("table_dir", None)
 
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if table_dir:
         result = publish_table(result, table_dir, name)
     if rows_to_show:
