@@ -30,20 +30,21 @@ def file_records(inbox: Inbox, names: Sequence[str]) -> DataFrame:
     """Split CSV files of any size into ``file_name``, ``record_no``, the raw ``record`` and its ``cells``.
 
     The columns ``names`` can then be read with :func:`cell`. Blank lines aren't records. A malformed record
-    has a ``reason``. Each file also gives a row with a null ``record_no``, which has a reason if the file is
-    empty or was skipped as damaged.
+    has a ``reason``. A file without records gives one row with a null ``record_no``, which has a reason if the
+    file is empty or was skipped as damaged.
     """
     records, is_first = inbox.read_through(split_records), F.col("record_no") < 0
-    headers = records.where(is_first).groupBy("file_name").agg(F.min("record").alias("header"))
-    layouts = materialize(headers.select("file_name", _layout(F.col("header"), names).alias("layout")))
+    header, has_records = F.min(F.when(is_first, F.col("record"))).alias("header"), F.max(~is_first).alias("filled")
+    headers = records.where(F.col("record_no") <= 0).groupBy("file_name").agg(header, has_records)
+    layouts = materialize(headers.select("file_name", "filled", _layout(F.col("header"), names).alias("layout")))
 
     reason = F.when(F.col("unclosed"), "unclosed quote").when(~F.is_valid_utf8("record"), "not UTF-8")
     checked = records.where(~is_first | F.col("unclosed"))
     checked = checked.withColumns({"reason": reason, "record": F.make_valid_utf8("record")}).drop("unclosed")
     files = inbox.listing().join(layouts, "file_name", "left")
     failure = F.when(F.col("file_name").isin(inbox.damaged), "damaged file").when(F.isnull("layout"), "empty file")
-    files = files.select("file_name", failure.alias("reason"))
-    return union_batches(_with_cells(join_lookup(checked, layouts, "file_name", "inner")), files)
+    files = files.where(~F.col("filled").eqNullSafe(True)).select("file_name", failure.alias("reason"))
+    return union_batches(_with_cells(join_lookup(checked, layouts.drop("filled"), "file_name", "inner")), files)
 
 
 def usable_files(inbox: Inbox) -> list[str]:
