@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from caretrail.cli import main
 from caretrail.llm import jobs
+from caretrail.llm.__main__ import JOBS
 from tests.llm.corpus import library_ids
 from tests.llm.test_pii import base_spans_by_plain_patterns
-from tests.support import assert_rows
+from tests.support import assert_rows, latest_part
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +49,11 @@ def test_counts_and_digests_of_personal_data_follow_from_the_plain_patterns(spar
         by_kind = [counts[kind] for kind in ("email", "ip", "card", "phone")]
         expected.append((doc_id, *by_kind, hashlib.sha256(listed.encode()).hexdigest()))
     assert_rows(jobs.find_personal_data(spark, sample_dir).drop("spans"), expected)
+
+
+def test_the_command_line_writes_sequences_that_hold_every_id(spark, sample_dir, documents, tmp_path):
+    main(["write_sequences", "--data-dir", sample_dir, "--output-dir", str(tmp_path), "--capacity", "512"], JOBS)
+    sequences = [np.frombuffer(row.ids, "<u4") for row in latest_part(spark, tmp_path, "sequences", "rows").collect()]
+    expected = library_ids("byte_bpe_50k.json", [row["text"] for row in documents.values()], 2)
+    np.testing.assert_array_equal(np.sort(np.concatenate(sequences)), np.sort(np.concatenate(expected)))
+    assert max(map(len, sequences)) == 512
