@@ -1,38 +1,36 @@
 """A small causal self-attention language model in NumPy, with its gradients and optimiser.
 
 There is one attention layer with a learned bias per distance and a residual connection. The next token is
-predicted in two steps, its frequency class and then the token within the class (Goodman, 2001), which gives
-an exactly normalised distribution for a fraction of the cost of one softmax over the vocabulary. Both steps
-start from the corpus's token frequencies, so an untrained model is a unigram model.
+predicted by a :class:`caretrail.llm.softmax.SoftmaxTree` that starts from the corpus's token frequencies, so an
+untrained model is a unigram model.
 
-Tokens are handled by their *rank* in order of frequency, which makes each class a contiguous range.
+Tokens are handled by their *rank* in order of frequency, which makes each class of that tree a contiguous range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
 from caretrail.llm.arrays import offsets_of, ranges
-
-# Logits are cut off here, which makes exponentials safe without subtracting a maximum.
-LOGIT_LIMIT = np.float32(40)
-
-# So many logits stay in a processor's cache through all the steps of a softmax.
-LOGITS_PER_BLOCK = 1 << 16
+from caretrail.llm.softmax import Exponential, SoftmaxTree, bounded_exp, rough_exp
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A model's size. Each window of ``overlap + stride`` tokens scores its last ``stride`` and rereads the rest."""
+    """A model's size. Each window of ``overlap + stride`` tokens scores its last ``stride`` and rereads the rest.
+
+    The tokens of the corpus are divided into ``n_classes``. Those that it lacks form one more family of classes,
+    which training never has to open.
+    """
 
     width: int = 12
     overlap: int = 4
     stride: int = 12
-    n_classes: int = 32
+    n_classes: int = 24
+    classes_per_family: int = 6
 
     @property
     def window(self) -> int:
@@ -49,18 +47,14 @@ class AttentionModel:
         self._rank_of_id = by_rank.argsort().astype(np.int32)
         prior = (id_counts[by_rank] + 0.1) / (id_counts + 0.1).sum()
 
-        # Classes with equal sums of root frequencies make the expected size of a token's class smallest.
-        roots = np.sqrt(prior).cumsum()
-        cuts = roots.searchsorted(np.linspace(0, roots[-1], shape.n_classes, endpoint=False))
-        self._class_starts = np.unique([*cuts, self.n_ids])
-        class_prior = np.add.reduceat(prior, self._class_starts[:-1])
-        sizes = np.diff(self._class_starts)
-        self._class_of_rank = np.repeat(np.arange(len(sizes) + 1, dtype=np.uint16), [*sizes, 1])
-        self._class_prior = class_prior.astype(np.float32)
-        self._token_prior = (prior / np.repeat(class_prior, sizes)).astype(np.float32)
-
-        sizes = [shape.width, shape.width, -(-shape.window // shape.width), len(sizes), 2 * (self.n_ids + 1)]
+        class_starts = _class_starts(prior, np.count_nonzero(id_counts), shape)
+        n_classes = len(class_starts) - 1
+        family_starts = np.array([*range(0, n_classes, shape.classes_per_family), n_classes])
+
+        n_biases, n_families = -(-shape.window // shape.width), len(family_starts) - 1
+        sizes = [shape.width, shape.width, n_biases, n_families + n_classes + self.n_ids, self.n_ids + 1]
         self._sections = offsets_of(sizes)
+        self._tree = SoftmaxTree(prior, class_starts, family_starts)
         self.weights = np.zeros((self._sections[-1], shape.width), np.float32)
         random, parts = np.random.default_rng(seed), _Parts(self, self.weights)
         for part in (parts.query, parts.value, parts.embeddings):
@@ -84,7 +78,9 @@ class AttentionModel:
         firsts = np.repeat(starts[:-1], counts) + ranges(np.zeros_like(counts), counts) * shape.stride
         return np.lib.stride_tricks.sliding_window_view(padded, shape.window + 1)[firsts], offsets_of(counts)
 
-    def log_probabilities(self, windows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
+    def log_probabilities(
+        self, windows: np.ndarray, gradient: np.ndarray | None = None, exp: Exponential = bounded_exp
+    ) -> np.ndarray:
         """The natural log probability of each scored token by window and place, and 0 for padding.
 
         If ``gradient`` is given, the derivative of their sum by ``weights`` is added to it.
@@ -94,11 +90,11 @@ class AttentionModel:
         distance = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         by_window = (len(windows), shape.stride, -1)
 
-        embedded = parts.tokens.take(2 * inputs, axis=0)
+        embedded = parts.embeddings.take(inputs, axis=0)
         current = embedded[:, shape.overlap :].reshape(-1, shape.width)
         keys = embedded.mT
         queries = (current @ parts.query).reshape(by_window)
-        attention = _exp(queries @ keys)
+        attention = exp(queries @ keys)
         attention *= np.exp(parts.distance_bias[distance]) * (distance >= 0)
         attention /= _sums(attention)
         context = (attention @ embedded).reshape(-1, shape.width)
@@ -106,7 +102,7 @@ class AttentionModel:
         hidden += current
 
         slopes = None if gradient is None else _Parts(self, gradient)
-        log_probabilities, d_hidden = self._predict(hidden, targets, parts, slopes)
+        log_probabilities, d_hidden = self._tree.predict(hidden, targets, parts.outputs, slopes and slopes.outputs, exp)
         if slopes:
             slopes.value += context.T @ d_hidden
             d_context = (d_hidden @ parts.value.T).reshape(by_window)
@@ -124,25 +120,10 @@ class AttentionModel:
 
     def rows_in_use(self, windows: np.ndarray) -> np.ndarray:
         """The rows of ``weights`` that belong to no token, or to one that occurs in ``windows``."""
-        tokens = self._sections[-2] + 2 * np.flatnonzero(np.bincount(windows.ravel()))
-        return np.concatenate([np.arange(self._sections[-2]), tokens, tokens + 1])
-
-    def _predict(self, hidden: np.ndarray, targets: np.ndarray, parts: _Parts, slopes: _Parts | None):
-        """The log probability of each target, and with ``slopes`` its derivative by ``hidden``."""
-        classes = self._class_of_rank.take(targets)
-        bounds = offsets_of(np.bincount(classes, minlength=len(self._class_starts)))
-        order = classes.argsort(kind="stable")[: bounds[-2]]
-        states, rows, members = hidden.take(order, axis=0), bounds[:-1].tolist(), self._class_starts.tolist()
-
-        any_class = _Softmax(parts.classes, self._class_prior, [0, len(parts.classes)], slopes and slopes.classes)
-        in_class = _Softmax(parts.outputs, self._token_prior, members, slopes and slopes.outputs)
-        of_class, d_class = any_class.choose(states, [0, len(states)], classes.take(order).astype(np.intp))
-        of_token, d_token = in_class.choose(states, rows, targets.take(order).astype(np.intp))
-
-        # Padding is not among the states, and takes the last row, which stays zero.
-        places = np.full(len(targets), len(order))
-        places[order] = np.arange(len(order))
-        return (of_class + of_token).take(places), slopes and (d_class + d_token).take(places, axis=0)
+        occurs = np.zeros(self.n_ids + 1, bool)
+        occurs.put(windows, True)
+        shared = np.ones(self._sections[-2] - self.n_ids, bool)
+        return np.flatnonzero(np.concatenate([shared, occurs[:-1], occurs]))
 
 
 class Trainer:
@@ -159,7 +140,7 @@ class Trainer:
 
     def learn(self, windows: np.ndarray) -> None:
         """Use each of the windows once, in random order."""
-        windows = windows[self._random.permutation(len(windows))]
+        windows = windows.take(self._random.permutation(len(windows)), axis=0)
         while len(windows):
             size = min(self.FEWEST_WINDOWS + self._steps_before + self.steps, self.MOST_WINDOWS)
             self._step(windows[:size])
@@ -167,14 +148,16 @@ class Trainer:
 
     def _step(self, windows: np.ndarray) -> None:
         rows = self.model.rows_in_use(windows)
-        self._gradient[rows] = 0
-        self.model.log_probabilities(windows, self._gradient)
+        _set_rows(self._gradient, rows, np.zeros_like(self._gradient[: len(rows)]))
+        self.model.log_probabilities(windows, self._gradient, rough_exp)
         self.steps += 1
         gradient = self._gradient.take(rows, axis=0) / len(windows)
-        mean = self._mean[rows] = self.MOMENTUM * self._mean.take(rows, axis=0) + (1 - self.MOMENTUM) * gradient
-        square = self._square[rows] = self.MEMORY * self._square.take(rows, axis=0) + (1 - self.MEMORY) * gradient**2
+        mean = self.MOMENTUM * self._mean.take(rows, axis=0) + (1 - self.MOMENTUM) * gradient
+        square = self.MEMORY * self._square.take(rows, axis=0) + (1 - self.MEMORY) * gradient**2
         size = self.STEP_SIZE * (1 - self.MEMORY**self.steps) ** 0.5 / (1 - self.MOMENTUM**self.steps)
-        self.model.weights[rows] += size * mean / (np.sqrt(square) + 1e-6)
+        weights = self.model.weights.take(rows, axis=0) + size * mean / (np.sqrt(square) + 1e-6)
+        for matrix, values in ((self._mean, mean), (self._square, square), (self.model.weights, weights)):
+            _set_rows(matrix, rows, values)
         self.touched[rows] = True
 
 
@@ -182,51 +165,16 @@ class _Parts:
     """Named views of a matrix that is laid out like a model's weights."""
 
     def __init__(self, model: AttentionModel, matrix: np.ndarray):
-        self.query, self.value, biases, self.classes, self.tokens = np.split(matrix, model._sections[1:-1])
+        sections = [matrix[first:last] for first, last in pairwise(model._sections)]
+        self.query, self.value, biases, self.outputs, self.embeddings = sections
         self.distance_bias = biases.reshape(-1)[: model.shape.window]
-        self.embeddings, self.outputs = self.tokens[0::2], self.tokens[1::2]
 
 
-@dataclass
-class _Softmax:
-    """Choices among groups of ``vectors`` that begin at ``starts``, by a softmax that reweights their ``prior``."""
-
-    vectors: np.ndarray
-    prior: np.ndarray
-    starts: list[int]
-    gradient: np.ndarray | None
-
-    def choose(self, states: np.ndarray, rows: list[int], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each state's choice, where the states of each group begin at ``rows``.
-
-        With a ``gradient``, the derivative by the vectors is added to it and the one by the states is returned
-        too. Both results have one more row, of zeros.
-        """
-        shares, chosen_prior = np.ones(len(states) + 1, states.dtype), self.prior.take(chosen)
-        d_states = None if self.gradient is None else np.zeros((len(states) + 1, states.shape[1]), states.dtype)
-        for block, members in self._blocks(rows):
-            vectors, prior, own = self.vectors[members], self.prior[members], states[block]
-            factors = _exp(vectors @ own.T)
-            totals = prior @ factors
-            cells = (chosen[block] - members.start) * len(own) + np.arange(len(own))
-            np.divide(factors.take(cells), totals, out=shares[block])
-            if d_states is not None:
-                factors *= -1 / totals
-                factors.put(cells, 1 / chosen_prior[block] - shares[block])
-                self.gradient[members] += (factors @ own) * prior[:, None]
-                np.matmul(factors.T, vectors * prior[:, None], out=d_states[block])
-        np.log(shares, out=shares)[:-1] += np.log(chosen_prior)
-        return shares, d_states
-
-    def _blocks(self, rows: list[int]) -> Iterator[tuple[slice, slice]]:
-        for (first, last), (low, high) in zip(pairwise(rows), pairwise(self.starts)):
-            size = max(16, LOGITS_PER_BLOCK // (high - low))
-            for start in range(first, last, size):
-                yield slice(start, min(start + size, last)), slice(low, high)
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+def _class_starts(prior: np.ndarray, n_seen: int, shape: Shape) -> np.ndarray:
+    """Classes with equal sums of root frequencies, which make the expected size of a token's class smallest."""
+    roots = np.sqrt(prior[:n_seen])
+    seen = roots.cumsum().searchsorted(np.linspace(0, roots.sum(), shape.n_classes, endpoint=False))
+    return np.unique([*seen, *np.linspace(n_seen, len(prior), shape.classes_per_family + 1, dtype=int)])
 
 
 def _sums(values: np.ndarray) -> np.ndarray:
@@ -236,7 +184,13 @@ def _sums(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at(matrix, rows, values)``, but faster."""
-    present = np.bincount(rows) > 0
-    codes = (present.cumsum() - 1).take(rows)
-    matrix[np.flatnonzero(present)] += np.stack([np.bincount(codes, column) for column in values.T], axis=1)
+    """``np.add.at(matrix, rows, values)``, which is fast only for single columns; a complex column holds two."""
+    rows, unit = rows.astype(np.intp), matrix.dtype if matrix.shape[1] % 2 else np.result_type(matrix, np.complex64)
+    for totals, column in zip(matrix.view(unit).T, values.view(unit).T):
+        np.add.at(totals, rows, column)
+
+
+def _set_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, but faster, because each row is moved as one element."""
+    whole_row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(whole_row).put(rows, values.astype(matrix.dtype, copy=False).view(whole_row))

@@ -20,9 +20,10 @@ from caretrail.llm.arrays import Words, byte_view, hash_values, row_sums, sliced
 from caretrail.llm.attention import AttentionModel, Shape, Trainer
 from caretrail.llm.corpus_counts import with_corpus_counts
 from caretrail.llm.documents import document_key, store, ticket, with_fields
+from caretrail.llm.softmax import rough_exp
 from caretrail.llm.tokens import ID_TYPE, Vocabulary, id_counts, token_ids
 
-WINDOWS_PER_BATCH = 2048
+WINDOWS_PER_BATCH = 4096
 
 # The share of the documents that has been used before and after each round of training.
 ROUND_BOUNDS = (0, 0.02, 0.2, 1)
@@ -57,14 +58,15 @@ def score_texts(tokenized: DataFrame, network: AttentionModel) -> DataFrame:
     """The rows that :func:`tokenize` gave, with ``n_subwords`` and ``score``, the log10 probability of all of them.
 
     Every subword is scored once, from the overlapping window in which it has the most context; no window
-    reaches into another text. Repeated rows get the same score.
+    reaches into another text. Repeated rows get the same score. As in training, the model's exponentials are
+    piecewise linear; its probabilities add up to one all the same.
     """
 
     def score(values: pa.Array) -> pa.Array:
         ids, offsets = byte_view(values, ID_TYPE)
         windows, window_offsets = network.windows(ids, offsets)
-        batches = np.split(windows, range(WINDOWS_PER_BATCH, len(windows), WINDOWS_PER_BATCH))
-        by_token = np.concatenate([network.log_probabilities(batch) for batch in batches]).ravel()
+        batches = np.array_split(windows, 1 + len(windows) // WINDOWS_PER_BATCH)
+        by_token = np.concatenate([network.log_probabilities(batch, exp=rough_exp) for batch in batches]).ravel()
         by_text = row_sums(by_token, window_offsets * network.shape.stride)
         return struct_array(n_subwords=np.diff(offsets), score=by_text / np.log(10))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm.attention import AttentionModel, Shape
 from caretrail.llm.lm_scoring import score_texts, tokenize, train_language_model, unigram_baseline
+from caretrail.llm.softmax import bounded_exp, rough_exp
 from caretrail.llm.tokens import Vocabulary, id_counts
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -19,23 +20,38 @@ N_IDS = 9
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
-@pytest.fixture
-def network():
-    model = AttentionModel(np.arange(N_IDS) ** 2, Shape(width=4, overlap=2, stride=3, n_classes=3))
+@pytest.fixture(params=[{"width": 4}, {"width": 3, "classes_per_family": 2}], ids=["one family", "several families"])
+def network(request):
+    model = AttentionModel(np.arange(N_IDS) ** 2, Shape(overlap=2, stride=3, n_classes=3, **request.param))
     model.weights = np.random.default_rng(1).normal(0, 0.7, model.weights.shape)
     return model
 
 
-def by_token(network, *texts):
+def by_token(network, *texts, exp=bounded_exp):
     windows, offsets = network.windows(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
-    scores = np.split(network.log_probabilities(windows), offsets[1:-1])
+    scores = np.split(network.log_probabilities(windows, exp=exp), offsets[1:-1])
     return [text_scores[text_scores != 0] for text_scores in scores]
 
 
+@pytest.mark.parametrize("exp", [bounded_exp, rough_exp])
 @pytest.mark.parametrize("length", range(8))
-def test_the_next_token_has_probabilities_that_add_up_to_one(network, length):
+def test_the_next_token_has_probabilities_that_add_up_to_one(network, length, exp):
     texts = [[*np.arange(length) * 5 % N_IDS, last] for last in range(N_IDS)]
-    assert sum(math.exp(scores[-1]) for scores in by_token(network, *texts)) == pytest.approx(1)
+    assert sum(math.exp(scores[-1]) for scores in by_token(network, *texts, exp=exp)) == pytest.approx(1)
+
+
+def test_rough_exponentials_rise_steadily_and_stay_close_to_exact_ones():
+    logits = np.linspace(-100, 100, 100_001, dtype=np.float32)
+    rough = rough_exp(logits.copy())
+    np.testing.assert_allclose(rough, bounded_exp(logits), rtol=0.031)
+    assert (np.diff(rough) >= 0).all()
+
+
+def test_an_untrained_model_gives_the_smoothed_token_frequencies():
+    counts = np.array([0, 50, 3, 0, 0, 9, 1, 20, 3, 0, 7])
+    model = AttentionModel(counts, Shape(n_classes=4, classes_per_family=2))
+    (scores,) = by_token(model, np.arange(len(counts)), exp=rough_exp)
+    np.testing.assert_allclose(np.exp(scores), (counts + 0.1) / (counts + 0.1).sum(), rtol=1e-5)
 
 
 def test_each_token_is_scored_once_from_earlier_tokens_of_its_own_text_only(network):
