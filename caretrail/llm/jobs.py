@@ -104,7 +104,7 @@ def write_sequences(
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every text without the lines that repeat an earlier line of the corpus, exactly or but for one edit."""
+    """Give every text without the lines that repeat an earlier one, exactly or but for one word or character."""
     return line_dedup.dedup_lines(read(spark, data_dir).select("doc_id", "text"))
 
 

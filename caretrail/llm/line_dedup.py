@@ -1,15 +1,19 @@
-"""Remove lines that repeat an earlier line of the corpus exactly or within a few character edits.
+"""Remove lines that repeat an earlier line of the corpus exactly, but for one word, or within a few character edits.
 
 Near repeats are found by a deletion-neighbourhood join (Bocek, Hunt and Stiller, "Fast similarity search in
 large dictionaries", 2007). A variant is what remains of a line around ``max_edits`` holes, each of which has
 swallowed one character or none. Two lines are within the edit bound exactly if they share a variant, so all
-lines on a key are neighbours, and each has to be compared only with the earliest of them.
+lines on a key are neighbours, and each has to be compared only with the earliest of them. The same
+join runs over words, with a single hole that has swallowed one word or none.
 
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,19 +23,22 @@ from caretrail.llm.documents import document_key, store, unwrap, with_findings
 from caretrail.operators.joins import join_lookup, join_split
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12, min_words: int = 8) -> DataFrame:
     """``docs`` without the lines of ``text`` that repeat an earlier one, and with ``n_removed_lines``.
 
     Lines end at ``\\n``, and earlier means a lower ``doc_id`` (null last) or further up in the same document.
     A line goes if any earlier line equals it, or is at most ``max_edits`` insertions, deletions or
-    substitutions away while both have at least ``min_chars`` characters. Blank lines always stay.
+    substitutions away while both have at least ``min_chars`` characters. It also goes if the two differ in at most
+    one inserted, deleted or replaced word while both have at least ``min_words`` words, which white space separates.
+    With a ``max_edits`` of 0 only equal lines go. Blank lines always stay.
 
     Every row is returned: a null text stays null, and a text that loses all its lines becomes empty. Rows
     that agree in id and text are one document and get the same result. ``n_chars`` is updated if it exists.
     A line of n characters has about n ** ``max_edits`` variants, so bounds above 1 suit short lines only.
     """
     numbers = F.collect_list("place.number").alias("numbers")
-    removed = store(repeated_lines(docs, max_edits, min_chars).groupBy(F.col("place.doc").alias("doc")).agg(numbers))
+    repeated = repeated_lines(docs, max_edits, min_chars, min_words)
+    removed = store(repeated.groupBy(F.col("place.doc").alias("doc")).agg(numbers))
 
     found = with_findings(docs, removed)
     rewritten = F.transform(F.array(F.split("row.text", "\n")), lambda lines: _without(lines, F.col("numbers")))[0]
@@ -40,19 +47,28 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) -> Dat
     return unwrap(found, text=F.col("text"), **size, n_removed_lines=F.zeroifnull(F.array_size("numbers")))
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12, min_words: int = 8) -> DataFrame:
     """Each line that :func:`dedup_lines` removes: its ``place``, the ``earlier`` one and their edit ``distance``.
 
+    The distance counts characters or words, whichever bound the pair meets, and is the lower if it meets both.
+
     Equal lines are told by a 128-bit fingerprint and reduced to their first before any variant is made, so
     a line that occurs a billion times costs no more variants than one that occurs once.
     """
     numbered = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
     fingerprint = ["hash_1", "hash_2"]
+    numbered = numbered.where(F.col("line").rlike(r"\S")).withColumn("spaced", _single_spaced(F.col("line")))
+    n_spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
+    numbered = numbered.withColumn("n_words", n_spaces + 1)
+    halves = F.struct(
+        F.when(F.length("line") >= min_chars, _half_keys(F.col("line"))).alias(_CHARACTERS.name),
+        F.when(F.col("n_words") >= min_words, _word_half_keys(F.col("spaced"), F.col("n_words"))).alias(_WORDS.name),
+    )
     lines = store(
-        numbered.where(F.col("line").rlike(r"\S")).select(
+        numbered.select(
             F.struct("doc", "number").alias("place"),
             *[F.xxhash64(F.lit(name), "line").alias(name) for name in fingerprint],
-            F.when(F.length("line") >= min_chars, _half_keys(F.col("line"))).alias("halves"),
+            halves.alias("halves"),
         )
     )
     earliest = F.min(F.struct("place", "halves")).alias("first")
@@ -64,19 +80,53 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) ->
     exact = exact.select("place", "earlier", F.lit(0).alias("distance"))
     if max_edits == 0:
         return exact
-    return exact.unionByName(_near_repeats(docs, firsts.where(F.isnotnull("halves")), max_edits))
+    return exact.unionByName(_near_repeats(docs, firsts, max_edits))
+
+
+class _Unit(NamedTuple):
+    """What an edit changes: how to ``split`` a line into a sequence of these, and how to work on the sequence."""
+
+    name: str
+    split: Callable[[Column], Column]
+    size: Callable[[Column], Column]
+    part: Callable[[Column, Column, Column], Column]
+    distance: Callable[[Column, Column], Column]
+
+    def before(self, text: Column, at: Column) -> Column:
+        """The first ``at`` units."""
+        return self.part(text, F.lit(1), at)
+
+    def after(self, text: Column, at: Column) -> Column:
+        """All but the first ``at`` units."""
+        return self.part(text, at + 1, self.size(text) - at)
+
+
+def _word_distance(a: Column, b: Column) -> Column:
+    """The edit distance of what two holes have swallowed, which is one word or none; null for anything longer."""
+    return F.when(F.greatest(F.size(a), F.size(b)) <= 1, (a != b).cast("int"))
+
+
+_CHARACTERS = _Unit("characters", lambda line: line, F.length, F.substr, F.levenshtein)
+_WORDS = _Unit("words", lambda line: F.regexp_extract_all(line, F.lit(r"\S+"), 0), F.size, F.slice, _word_distance)
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+    """The earliest neighbour of each distinct line in either unit. The texts are read once for both."""
+    bounds = {_CHARACTERS: max_edits, _WORDS: 1}
+    places = reduce(DataFrame.unionByName, [_suspects(firsts, unit, bound) for unit, bound in bounds.items()])
+    suspects = store(_with_lines(docs, places))
+    verified = reduce(DataFrame.unionByName, [_neighbours(suspects, unit, bound) for unit, bound in bounds.items()])
+    first_match = F.min(F.struct("earlier", "distance")).alias("match")
+    return verified.groupBy("place").agg(first_match).select("place", "match.*")
+
+
+def _neighbours(suspects: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:
     """Join the variants of distinct lines, and verify each line against the earliest that shares one."""
-    if max_edits == 1:
-        suspects = store(_with_lines(docs, _sharing_a_half(firsts)))
-        regions = _edited_blocks(suspects)
-    else:
-        suspects = store(_with_lines(docs, firsts.select("place")))
-        regions = suspects.select("place", *_whole(F.col("line")).columns())
+    suspects = suspects.where(F.col("unit") == unit.name)
+    split = suspects.withColumn("line", unit.split(F.col("line")))
+    regions = _edited_blocks(split, unit) if max_edits == 1 else split.select("place", *_whole(F.col("line")).columns())
 
-    variants = store(_variants(regions, max_edits))
+    variants = store(_variants(regions, unit, max_edits))
     shared = variants.groupBy("key").agg(F.min("place").alias("earlier"), F.max("place").alias("latest"))
     shared = shared.where(F.col("earlier") != F.col("latest")).drop("latest")
     pairs = join_split(variants, shared, ["key"], "inner").where(F.col("place") != F.col("earlier"))
@@ -84,37 +134,39 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
 
     earlier = suspects.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
     pairs = join_split(pairs.join(suspects.select("place", "line"), "place"), earlier, ["earlier"], "inner")
-    distance = _distance(F.col("line"), F.col("earlier_line"), F.col("ends.head"), F.col("ends.tail"))
-    verified = pairs.select("place", "earlier", distance.alias("distance")).where(F.col("distance") <= max_edits)
-    first_match = F.min(F.struct("earlier", "distance")).alias("match")
-    return verified.groupBy("place").agg(first_match).select("place", "match.*")
+    pairs = pairs.withColumns({name: unit.split(F.col(name)) for name in ("line", "earlier_line")})
+    distance = _distance(F.col("line"), F.col("earlier_line"), F.col("ends.head"), F.col("ends.tail"), unit)
+    # The generator keeps the filter from being pushed down, where it would split both lines again at every use.
+    measured = pairs.select("place", "earlier", F.explode(F.array(distance)).alias("distance"))
+    return measured.where(F.col("distance") <= max_edits)
 
 
-def _variants(regions: DataFrame, max_edits: int) -> DataFrame:
+def _variants(regions: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:
     """The hashed ``key`` of every variant with its holes in a region, and the ``head`` and ``tail`` around them."""
+    text, size = F.col("text"), unit.size(F.col("text"))
     for hole in range(max_edits):
-        size = F.length("text")
         holes = regions.withColumn("at", F.explode(F.sequence(F.lit(0), size)))
         holes = holes.withColumn("resume", F.explode(F.sequence("at", F.least(F.col("at") + 1, size))))
         head = F.col("head") + (F.col("at") if hole == 0 else 0)
-        key, rest = F.xxhash64("key", "at", F.left("text", "at")), F.substr("text", F.col("resume") + 1)
+        key, rest = F.xxhash64("key", "at", unit.before(text, F.col("at"))), unit.after(text, F.col("resume"))
         regions = holes.select("place", *_Region(rest, key, head, F.col("tail")).columns())
-    tail = F.col("tail") + F.length("text")
+    tail = F.col("tail") + size
     return regions.select("place", F.xxhash64("key", "text").alias("key"), "head", tail.alias("tail"))
 
 
-def _distance(a: Column, b: Column, head: Column, tail: Column) -> Column:
-    """The edit distance of two lines if their first ``head`` and last ``tail`` characters agree, else null.
+def _distance(a: Column, b: Column, head: Column, tail: Column, unit: _Unit) -> Column:
+    """The edit distance of two lines if their first ``head`` and last ``tail`` units agree, else null.
 
     Equal ends don't change the distance, and leaving them out avoids quadratic work on very long lines.
     """
-    middles = [F.substr(line, head + 1, F.length(line) - head - tail) for line in (a, b)]
-    same_ends = (F.left(a, head) == F.left(b, head)) & (F.right(a, tail) == F.right(b, tail))
-    return F.when(same_ends & (F.length(b) >= head + tail), F.levenshtein(*middles))
+    middles = [unit.part(line, head + 1, unit.size(line) - head - tail) for line in (a, b)]
+    end_a, end_b = (unit.after(line, unit.size(line) - tail) for line in (a, b))
+    same_ends = (unit.before(a, head) == unit.before(b, head)) & (end_a == end_b)
+    return F.when(unit.size(b) >= head + tail, F.when(same_ends, unit.distance(*middles)))
 
 
 class _Region(NamedTuple):
-    """The part ``text`` of a line, after ``head`` and before ``tail`` characters that are hashed into ``key``."""
+    """The part ``text`` of a line, after ``head`` and before ``tail`` units that are hashed into ``key``."""
 
     text: Column
     key: Column
@@ -125,19 +177,19 @@ class _Region(NamedTuple):
         """The fields under their own names."""
         return [column.alias(name) for name, column in self._asdict().items()]
 
-    def block(self, surplus: Column, block: Column, n_blocks: Column) -> _Region:
+    def block(self, unit: _Unit, surplus: Column, block: Column, n_blocks: Column) -> _Region:
         """One of ``n_blocks`` even blocks. Its key is a coarse variant: the line with the whole block deleted.
 
         Two lines one edit apart agree outside the block with the edit. So a block whose key no other line
         has cannot hold a shared variant, and skipping it loses nothing. With a ``surplus`` of 1 the line
-        stands for the longer of the two: it is cut like the shorter, and the block takes the extra character.
+        stands for the longer of the two: it is cut like the shorter, and the block takes the extra unit.
         """
-        size = (F.length(self.text) - surplus).cast("long")
+        size = (unit.size(self.text) - surplus).cast("long")
         start = F.floor(size * block / n_blocks).cast("int")
         end = F.floor(size * (block + 1) / n_blocks).cast("int") + surplus
-        key = F.xxhash64(self.key, size, block, F.left(self.text, start), F.substr(self.text, end + 1))
-        tail = self.tail + F.length(self.text) - end
-        return _Region(F.substr(self.text, start + 1, end - start), key, self.head + start, tail)
+        key = F.xxhash64(self.key, size, block, unit.before(self.text, start), unit.after(self.text, end))
+        tail = self.tail + unit.size(self.text) - end
+        return _Region(unit.part(self.text, start + 1, end - start), key, self.head + start, tail)
 
 
 def _whole(line: Column) -> _Region:
@@ -146,8 +198,24 @@ def _whole(line: Column) -> _Region:
 
 def _half_keys(line: Column) -> Column:
     """The four coarse variants that lack a half, at position ``2 * surplus + block``."""
-    halves = [_whole(line).block(F.lit(surplus), F.lit(block), F.lit(2)) for surplus in (0, 1) for block in (0, 1)]
-    return F.array(*[half.key for half in halves])
+    cuts = [map(F.lit, (surplus, block, 2)) for surplus in (0, 1) for block in (0, 1)]
+    return F.array(*[_whole(line).block(_CHARACTERS, *cut).key for cut in cuts])
+
+
+def _word_half_keys(spaced: Column, n_words: Column) -> Column:
+    """:func:`_half_keys` over words, cut at the spaces of a :func:`_single_spaced` line, which spares splitting it."""
+    keys = []
+    for size in (n_words, n_words - 1):
+        middle = F.shiftright(size, 1)
+        for block, kept in enumerate((middle - size, middle)):
+            keys.append(F.xxhash64(size, F.lit(block), F.call_function("substring_index", spaced, F.lit(" "), kept)))
+    return F.array(*keys)
+
+
+def _single_spaced(line: Column) -> Column:
+    """The words of a line with one space between them. Most lines are like that and need no regular expression."""
+    irregular = reduce(or_, [line.contains(gap) for gap in ("  ", *"\t\x0b\f\r")])
+    return F.trim(F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
 def _on_shared_keys(coarse: DataFrame) -> DataFrame:
@@ -157,23 +225,27 @@ def _on_shared_keys(coarse: DataFrame) -> DataFrame:
     return join_lookup(coarse, shared, "key", "semi")
 
 
-def _sharing_a_half(firsts: DataFrame) -> DataFrame:
-    """The lines that may have a neighbour, with the positions of their shared :func:`_half_keys` as ``open``."""
-    coarse = firsts.select("place", F.posexplode("halves").alias("position", "key"))
-    shared = _on_shared_keys(coarse.withColumn("surplus", F.shiftright("position", 1)))
-    return shared.groupBy("place").agg(F.collect_list("position").alias("open"))
+def _suspects(firsts: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:
+    """The lines that may have a neighbour in ``unit``, with the positions of the halves that may differ as ``open``.
+
+    A single edit leaves one of the :func:`_half_keys` shared. Several can touch both halves, so all stay open.
+    """
+    halves = firsts.select("place", F.posexplode(F.col("halves")[unit.name]).alias("position", "key"))
+    if max_edits == 1:
+        halves = _on_shared_keys(halves.withColumn("surplus", F.shiftright("position", 1)))
+    return halves.groupBy("place").agg(F.collect_list("position").alias("open")).withColumn("unit", F.lit(unit.name))
 
 
-def _edited_blocks(suspects: DataFrame) -> DataFrame:
-    """Narrow each open half of n characters down to the blocks of about √n that may hold an edit."""
-    half = _whole(F.col("line")).block(F.shiftright("position", 1), F.col("position") % 2, F.lit(2))
+def _edited_blocks(suspects: DataFrame, unit: _Unit) -> DataFrame:
+    """Narrow each open half of n units down to the blocks of about √n that may hold an edit."""
+    half = _whole(F.col("line")).block(unit, F.shiftright("position", 1), F.col("position") % 2, F.lit(2))
     halves = suspects.withColumn("position", F.explode("open")).select("place", *half.columns())
 
-    surplus, n_blocks = F.col("surplus"), F.col("n_blocks")
-    blocks = halves.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.least(F.length("text"), F.lit(1)))))
-    blocks = blocks.withColumn("n_blocks", F.sqrt(F.length("text") - surplus).cast("int") + 1)
+    size, surplus, n_blocks = unit.size(F.col("text")), F.col("surplus"), F.col("n_blocks")
+    blocks = halves.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.least(size, F.lit(1)))))
+    blocks = blocks.withColumn("n_blocks", F.sqrt(size - surplus).cast("int") + 1)
     blocks = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    block = _Region(*map(F.col, _Region._fields)).block(surplus, F.col("block"), n_blocks)
+    block = _Region(*map(F.col, _Region._fields)).block(unit, surplus, F.col("block"), n_blocks)
     return _on_shared_keys(blocks.select("place", surplus, *block.columns()))
 
 

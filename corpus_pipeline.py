@@ -28,7 +28,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one within one edit, and the documents that this leaves blank.
+    """Remove the lines that repeat an earlier one within one word or character, and the documents left blank.
 
     Null and blank texts and repeated rows pass through.
     """
