@@ -9,6 +9,7 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -74,16 +75,19 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFam
 
     Words are runs of letters and digits, in lower case. Two texts overlap if, laid side by side somewhere,
     they agree in all but ``family.substitutions`` of ``family.window`` consecutive words: 11 of 13 by default.
-    An item that is shorter than that must appear whole, and one too short for any mask is ignored.
+    An item that is shorter than that must appear whole; if it is too short for any mask, all its words are its
+    seed. So an item of one common word overlaps every text with that word. An item without words overlaps nothing.
 
     The corpus is not shuffled: its seeds are tested against a Bloom filter where they are made, and only
     those that pass are joined to the benchmark's, with just the words around them for verification.
     """
     needed = F.least("n_words", F.lit(family.window - family.substitutions)).alias("needed")
-    item_seeds = _seeds(benchmark.select("item_id", "text"), family)
+    short_masks = _short_masks(benchmark, family)
+    item_seeds = _seeds(benchmark.select("item_id", "text"), family, whole_masks=short_masks)
     item_seeds = store(item_seeds.select("seed", "item_id", needed, _around(family).alias("item_words")).distinct())
 
-    doc_seeds = prefilter(_seeds(docs.select(document_key(), "text"), family), item_seeds.select("seed"))
+    doc_seeds = _seeds(docs.select(document_key(), "text"), family, more_masks=short_masks)
+    doc_seeds = prefilter(doc_seeds, item_seeds.select("seed"))
     # If verification were fused into the loop over all words, the generated method would be too large to compile.
     doc_seeds = store(doc_seeds.select("seed", "doc", "at", _around(family).alias("doc_words")))
     hits = join_lookup(doc_seeds, item_seeds, "seed", "inner").withColumn("agreement", _agreement(family))
@@ -96,9 +100,25 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFam
     return pairs.where(F.isnotnull("first_word"))
 
 
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
-    """One row per word position ``at`` and mask, with its ``seed`` and the text's hashed ``words`` between nulls."""
-    hashed = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+
+
+def _short_masks(benchmark: DataFrame, family: SeedFamily) -> list[str]:
+    """A mask without gaps for each length of the items that no mask of the family fits into."""
+    sizes = benchmark.select(F.size(_words()).alias("n_words")).distinct()
+    short = sizes.where(F.col("n_words").between(1, min(map(len, family.masks)) - 1))
+    return sorted("1" * row.n_words for row in short.collect())
+
+
+def _seeds(
+    texts: DataFrame, family: SeedFamily, more_masks: Sequence[str] = (), whole_masks: Sequence[str] = ()
+) -> DataFrame:
+    """One row per word position ``at`` and mask, with its ``seed`` and the text's hashed ``words`` between nulls.
+
+    The family's masks and ``more_masks`` are laid everywhere, ``whole_masks`` only over a text of just their length.
+    """
+    hashed = F.transform(_words(), lambda word: F.xxhash64(word))
     nothing = F.lit(None).cast("long")
     words = F.concat(F.array_repeat(nothing, family.reach), hashed, F.array_repeat(nothing, family.window))
     rows = texts.withColumn("words", words).drop("text")
@@ -107,9 +127,13 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
 
     def seed(mask: str) -> Column:
         chosen = [F.get("words", F.col("at") + (family.reach + at)) for at in family.hashed_places(mask)]
-        return F.when(F.col("at") + len(mask) <= F.col("n_words"), F.xxhash64(F.lit(int(mask, 2)), *chosen))
+        fits = F.col("at") + len(mask) <= F.col("n_words")
+        if mask in whole_masks:
+            fits &= F.col("n_words") == len(mask)
+        return F.when(fits, F.xxhash64(F.lit(int(mask, 2)), *chosen))
 
-    return rows.withColumn("seed", F.explode(F.array(*map(seed, family.masks)))).where(F.isnotnull("seed"))
+    masks = [*family.masks, *more_masks, *whole_masks]
+    return rows.withColumn("seed", F.explode(F.array(*map(seed, masks)))).where(F.isnotnull("seed"))
 
 
 def _around(family: SeedFamily) -> Column:

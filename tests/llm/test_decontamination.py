@@ -19,7 +19,7 @@ def overlap_by_brute_force(text, item):
     words, wanted = re.findall(r"\w+", text.lower()), re.findall(r"\w+", item.lower())
     for shift in range(-len(wanted), len(words)):
         same = [0 <= shift + at < len(words) and words[shift + at] == word for at, word in enumerate(wanted)]
-        if len(wanted) >= 7 and any(sum(same[at : at + 13]) >= min(11, len(wanted)) for at in range(len(same))):
+        if any(sum(same[at : at + 13]) >= min(11, len(wanted)) for at in range(len(same))):
             return True
     return False
 
@@ -38,23 +38,34 @@ def test_texts_of_few_different_words_match_brute_force(request, session):
     items = [(number, " ".join(draw.choices("abc", k=5 + number))) for number in range(20)]
     rows = [(number, " ".join(draw.choices("abc", k=draw.randint(0, 150)))) for number in range(80)]
     expected = [(doc, number) for doc, text in rows for number, item in items if overlap_by_brute_force(text, item)]
-    assert 40 < len(expected) < 400
+    assert 40 < sum(number >= 2 for _, number in expected) < 400
+    assert {0, 1} <= {number for _, number in expected}
     assert_rows(overlaps(frame(spark, rows), frame(spark, items, ITEMS)).select("doc.id", "item_id"), expected)
 
 
+def test_items_too_short_for_any_mask_are_found_whole(spark):
+    items = [(n, " ".join(f"item{n}word{at}" for at in range(n))) for n in range(1, 7)]
+    rows = [*items, *[(10 + n, f"{prose(n)} {item.upper()}, {prose(n)}") for n, item in items]]
+    rows += [(20 + n, replace_words(item, [n - 1])) for n, item in items]
+    found = overlaps(frame(spark, rows), frame(spark, items, ITEMS))
+    assert_rows(found.select("doc.id", "item_id"), [(first + n, n) for first in (0, 10) for n, _ in items])
+
+
 def test_odd_rows_have_defined_results(spark):
     first, second = prose(1, 30, "south"), prose(2, 8, "south")
     items = frame(spark, [(7, first), (7, first), (9, first), (None, second), (3, None), (4, ""), (5, "og")], ITEMS)
     leaks = [
         (1, first.upper().replace(" ", " --\n"), 2, 7),
-        (None, f"{prose(5, 30_000)} {second}", 1, None),
+        (None, f"{prose(5, 30_000)} {second}", 2, 5),
         (1004, f"{second} {first}", 3, 7),
         (1004, f"{second} {first}", 3, 7),
     ]
     docs = with_clashing_columns(frame(spark, [*odd_rows(), *[leak[:2] for leak in leaks]]), "item_id", "at")
-    expected = [(doc_id, True, n, item) for doc_id, _, n, item in leaks] + [(i, False, 0, None) for i, _ in odd_rows()]
+    clean = [row for row in odd_rows() if not overlap_by_brute_force(row[1] or "", "og")]
+    expected = [(doc_id, True, n, item) for doc_id, _, n, item in leaks]
+    expected += [(row[0], False, 0, None) if row in clean else (row[0], True, 1, 5) for row in odd_rows()]
     assert_rows(flag_contaminated(docs, items).select("doc_id", "contaminated", "n_items", "item_id"), expected)
-    assert_rows(drop_contaminated(docs, items), with_clashing_columns(frame(spark, odd_rows()), "item_id", "at"))
+    assert_rows(drop_contaminated(docs, items), with_clashing_columns(frame(spark, clean), "item_id", "at"))
 
 
 def test_empty_tables_flag_nothing(spark):
