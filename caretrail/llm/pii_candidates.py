@@ -61,6 +61,19 @@ _NAME = r"\p{Lu}\p{Ll}{1,30}"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| @ )", r"(?: ?[\[(]dot[\])] ?|\.)"
 _TITLE, _GIVEN, _SURNAME = (f"(?:{'|'.join(words).title()})" for words in (TITLES, GIVEN_NAMES, SURNAMES))
 
+# Two or more capitalised words are proposed wherever the context labelers can see a cue, whether listed or not.
+_PERSON_CUE = f"(?i:{'|'.join(CUES['person'])})"
+_NO_CUE = rf"(?!{_PERSON_CUE}\b){_NAME}(?:-{_NAME})*\b"
+_FULL_NAME = rf"{_NO_CUE}(?: {_NO_CUE})+"
+_WORD, _GAP = (rf"{kind}{{1,{CONTEXT_CHARS}}}" for kind in (r"\p{L}", r"\P{L}"))
+_AFTER_CUE = rf"(?<=(?<!\p{{L}}){_PERSON_CUE}(?:{_GAP}{_WORD}){{0,{CONTEXT_WORDS - 1}}}{_GAP})"
+_PERSONS = (
+    rf"{_TITLE}\.? \K{_NAME}(?: {_NAME})?",
+    rf"(?={_NAME}[ -]\p{{Lu}}){_AFTER_CUE}{_FULL_NAME}",
+    rf"{_GIVEN} {_NAME}",
+    rf"(?!{_PERSON_CUE} {_FULL_NAME}){_NAME} {_SURNAME}",
+)
+
 LOOSE_PATTERNS = {
     "email": rf"[\w.%+-]++(*SKIP){_AT}[\w-]+(?:{_DOT}[\w-]+)+",
     "ip": r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
@@ -69,7 +82,7 @@ LOOSE_PATTERNS = {
     "national_id": r"\b[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}",
-    "person": rf"\b(?=\p{{Lu}})(?:{_TITLE}\.? \K{_NAME}(?: {_NAME})?|{_GIVEN} {_NAME}|{_NAME} {_SURNAME})\b",
+    "person": rf"\b(?=\p{{Lu}})(?:{'|'.join(_PERSONS)})\b",
     "address": rf"\b[0-9]{{1,5}}(?: {_NAME}){{2,3}}\b",
 }
 
@@ -82,7 +95,7 @@ _SIGNS = {
     "national_id": r"[0-9]{4}",
     "iban": r"[A-Z]{2}[0-9]{2}",
     "secret": r"[0-9][\w-]|[\w-][0-9]",
-    "person": f"{_TITLE}|{_GIVEN}|{_SURNAME}",
+    "person": f"{_TITLE}|{_GIVEN}|{_SURNAME}|(?:^|[^A-Za-z]){_PERSON_CUE}[^A-Za-z]",
     "address": r"[0-9] \p{Lu}",
 }
 

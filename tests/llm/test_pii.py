@@ -25,12 +25,17 @@ PERSONAL = {
     "pay DE89 3704 0044 0532 0130 00 now": "pay <iban> now",
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "<secret>"',
     "seen by Dr. Quillfeather and Maria Schmidt": "seen by Dr. <person> and <person>",
+    "Dear Priya Raman, hello": "Dear <person>, hello",
+    "Patient name: Olga Ivanova": "Patient name: <person>",
+    "signed by Ngozi Ada Okafor-Eze today": "signed by <person> today",
+    "Dear Martin Raman": "Dear <person>",
     "lives at 12 Imaginary Street": "lives at <address>",
     "from 2001:db8::8a2e:370:7334 again": "from <ip> again",
 }
 HARMLESS = [
     "commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9 of 2021-03-14 at 12:30:45",
     "serial 4111111111111112, version 1.2.3.999, invoice 123456789",
+    "they rename Lake Placid, the author said",
     "in 1999 The Band sold 12 500 000 records",
     "id 123e4567-e89b-12d3-a456-426614174000 and DE00 3704 0044 0532 0130 00",
 ]
