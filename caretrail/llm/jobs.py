@@ -15,6 +15,7 @@ from caretrail.llm import (
     pii,
     quality,
     token_store,
+    url_examples,
     url_filter,
 )
 from caretrail.llm.documents import document_key
@@ -48,10 +49,13 @@ def filter_urls(spark: SparkSession, data_dir: str, labelled_urls: str | None =
     """Allow or block every page's URL, by the site rules or else by a classifier of its spelling.
 
     ``labelled_urls`` is a Parquet table of ``url`` and ``blocked`` to learn from. Without it, the classifier
-    learns from the pages that the rules decide.
+    learns from the starter table of :mod:`caretrail.llm.url_examples`.
     """
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    labelled = spark.read.parquet(labelled_urls) if labelled_urls else url_filter.labels_from_rules(pages, URL_RULES)
+    if labelled_urls:
+        labelled = spark.read.parquet(labelled_urls)
+    else:
+        labelled = url_examples.labelled_urls(spark)
     return url_filter.filter_urls(pages, URL_RULES, url_filter.fit_url_model(labelled)).drop("url")
 
 
