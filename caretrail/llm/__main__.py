@@ -17,6 +17,10 @@ JOBS = {
         jobs.store_tokens,
         jobs.pack_documents,
         jobs.write_sequences,
+        jobs.compress_vectors,
+        jobs.cluster_vectors,
+        jobs.archive_pages,
+        jobs.fetch_domain,
     )
 }
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.llm import (
+    centroids,
     decontamination,
     language_id,
     line_dedup,
@@ -17,12 +20,15 @@ from caretrail.llm import (
     token_store,
     url_examples,
     url_filter,
+    vector_codes,
 )
-from caretrail.llm.documents import document_key
+from caretrail.llm.documents import document_key, store
 from caretrail.llm.pii_candidates import BASE_KINDS
 from caretrail.llm.tokens import Vocabulary
 from caretrail.llm.url_filter import ALLOW, BLOCK, Rule
-from caretrail.operators.joins import join_split
+from caretrail.llm.vectors import Grid
+from caretrail.llm.warc import WebArchive
+from caretrail.operators.joins import join_lookup, join_split
 from caretrail.sources.tables import table_path
 from caretrail.sources.versions import Versions, publish_table
 
@@ -151,6 +157,54 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("spans").alias("spans"))
 
 
+def compress_vectors(spark: SparkSession, data_dir: str, n_parts: int = 16, iterations: int = 2) -> DataFrame:
+    """Code every embedding in a byte per part, and report its error, that of its label and the codebooks' digest."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    quantizer = vector_codes.fit_quantizer(vectors, n_parts, iterations=iterations)
+    coded = store(vector_codes.encode_vectors(vectors, quantizer).drop("embedding"))
+    # Inside a struct, a null label equals another.
+    coded = coded.withColumn("label", F.struct("label"))
+    by_label = store(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, quantizer.codebooks.ravel())).encode()).hexdigest()
+    code, of_codebooks = F.lower(F.hex("code")).alias("code"), F.lit(digest).alias("codebooks_sha256")
+    described = join_lookup(coded, by_label, "label", "inner")
+    return described.select("vec_id", code, "error", "label_error", of_codebooks, "n_measured")
+
+
+def cluster_vectors(
+    spark: SparkSession, data_dir: str, k: int = 16, iterations: int = 3, dimensions: int = 64, scale: int = 64
+) -> DataFrame:
+    """Put every embedding in one of ``k`` clusters, with its distance, the inertias and a digest of its centroid."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    clustering = centroids.fit_centroids(vectors, Grid(dimensions, scale), k, iterations)
+    assigned = store(centroids.assign_clusters(vectors, clustering).drop("embedding"))
+    clusters = centroids.describe_clusters(assigned, clustering).select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        assigned.agg(F.try_sum("distance")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = assigned.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:], "n_measured")
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to indexed WARC archives, then look each one up and report it as read from there."""
+    pages = read(spark, data_dir, "pages")
+    with Versions(spark, output_dir, "web_archive").publish() as folder:
+        archive = WebArchive(spark, folder)
+        archive.write(pages)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    fetched = archive.fetch(archive.index.of_urls(pages), measures)
+    return fetched.select("page_id", *measures, "record_type", "refers_to")
+
+
+def fetch_domain(spark: SparkSession, archive_dir: str, domain: str) -> DataFrame:
+    """Fetch the pages of a domain and its subdomains from the ``output_dir`` of :func:`archive_pages`."""
+    archive = WebArchive(spark, Versions(spark, archive_dir, "web_archive").latest())
+    return archive.fetch(archive.index.of_domain(domain), {"html": F.col("payload").cast("string")})
+
+
 def packing_layout(
     docs: DataFrame, vocabulary: str = PACKING_VOCABULARY, end_id: int = PACKING_END_ID, capacity: int = SEQUENCE_LENGTH
 ) -> DataFrame:
