@@ -17,6 +17,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 FILTER_BLOCKS = 1 << 21
 FILTER_BITS_PER_KEY = 4
 
+SALTS = 64
+
 
 def can_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to send to every executor.
@@ -60,6 +62,18 @@ def join_split(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return facts.withColumns(own).join(lookup.withColumns(own), [*keys, *own], how).drop(*own)
 
 
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str, salt: str) -> DataFrame:
+    """Like :func:`join_lookup` for a stream with state, in which Spark turns adaptive execution off.
+
+    If the lookup is too large to broadcast, it is repeated and each key's facts are spread by their column ``salt``.
+    """
+    if can_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(salt), F.lit(SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def prefilter(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep all facts that match a row of ``wanted`` and few others, without shuffling them. Null matches null.
 

@@ -22,7 +22,7 @@ def drill_down(df: DataFrame, predicate: Column | str, columns: Sequence[Column
     return df.where(predicate).select(*columns)
 
 
-def stack(label: str, value: str, values: Mapping[str, Column | str]) -> Column:
+def stack(label: str, value: str, values: Mapping[str | int, Column | str]) -> Column:
     """In a ``select``, give one row per entry of ``values``, so that one pass serves several breakdowns."""
     rows = [F.struct(F.lit(name).alias(label), as_column(column).alias(value)) for name, column in values.items()]
     return F.inline(F.array(*rows))

@@ -74,7 +74,7 @@ def label_sessions(
 
 def of_listed_visitors(sessions: DataFrame, visitors: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Keep the sessions that one of ``visitors`` started, and add that visitor's ``attributes``."""
-    known = join_lookup(sessions, visitors.select("dg_id", *attributes), "dg_id", "inner")
+    known = join_lookup(sessions, visitors.select("dg_id", *attributes), "dg_id", "inner" if attributes else "semi")
     return known.select(*sessions.columns, *attributes)
 
 
@@ -95,10 +95,15 @@ def session_starts(events: DataFrame, catalog: SiteCatalog, within: Sequence[str
     This is cheaper than :func:`aggregate_sessions`, because only first page views are matched to the catalog.
     """
     views = events.where(present("session_id")).select(*within, *VIEW_COLUMNS)
-    starts = first_per_key(views, [*within, "session_id"], ["event_id"])
+    starts = with_use_case(first_per_key(views, [*within, "session_id"], ["event_id"]), catalog)
+    return starts.select(*within, "session_id", "event_id", "dg_id", "event_ts", "use_case")
+
+
+def with_use_case(views: DataFrame, catalog: SiteCatalog) -> DataFrame:
+    """Add the three-way ``use_case`` that a session has if it starts with this page view."""
     use_cases = catalog.first_entries(["site_category"]).select(*ROUTE, use_case("site_category").alias("use_case"))
     label = F.coalesce("use_case", F.lit(OTHER_USE_CASE)).alias("use_case")
-    return catalog.match(starts, use_cases).select(*within, "session_id", "event_id", "dg_id", "event_ts", label)
+    return catalog.match(views, use_cases).select(*views.columns, label)
 
 
 def session_extract(sessions: DataFrame, visitors: DataFrame, personas: bool = True) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType, Ti
 from caretrail.functions.columns import present
 from caretrail.functions.text import strict_timestamp, whole_number, without_suffix
 from caretrail.operators.ordering import with_row_id
+from caretrail.operators.reshape import with_column_once
 from caretrail.sources.inbox import Inbox
-from caretrail.sources.records import INDEX, cell, file_records, has_column
+from caretrail.sources.records import INDEX, cell, file_records, has_column, zipped_records
 
 
 def csv_table_records(
@@ -21,6 +22,8 @@ def csv_table_records(
     id_column: str | None = None,
     aliases: Mapping[str, str] | None = None,
     defaults: Mapping[str, str] | None = None,
+    multi_line: bool = True,
+    zipped: bool = False,
 ) -> DataFrame:
     """Every record with the columns of ``schema``, its origin, its raw text and a ``reason`` if it is malformed.
 
@@ -28,10 +31,14 @@ def csv_table_records(
     One that a file lacks takes its entry in ``defaults``, or null. An unnamed first column is ``id_column``;
     without either, records are numbered from 0 in file order. A record is malformed if its cells don't match
     the header, its id is not an integer or another value doesn't have its type, except that junk in place of
-    an optional number counts as missing.
+    an optional number counts as missing. If the inbox skips damaged files, each gives a row with only its name and
+    the reason. With ``zipped``, the files are the members of the inbox's archives.
     """
     aliases, defaults = {id_column: INDEX, **(aliases or {})}, defaults or {}
-    records = file_records(inbox, [*schema.names, *(set(aliases.values()) - {INDEX})]).where(present("record_no"))
+    names = [*schema.names, *(set(aliases.values()) - {INDEX})]
+    records = (zipped_records if zipped else file_records)(inbox, names, multi_line)
+    records = records.where(present("record_no") | (present("reason") & inbox.skip_damaged))
+    origin = ["file_name", "member_name", "record_no"] if zipped else ["file_name", "record_no"]
 
     def text(name: str) -> Column:
         alias = aliases.get(name, name)
@@ -43,16 +50,17 @@ def csv_table_records(
     if id_column:
         has_id = has_column(id_column) | has_column(INDEX)
         if not records.where(~has_id & (F.col("record_no") == 0)).isEmpty():
-            records = with_row_id(records, "position", ["file_name", "record_no"])
+            records = with_row_id(records, "position", [F.isnull("record_no"), *origin])
             values[id_column] = F.when(has_id, values[id_column]).otherwise(F.col("position"))
         reasons.append(F.when(F.isnull(id_column), "invalid id"))
     reason = F.coalesce("reason", *reasons).alias("reason")
-    return records.withColumns(values).select(*schema.names, "file_name", "record_no", "record", reason)
+    return records.withColumns(values).select(*schema.names, *origin, "record", reason)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, **layout: object) -> DataFrame:
     """The :func:`csv_table_records` of a file or folder as a plain table. A malformed record fails the job."""
-    records = csv_table_records(Inbox(spark, path), schema, **layout)
+    # The assertion must not be pushed down to where headers are still among the records.
+    records = with_column_once(csv_table_records(Inbox(spark, path), schema, **layout), "reason", F.col("reason"))
     problem = F.format_string("%s in record %s of %s", "reason", "record_no", "file_name")
     return records.where(F.isnull(F.assert_true(F.isnull("reason"), problem))).select(schema.names)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caretrail.session import run_together
 from caretrail.sources.folders import Folder
 from caretrail.sources.versions import Versions
 
@@ -65,6 +67,18 @@ def read_extract(spark: SparkSession, path: str, schema: StructType | str) -> Da
     )
 
 
+def store_extract(df: DataFrame, path: str, **layout: object) -> DataFrame:
+    """:func:`write_extract`, and return the rows as read back."""
+    write_extract(df, path, **layout)
+    return read_extract(df.sparkSession, path, df.schema)
+
+
+def store_extracts(extracts: Mapping[str, DataFrame], folder: str, **layout: object) -> dict[str, DataFrame]:
+    """:func:`store_extract` for several at once, each in the sub-folder of its name."""
+    writes = [partial(store_extract, rows, f"{folder}/{name}", **layout) for name, rows in extracts.items()]
+    return dict(zip(extracts, run_together(next(iter(extracts.values())).sparkSession, *writes)))
+
+
 def publish_extract(
     df: DataFrame,
     output_dir: str | None,
@@ -75,5 +89,4 @@ def publish_extract(
 ) -> DataFrame:
     """Write ``df`` as the next version of the extract ``name`` and return the rows as read back."""
     with Versions(df.sparkSession, output_dir, name).publish() as folder:
-        write_extract(df, f"{folder}/rows", order_by=order_by, split_by=split_by, expected=expected)
-    return read_extract(df.sparkSession, f"{folder}/rows", df.schema)
+        return store_extract(df, f"{folder}/rows", order_by=order_by, split_by=split_by, expected=expected)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 
@@ -11,27 +9,30 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._copy_file = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._new_path(path)).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a file or nothing, at this path."""
+        return self._files.isDirectory(self._new_path(self.path))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match ``pattern``, relative to it."""
         found = self._files.globStatus(self._new_path(self.path, pattern)) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def files(self, pattern: str) -> dict[str, int]:
-        """The names and sizes of the files in this folder that match ``pattern``."""
+    def files(self, pattern: str) -> list[str]:
+        """The names of the files in this folder that match ``pattern``."""
         found = self._files.globStatus(self._new_path(self.path, pattern)) or []
-        return {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+        return [status.getPath().getName() for status in found if status.isFile()]
 
-    def copy(self, new_names: Mapping[str, str], to: Folder) -> None:
-        """Copy some files to another folder, under new names."""
-        for name, new_name in new_names.items():
-            source, target = self._new_path(self.path, name), self._new_path(to.path, new_name)
-            self._copy_file(self._files, source, to._files, target, False, self._files.getConf())
+    def hand_over(self, name: str, target: str) -> None:
+        """Move a sub-folder to a path on the same file system where nothing is yet."""
+        source, new = self._new_path(self.path, name), self._new_path(target)
+        if self._files.exists(new) or not self._files.rename(source, new):
+            raise OSError(f"{source.toString()} could not be moved to {target}")
 
     def write(self, name: str, content: bytes) -> None:
         """Create a small file that must not exist yet."""

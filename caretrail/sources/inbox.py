@@ -3,95 +3,45 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from typing import TypeVar
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caretrail.operators.reshape import union_batches
+from caretrail.sources import unpack
 from caretrail.sources.folders import Folder
-from caretrail.sources.scratch import scratch_dir
 from caretrail.sources.versions import MARKER
 
-# Spark's readers skip files whose names begin like this.
-_HIDDEN = ("_", ".")
-_VISIBLE = "copy-"
-
-# A failed read names its file. The content is at fault only if a codec, not the file system, raised the cause.
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S* [^/]*(\S+)/(\S+)\. ")
-_RAISED_BY_CODEC = re.compile(r"Caused by: java\.io\..*\n\s+at org\.apache\.hadoop\.io\.compress\.")
-
-Result = TypeVar("Result")
-
 
 class Inbox:
     """The files of a folder, or the single file at ``path``; with ``names``, only those among them.
 
-    Spark skips empty files and hidden ones. Here an empty file is reported like any other, and a hidden
-    one is read from a scratch copy under a visible name. Only the marker ``_SUCCESS`` is not a delivery.
-    A compressed file that can't be unpacked to its end is an error, or with ``skip_damaged`` is listed in ``damaged``.
+    Spark skips empty files and hidden ones. Here both count like any other, and only the marker ``_SUCCESS`` is not
+    a delivery. Files in sub-folders such as ``extract=a`` are named by their relative path. A CSV file or archive
+    that can't be read to its end is an error, or with ``skip_damaged`` is reported for quarantine.
     """
 
     def __init__(self, spark: SparkSession, path: str, names: Sequence[str] | None = None, skip_damaged: bool = False):
-        self.spark, self.path, self.skip_damaged = spark, path, skip_damaged
-        self.damaged: list[str] = []
+        self.spark, self.skip_damaged = spark, skip_damaged
+        place = Folder(spark, path)
+        self.path = place.path
+        self.folder = place.path if place.exists() else place.path.rsplit("/", 1)[0]
         if names is None:
-            visible = spark.read.format("binaryFile").load(path).inputFiles()
-            names = [*(unquote(uri.rsplit("/", 1)[1]) for uri in visible), *Folder(spark, path).files("[_.]*")]
+            visible = map(unquote, spark.read.format("binaryFile").load(path).inputFiles())
+            start = len(_without_host(self.folder)) + 1
+            names = [*(_without_host(uri)[start:] for uri in visible), *place.files("[_.]*")]
         self.names = sorted(set(names) - {MARKER})
 
     def listing(self) -> DataFrame:
         """One row per file with its ``file_name``. No file is opened."""
         return self.spark.createDataFrame(pa.table({"file_name": pa.array(self.names, pa.string())}))
 
-    def bodies(self) -> DataFrame:
-        """One row per file with its ``file_name`` and its bytes as ``body``."""
-        read = self._read(self.spark.read.format("binaryFile").load, body="content")
-        empty = self.listing().join(read.select("file_name"), "file_name", "anti")
-        return read.unionByName(empty.withColumn("body", F.lit(b"")))
-
-    def lines(self) -> DataFrame:
-        """Every ``line`` with its ``file_name`` and the ``block`` of the file that holds it, in order within a block.
-
-        Many tasks share a large file, and a file that is named as compressed, such as ``.gz``, is unpacked.
-        """
-        load = self.spark.read.option("lineSep", "\n").text
-        return self._read(load, block="_metadata.file_block_start", line="value")
-
-    def read_through(self, consume: Callable[[DataFrame], Result]) -> Result:
-        """The result of ``consume``, which reads all :meth:`lines`. It starts anew after a damaged file is found."""
-        while True:
-            try:
-                return consume(self.lines())
-            except Py4JJavaError as error:
-                name = self._damaged_file(str(error))
-                if not self.skip_damaged or name not in self._intact():
-                    raise
-                self.damaged.append(name)
-
-    def _intact(self) -> list[str]:
-        return [name for name in self.names if name not in self.damaged]
-
-    def _damaged_file(self, trace: str) -> str | None:
-        failed = _FAILED_FILE.search(trace)
-        if not failed or not _RAISED_BY_CODEC.search(trace):
-            return None
-        folder, name = map(unquote, failed.groups())
-        return name.removeprefix(_VISIBLE) if re.search(r"/inbox-[0-9a-f]{32}$", folder) else name
+    def visit(self, read: unpack.Reader, columns: str) -> DataFrame:
+        """The rows that ``read`` gives for each open file, with its ``file_name``. Tasks share the files."""
+        n_tasks = min(len(self.names), self.spark.sparkContext.defaultParallelism)
+        return unpack.each_file(self.listing().repartition(max(n_tasks, 1)), self.folder, read, columns)
 
-    def _read(self, load: Callable[[str], DataFrame], **columns: str) -> DataFrame:
-        """The filter on names applies to Spark's listing, so files that aren't wanted are not opened."""
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        chosen = [F.col(column).alias(alias) for alias, column in columns.items()]
-        parts = [load(self.path).where(name.isin(self._intact())).select(name.alias("file_name"), *chosen)]
 
-        hidden = {name: _VISIBLE + name for name in self._intact() if name.startswith(_HIDDEN)}
-        if hidden:
-            copies = Folder(self.spark, scratch_dir(self.spark, "inbox"))
-            Folder(self.spark, self.path).copy(hidden, copies)
-            parts.append(load(copies.path).select(F.substr(name, F.lit(len(_VISIBLE) + 1)).alias("file_name"), *chosen))
-        return union_batches(*parts)
+def _without_host(path: str) -> str:
+    return re.sub(r"\A[^/]*(//[^/]*)?", "", path)

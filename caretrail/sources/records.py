@@ -1,81 +1,66 @@
 """The numbered records of CSV files that each have a header of their own.
 
-Spark's CSV reader applies one header to all files and cannot say which record of a file was bad, so
-records and cells are split here with Spark's string functions.
+Spark's CSV reader applies one schema to all its files. So the headers are looked at first, the files are grouped by
+their number of columns, and each group is scanned as that many text cells with a column for corrupt records. Each
+record then finds its columns through the layout of its own file. Records are not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import or_blank, present
 from caretrail.functions.text import trim_white_space, without_suffix
 from caretrail.operators.joins import join_lookup
-from caretrail.operators.reshape import union_batches, with_column_once
+from caretrail.operators.reshape import union_batches
+from caretrail.sources import unpack
 from caretrail.sources.inbox import Inbox
-from caretrail.sources.record_bounds import BLANK_LINES, QUOTED, split_records
-from caretrail.sources.scratch import materialize
+from caretrail.sources.scratch import materialize, scratch_dir
+from caretrail.sources.tables import read_parquet
 
 # The name by which an unnamed first column is read.
 INDEX = "_index"
 
-# A cell is optional quoted text, which may hold commas, line breaks and doubled quotes, then plain text.
-_CELL = rf"(?:{QUOTED})?+[^,\n]*+"
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_CELL}(?:,{_CELL})*+)(?:\n|\z)"
+# Reading one character per byte keeps bytes that aren't UTF-8, which the reader would silently replace.
+_BYTES = "ISO-8859-1"
+_BLANK = "\\A(\xef\xbb\xbf)?\r?\\z"
+_SCANNED = "source string, block bigint, place bigint, cells array<string>, corrupt string, is_text boolean"
 
 
-def file_records(inbox: Inbox, names: Sequence[str]) -> DataFrame:
-    """Split CSV files of any size into ``file_name``, ``record_no``, the raw ``record`` and its ``cells``.
+def file_records(inbox: Inbox, names: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Split CSV files into ``file_name``, ``record_no``, the ``record`` as text and its ``cells``.
 
     The columns ``names`` can then be read with :func:`cell`. Blank lines aren't records. A malformed record
     has a ``reason``. A file without records gives one row with a null ``record_no``, which has a reason if the
     file is empty or was skipped as damaged.
+
+    With ``multi_line``, quoted cells may hold line breaks, and each file is read by one task. Without it, every line
+    is a record: many tasks share a large file, and a stray quote spoils no more than its own line.
     """
-    records, is_first = inbox.read_through(split_records), F.col("record_no") < 0
-    header, has_records = F.min(F.when(is_first, F.col("record"))).alias("header"), F.max(~is_first).alias("filled")
-    headers = records.where(F.col("record_no") <= 0).groupBy("file_name").agg(header, has_records)
-    layouts = materialize(headers.select("file_name", "filled", _layout(F.col("header"), names).alias("layout")))
+    return _records(inbox, unpack.csv_file, names, multi_line).drop("member_name")
+
 
-    reason = F.when(F.col("unclosed"), "unclosed quote").when(~F.is_valid_utf8("record"), "not UTF-8")
-    checked = records.where(~is_first | F.col("unclosed"))
-    checked = checked.withColumns({"reason": reason, "record": F.make_valid_utf8("record")}).drop("unclosed")
-    files = inbox.listing().join(layouts, "file_name", "left")
-    failure = F.when(F.col("file_name").isin(inbox.damaged), "damaged file").when(F.isnull("layout"), "empty file")
-    files = files.where(~F.col("filled").eqNullSafe(True)).select("file_name", failure.alias("reason"))
-    return union_batches(_with_cells(join_lookup(checked, layouts.drop("filled"), "file_name", "inner")), files)
+def zipped_records(inbox: Inbox, names: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Like :func:`file_records` for the CSV members of zip archives, of any size, with their ``member_name``."""
+    return _records(inbox, unpack.csv_members, names, multi_line)
 
 
 def usable_files(inbox: Inbox) -> list[str]:
     """The names of the files that :func:`file_records` would find neither empty nor damaged."""
-
-    def filled(lines: DataFrame) -> list[str]:
-        names = lines.where(~F.col("line").isin(*BLANK_LINES)).select("file_name").distinct()
-        return [row.file_name for row in names.collect()]
-
-    return inbox.read_through(filled) if inbox.names else []
-
-
-def text_records(texts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Like :func:`file_records`, for whole texts in ``body`` that have been unpacked from archives.
-
-    Other columns, among them an earlier ``reason``, are passed through. A text without records gives one row
-    with a null ``record_no``.
-    """
-    lines = F.regexp_extract_all("body", F.lit(_RECORD), 1)
-    for blank in BLANK_LINES:
-        lines = F.array_remove(lines, blank)
-    split = texts.withColumn("lines", lines).withColumn("layout", _layout(F.get("lines", 0), names)).drop("body")
-    numbered = F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("record_no", "record")
-    return _with_cells(split.select(*split.drop("lines").columns, numbered))
+    if not inbox.names:
+        return []
+    texts = _texts(inbox, unpack.csv_file, scratch_dir(inbox.spark, "unpacked"))
+    return [row.file_name for row in texts.where(present("source")).select("file_name").collect()]
 
 
 def layout(header: Column, names: Sequence[str]) -> Column:
-    """A file's ``layout``: its width, and the position of each of ``names`` and of ``INDEX``, or -1."""
+    """A file's ``layout``: the position of each of ``names`` and of ``INDEX``, or -1."""
     positions = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in names]
-    index = F.when(F.get(header, 0) == "", 0).otherwise(-1)
-    return F.struct(F.size(header).alias("_width"), index.alias(INDEX), *positions)
+    return F.struct(F.when(F.get(header, 0) == "", 0).otherwise(-1).alias(INDEX), *positions)
 
 
 def has_column(name: str) -> Column:
@@ -88,24 +73,80 @@ def cell(name: str) -> Column:
     return F.nullif(F.get("cells", f"layout.{name}"), F.lit(""))
 
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    reason = F.coalesce("reason", F.when(F.size("cells") != F.col("layout._width"), "wrong cell count"))
-    split = with_column_once(records, "cells", _cells(F.col("record")))
-    return split.withColumns({"record_no": F.col("record_no").cast("bigint"), "reason": reason})
-
-
-def _layout(header_record: Column, names: Sequence[str]) -> Column:
-    """The outer ``transform`` only gives the trimmed header a name, so that it is split once."""
-    header = F.transform(_cells(header_record), trim_white_space)
-    return F.transform(F.array(header), lambda trimmed: layout(trimmed, names))[0]
-
-
-def _cells(record: Column) -> Column:
-    line = without_suffix(record, "\r")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
-
-
-def _unquoted(text: Column) -> Column:
-    inner = F.regexp_replace(text, r'(?s)\A"(.*)"', "$1")
-    return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
+def _texts(inbox: Inbox, look: Callable[..., Iterator[dict]], copies_dir: str) -> DataFrame:
+    return inbox.visit(partial(look, copies_dir=copies_dir, skip_damaged=inbox.skip_damaged), unpack.CSV_TEXT)
+
+
+def _records(inbox: Inbox, look: Callable[..., Iterator[dict]], names: Sequence[str], multi_line: bool) -> DataFrame:
+    """The scan is stored, so that counting and numbering see the same records even if an executor is lost."""
+    spark, copies_dir = inbox.spark, scratch_dir(inbox.spark, "unpacked")
+    texts = _texts(inbox, look, copies_dir).withColumn("header", F.transform("header", trim_white_space))
+    texts = materialize(texts.withColumn("layout", layout(F.col("header"), names)))
+    alike = texts.where(present("source")).groupBy("is_copy", F.size("header"), "line_end")
+    scans = [
+        _scan(spark, copies_dir if is_copy else inbox.path, sources, width, line_end, multi_line)
+        for is_copy, width, line_end, sources in alike.agg(F.collect_list("source")).collect()
+    ]
+    scanned = materialize(union_batches(read_parquet(spark, _SCANNED), *scans))
+
+    in_text = Window.partitionBy("source")
+    blocks = scanned.groupBy("source", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    shift = F.sum("n").over(in_text.orderBy("block")) - F.col("n") - F.col("first") - 1
+    blocks = blocks.select("source", "block", shift.alias("shift"), (F.sum("n").over(in_text) - 1).alias("n_records"))
+    blocks = materialize(texts.drop("header").join(blocks, "source", "left"))
+
+    origin, record_no = ["file_name", "member_name"], F.col("place") + F.col("shift")
+    runs_on = (record_no == F.col("n_records") - 1) & F.element_at("cells", -1).contains("\n")
+    reason = (
+        F.when(~F.col("is_text"), "not UTF-8")
+        .when(present("corrupt"), "wrong cell count")
+        .when(runs_on & ~F.col("may_end_quoted"), "unclosed quote")
+    )
+    record = F.make_valid_utf8(F.coalesce("corrupt", F.array_join(F.transform("cells", _quoted), ",")))
+    records = join_lookup(scanned, blocks, ["source", "block"], "inner").where(record_no >= 0)
+    described = [record_no.alias("record_no"), "layout", "cells", record.alias("record"), reason.alias("reason")]
+    without_records = blocks.where(F.zeroifnull("n_records") == 0).select(*origin, "reason")
+    return union_batches(records.select(*origin, *described), without_records)
+
+
+def _scan(
+    spark: SparkSession, path: str, sources: list[str], width: int, line_end: str | None, multi_line: bool
+) -> DataFrame:
+    """The header and the records of some files. The filter applies to Spark's listing, so no other file is opened.
+
+    Naming the files' ``line_end`` keeps the reader from altering those inside quotes. Files that mix both kinds are
+    split at line feeds, and a carriage return is taken off each last cell.
+    """
+    columns = [f"cell_{number}" for number in range(width)]
+    rows = spark.read.csv(
+        path,
+        schema=", ".join(f"{name} string" for name in [*columns, "corrupt"]),
+        columnNameOfCorruptRecord="corrupt",
+        encoding=_BYTES,
+        escape='"',
+        lineSep=line_end or "\n",
+        multiLine=multi_line,
+        maxColumns=max(width, 1 << 16),
+    )
+    encoded_name = F.substring_index("_metadata.file_path", "/", -1 - sources[0].count("/"))
+    source = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    is_blank = F.coalesce("corrupt", *(columns if width == 1 else [])).rlike(_BLANK).eqNullSafe(True)
+    rows = rows.where(source.isin(sources)).select(
+        source.alias("source"),
+        F.col("_metadata.file_block_start").alias("block"),
+        is_blank.alias("is_blank"),
+        *[F.encode(name, _BYTES).cast("string").alias(name) for name in [*columns, "corrupt"]],
+    )
+    return rows.where(~F.col("is_blank")).select(
+        "source",
+        "block",
+        F.monotonically_increasing_id().alias("place"),
+        F.array(*columns[:-1], columns[-1] if line_end else without_suffix(columns[-1], "\r")).alias("cells"),
+        without_suffix("corrupt", "\r").alias("corrupt"),
+        F.is_valid_utf8(F.concat_ws(",", *columns)).alias("is_text"),
+    )
+
+
+def _quoted(text: Column) -> Column:
+    doubled = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]'), doubled).otherwise(or_blank(text))

@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables, and of the extract that jobs can restart from."""
+"""The declared schemas of the input tables, and of the outputs that jobs can restart from."""
 
 from __future__ import annotations
 
@@ -89,6 +89,19 @@ SESSION_EXTRACT = _schema(
     persona=_TEXT,
 )
 
+HISTORY_ROSTER = StructType([*VISITORS, *_schema(page_views=_LONG, n_slices=_LONG)])
+
+_ENTRY = _schema(
+    url_category_id=_LONG,
+    category_url=_TEXT,
+    site_category=_TEXT,
+    site_sub_category=_TEXT,
+    disease_category=_TEXT,
+    disease=_TEXT,
+    pharma_firm=_TEXT,
+)
+HISTORY_PAGE_VIEWS = StructType([*_schema(slice=_TEXT), *WEB_EVENTS, *_ENTRY])
+
 TABLES = {
     "web_events": WEB_EVENTS,
     "visitors": VISITORS,

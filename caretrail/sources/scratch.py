@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -15,7 +16,7 @@ from caretrail.sources.tables import store_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that scratch_dir has made for the innermost running function that keeps only its result.
+# The folders that scratch_dir has made for the innermost running function or block that will release them.
 _made: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
@@ -60,6 +61,19 @@ def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFr
     return tidy
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that it made, so that a long-running job doesn't pile them up."""
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in made:
+            Folder(spark, path).remove_temporary()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into a scratch table and continue from there.
 

@@ -1,33 +1,60 @@
-"""The two container formats that Spark cannot open: zip archives and .xlsx workbooks.
+"""What Spark cannot do with a delivered file: look at just its header, open a zip archive or read a workbook.
 
-These helpers only take one file apart. Splitting CSV, matching headers, typing and validation are left
-to Spark. The module is sent along with the tasks, so executors need nothing installed.
+These helpers stream through one file at a time, so a task's memory doesn't depend on its size. Parsing records, typing
+and validation are left to Spark. The module is sent along with the tasks, so executors need nothing installed.
 """
 
 from __future__ import annotations
 
+import bz2
+import codecs
+import csv
+import gzip
 import io
 import lzma
 import posixpath
+import shutil
 import struct
 import sys
+import uuid
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import chain, islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from caretrail.sources.task_files import TaskFolder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCH_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 1 << 20
+ROWS_PER_BATCH = 2000
+
+# So many records at the start of a CSV text show how it ends its lines.
+LEADING_RECORDS = 1000
+
+# Where Spark finds a CSV text, whether that is a scratch copy, how the text begins and ends, or why there is none.
+CSV_TEXT = """member_name string, source string, is_copy boolean, header array<string>, line_end string,
+    may_end_quoted boolean, reason string"""
+SHEET_ROW = "sheet_row int, header array<string>, cells array<string>, reason string"
 
-# What the zip, compression and XML readers raise on a damaged or encrypted file.
+# Spark's readers skip files whose names begin like this, and unpack those with these endings.
+_HIDDEN = ("_", ".")
+_CODECS = {".gz": gzip.open, ".bz2": bz2.open}
+
+# What the zip, compression, CSV and XML readers raise on a damaged or encrypted file.
 _DAMAGED = (
     zipfile.BadZipFile,
+    csv.Error,
     lzma.LZMAError,
     struct.error,
     zlib.error,
@@ -39,76 +66,172 @@ _DAMAGED = (
     ValueError,
 )
 
-
-def unzip(files: DataFrame, suffix: str) -> DataFrame:
-    """One row per UTF-8 member whose name ends in ``suffix``: ``file_name``, ``member_name`` and ``body``."""
-
-    def members(archive: zipfile.ZipFile) -> Iterator[dict]:
-        for name in dict.fromkeys(archive.namelist()):
-            with archive.open(name) as member:
-                if name.endswith(suffix):
-                    yield {"member_name": name, "body": member.read().decode("utf-8")}
-                # Other members aren't kept, but reading them to the end verifies their checksums.
-                while member.read(BATCH_BYTES):
-                    pass
-
-    return _unpack(files, members, member_name=pa.string(), body=pa.string())
-
-
-def sheet_rows(files: DataFrame, header_row: int) -> DataFrame:
-    """One row per row of each workbook's first tab: ``file_name``, ``sheet_row``, its ``cells`` and the ``header``."""
-
-    def rows(workbook: zipfile.ZipFile) -> Iterator[dict]:
-        sheet = _first_sheet(workbook)
-        for number, cells in sheet.items():
-            yield {"sheet_row": number, "header": sheet.get(header_row, []), "cells": cells}
-
-    return _unpack(files, rows, sheet_row=pa.int32(), header=pa.list_(pa.string()), cells=pa.list_(pa.string()))
-
-
-def _unpack(files: DataFrame, read: Callable[[zipfile.ZipFile], Iterator[dict]], **columns: pa.DataType) -> DataFrame:
-    """Apply ``read`` to each file. One that cannot be read in full gives a single row that holds the ``error``."""
-    schema = pa.schema({"file_name": pa.string(), **columns, "error": pa.string()})
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, size = [], 0
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"], strict=True):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(body.as_py())) as archive:
-                        rows += [{"file_name": name, **row} for row in read(archive)]
-                        size += sum(member.file_size for member in archive.infolist())
-                except _DAMAGED as error:
-                    rows.append({"file_name": name, "error": f"unreadable file: {error}"})
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return files.select("file_name", "body").mapInArrow(unpack, from_arrow_schema(schema))
-
-
-def _first_sheet(workbook: zipfile.ZipFile) -> dict[int, list[str | None]]:
-    """The cells of the first sheet in tab order, as text, by row number."""
-
-    def part(name: str) -> ElementTree.Element:
-        return ElementTree.fromstring(workbook.read(posixpath.normpath(posixpath.join("xl", name)).lstrip("/")))
-
-    links = {link.attrib["Id"]: link.attrib for link in part("_rels/workbook.xml.rels")}
-    tables = [part(link["Target"]) for link in links.values() if link["Type"].endswith("/sharedStrings")]
-    shared = [_rich_text(item) for table in tables for item in table.findall("{*}si")]
-    tab = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
+Reader = Callable[[str, BinaryIO], Iterator[dict]]
+
+
+class StorageError(Exception):
+    """The file system failed. That says nothing about the file, so the task is retried and nothing is quarantined."""
+
+
+def each_file(names: DataFrame, folder: str, read: Reader, columns: str) -> DataFrame:
+    """Open each ``file_name`` in ``folder``, and gather the rows that ``read`` gives in batches of bounded size."""
+    schema = StructType.fromDDL(f"file_name string, {columns}")
+    fields = to_arrow_schema(schema)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        files = TaskFolder(folder)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with files.open(name) as opened:
+                yield from ({"file_name": name, **row} for row in read(name, io.BufferedReader(_Stored(opened))))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = rows_of(batches)
+        while chunk := list(islice(rows, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, fields)
+
+    return names.mapInArrow(in_batches, schema)
+
+
+def csv_file(name: str, stream: BinaryIO, copies_dir: str, skip_damaged: bool) -> Iterator[dict]:
+    """The ``CSV_TEXT`` of a plain or compressed file. A hidden one is copied to a name that Spark sees."""
+    suffix, source = posixpath.splitext(name)[1], name
+    if name.startswith(_HIDDEN):
+        source = uuid.uuid4().hex + (suffix if suffix in _CODECS else "")
+        with TaskFolder(copies_dir).create(source) as copy:
+            shutil.copyfileobj(stream, copy, CHUNK_BYTES)
+        stream.seek(0)
+    try:
+        text = _CODECS[suffix](stream) if suffix in _CODECS else stream
+        found = _beginning(text)
+        if text is stream or skip_damaged:
+            text.seek(max(0, stream.seek(0, io.SEEK_END) - io.DEFAULT_BUFFER_SIZE) if text is stream else 0)
+            found |= _ending(text)
+    except _DAMAGED as error:
+        if not skip_damaged:
+            raise OSError(f"{name} is damaged") from error
+        yield {"reason": "damaged file"}
+    else:
+        yield {"source": source, "is_copy": source != name, **found} if found["header"] else {"reason": "empty file"}
+
+
+def csv_members(name: str, stream: BinaryIO, copies_dir: str, skip_damaged: bool) -> Iterator[dict]:
+    """The ``CSV_TEXT`` of each ``.csv`` member of a zip archive, which is inflated into a file that Spark can read.
+
+    Nothing is given until all members have matched their checksums and all texts have proved to be UTF-8.
+    """
+    copies, members = TaskFolder(copies_dir), []
+    try:
+        with zipfile.ZipFile(stream) as archive:
+            for member in dict.fromkeys(archive.namelist()):
+                with archive.open(member) as text:
+                    if member.endswith(".csv"):
+                        members.append({"member_name": member, **_inflate(text, copies)})
+                    else:
+                        _ending(text)
+    except _DAMAGED as error:
+        if not skip_damaged:
+            raise OSError(f"{name} is damaged") from error
+        members = [{"reason": f"unreadable file: {error}"}]
+    yield from members
+
+
+def sheet_rows(name: str, stream: BinaryIO, header_row: int) -> Iterator[dict]:
+    """A ``SHEET_ROW`` for each row of a workbook's first tab. It is read twice, so that a damaged one gives none."""
+    try:
+        workbook = zipfile.ZipFile(stream)
+        headers = deque((cells for number, cells in _first_sheet(workbook) if number == header_row), maxlen=1)
+    except _DAMAGED as error:
+        yield {"reason": f"unreadable file: {error}"}
+        return
+    for number, cells in _first_sheet(workbook):
+        yield {"sheet_row": number, "header": headers[0] if headers else [], "cells": cells}
+
+
+class _Stored(io.RawIOBase):
+    """An open file whose failures can't be mistaken for damaged content."""
+
+    def __init__(self, opened: pa.NativeFile):
+        self._opened = opened
+        self.seek, self.tell, self.readable, self.seekable = opened.seek, opened.tell, opened.readable, opened.seekable
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._opened.readinto(buffer)
+        except OSError as error:
+            raise StorageError(error) from error
+
+
+def _inflate(member: BinaryIO, copies: TaskFolder) -> dict:
+    found, decoder = _beginning(member), codecs.getincrementaldecoder("utf-8")()
+    if not found["header"]:
+        return {}
+    member.seek(0)
+    with copies.create(source := uuid.uuid4().hex) as copy:
+        found |= _ending(member, decoder.decode, copy.write)
+    decoder.decode(b"", final=True)
+    return {"source": source, "is_copy": True, **found}
+
+
+def _beginning(text: BinaryIO) -> dict:
+    """The cells of the first record, if there is one, and the line end of the leading records, if they agree."""
+    line, line_ends = b"", set()
+
+    def lines() -> Iterator[str]:
+        nonlocal line
+        while line := text.readline(CHUNK_BYTES):
+            yield line.decode("utf-8-sig", "replace")
+
+    records = filter(None, csv.reader(lines()))
+    header = next(records, None)
+    with suppress(csv.Error):
+        for _ in chain([header], islice(records, LEADING_RECORDS)):
+            if line.endswith(b"\n"):
+                line_ends.add("\r\n" if line.endswith(b"\r\n") else "\n")
+    return {"header": header, "line_end": line_ends.pop() if len(line_ends) == 1 else None}
+
+
+def _ending(text: BinaryIO, *consumers: Callable[[bytes], object]) -> dict:
+    """Read to the end, passing each chunk to the ``consumers``, and tell whether the last cell can be a quoted one."""
+    last = b""
+    while chunk := text.read(CHUNK_BYTES):
+        for consume in consumers:
+            consume(chunk)
+        last = chunk.rstrip()[-1:] or last
+    return {"may_end_quoted": last in b'"'}
+
+
+def _first_sheet(workbook: zipfile.ZipFile) -> Iterator[tuple[int, list[str | None]]]:
+    """The number and the cells, as text, of each row of the first sheet in tab order. Only shared strings are held."""
+
+    def elements(part: str, tag: str) -> Iterator[ElementTree.Element]:
+        with workbook.open(posixpath.normpath(posixpath.join("xl", part)).lstrip("/")) as xml:
+            yield from _elements(xml, tag)
+
+    links = {link.attrib["Id"]: link.attrib for link in elements("_rels/workbook.xml.rels", "Relationship")}
+    tables = [link["Target"] for link in links.values() if link["Type"].endswith("/sharedStrings")]
+    shared = [_rich_text(item) for table in tables for item in elements(table, "si")]
+    tab, *_ = elements("workbook.xml", "sheet")
     [link_id] = [value for name, value in tab.attrib.items() if name.endswith("}id")]
 
-    sheet, number = {}, 0
-    for row in part(links[link_id]["Target"]).findall("{*}sheetData/{*}row"):
+    number = 0
+    for row in elements(links[link_id]["Target"], "row"):
         number = int(row.get("r", number + 1))
         cells, column = {}, 0
         for cell in row.findall("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             cells[column] = _cell_text(cell, shared)
-        sheet[number] = [cells.get(column) for column in range(1, max(cells, default=0) + 1)]
-    return sheet
+        yield number, [cells.get(column) for column in range(1, max(cells, default=0) + 1)]
+
+
+def _elements(xml: BinaryIO, tag: str) -> Iterator[ElementTree.Element]:
+    """Each whole element with this tag in any namespace. It is then cut from its parent, so the tree never grows."""
+    parents = []
+    for event, element in ElementTree.iterparse(xml, ("start", "end")):
+        if event == "start":
+            parents.append(element)
+        elif parents.pop().tag.rpartition("}")[2] == tag:
+            yield element
+            parents[-1].remove(element)
 
 
 def _column_number(address: str) -> int:

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caretrail.functions.columns import present, sums
 from caretrail.operators import roster, traffic
-from caretrail.operators.catalog import VIEW_COLUMNS, SiteCatalog
+from caretrail.operators.catalog import SiteCatalog
 from caretrail.operators.reshape import union_batches
-from caretrail.sources.keyed import KeyedTable
+from caretrail.sources.partitioned import PartitionedTable, by_month
+from caretrail.sources.scratch import materialize, short_lived_scratch
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
+from caretrail.streaming.firsts import first_row_changes
 
-VISITS = "dg_id string, session_id string, entry_id bigint, event_id bigint, dt date, authorized int"
+VISIT = ["dg_id", "session_id", "entry_id"]
 SITE_DAYS = """url_category_id bigint, dt date, authorized_visits bigint, identified_visits bigint,
     unk_sessions bigint, total_visits bigint, pct_authorized double"""
 SITE_DAY = ["url_category_id", "dt"]
@@ -22,7 +24,7 @@ COUNTS = ["authorized_visits", "identified_visits", "unk_sessions"]
 
 
 class AuthorizedShareStream:
-    """Keeps each visit's first page view and each site-day's counts.
+    """Holds each visit's first page view in Spark's state store, and each site-day's counts in a table.
 
     Both feeds run in one query, so they share a checkpoint and never write at the same time. A late page
     view can move a visit to another day, and anonymous figures that come before any visit wait in the
@@ -33,27 +35,39 @@ class AuthorizedShareStream:
         self.visitors = visitors
         self.catalog = catalog
         self.versions = Versions(visitors.sparkSession, output_dir, "authorized_share_stream")
-        self._visits = KeyedTable(self.versions, "visits", VISITS, ["dg_id", "session_id", "entry_id"])
-        self._site_days = KeyedTable(self.versions, "site_days", SITE_DAYS, SITE_DAY)
+        self._site_days = PartitionedTable(self.versions, "site_days", SITE_DAYS, SITE_DAY, by_month("dt"))
 
-    def start(self, events: DataFrame, unknown: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, events: DataFrame, unknown: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
         """Start or resume the query."""
-        feeds = union_batches(events.select(VIEW_COLUMNS), unknown.select("traffic_date", "site_domain", "sessions"))
-        return [publish_batches(feeds, self.versions, self._update, every)]
+        views = self.catalog.match_pharma(events.where(present("event_ts", "dg_id")))
+        dated = views.select(*VISIT, "event_id", F.to_date("event_ts").alias("dt"))
+        moves = first_row_changes(dated, VISIT, "event_id")
+        feeds = union_batches(moves, unknown.select("traffic_date", "site_domain", "sessions"))
+        return [publish_batches(feeds, self.versions, self._update, every, state_partitions)]
 
     def read(self) -> DataFrame:
         """The current figures of the site-days that have an identified visit."""
         return self._site_days.read().where(F.col("identified_visits") > 0)
 
     def _update(self, batch: DataFrame, folder: str) -> None:
-        visits = traffic.pharma_visits(roster.clean_events(batch, self.visitors), self.visitors, self.catalog)
-        moved = self._visits.keep_first(visits, "event_id", folder)
-        identified = traffic.count_visits(moved, self.catalog, "dt", weight=F.col("weight"))
+        """The batch is reduced and stored first, so that its state is updated once and no visitor is a hot key."""
+        alike = batch.groupBy("dg_id", "entry_id", "dt", "traffic_date", "site_domain")
+        with short_lived_scratch(batch.sparkSession):
+            totals = materialize(alike.agg(*sums("weight", "sessions")))
+            counts = union_batches(self._identified(totals), self._anonymous(totals))
+            self._site_days.merge(counts.select(*SITE_DAY, *COUNTS), _add_up, folder)
 
+    def _identified(self, totals: DataFrame) -> DataFrame:
+        moves = roster.drop_bot_events(totals.where(present("entry_id")), self.visitors)
+        listed = roster.visitor_events(moves, self.visitors)
+        return traffic.count_visits(listed, self.catalog, "dt", weight=F.col("weight"))
+
+    def _anonymous(self, totals: DataFrame) -> DataFrame:
         sites = self.catalog.per_listing(self.catalog.pharma_routes.select("entry_id").distinct())
-        unknown = traffic.unknown_sessions_daily(batch.where(present("site_domain")), self.catalog.hcp_brands)
-        anonymous = unknown.join(sites.select("url_category_id", "root"), "root")
-        self._site_days.merge(union_batches(identified, anonymous).select(*SITE_DAY, *COUNTS), _add_up, folder)
+        unknown = traffic.unknown_sessions_daily(totals.where(present("site_domain")), self.catalog.hcp_brands)
+        return unknown.join(sites.select("url_category_id", "root"), "root")
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caretrail.session import setting
 from caretrail.sources.schemas import TABLES
 from caretrail.sources.versions import Versions
 
@@ -27,12 +28,16 @@ def publish_batches(
     versions: Versions,
     write: Callable[[DataFrame, str], None],
     every: str | None = None,
+    state_partitions: int | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Have ``write`` put each batch into a version of its own, exactly once.
 
     After a restart Spark offers the last batch again. If its version is complete the rows are discarded,
     though still computed, because Spark commits a stream's state only when its batch has been read.
+
+    The first start fixes the number of ``state_partitions``. Each is committed after every batch, so the
+    default is one per core and not the much larger number that suits batch shuffles.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -43,13 +48,15 @@ def publish_batches(
         with versions.publish(label) as folder:
             write(batch, folder)
 
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{versions.path}/checkpoint")
-        .trigger(**trigger(every))
-        .start()
-    )
+    spark = stream.sparkSession
+    with setting(spark, "spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(publish)
+            .option("checkpointLocation", f"{versions.path}/checkpoint")
+            .trigger(**trigger(every))
+            .start()
+        )
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caretrail.functions.columns import present
 from caretrail.functions.labels import is_bot
 from caretrail.operators import engagement, roster
-from caretrail.session import setting
-from caretrail.sources.keyed import KeyedTable
+from caretrail.sources.partitioned import PartitionedTable, by_hash
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
 
@@ -27,21 +26,15 @@ class VisitFrequencyStream:
     def __init__(self, visitors: DataFrame, output_dir: str):
         self.visitors = visitors
         self.versions = Versions(visitors.sparkSession, output_dir, "visit_frequency_stream")
-        self._activity = KeyedTable(self.versions, "activity", ACTIVITY, ["dg_id"])
+        self._activity = PartitionedTable(self.versions, "activity", ACTIVITY, ["dg_id"], by_hash("dg_id"))
 
     def start(
         self, events: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> list[StreamingQuery]:
-        """Start or resume the query.
-
-        The first start fixes the number of ``state_partitions``. Each is committed after every batch, so the
-        default is one per core and not the much larger number that suits batch shuffles.
-        """
-        spark = events.sparkSession
+        """Start or resume the query."""
         timed = events.where(present("event_ts"))
         dates = timed.groupBy("dg_id").agg(F.collect_set(F.to_date("event_ts")).alias("dates"))
-        with setting(spark, "spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism):
-            return [publish_batches(dates, self.versions, self._update, every, output_mode="update")]
+        return [publish_batches(dates, self.versions, self._update, every, state_partitions, output_mode="update")]
 
     def read(self) -> DataFrame:
         """The current visit frequency of the cohort's active members."""

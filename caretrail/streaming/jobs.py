@@ -38,11 +38,12 @@ def stream_visitor_personas(
     output_dir: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep every professional's persona current as page views arrive."""
     data = Dataset(spark, data_dir)
     stream = PersonaStream(data.visitors, data.catalog, output_dir)
-    await_all(stream.start(read_feed(spark, events_dir, "web_events", files_per_batch), every))
+    await_all(stream.start(read_feed(spark, events_dir, "web_events", files_per_batch), every, state_partitions))
     return stream.read()
 
 
@@ -69,10 +70,12 @@ def stream_authorized_share_daily(
     output_dir: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each pharma site's daily authenticated share current from the identified and the anonymous feed."""
     data = Dataset(spark, data_dir)
     stream = AuthorizedShareStream(data.visitors, data.catalog, output_dir)
     events = read_feed(spark, events_dir, "web_events", files_per_batch)
-    await_all(stream.start(events, read_feed(spark, unknown_dir, "unknown_traffic", files_per_batch), every))
+    unknown = read_feed(spark, unknown_dir, "unknown_traffic", files_per_batch)
+    await_all(stream.start(events, unknown, every, state_partitions))
     return stream.read()

@@ -7,46 +7,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caretrail.functions.columns import present, sums
+from caretrail.functions.labels import is_bot
 from caretrail.functions.simplex import persona_label
-from caretrail.operators import roster
-from caretrail.operators.catalog import VIEW_COLUMNS, SiteCatalog
+from caretrail.operators.catalog import SiteCatalog
+from caretrail.operators.joins import join_salted
 from caretrail.operators.personas import SHARE_COLUMNS, count_use_cases
-from caretrail.operators.sessions import session_starts
-from caretrail.sources.keyed import KeyedTable
+from caretrail.operators.sessions import with_use_case
+from caretrail.sources.partitioned import PartitionedTable, by_hash
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
+from caretrail.streaming.firsts import first_row_changes
 
-SESSIONS = "session_id string, event_id bigint, dg_id string, use_case string"
 PERSONAS = "dg_id string, total_sessions bigint, pharma bigint, publications bigint, social bigint, persona string"
 COUNTS = ["total_sessions", *SHARE_COLUMNS]
 
 
 class PersonaStream:
-    """Keeps each session's first page view and each visitor's session counts.
+    """Holds each session's first page view in Spark's state store, and each visitor's session counts in a table.
 
     A late page view can become the first of its session. The session is then taken back from the visitor
-    and use case that had it and given to the new ones, so a batch rewrites only the visitors it affects.
+    and use case that had it and given to the new ones, so no batch reads the sessions that it doesn't touch.
     """
 
     def __init__(self, visitors: DataFrame, catalog: SiteCatalog, output_dir: str):
         self.visitors = visitors
         self.catalog = catalog
         self.versions = Versions(visitors.sparkSession, output_dir, "persona_stream")
-        self._sessions = KeyedTable(self.versions, "sessions", SESSIONS, ["session_id"])
-        self._personas = KeyedTable(self.versions, "personas", PERSONAS, ["dg_id"])
+        self._personas = PartitionedTable(self.versions, "personas", PERSONAS, ["dg_id"], by_hash("dg_id"))
 
-    def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, events: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
         """Start or resume the query."""
-        return [publish_batches(events.select(VIEW_COLUMNS), self.versions, self._update, every)]
+        bots = self.visitors.where(is_bot()).select("dg_id")
+        views = join_salted(events.where(present("event_ts", "session_id")), bots, "dg_id", "anti", salt="event_id")
+        labelled = with_use_case(views, self.catalog).select("session_id", "event_id", "dg_id", "use_case")
+        starts = first_row_changes(labelled, ["session_id"], "event_id")
+        return [publish_batches(starts, self.versions, self._update, every, state_partitions)]
 
     def read(self) -> DataFrame:
         """The current session counts and persona of everyone who has one."""
         return self._personas.read().where(present("persona"))
 
-    def _update(self, batch: DataFrame, folder: str) -> None:
-        starts = session_starts(roster.clean_events(batch, self.visitors), self.catalog).drop("event_ts")
-        changes = count_use_cases(self._sessions.keep_first(starts, "event_id", folder), weight=F.col("weight"))
-        self._personas.merge(changes.select("dg_id", *COUNTS).join(self.visitors, "dg_id", "semi"), _add_up, folder)
+    def _update(self, starts: DataFrame, folder: str) -> None:
+        changes = count_use_cases(starts, weight=F.col("weight")).select("dg_id", *COUNTS)
+        self._personas.merge(changes.join(self.visitors, "dg_id", "semi"), _add_up, folder)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

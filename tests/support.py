@@ -38,6 +38,7 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
     """A small local session that keeps little history, since the tests run thousands of queries."""
     settings = {
         "spark.checkpoint.dir": str(checkpoint_dir),
+        "spark.sql.warehouse.dir": str(checkpoint_dir.with_name("warehouse")),
         "spark.driver.memory": "6g",
         # On tiny tables the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -136,14 +137,17 @@ def latest_part(spark: SparkSession, output_dir: Path, name: str, part: str = "r
 
 
 @contextmanager
-def stop_at(version: int, error: type[Exception] = InterruptedError, after: bool = False) -> Iterator[None]:
+def stop_at(
+    version: int, error: type[Exception] = InterruptedError, after: bool = False, output: str = ""
+) -> Iterator[None]:
     """Expect the block to be stopped when a version is fully written: before it is published, or just ``after``."""
     touch = Folder.touch
 
     def stopping_touch(folder: Folder, name: str) -> None:
-        if after or version_number(name) != version:
+        stops = version_number(name) == version and folder.path.endswith(output)
+        if after or not stops:
             touch(folder, name)
-        if version_number(name) == version:
+        if stops:
             raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped by the test"):

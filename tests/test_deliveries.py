@@ -6,63 +6,99 @@ import csv
 import gzip
 import io
 import random
+import tracemalloc
 import zipfile
 from datetime import datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from caretrail.sources import deliveries, schemas
+from caretrail.sources import deliveries, schemas, unpack
 from caretrail.sources.csv_tables import normalize_columns, read_csv_table
 from caretrail.sources.event_log import EventLog
 from caretrail.sources.inbox import Inbox
-from caretrail.sources.records import file_records, text_records
+from caretrail.sources.records import file_records, zipped_records
 from caretrail.sources.versions import Versions
 from tests.files import archive, deliver, workbook
-from tests.support import assert_rows, with_small_blocks
+from tests.support import assert_rows, physical_plan, recorded_actions, with_small_blocks
 
 CELL = st.text(alphabet='a ,"\n\r\\é', max_size=5)
 CSV_FILE = st.tuples(st.lists(st.lists(CELL, min_size=2, max_size=4), min_size=1, max_size=6), st.booleans())
 
 
-def files(spark, bodies):
-    rows = [(name, body.encode() if isinstance(body, str) else body) for name, body in bodies.items()]
-    return spark.createDataFrame(rows, "file_name string, body binary")
+def files(spark, folder, bodies):
+    return Inbox(spark, deliver(folder, bodies), skip_damaged=True)
 
 
-def texts(spark, bodies):
-    return files(spark, bodies).selectExpr("file_name", "string(body) body", "string(null) reason")
+def as_cells(row):
+    return [cell or None for cell in row]
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+def cells_of(records, *origin):
+    return records.selectExpr(*origin, "record_no", "if(reason is null, transform(cells, c -> nullif(c, '')), null)")
+
+
+def peak_bytes(rows):
+    tracemalloc.start()
+    try:
+        return sum(1 for _ in rows), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(CSV_FILE, min_size=20, max_size=30))
-def test_records_read_back_as_python_wrote_them(spark, tables):
+def test_records_read_back_as_python_wrote_them(spark, tmp_path_factory, tables):
     bodies, expected = {}, []
-    for number, (rows, quote_all) in enumerate(tables):
-        text = io.StringIO()
-        csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(rows)
-        bodies[str(number)] = text.getvalue()
-        expected += [(str(number), position, row) for position, row in enumerate(rows[1:])]
-    records = text_records(texts(spark, bodies), names=[]).where("record_no is not null")
-    assert_rows(records.select("file_name", "record_no", "cells"), expected)
+    for number, ((header, *rows), quote_all) in enumerate(tables):
+        text, name = io.StringIO(), f"{number}.csv"
+        csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows([header, *rows])
+        bodies[name] = text.getvalue()
+        expected += [(name, at, as_cells(row) if len(row) == len(header) else None) for at, row in enumerate(rows)]
+    records = zipped_records(files(spark, tmp_path_factory.mktemp("zip"), {"all.zip": archive(bodies)}), names=[])
+    assert_rows(cells_of(records.where("record_no is not null"), "member_name"), expected)
 
 
-def test_records_with_line_breaks_read_back_when_many_tasks_share_a_file(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_with_line_breaks_read_back(spark, tmp_path, line_end):
     draw, text = random.Random(1), io.StringIO()
-    rows = [["".join(draw.choices('a ,"\n\n\ré', k=draw.choice([0, 2, 5, 5, 90]))) for _ in "ab"] for _ in range(200)]
-    csv.writer(text).writerows(rows)
-    inbox = Inbox(with_small_blocks(spark, 100), deliver(tmp_path, {"f.csv": text.getvalue()}))
-    assert inbox.lines().select("block").distinct().count() > 50
-    assert_rows(file_records(inbox, []).select("record_no", "cells"), enumerate(rows[1:]))
+    rows = [["".join(draw.choices('a ,"\n\n\ré', k=draw.choice([0, 2, 5, 5, 90]))) for _ in "ab"] for _ in range(2000)]
+    csv.writer(text, lineterminator=line_end).writerows(rows)
+    records = file_records(files(spark, tmp_path, {"f.csv": text.getvalue()}), [])
+    assert_rows(cells_of(records), enumerate(map(as_cells, rows[1:])))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_file_may_end_its_lines_either_way_or_both(spark, tmp_path, multi_line):
+    ends = {"lf": ["\n"] * 4, "crlf": ["\r\n"] * 4, "lf first": ["\n", "\r\n"] * 2, "crlf first": ["\r\n", "\n"] * 2}
+    bodies = {name: 'a,b{}1,2{}3,"4"{}5,{}'.format(*own) for name, own in ends.items()}
+    records = cells_of(file_records(files(spark, tmp_path, bodies), [], multi_line), "file_name")
+    assert_rows(records, [(name, *row) for name in ends for row in enumerate([["1", "2"], ["3", "4"], ["5", None]])])
 
 
 def test_very_long_cells_and_records_are_read_whole(spark, tmp_path):
-    bodies = {"long": 'a,b\n"' + 'x""\n' * 100_000 + '",y\n"z"' + ",w" * 50_000}
-    for records in (text_records(texts(spark, bodies), []), file_records(Inbox(spark, deliver(tmp_path, bodies)), [])):
-        first, second = sorted(records.select("record_no", "cells").collect())
-        assert first.cells == ['x"\n' * 100_000, "y"]
-        assert len(second.cells) == 50_001
+    bodies = {"long.csv": 'a,b\n"' + 'x""\n' * 400_000 + '",y\n"z"' + ",w" * 50_000}
+    plain, zipped = files(spark, tmp_path / "plain", bodies), files(spark, tmp_path / "zip", {"a": archive(bodies)})
+    for records in (zipped_records(zipped, []), file_records(plain, [])):
+        first, second = sorted(records.select("record_no", "cells", "record").collect())
+        assert first.cells == ['x"\n' * 400_000, "y"]
+        assert second.record.count(",") == 50_000
+
+
+def test_records_are_parsed_by_spark_and_numbered_without_a_shuffle(spark, tmp_path):
+    with recorded_actions(spark) as frames:
+        records = file_records(files(spark, tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "x\n3\n"}), ["x"])
+    [scan] = [plan for plan in map(physical_plan, frames) if "FileScan csv" in plan]
+    assert "Exchange" not in scan and "Python" not in scan and "Arrow" not in scan
+    assert "Exchange hashpartitioning" not in physical_plan(records)
+
+
+def test_a_stray_quote_spoils_only_its_line_if_cells_hold_no_line_breaks(spark, tmp_path):
+    body = 'dg_id,url\n"A,a.example\n' + "B,b.example\n" * 1000 + 'C,"c,example"\n'
+    records = file_records(files(spark, tmp_path, {"f.csv": body}), [], multi_line=False)
+    assert_rows(deliveries.rejected(records), [("f.csv", 0, "wrong cell count", '"A,a.example')])
+    assert deliveries.accepted(records).count() == 1001
 
 
 def test_event_files_are_matched_by_header_and_validated(spark, tmp_path):
@@ -96,7 +132,7 @@ def test_event_files_are_matched_by_header_and_validated(spark, tmp_path):
             ("indexed", 5, "wrong cell count"),
             ("binary", 0, "not UTF-8"),
             ("empty", None, "empty file"),
-            *[("cut off", 1, "unclosed quote")] * 2,
+            ("cut off", 1, "unclosed quote"),
         ],
     )
 
@@ -107,7 +143,7 @@ def test_large_files_load_the_same_when_many_tasks_share_them(spark, tmp_path):
     bodies = {
         "a cut.csv": body,
         "b small.csv": "dg_id\nU\n",
-        "c line break.csv": body + '1,"two\nlines",x\n' + body,
+        "c twice.csv": body + body,
         "d not text.csv": body.encode() + b"\xff",
         "e blank.csv": "\n" * 2000,
         "f cut.csv": body.rstrip(),
@@ -115,14 +151,14 @@ def test_large_files_load_the_same_when_many_tasks_share_them(spark, tmp_path):
     }
     inbox = deliver(tmp_path / "inbox", bodies)
     whole, cut = (EventLog(Versions(session, None, "log")) for session in (spark, with_small_blocks(spark, 700)))
-    for log in (whole, cut):
-        log.load(inbox)
+    whole.load(inbox)
+    cut.load(inbox, multi_line=False)
     assert whole.events().count() > 500
     for table in (EventLog.events, EventLog.quarantine, EventLog.ledger):
         assert_rows(table(cut), table(whole))
 
 
-def test_roster_archives_are_read_in_full_or_not_at_all(spark):
+def test_roster_archives_are_read_in_full_or_not_at_all(spark, tmp_path):
     good = archive(
         {
             "a.csv": ", dg_id, npi_number, grad_year\n5,U1,1234567890.0,19xx\nshort\n6.0,,-1,3000000000\n",
@@ -135,7 +171,7 @@ def test_roster_archives_are_read_in_full_or_not_at_all(spark):
     bodies["not text"] = archive({"a.csv": "dg_id\nU4\n", "b.csv": b"dg_id\n\xff\n"})
     packed = archive({"a.csv": "dg_id\n" + "U5\n" * 500}, zipfile.ZIP_LZMA)
     bodies["bad lzma"] = packed[:44] + b"\xff" * 8 + packed[52:]
-    records = deliveries.roster_records(files(spark, bodies))
+    records = deliveries.roster_records(files(spark, tmp_path, bodies))
     shown = ["member_name", "record_no", "visitor_id", "dg_id", "npi_number", "grad_year", "suspected_bot"]
     assert_rows(
         deliveries.accepted(records).select(shown),
@@ -150,7 +186,20 @@ def test_roster_archives_are_read_in_full_or_not_at_all(spark):
     assert_rows(quarantined, [(name, 1 if name == "good" else None) for name in bodies])
 
 
-def test_workbooks_are_read_from_their_first_tab(spark):
+def test_a_member_is_inflated_in_far_less_memory_than_its_size(tmp_path):
+    packed = io.BytesIO(archive({"large.csv": b"dg_id\n" + b"U123456\n" * 12_000_000}, zipfile.ZIP_DEFLATED))
+    n_members, peak = peak_bytes(unpack.csv_members("a.zip", packed, tmp_path.as_uri(), skip_damaged=False))
+    assert (n_members, [path.stat().st_size for path in tmp_path.iterdir()]) == (1, [96_000_006])
+    assert peak < 8_000_000
+
+
+def test_a_sheet_is_read_without_holding_its_rows():
+    packed = io.BytesIO(workbook("<row><c><v>1</v></c><c><v>2</v></c></row>" * 20_000))
+    n_rows, peak = peak_bytes(unpack.sheet_rows("a.xlsx", packed, header_row=2))
+    assert n_rows == 20_000 and peak < 2_000_000
+
+
+def test_workbooks_are_read_from_their_first_tab(spark, tmp_path):
     def inline(address, text):
         return f'<c r="{address}" t="inlineStr"><is><t>{text}</t></is></c>'
 
@@ -164,8 +213,9 @@ def test_workbooks_are_read_from_their_first_tab(spark):
         '<row><c t="str"><v>Computed</v></c><c t="b"><v>1</v></c></row>'
     )
     report = workbook(rows, ["<t>TYPE</t>", "<r><t> Primary </t></r><r><t>Care</t></r><rPh><t>sound</t></rPh>"])
-    bodies = {"report": report, "cut": report[:200], "not xml": workbook("<row"), "no sheet": archive({"a": "b"})}
-    records = deliveries.universe_records(files(spark, bodies))
+    bodies = {"report": report, "cut": report[:200], "no sheet": archive({"a": "b"})}
+    bodies["not xml"] = workbook("<row><c><v>1</v></c></row>" * 5000 + "<row")
+    records = deliveries.universe_records(files(spark, tmp_path, bodies))
     assert_rows(
         deliveries.accepted(records, "sheet_row"),
         [
@@ -179,8 +229,9 @@ def test_workbooks_are_read_from_their_first_tab(spark):
 
 def test_no_file_is_overlooked_or_renamed(spark, tmp_path):
     names = ["a b+c.csv", "a%20b+c.csv", "100%.csv", "é[1]*.csv", "_c.csv", ".d %41.csv"]
-    bodies = {name: name.encode() for name in names} | {"empty.zip": b"", "_empty": b""}
-    assert_rows(Inbox(spark, deliver(tmp_path, bodies | {"_SUCCESS": b""})).bodies(), bodies.items())
+    bodies = {name: f"name\n{name}" for name in names} | {"empty.zip": b"", "_empty": b"", "_SUCCESS": b""}
+    records = file_records(files(spark, tmp_path / "in box", bodies), []).select("file_name", "record")
+    assert_rows(records, [*zip(names, names), ("empty.zip", None), ("_empty", None)])
 
 
 def test_exported_tables_get_their_declared_schema(spark, tmp_path):
@@ -195,7 +246,8 @@ def test_exported_tables_get_their_declared_schema(spark, tmp_path):
 def test_records_without_ids_are_numbered_in_file_order(spark, tmp_path):
     parts = {"a.csv": range(5), "b.csv": range(5, 900), "c.csv": range(900, 950)}
     folder = deliver(tmp_path, {name: "url\n" + "".join(f"{n}\n" for n in part) for name, part in parts.items()})
-    catalog = read_csv_table(with_small_blocks(spark, 500), folder, schemas.URL_CATEGORIES, id_column="url_category_id")
+    layout = {"id_column": "url_category_id", "multi_line": False}
+    catalog = read_csv_table(with_small_blocks(spark, 500), folder, schemas.URL_CATEGORIES, **layout)
     assert_rows(catalog.select("url_category_id", "url"), [(n, str(n)) for n in range(950)])
 
 

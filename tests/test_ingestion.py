@@ -12,7 +12,6 @@ from caretrail.plans import ingestion
 from caretrail.plans.page_views import load_clean_events
 from caretrail.plans.sql import with_statements
 from caretrail.sources.event_log import EventLog
-from caretrail.sources.keyed import KeyedTable
 from caretrail.sources.tables import read_table
 from caretrail.sources.versions import Versions
 from tests.awkward import awkward_tables
@@ -41,7 +40,7 @@ def test_loading_a_dataset_twice_replaces_it(spark, tmp_path):
     assert_rows(set_aside.select("event_id", "reason"), [(6, "suspected bot"), (7, "no time")])
 
 
-def test_a_dataset_read_by_many_tasks_keeps_line_breaks_and_quarantines_malformed_records(spark, tmp_path):
+def test_a_dataset_keeps_line_breaks_and_quarantines_malformed_records(spark, tmp_path):
     malformed = {
         "7,a,2017-03-01 10:00:00,extra": "wrong cell count",
         "8,short": "wrong cell count",
@@ -98,7 +97,7 @@ def test_a_failed_upload_is_quarantined_once_and_loaded_when_it_is_sent_again(sp
 def test_a_cut_off_export_does_not_replace_the_dataset(spark, tmp_path):
     for name in ingestion.EXPORT_LAYOUTS:
         deliver(tmp_path / "csv" / name, {"part.csv.gz": gzip.compress(b"dg_id\nA\n")[:-5]})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="part.csv.gz is damaged"):
         ingestion.load_dataset(spark, str(tmp_path / "csv"), str(tmp_path))
     assert Versions(spark, str(tmp_path), "dataset").published() == []
 
@@ -194,6 +193,7 @@ def test_merged_sessions_equal_sessions_built_at_once(spark, tmp_path):
 
     versions = Versions(spark, str(tmp_path), "current_sessions")
     assert EventLog(versions).quarantine().count() == len(bodies)
-    rewritten = spark.read.parquet(versions.published("sessions/changes")[1]).count()
-    stored = KeyedTable(versions, "sessions", ingestion.STORED_SESSIONS, ["session_id"]).read().count()
-    assert rewritten <= 200 < stored
+
+    deliver(tmp_path / "inbox", {"new.csv": "dg_id,session_id,timestamp\nU000,new,2017-09-01 10:00:00\n"})
+    assert ingestion.merge_delivered_sessions(*arguments).count() == len(expected) + 1
+    assert spark.read.parquet(f"{versions.latest()}/sessions").count() == 1
