@@ -33,6 +33,7 @@ _OPTION_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
+    Sequence[int] | None: {"nargs": "+", "type": int},
     Sequence[date]: {"nargs": "+", "type": month, "metavar": "YYYY-MM"},
     Periods: {"type": periods, "metavar": "NAME=END,..."},
 }

@@ -15,6 +15,7 @@ Periods = Mapping[str, date]
 # Each reporting period and the first day after it. These are not calendar quarters.
 REPORTING_PERIODS: Periods = MappingProxyType({"q1": date(2017, 5, 1), "q2": date(2017, 8, 1)})
 OPEN_PERIOD = "q3"
+ALL_PERIODS: Periods = MappingProxyType({**REPORTING_PERIODS, OPEN_PERIOD: date.max})
 
 # The months that get a column of their own in the engagement extracts.
 REPORTING_MONTHS = tuple(date(2017, month, 1) for month in range(2, 9))
@@ -22,7 +23,9 @@ REPORTING_MONTHS = tuple(date(2017, month, 1) for month in range(2, 9))
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 
-def reporting_period(time: Column | str, periods: Periods = REPORTING_PERIODS, later: str = OPEN_PERIOD) -> Column:
+def reporting_period(
+    time: Column | str, periods: Periods = REPORTING_PERIODS, later: str | None = OPEN_PERIOD
+) -> Column:
     """The label of the earliest period that ends after ``time``, or ``later`` if all have ended."""
     day = F.to_date(time)
     label = F.when(day.isNull(), F.lit(None).cast("string"))

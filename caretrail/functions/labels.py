@@ -40,9 +40,10 @@ DETAILED: Grouping = {
 }
 
 # The sub-categories that tell product sites from disease-awareness sites.
+BRANDED, UNBRANDED = "Branded Pharma", "Unbranded Pharma"
 BRANDING: Grouping = {
-    "Branded Pharma": ("Branded HCP", "Branded Consumer"),
-    "Unbranded Pharma": ("Unbranded HCP", "Unbranded Consumer"),
+    BRANDED: ("Branded HCP", "Branded Consumer"),
+    UNBRANDED: ("Unbranded HCP", "Unbranded Consumer"),
 }
 
 # The roster's names of the primary-care, specialist and oncology specialties.

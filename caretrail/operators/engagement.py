@@ -130,13 +130,15 @@ def npi_summary(
     by: Sequence[str] = (),
     periods: Periods | None = REPORTING_PERIODS,
     months: Sequence[date] = REPORTING_MONTHS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per member of ``audience`` with their activity; measures are null for inactive members.
 
     ``events`` are all clean page views, whose latest date ends every rate. ``by`` names the columns that
-    tell several audiences apart. With a ``catalog`` the members also get their ``persona``.
+    tell several audiences apart, and ``carried`` others to keep. With a ``catalog`` members get their ``persona``.
     """
-    return summarize_digest(activity_digest(events, catalog, periods, audience), audience, catalog, by, periods, months)
+    digest = activity_digest(events, catalog, periods, audience)
+    return summarize_digest(digest, audience, catalog, by, periods, months, carried)
 
 
 def summarize_digest(
@@ -146,6 +148,7 @@ def summarize_digest(
     by: Sequence[str],
     periods: Periods | None,
     months: Sequence[date],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The :func:`npi_summary` from an :func:`activity_digest` with the same catalog and periods."""
     pieces = digest.where(present("session_id"))
@@ -157,6 +160,7 @@ def summarize_digest(
         .join(depth, "dg_id", "left")
         .select(
             *by,
+            *carried,
             "dg_id",
             *[name for name in PROFILE if name in audience.columns],
             present("active_days").cast("int").alias("has_event"),
@@ -167,7 +171,28 @@ def summarize_digest(
     )
     if catalog is None:
         return summary
-    return summary.join(audience_personas(pieces, audience, catalog, by), [*by, "dg_id"], "left")
+    personas = audience_personas(pieces, audience, catalog, by)
+    return summary.join(personas, [*by, "dg_id"], "left").select(summary["*"], "persona")
+
+
+def active_months(digest: DataFrame, audience: DataFrame) -> list[date]:
+    """The months of any year in which a member of ``audience`` was active, from an :func:`activity_digest`."""
+    active = digest.where(present("month")).join(audience, "dg_id", "semi")
+    return sorted(month for (month,) in active.select("month").distinct().collect())
+
+
+def band_columns(periods: Periods | None, months: Sequence[date]) -> dict[str, str]:
+    """The column of a summary that holds the band of each period, by name, and of each month, as ``2017-03``."""
+    suffixes = {name: name for name in periods or ()}
+    suffixes |= {start.isoformat()[:7]: label for label, start in month_labels(months).items()}
+    return {name: f"frequency_category_{suffix}" for name, suffix in suffixes.items()}
+
+
+def narrow_months(summary: DataFrame, months: Sequence[date], kept: Sequence[date]) -> DataFrame:
+    """A summary with columns for ``months``, as it would be if it had been made for just the ``kept`` ones."""
+    before, after = band_columns(None, months), band_columns(None, kept)
+    narrowed = summary.drop(*[column for month, column in before.items() if month not in after])
+    return narrowed.withColumnsRenamed({before[month]: column for month, column in after.items()})
 
 
 def top_interests(
@@ -206,7 +231,8 @@ def content_by_frequency_band(sessions: DataFrame, frequency: DataFrame) -> Data
 
 
 def _month_keys(periods: Periods | None) -> dict[str, Column]:
-    return {"month": F.trunc(F.to_date("event_ts"), "month"), "period": reporting_period("event_ts", periods or {})}
+    period = reporting_period("event_ts", periods or {}, later=None)
+    return {"month": F.trunc(F.to_date("event_ts"), "month"), "period": period}
 
 
 def _day_sets() -> list[Column]:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import random
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretrail.operators.joins import can_broadcast
+from caretrail.operators.joins import can_broadcast, join_lookup
 from caretrail.sources.scratch import materialize
 
 
@@ -49,6 +51,27 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int | str = 0, within: Se
     return _low_tickets(df, ticket, n).orderBy(ticket, key).limit(n)
 
 
+def sample_by_weight(df: DataFrame, n: int, weight: str, key: str, seed: int | str = 0) -> DataFrame:
+    """The rows behind ``n`` units, or all if there are fewer, when each row stands for ``weight`` units.
+
+    Units are drawn uniformly without replacement, so heavier rows are likelier, and several may fall on one row.
+    They are never listed: the rows are laid end to end in order of their unique ``key``, and positions on that
+    line are drawn. So the result depends only on the seed and the weights.
+    """
+    line = with_running_total(df.where(F.col(weight) > 0), "_start", weight, [key])
+    length = line.agg(F.sum(weight)).first()[0] or 0
+    positions = pa.array(random.Random(seed).sample(range(length), min(n, length)), pa.int64())
+
+    def stretch(position: Column) -> Column:
+        return F.call_function("div", position, F.lit(1 + length // max(n, 1)))
+
+    first, last = F.col("_start"), F.col("_start") + F.col(weight) - 1
+    covered = line.withColumn("_stretch", F.explode(F.sequence(stretch(first), stretch(last))))
+    drawn = df.sparkSession.createDataFrame(pa.table({"_unit": positions}))
+    near = join_lookup(covered, drawn.withColumn("_stretch", stretch(F.col("_unit"))), "_stretch", "inner")
+    return near.where(F.col("_unit").between(first, last)).select(df.columns).distinct()
+
+
 def with_row_id(
     df: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = (), start: Column | int = 0
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from caretrail.functions.columns import present
 from caretrail.functions.dates import REPORTING_PERIODS, Periods, reporting_period
 from caretrail.functions.numbers import bit_set, has_bit
 from caretrail.operators.catalog import SiteCatalog
+from caretrail.operators.joins import join_lookup
+from caretrail.sources.scratch import materialize
 
 GROUP = "primary_specialty_group"
 
@@ -26,9 +28,7 @@ def universe_coverage(universe: DataFrame) -> DataFrame:
 
 def site_reach(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, coverage: DataFrame) -> DataFrame:
     """Distinct NPIs per pharma site and specialty group against the head counts, per month and over all time."""
-    reached = _count_npis(_visiting_months(catalog.match_pharma(events), visitors, "entry_id"), "entry_id")
-    site = [name for name in catalog.rows.columns if name != "dt_first_view"]
-    return _against_universe(catalog.per_listing(reached), coverage, *site)
+    return _site_reach(_visiting_months(catalog.match_pharma(events), visitors, "entry_id"), catalog, coverage)
 
 
 def firm_reach(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, coverage: DataFrame) -> DataFrame:
@@ -37,6 +37,16 @@ def firm_reach(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, cov
     return _against_universe(reached, coverage, "pharma_firm")
 
 
+def site_and_firm_reach(
+    events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, coverage: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`site_reach` and :func:`firm_reach` from one pass over the page views."""
+    visiting = materialize(_visiting_months(catalog.match_pharma(events), visitors, "entry_id"))
+    firms = catalog.rows.where(present("pharma_firm")).select(F.col("url_category_id").alias("entry_id"), "pharma_firm")
+    by_firm = _count_npis(join_lookup(visiting, firms, "entry_id", "inner"), "pharma_firm")
+    return _site_reach(visiting, catalog, coverage), _against_universe(by_firm, coverage, "pharma_firm")
+
+
 def firm_reach_sketches(
     events: DataFrame, visitors: DataFrame, catalog: SiteCatalog, precision: int = SKETCH_PRECISION
 ) -> DataFrame:
@@ -75,6 +85,11 @@ def firm_sessions_by_period(daily: DataFrame, periods: Periods = REPORTING_PERIO
     return reported.withColumn("period", reporting_period("dt", periods)).groupBy("pharma_firm").agg(*counts)
 
 
+def _site_reach(visiting: DataFrame, catalog: SiteCatalog, coverage: DataFrame) -> DataFrame:
+    site = [name for name in catalog.rows.columns if name != "dt_first_view"]
+    return _against_universe(catalog.per_listing(_count_npis(visiting, "entry_id")), coverage, *site)
+
+
 def _firm_visitors(events: DataFrame, visitors: DataFrame, catalog: SiteCatalog) -> DataFrame:
     views = catalog.match_pharma(events, "pharma_firm").where(present("pharma_firm"))
     return _visiting_months(views, visitors, "pharma_firm")

@@ -18,7 +18,7 @@ def merge_catalog_versions(spark: SparkSession, data_dir: str, output_dir: str |
 
     The new version is published only if its files read back as exactly the rows that were written.
     """
-    merged = _next_catalog(Dataset(spark, data_dir))
+    merged = Dataset(spark, data_dir).next_catalog_rows
     with Versions(spark, output_dir, "url_categories").publish() as folder:
         write_extract(merged, f"{folder}/rows", order_by=["url_category_id"])
         stored = read_extract(spark, f"{folder}/rows", merged.schema)
@@ -31,7 +31,7 @@ def merge_catalog_versions(spark: SparkSession, data_dir: str, output_dir: str |
 def catalog_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the category and firm of page views would change if the next catalog were adopted."""
     data = Dataset(spark, data_dir)
-    upcoming = SiteCatalog(materialize(_next_catalog(data)), data.hcp_brands)
+    upcoming = SiteCatalog(materialize(data.next_catalog_rows), data.hcp_brands)
     return curation.compare_catalogs(data.events, data.catalog, upcoming)
 
 
@@ -50,7 +50,3 @@ def category_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def disease_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the catalog's free-text disease lists into a table that links sites to clean disease names."""
     return curation.explode_diseases(Dataset(spark, data_dir).catalog.rows)
-
-
-def _next_catalog(data: Dataset) -> DataFrame:
-    return curation.merge_catalog_versions(curation.clean_catalog(data.table("catalog_delivery")), data.catalog.rows)

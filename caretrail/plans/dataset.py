@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.functions.urls import HCP_BRANDS
-from caretrail.operators import engagement, personas, roster, sessions, traffic
+from caretrail.operators import curation, engagement, personas, roster, sessions, traffic
 from caretrail.operators.catalog import SiteCatalog
 from caretrail.sources.csv_tables import read_csv_table
 from caretrail.sources.schemas import TARGET_LISTS
@@ -18,16 +18,17 @@ HCP_BRANDS_SETTING = "spark.caretrail.hcpBrands"
 
 
 class Dataset:
-    """Lazy views of one data folder. A table that a job doesn't use need not exist."""
+    """Lazy views of one data folder, with ``replacements`` for some of its tables. Unused tables need not exist."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, lists_csv: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, lists_csv: str | None = None, **replacements: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
         self.lists_csv = lists_csv
+        self.replacements = replacements
 
     def table(self, name: str) -> DataFrame:
-        """An input table as it is stored."""
-        return read_table(self.spark, self.data_dir, name)
+        """An input table as it is stored, or its replacement."""
+        return self.replacements[name] if name in self.replacements else read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def hcp_brands(self) -> list[str]:
@@ -57,6 +58,12 @@ class Dataset:
         """The current site catalog."""
         return SiteCatalog(self.table("url_categories"), self.hcp_brands)
 
+    @cached_property
+    def next_catalog_rows(self) -> DataFrame:
+        """The delivered catalog, numbered and with each site's firm from the current one."""
+        delivered = curation.clean_catalog(self.table("catalog_delivery"))
+        return curation.merge_catalog_versions(delivered, self.catalog.rows)
+
     @cached_property
     def events(self) -> DataFrame:
         """The clean page views: with a time, and not made by a bot."""

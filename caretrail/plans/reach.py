@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import REPORTING_PERIODS, Periods
-from caretrail.operators import reach
+from caretrail.operators import affinity, reach
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.extracts import publish_extract
 from caretrail.sources.versions import publish_table
@@ -53,6 +53,18 @@ def firm_sessions_by_period(
     return publish_extract(rows, output_dir, "firm_sessions_by_period")
 
 
+def visitor_firm_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each professional's sessions divide among firms and between branded and unbranded sites."""
+    data = Dataset(spark, data_dir)
+    return affinity.visitor_firm_mix(data.events, data.visitors, data.catalog)
+
+
+def site_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which other sites each pharma site's professionals visit, and how much more than professionals overall."""
+    data = Dataset(spark, data_dir)
+    return affinity.site_audience_overlap(data.events, data.visitors, data.catalog)
+
+
 def _time_grains() -> dict[str, object]:
     grain = F.when(F.col("month").isNull(), "all_time").otherwise("monthly")
     return {"split_by": grain, "expected": ["all_time", "monthly"]}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.columns import present
 from caretrail.functions.labels import known_grad_year
-from caretrail.operators import identities, profiling, roster
+from caretrail.operators import audiences, identities, profiling, roster, samples
 from caretrail.operators.ordering import sample_rows, top_k
 from caretrail.operators.reshape import union_batches
 from caretrail.plans.dataset import Dataset
@@ -46,7 +46,7 @@ def select_cohort(
     eligible = roster.filter_visitors(flagged, designation, specialty_contains, require_npi)
     listed = roster.select_cohort(eligible, data.target_lists)
     audience = roster.flag_has_event(union_batches(listed, eligible.where(F.col("exclude") == 0)), data.events)
-    return audience.select("list_name", "dg_id", "npi_number", "primary_specialty", "exclude", "has_event")
+    return audience.select(audiences.SELECTION)
 
 
 def sample_target_lists(
@@ -61,17 +61,8 @@ def sample_target_lists(
 
     They are written as an extract that the reports on target lists accept as ``lists_csv``.
     """
-    data = Dataset(spark, data_dir)
-    pools = {
-        "any_npi": (roster.filter_visitors(data.visitors, require_npi=True), size),
-        "oncology": (roster.filter_visitors(data.visitors, specialty_contains="Onc", require_npi=True), size),
-        "physicians": (roster.filter_visitors(data.cohort, "Physician", require_npi=True), physicians_size),
-    }
-    samples = [
-        sample_rows(pool.select(F.lit(name).alias("list_name"), "dg_id", "npi_number"), n, "dg_id", f"{seed}/{name}")
-        for name, (pool, n) in pools.items()
-    ]
-    written = publish_extract(union_batches(*samples), output_dir, "sample_target_lists")
+    drawn = samples.roster_samples(Dataset(spark, data_dir).visitors, size, physicians_size, seed)
+    written = publish_extract(drawn.drop("visitor_id"), output_dir, "sample_target_lists")
     return written.withColumnRenamed("list_name", "sample_name")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.functions.labels import FOUR_WAY
-from caretrail.operators import profiling, sessions
+from caretrail.operators import profiling, sessions, visits
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.extracts import publish_extract
 from caretrail.sources.scratch import materialize
@@ -76,5 +76,12 @@ def heavy_visitor_timelines(spark: SparkSession, data_dir: str, more_than: int =
     return sessions.heavy_visitor_timelines(views, more_than).select("dg_id", "step_no", *step)
 
 
+def sessionize_by_inactivity(
+    spark: SparkSession, data_dir: str, pause_minutes: int = visits.PAUSE_MINUTES
+) -> DataFrame:
+    """Derive every visitor's visits from their pauses, to find session ids that run on, break up or are missing."""
+    return visits.visits_by_inactivity(Dataset(spark, data_dir).events, pause_minutes)
+
+
 def _extract_rows(data: Dataset) -> DataFrame:
     return sessions.session_extract(materialize(sessions.aggregate_sessions(data.events, data.catalog)), data.visitors)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.columns import present
 from caretrail.functions.dates import REPORTING_MONTHS, REPORTING_PERIODS, Periods
 from caretrail.functions.text import folder_name
-from caretrail.operators import audiences, devices, engagement, roster, sessions
+from caretrail.operators import audiences, devices, engagement, roster, sessions, usage
 from caretrail.operators.ordering import top_k
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.extracts import publish_extract
@@ -93,8 +93,7 @@ def pharma_sessions_by_disease(spark: SparkSession, data_dir: str, lists_csv: st
 def top_hosts(spark: SparkSession, data_dir: str, k: int = 10, lists_csv: str | None = None) -> DataFrame:
     """List the hosts with the most sessions for each target list."""
     data = Dataset(spark, data_dir, lists_csv)
-    views = audiences.member_events(data.events.where(present("host", "session_id")), data.members())
-    return top_k(sessions.session_breakdown(views, "list_name", "host"), "sessions", "host", k, within=["list_name"])
+    return audiences.top_hosts(audiences.member_events(data.events, data.members()), k)
 
 
 def target_list_platforms(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
@@ -125,5 +124,11 @@ def target_list_sessions_per_doctor(spark: SparkSession, data_dir: str, lists_cs
     return engagement.sessions_per_doctor(data.events, data.members("primary_specialty"), by=["list_name"])
 
 
+def target_list_usage_profile(spark: SparkSession, data_dir: str, lists_csv: str | None = None) -> DataFrame:
+    """Show when and on which devices each list's members are online, and each specialty's sessions per member."""
+    data = Dataset(spark, data_dir, lists_csv)
+    return usage.usage_profile(data.events, data.members("primary_specialty"), data.table("devices"))
+
+
 def _member_activity(data: Dataset, *attributes: str) -> DataFrame:
     return engagement.npi_summary(data.events, data.members(*attributes), by=["list_name"], periods=None, months=())

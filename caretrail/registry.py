@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 
 from caretrail.plans import (
     catalog,
+    client_reports,
     clustering,
     dashboard,
     devices,
     engagement,
+    histories,
     ingestion,
     page_views,
     personas,
     profiling,
+    raw_delivery,
     reach,
+    restatement,
     roster,
     sessions,
     target_lists,
@@ -39,6 +43,10 @@ _MODULES = (
     traffic,
     reach,
     profiling,
+    raw_delivery,
+    histories,
+    restatement,
+    client_reports,
     dashboard,
     streams,
 )

@@ -52,6 +52,9 @@ def test_page_views_are_scanned_once_pruned_and_aggregated_before_the_shuffle(sp
         ("npi_summary_target_lists", 1),
         ("device_trend", 1),
         ("refresh_dashboard_extracts", 2),
+        ("target_list_usage_profile", 1),
+        ("visitor_firm_mix", 1),
+        ("site_audience_overlap", 1),
     ],
 )
 def test_page_view_scans_in_all_plans_of_a_job_without_broadcasts(shuffling_spark, awkward_dir, name, scans):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
@@ -89,6 +89,65 @@ TABLES = {
 
 # By job, followed by the columns that are compared if they aren't all.
 EXPECTED = {
+    "target_list_usage_profile": [
+        *[("L", "hour", None, hour, None, None, n, None) for hour, n in ((9, 4), (10, 1))],
+        *[("L", "dow", None, day, None, None, n, None) for day, n in ((0, 3), (1, 1))],
+        ("L", "platform", "Windows", None, 4, 2, None, None),
+        ("L", "platform", "iOS", None, 2, 1, None, None),
+        *[("L", "month", *group, None, n, None, 1.0) for *group, n in (("N", 3, 2), ("Y", 3, 1), ("Y", 6, 1))],
+        *[("L", "week", *group, None, n, None, 1.0) for *group, n in (("N", 10, 2), ("Y", 10, 1), ("Y", 23, 1))],
+        ("L", "specialty", "Oncology", None, None, 2, 4, 2.0),
+    ],
+    "visitor_firm_mix": [
+        ("A", "Acme", 1, 1, 0, 0.5, "unicorn"),
+        ("A", "Bolt", 1, 0, 1, 0.5, "unicorn"),
+        ("B", "Acme", 1, 1, 0, 1.0, "unicorn"),
+    ],
+    "site_audience_overlap url_category_id other_url audience other_audience shared_npis pct_shared lift": [
+        (0, B_SITE, 2, 1, 1, 0.5, 1.5),
+        (0, "news.example", 2, 1, 1, 0.5, 1.5),
+        (1, A_SITE, 1, 2, 1, 1.0, 1.5),
+        (1, "news.example", 1, 1, 1, 1.0, 3.0),
+    ],
+    "sessionize_by_inactivity dg_id visit_no start_ts page_views source_sessions session_runs_on": [
+        ("A", 1, at(MARCH_6, 9), 2, 1, True),
+        ("A", 2, at(MARCH_6, 10), 1, 1, True),
+        ("A", 3, at(MARCH_7, 9), 1, 1, False),
+        ("A", 4, at(JUNE_5, 9), 1, 1, False),
+        *[(name, 1, at(MARCH_6, 9), 1, 1, True) for name in "BC"],
+        ("D", 1, at(JUNE_5, 10), 2, 2, False),
+        ("X", 1, at(JUNE_5, 9), 1, 1, False),
+    ],
+    "lookup_npi_histories npi_number status dg_id authorized step_no event_id pharma_firm": [
+        *[(1, "active", "A", 1, n, n, firm) for n, firm in enumerate(["Acme", "Acme", None, "Bolt", None], 1)],
+        (2, "active", "B", 0, 1, 6, "Acme"),
+        (2, "active", "C", 1, 2, 7, "Acme"),
+        (99, "unknown", None, None, None, None, None),
+    ],
+    "store_visitor_histories dg_id page_views": list(zip("ABCDEZ", (5, 1, 1, 2, 0, 0))),
+    "category_audience": [("Oncology", 3, 2, 4, 3), ("Cardiology", 2, 1, 1, 1), ("", 1, 0, 0, 0)],
+    "catalog_root_audit root status page_views visitors": [
+        ("a", "single", 4, 3),
+        ("b", "single", 2, 2),
+        ("news", "single", 2, 1),
+        ("talk", "single", 1, 1),
+        ("other", "unlisted", 1, 1),
+    ],
+    "disease_bridge url_category_id name": [
+        *[(site, "Oncology") for site in range(4)],
+        *[(site, "Lung") for site in range(3)],
+        (0, "Skin"),
+    ],
+    "event_extract event_id authorized": list(zip(range(1, 10), (1, 1, 1, 1, 1, 0, 1, 0, 0))),
+    "frequency_by_period": [("A", RARELY, "More than 10x per month"), ("D", None, "More than 10x per month")],
+    "session_extract_four_way session_id use_case page_views": [
+        ("s1", "pharma", 3),
+        ("s2", "pharma", 1),
+        ("s3", "publication_research", 1),
+        ("s4", "pharma", 2),
+        ("s5", "social_professional", 1),
+        ("s6", "other", 1),
+    ],
     "universe_coverage": [("Physician", "Onc", 5, 20, 0.25, 0.4)],
     "site_reach url primary_specialty_group month npi_numbers pct_of_tagged pct_of_universe": [
         (url, "Onc", month, n, n / 5, n / 20) for url, n in ((A_SITE, 2), (B_SITE, 1)) for month in (3, None)
@@ -283,6 +342,18 @@ def test_a_submitted_file_of_bare_npis_replaces_the_stored_lists(spark, data_dir
     assert_rows(JOBS["target_list_platforms"](spark, data_dir, lists_csv=submitted), [("", "iOS", 2, 1)])
 
 
+def test_only_a_pause_longer_than_the_limit_ends_a_visit_in_any_time_zone(spark, tmp_path):
+    # Clocks in the session's zone skip an hour during this night, which must not shorten any pause.
+    start = datetime(2017, 3, 11, 23, 50)
+    times = [start + timedelta(minutes=minutes) for minutes in (0, 30, 60, 90, 120, 200, 200, 230.001)]
+    views = rows("event_id dg_id event_ts", *[(-n, "A", moment) for n, moment in enumerate(times)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    visits = JOBS["sessionize_by_inactivity"](session, write_dataset(tmp_path, web_events=views))
+    spans = [(1, times[0], times[4], 5), (2, times[5], times[6], 2), (3, times[7], times[7], 1)]
+    assert_rows(visits, [("A", *span, span[-1], 0, False) for span in spans])
+
+
 def test_histograms_of_regular_visitors(spark, tmp_path):
     sessions = [(name, f"{name}{n}") for name, count in zip("ABCDE", (4, 5, 10, 11, 105)) for n in range(count)]
     views = rows("event_id dg_id session_id event_ts", *[(n, *s, at(JUNE_5, 9)) for n, s in enumerate(sessions)])
