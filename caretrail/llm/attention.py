@@ -127,9 +127,15 @@ class AttentionModel:
 
 
 class Trainer:
-    """Adam on the rows that a batch uses. Batches grow as training goes on, in place of a falling step size."""
+    """Adam on the rows that a batch uses. Batches grow and steps shrink as training goes on.
+
+    A logit beyond the softmax's cut-off no longer answers to its gradient, which would push it outwards for ever. So
+    every row, and the query matrix as a whole, is kept within a length, however long a task trains.
+    """
 
     STEP_SIZE, MOMENTUM, MEMORY = 0.02, 0.8, 0.99
+    STEPS_TO_HALF_SIZE = 400
+    ROW_LENGTH, QUERY_LENGTH = 5, 1.5
     FEWEST_WINDOWS, MOST_WINDOWS = 32, 2048
 
     def __init__(self, model: AttentionModel, steps_before: int = 0):
@@ -155,9 +161,13 @@ class Trainer:
         mean = self.MOMENTUM * self._mean.take(rows, axis=0) + (1 - self.MOMENTUM) * gradient
         square = self.MEMORY * self._square.take(rows, axis=0) + (1 - self.MEMORY) * gradient**2
         size = self.STEP_SIZE * (1 - self.MEMORY**self.steps) ** 0.5 / (1 - self.MOMENTUM**self.steps)
+        size /= 1 + (self._steps_before + self.steps) / self.STEPS_TO_HALF_SIZE
         weights = self.model.weights.take(rows, axis=0) + size * mean / (np.sqrt(square) + 1e-6)
+        weights /= np.maximum(np.sqrt(_sums(weights**2)) / self.ROW_LENGTH, 1)
         for matrix, values in ((self._mean, mean), (self._square, square), (self.model.weights, weights)):
             _set_rows(matrix, rows, values)
+        query = _Parts(self.model, self.model.weights).query
+        query /= max(np.linalg.norm(query) / self.QUERY_LENGTH, 1)
         self.touched[rows] = True
 
 

@@ -7,6 +7,7 @@ as a baseline that needs no optimisation and is exactly reproducible. Both read
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -25,15 +26,21 @@ from caretrail.llm.tokens import ID_TYPE, Vocabulary, id_counts, token_ids
 
 WINDOWS_PER_BATCH = 4096
 
-# The share of the documents that has been used before and after each round of training.
-ROUND_BOUNDS = (0, 0.02, 0.2, 1)
+# The share of the documents that has been used before and after each phase of training.
+PHASE_BOUNDS = (0, 0.02, 0.2, 1)
+
+# Tasks grow in number and in size with the root of a phase's tokens, from the smallest size to the largest.
+FEWEST_TASK_TOKENS, MOST_TASK_TOKENS = 1 << 19, 1 << 28
+
+# Whole training documents with about so many tokens tell whether a phase has helped.
+CHECK_TOKENS = 200_000
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the subword ``ids`` of each whole text and an end mark in place of ``text``; null counts as empty.
 
     The result is stored, so that training and scoring share one tokenization. Its files are sorted by a random
-    ``turn`` from 0 to 1, which lets a round of training skip the pages that hold other rounds' documents.
+    ``turn`` from 0 to 1, which lets a phase of training skip the pages that hold other phases' documents.
     """
     ids = token_ids("text", vocabulary, end_id=vocabulary.encoder().n_ids, lower_ascii=True)
     in_turn = docs.withColumn("turn", ticket("doc_id", "text")).sortWithinPartitions("turn")
@@ -43,14 +50,26 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def train_language_model(tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape = Shape()) -> AttentionModel:
     """Train once on every token of every row that :func:`tokenize` gave. No rows give a uniform model.
 
-    Training is local SGD: in each round every task continues from the same weights on its own documents, and
-    Spark averages the changes. The short first rounds let the tasks agree on a direction before they work
-    apart for long. A retried task repeats its steps exactly, but the weights depend on how the input is split.
+    Training is local SGD: in each phase every task continues from the same weights on its own documents, and
+    Spark averages the changes. The short first phases let the tasks agree on a direction before they work apart
+    for long, and a phase that makes the model worse is undone. Documents are dealt to tasks by a hash and by the size
+    of the corpus, so the outcome doesn't depend on how the input is split, and a retried task repeats its steps.
     """
-    network, steps = AttentionModel(id_counts(tokenized, vocabulary.encoder().n_ids + 1), shape), 0
-    turn = F.col("turn")
-    for low, high in pairwise(ROUND_BOUNDS):
-        network, steps = _train_round(tokenized.where((turn >= low) & (turn < high)).select("ids"), network, steps)
+    counts, turn = id_counts(tokenized, vocabulary.encoder().n_ids + 1), F.col("turn")
+    network, n_tokens = AttentionModel(counts, shape), max(int(counts.sum()), 1)
+    last_in_turn = store(tokenized.where(turn >= 1 - CHECK_TOKENS / n_tokens).select("ids").hint("rebalance"))
+
+    def likelihood(candidate: AttentionModel) -> float:
+        return score_texts(last_in_turn, candidate).agg(F.sum("score")).first()[0] or 0.0
+
+    best, steps = likelihood(network), 0
+    for low, high in pairwise(PHASE_BOUNDS):
+        size = n_tokens * (high - low)
+        n_tasks = math.ceil(max(math.sqrt(size / FEWEST_TASK_TOKENS), size / MOST_TASK_TOKENS))
+        dealt = tokenized.where((turn >= low) & (turn < high)).repartition(n_tasks, turn).sortWithinPartitions(turn)
+        trained, steps = _train_phase(dealt.select("ids"), network, steps)
+        if (reached := likelihood(trained)) >= best:
+            network, best = trained, reached
     return network
 
 
@@ -118,8 +137,8 @@ def _word_tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     return keys, places[words.codes], words.offsets
 
 
-def _train_round(tokens: DataFrame, network: AttentionModel, steps_before: int) -> tuple[AttentionModel, int]:
-    """The network after one round, and the number of steps behind it. Tasks count by the windows that they saw."""
+def _train_phase(tokens: DataFrame, network: AttentionModel, steps_before: int) -> tuple[AttentionModel, int]:
+    """The network after one phase, and the number of steps behind it. Tasks count by the windows that they saw."""
     columns = [f"change_{number}" for number in range(network.shape.width)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.llm.attention import AttentionModel, Shape
+from caretrail.llm import jobs
+from caretrail.llm.attention import AttentionModel, Shape, Trainer
 from caretrail.llm.lm_scoring import score_texts, tokenize, train_language_model, unigram_baseline
 from caretrail.llm.softmax import bounded_exp, rough_exp
 from caretrail.llm.tokens import Vocabulary, id_counts
@@ -78,6 +79,38 @@ def test_the_gradient_equals_finite_differences(network):
     np.testing.assert_allclose(gradient, expected, atol=1e-3)
 
 
+def test_batched_attention_equals_a_plain_pass_over_each_token():
+    model, text = AttentionModel(np.ones(N_IDS), Shape(4, 2, 3, n_classes=1, classes_per_family=1)), np.arange(11) % 7
+    model.weights = np.random.default_rng(2).normal(0, 0.7, model.weights.shape)
+    query, value, bias = model.weights[:4], model.weights[4:8], model.weights[8:10].ravel()
+    outputs, embeddings = model.weights[-2 * N_IDS - 1 : -N_IDS - 1], model.weights[-N_IDS - 1 :]
+    expected = []
+    for at, token in enumerate(text):
+        seen = embeddings[[*[model.padding] * 3, *text[:at]][at - at % 3 :]]
+        attention = np.exp(seen @ (seen[-1] @ query) + bias[: len(seen)][::-1])
+        logits = outputs @ (attention @ seen / attention.sum() @ value + seen[-1])
+        expected.append(logits[token] - np.log(np.exp(logits).sum()))
+    np.testing.assert_allclose(by_token(model, text)[0], expected, rtol=1e-5)
+
+
+def test_long_training_with_far_too_large_steps_does_not_diverge(monkeypatch):
+    monkeypatch.setattr(Trainer, "STEP_SIZE", 0.3)
+    monkeypatch.setattr(Trainer, "MOST_WINDOWS", 32)
+    ids = np.random.default_rng(0).choice([1, 2, 7], 400_000, p=[0.9, 0.09, 0.01]).cumsum() % 40
+    model = AttentionModel(np.bincount(ids), Shape(n_classes=4))
+    windows, _ = model.windows(ids, np.array([0, len(ids)]))
+    Trainer(model).learn(windows[500:])
+    assert np.exp(-model.log_probabilities(windows[:500]).mean()) < 3
+
+
+def test_the_job_learns_the_same_from_one_file_as_from_many(spark, sample_dir, tmp_path):
+    jobs.read(spark, sample_dir).repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    perplexity = F.pow(10, -F.sum("score") / F.sum("n_subwords"))
+    scored = (jobs.score_documents(spark, folder).where("held_out") for folder in (sample_dir, str(tmp_path)))
+    from_one, from_many = (held_out.agg(perplexity).first()[0] for held_out in scored)
+    assert from_one < 80 and from_many == pytest.approx(from_one, rel=1e-3)
+
+
 def test_training_beats_token_frequencies_on_held_out_texts_and_scores_odd_rows(spark):
     vocabulary, rows = Vocabulary(VOCABULARY), [(seed, prose(seed, 200)) for seed in range(300)]
     rows += [(400, " ".join(word[::-1] for word in prose(400, 200).split())), *odd_rows()]
