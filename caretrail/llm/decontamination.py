@@ -53,20 +53,38 @@ class SeedFamily:
         return [at for at, bit in enumerate(mask) if bit == "1"]
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
-    """``docs`` with ``contaminated``, the number ``n_items`` of :func:`overlaps` and their lowest ``item_id``.
+@dataclass(frozen=True)
+class Rarity:
+    """A short item's wording is rare if at most ``n_texts`` distinct texts have it, or at most a ``share`` of all."""
+
+    n_texts: int = 10
+    share: float = 1e-5
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), rarity: Rarity = Rarity()
+) -> DataFrame:
+    """``docs`` with ``contaminated``, the number ``n_items`` of telling :func:`overlaps` and their lowest ``item_id``.
+
+    An overlap with a short item, such as a one-word answer, tells of a leak only if its wording is rare in the corpus.
+    The others are counted in ``n_common_items`` and condemn nothing.
 
     Every row is returned, and repeated rows alike. A null or empty text is clean, as is every document if the
     benchmark is empty. Items without an id count as one item.
     """
-    items = overlaps(docs, benchmark, family).groupBy("doc")
-    found = with_findings(docs, store(items.agg(F.count("*").alias("n"), F.min("item_id").alias("item_id"))))
-    return unwrap(found, contaminated=F.isnotnull("n"), n_items=F.zeroifnull("n"), item_id=F.col("item_id"))
+    is_leak = F.col("is_leak")
+    totals = [F.count_if(is_leak), F.min(F.when(is_leak, F.col("item_id"))), F.count_if(~is_leak)]
+    per_document = _judged_overlaps(docs, benchmark, family, rarity).groupBy("doc").agg(*totals)
+    found = with_findings(docs, store(per_document.toDF("doc", "n", "item_id", "n_common")))
+    verdict = {"contaminated": F.zeroifnull("n") > 0, "n_items": F.zeroifnull("n"), "item_id": F.col("item_id")}
+    return unwrap(found, **verdict, n_common_items=F.zeroifnull("n_common"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), rarity: Rarity = Rarity()
+) -> DataFrame:
     """The rows of ``docs`` that :func:`flag_contaminated` finds clean, unchanged."""
-    leaks = store(overlaps(docs, benchmark, family).groupBy("doc").count())
+    leaks = store(_judged_overlaps(docs, benchmark, family, rarity).where("is_leak").groupBy("doc").count())
     return unwrap(with_findings(docs, leaks).where(F.isnull("count")))
 
 
@@ -75,8 +93,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFam
 
     Words are runs of letters and digits, in lower case. Two texts overlap if, laid side by side somewhere,
     they agree in all but ``family.substitutions`` of ``family.window`` consecutive words: 11 of 13 by default.
-    An item that is shorter than that must appear whole; if it is too short for any mask, all its words are its
-    seed. So an item of one common word overlaps every text with that word. An item without words overlaps nothing.
+    An item with fewer words than must agree ``is_short`` and has to appear whole; if it is too short for any mask,
+    its mask is all its words. An item without words overlaps nothing.
 
     The corpus is not shuffled: its seeds are tested against a Bloom filter where they are made, and only
     those that pass are joined to the benchmark's, with just the words around them for verification.
@@ -95,9 +113,18 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFam
     one_window = (1 << family.window) - 1
     windows = [F.shiftright("agreement", first).bitwiseAND(one_window) for first in range(family.reach + 1)]
     verified = F.when(F.greatest(F.lit(0), *map(F.bit_count, windows)) >= F.col("needed"), F.col("at"))
-    hits = hits.select("doc", "item_id", verified.alias("at"))
-    pairs = hits.groupBy("doc", "item_id").agg(F.min("at").alias("first_word"), F.max("at").alias("last_word"))
-    return pairs.where(F.isnotnull("first_word"))
+    hits = hits.select("doc", "item_id", "needed", verified.alias("at"))
+    is_short = F.max(F.when(F.isnotnull("at"), F.col("needed"))) < family.window - family.substitutions
+    extent = [F.min("at").alias("first_word"), F.max("at").alias("last_word"), is_short.alias("is_short")]
+    return hits.groupBy("doc", "item_id").agg(*extent).where(F.isnotnull("first_word"))
+
+
+def _judged_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, rarity: Rarity) -> DataFrame:
+    """All overlaps, with whether each ``is_leak``. Copies of a text count once towards how common a wording is."""
+    found = store(overlaps(docs, benchmark, family)).withColumn("item", F.struct("item_id", "is_short"))
+    spread = found.where("is_short").groupBy("item").agg(F.countDistinct("doc.digest").alias("n_texts"))
+    common = store(spread.where(F.col("n_texts") > max(rarity.n_texts, rarity.share * docs.count())))
+    return join_lookup(found, common, "item", "left").withColumn("is_leak", F.isnull("n_texts"))
 
 
 def _words() -> Column:

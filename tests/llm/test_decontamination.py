@@ -51,6 +51,17 @@ def test_items_too_short_for_any_mask_are_found_whole(spark):
     assert_rows(found.select("doc.id", "item_id"), [(first + n, n) for first in (0, 10) for n, _ in items])
 
 
+def test_a_short_item_condemns_only_if_its_wording_is_rare(spark):
+    rare, long = "five words that nobody uses", prose(0, 11, "south")
+    rows = [(n, f"The {prose(n)}") for n in range(30)] + [(100 + n, f"{prose(1)} the {rare}") for n in range(30)]
+    rows += [(200 + n, f"{long} {prose(n)}") for n in range(30)]
+    docs, items = frame(spark, rows), frame(spark, [(1, "The"), (2, rare), (3, long)], ITEMS)
+    results = [(False, None, 1), (True, 2, 1), (True, 3, 0)]
+    flagged = flag_contaminated(docs, items).select("doc_id", "contaminated", "item_id", "n_common_items")
+    assert_rows(flagged, [(doc_id, *results[doc_id // 100]) for doc_id, _ in rows])
+    assert_rows(drop_contaminated(docs, items), rows[:30])
+
+
 def test_odd_rows_have_defined_results(spark):
     first, second = prose(1, 30, "south"), prose(2, 8, "south")
     items = frame(spark, [(7, first), (7, first), (9, first), (None, second), (3, None), (4, ""), (5, "og")], ITEMS)
