@@ -113,15 +113,25 @@ def write_sequences(
     return publish_table(packing.assemble_sequences(packing.pack_pieces(pieces, capacity)), output_dir, "sequences")
 
 
-def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every text without the lines that repeat an earlier one, exactly or but for one word or character."""
-    return line_dedup.dedup_lines(read(spark, data_dir).select("doc_id", "text"))
+def dedup_lines(spark: SparkSession, data_dir: str, min_chars: int = 12, min_words: int = 8) -> DataFrame:
+    """Give every text without the lines that repeat an earlier one, exactly or but for one word or character.
+
+    Lines need ``min_chars`` characters to match but for a character, and ``min_words`` words to match but for a word.
+    """
+    docs = read(spark, data_dir).select("doc_id", "text")
+    return line_dedup.dedup_lines(docs, min_chars=min_chars, min_words=min_words)
 
 
-def identify_languages(spark: SparkSession, data_dir: str, vocabulary: str = MULTILINGUAL_VOCABULARY) -> DataFrame:
+def identify_languages(
+    spark: SparkSession,
+    data_dir: str,
+    vocabulary: str = MULTILINGUAL_VOCABULARY,
+    max_languages: int = language_id.MAX_LANGUAGES,
+) -> DataFrame:
     """Predict every document's language, holding a third of the documents out of training to measure accuracy."""
     docs = read(spark, data_dir).select("doc_id", _in_fold(3, 1).alias("held_out"), "text", "lang")
-    models = language_id.fit_language_models(docs.where(~F.col("held_out")), Vocabulary(vocabulary))
+    training = docs.where(~F.col("held_out"))
+    models = language_id.fit_language_models(training, Vocabulary(vocabulary), max_languages=max_languages)
     return language_id.identify_languages(docs, models).drop("text", "lang")
 
 
@@ -136,10 +146,11 @@ def score_documents(spark: SparkSession, data_dir: str, vocabulary: str = MULTIL
     return scored.select("doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords")
 
 
-def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_quality(spark: SparkSession, data_dir: str, max_languages: int = quality.MAX_LANGUAGES) -> DataFrame:
     """Decide which documents read like ordinary text in one of the corpus's languages."""
     docs = read(spark, data_dir)
-    return quality.judge_quality(docs.select("doc_id", "text"), quality.fit_references(docs)).drop("text")
+    references = quality.fit_references(docs, max_languages=max_languages)
+    return quality.judge_quality(docs.select("doc_id", "text"), references).drop("text")
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

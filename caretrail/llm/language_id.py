@@ -24,6 +24,9 @@ from caretrail.llm.tokens import Vocabulary
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+# A longer run of letters, as in scripts without spaces, is read as several words, which bounds the depth of a lattice.
+WORD_LETTERS = 256
+
 # The share of each model's probability that is spread evenly over all pieces, seen or not.
 SMOOTHING = 0.01
 
@@ -60,15 +63,21 @@ class LanguageModels:
 
 
 def fit_language_models(
-    labelled: DataFrame, vocabulary: Vocabulary, docs_per_language: int = 2000, iterations: int = 3
+    labelled: DataFrame,
+    vocabulary: Vocabulary,
+    docs_per_language: int = 2000,
+    iterations: int = 3,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModels:
     """Learn piece probabilities from the ``text`` and non-null ``lang`` of documents, by expectation maximisation.
 
     Each language is learned from the whole texts of about ``docs_per_language`` documents at most, chosen by
-    a hash of id and text. A language whose texts have no letter is not learned.
+    a hash of id and text. A language whose texts have no letter is not learned. Every task holds all models, so more
+    than ``max_languages`` values of ``lang`` raise a ``ValueError``.
     """
     trie = PieceTrie(vocabulary.pieces())
-    counts = store(_word_counts(_sample(labelled.where(F.isnotnull("lang") & F.isnotnull("text")), docs_per_language)))
+    examples = labelled.where(F.isnotnull("lang") & F.isnotnull("text"))
+    counts = store(_word_counts(_sample(examples, docs_per_language, max_languages)))
     languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
     models = LanguageModels(trie, languages, np.full((trie.n_pieces, len(languages)), -np.log(trie.n_pieces)))
     for _ in range(iterations if languages else 0):
@@ -101,16 +110,19 @@ def _prediction(models: LanguageModels) -> Column:
 def _letter_words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     """The words between ASCII non-letters; those with a letter as the models spell them; and which those are."""
     content, offsets = byte_view(pc.ascii_lower(texts))
-    words = Words(binary_array(_SPACE_FOR_ASCII_NON_LETTERS[content], offsets).view(pa.string()))
+    spaced = binary_array(_SPACE_FOR_ASCII_NON_LETTERS[content], offsets).view(pa.string())
+    words = Words(spaced)
+    if (pc.max(pc.utf8_length(words.distinct)).as_py() or 0) > WORD_LETTERS:
+        words = Words(pc.replace_substring_regex(spaced, f"[^ ]{{{WORD_LETTERS}}}", r"\0 "))
     has_letter = pc.match_substring_regex(words.distinct, r"\pL")
     spelled = pc.binary_join_element_wise(" ", pc.utf8_lower(words.distinct.filter(has_letter)), "")
     return words, spelled, has_letter.to_numpy(zero_copy_only=False)
 
 
-def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it doesn't look like a language.")
+def _sample(labelled: DataFrame, docs_per_language: int, max_languages: int) -> DataFrame:
+    sizes = labelled.groupBy("lang").count().take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are languages.")
     shares = [F.when(F.col("lang") == language, docs_per_language / size) for language, size in sizes]
     return labelled.where(ticket("doc_id", "text") < F.coalesce(*shares, F.lit(0))).select("lang", "text")
 

@@ -52,10 +52,13 @@ class Reference:
     word_counts: np.ndarray
 
 
-def fit_references(docs: DataFrame, n_common_words: int = 40, limits: Limits = Limits()) -> list[Reference]:
+def fit_references(
+    docs: DataFrame, n_common_words: int = 40, limits: Limits = Limits(), max_languages: int = MAX_LANGUAGES
+) -> list[Reference]:
     """Count characters and words per ``lang`` over all texts that are neither too short nor repetitive.
 
     Texts without a ``lang`` are left out, unless no text has one; then they form the reference ``und``.
+    Every task holds all references, so more than ``max_languages`` values of ``lang`` raise a ``ValueError``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,9 +72,9 @@ def fit_references(docs: DataFrame, n_common_words: int = 40, limits: Limits = L
     labelled = docs.select("text", F.lit("und").alias("lang") if unlabelled else "lang").where(F.isnotnull("lang"))
     partial = labelled.mapInArrow(count, "is_word boolean, item string, n long, lang string")
     counts = store(partial.groupBy("lang", "is_word", "item").agg(F.sum("n").alias("n")))
-    n_words = dict(counts.where("is_word").groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
-    if len(n_words) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it doesn't look like a language.")
+    n_words = dict(counts.where("is_word").groupBy("lang").sum("n").take(max_languages + 1))
+    if len(n_words) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are languages.")
 
     leaders = top_k(counts, "n", "item", max(n_common_words, len(CHARACTER_CLASSES)), ["lang", "is_word"]).collect()
     references = []

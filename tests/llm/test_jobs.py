@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from caretrail.cli import main
-from caretrail.llm import jobs
+from caretrail.llm import jobs, language_id
 from caretrail.llm.__main__ import JOBS
-from tests.llm.corpus import library_ids
+from caretrail.llm.tokens import Vocabulary
+from tests.llm.corpus import LANGUAGES, frame, library_ids, prose
 from tests.llm.test_pii import base_spans_by_plain_patterns
 from tests.support import assert_rows, latest_part
 
@@ -51,6 +52,28 @@ def test_counts_and_digests_of_personal_data_follow_from_the_plain_patterns(spar
     assert_rows(jobs.find_personal_data(spark, sample_dir).drop("spans"), expected)
 
 
+@pytest.mark.parametrize("job", [jobs.identify_languages, jobs.judge_quality])
+def test_more_languages_than_allowed_are_refused(spark, sample_dir, job):
+    with pytest.raises(ValueError, match="more than 3 values"):
+        job(spark, sample_dir, max_languages=3)
+
+
+def test_short_lines_match_but_for_a_character_or_word_once_the_bounds_are_lowered(spark, tmp_path):
+    frame(spark, [(1, "page1\npage2\nread the rest\nread some rest")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.dedup_lines(spark, str(tmp_path), min_chars=5, min_words=3).first().text == "page1\nread the rest"
+
+
+def test_a_long_text_without_spaces_gets_its_language_and_ties_go_to_the_first(spark):
+    rows = [(n, prose(0, 400, language), language) for n, language in enumerate([*LANGUAGES] * 4)]
+    rows += [(100 + n, prose(0, 400, "east"), "east again") for n in range(4)]
+    rows += [(200, "".join(filter(str.isalpha, prose(1, 40_000, "south"))), None)]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    models = language_id.fit_language_models(docs, Vocabulary(jobs.MULTILINGUAL_VOCABULARY), iterations=1)
+    models.log_probabilities[:, 1] = models.log_probabilities[:, 0]
+    found = language_id.identify_languages(docs.where("doc_id in (100, 200)"), models)
+    assert_rows(found.select("doc_id", "lang_pred"), [(100, "east"), (200, "south")])
+
+
 def test_the_command_line_writes_sequences_that_hold_every_id(spark, sample_dir, documents, tmp_path):
     main(["write_sequences", "--data-dir", sample_dir, "--output-dir", str(tmp_path), "--capacity", "512"], JOBS)
     sequences = [np.frombuffer(row.ids, "<u4") for row in latest_part(spark, tmp_path, "sequences", "rows").collect()]
