@@ -1,37 +1,66 @@
 """A starter table of good and bad URLs for the classifier, independent of any site rules.
 
-All URLs are made up. Bad ones are named after gambling, pill shops, adult content, trackers, spam or scams, good ones
-after everyday subjects or nothing at all. Subdomains, endings and paths are drawn alike for both, so that only the
-name tells them apart. A table of real, labelled URLs is better wherever there is one.
+All URLs are made up. A bad one names gambling, pill shops, adult content, trackers, spam or scams in its host, its
+path or both. Good ones have everyday subjects, invented names, or harmless words that are spelled much like bad ones.
+Subdomains, endings and the shapes of paths are drawn alike for both. A table of real, labelled URLs is better wherever
+there is one, since this one can teach no subject beyond those listed here, and a name that holds a whole bad word
+is taken for bad.
 """
 
 from __future__ import annotations
 
 import random
-from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-BAD_WORDS = """casino poker bets betting jackpot slots roulette lottery pills viagra steroids adult porn xxx escort
-    ads adserver tracker popunder clickbait spam linkfarm phishing malware warez keygen payday replica""".split()
-GOOD_WORDS = """library news recipes museum university school weather travel garden history science music theatre
-    clinic health journal council transport forum wiki docs books sports photos research bakery nature""".split()
+BAD_WORDS = """casino poker bets betting jackpot slots roulette lottery blackjack gambling bookmaker pills viagra cialis
+    steroids noprescription adult porn xxx escort nude camgirls adserver adclick adtracker popunder clickbait spam
+    linkfarm backlinks phishing malware warez keygen torrent payday replica getrich giveaway""".split()
+GOOD_WORDS = """library news recipes museum university school weather travel garden history science music theatre clinic
+    health journal council transport forum wiki docs books sports photos research bakery nature about contact help
+    support blog article events jobs shop store products search guide manual reference archive software project
+    community free best online top cheap win city home family business market review video game login account""".split()
+LOOK_ALIKES = """alphabet better diabetes setting jacket teapot pilots plots slope pottery battery cassette casual
+    domino broker joker route palette blackbird bookshop rambling pillar spill hills skills mills niagara diagram
+    specialist social asteroid consult result popcorn portal import escape resort cameras downloads threads leads
+    address tractor popular space spanish spare spatial spa farming fishing hardware keyboard current holiday reply
+    ostrich pillory pillage""".split()
 
+SUBDOMAINS = "www m blog en shop docs news static app".split()
+ENDINGS = "com com com net net org org info io de fr co.uk example.com example.net example.org".split()
+SECTIONS = "de en es fr 2019 2023 p tag category v2".split()
 
-def labelled_urls(spark: SparkSession, n: int = 2000, seed: int = 0) -> DataFrame:
-    """``n`` rows of ``url`` and ``blocked``, about a third of them blocked. The same seed gives the same rows."""
+
+def labelled_urls(spark: SparkSession, n: int = 5000, seed: int = 0) -> DataFrame:
+    """``n`` rows of ``url`` and ``blocked``, about two fifths of them blocked. The same seed gives the same rows."""
     draw = random.Random(seed)
 
-    def neutral() -> str:
-        return "".join(draw.choices(ascii_lowercase, k=draw.randint(2, 7)))
+    def invented(n_syllables: int) -> str:
+        sounds = ["bcdfghjklmnpqrstvwz", ["", "", "", "h", "l", "r"], "aeiou", ["", "", "n", "r", "s", "t"]]
+        return "".join(draw.choice(options) for options in sounds * n_syllables)
+
+    def near_miss() -> str:
+        """The start or the end of a bad word in another one, which teaches that a part doesn't stand for the whole."""
+        word, kept = draw.choice(BAD_WORDS), draw.randint(3, 4)
+        spelled = draw.choice([word[:kept] + invented(1)[draw.randrange(2) :], invented(1) + word[-kept:]])
+        return invented(2) if any(bad in spelled for bad in BAD_WORDS) else spelled
+
+    def harmless() -> str:
+        kinds = [invented(draw.randint(1, 3)), draw.choice(GOOD_WORDS), draw.choice(LOOK_ALIKES), near_miss()]
+        return draw.choice(kinds)
+
+    def phrase(is_bad: bool, most_words: int, joints: list[str]) -> str:
+        words = [draw.choice(BAD_WORDS) if is_bad else harmless()]
+        words += [harmless() for _ in range(draw.randrange(most_words))]
+        return draw.choice(joints).join(draw.sample(words, len(words))) + draw.choice([*[""] * 6, "24", "4u", "7"])
 
-    def url(subject: str) -> str:
-        name = draw.choice(["", "-"]).join(draw.sample([subject, neutral()], 2))
-        host = f"{draw.choice(['', 'www.', 'm.', 'blog.'])}{name}.example.{draw.choice(['com', 'net', 'org'])}"
-        path = f"{draw.choice(['', '/de', '/en', '/es', '/fr'])}/{draw.randrange(10_000)}"
-        return f"https://{host}{path}{draw.choice(['', '/', '.html'])}"
+    def url(bad_host: bool, bad_path: bool) -> str:
+        labels = [draw.choice(["", draw.choice(SUBDOMAINS)]), phrase(bad_host, 2, ["", "-", "."]), draw.choice(ENDINGS)]
+        topic = phrase(bad_path, 2, ["-", "/", "_"]) if bad_path or draw.random() < 0.5 else ""
+        steps = [draw.choice(["", draw.choice(SECTIONS)]), topic, draw.choice(["", str(draw.randrange(10_000))])]
+        path = "/".join(filter(None, steps))
+        return f"https://{'.'.join(filter(None, labels))}/{path}{draw.choice(['', '/', '.html', '.php']) * bool(path)}"
 
-    subjects = [draw.choice([draw.choice(BAD_WORDS), draw.choice(GOOD_WORDS), neutral()]) for _ in range(n)]
-    rows = [{"url": url(subject), "blocked": subject in BAD_WORDS} for subject in subjects]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    places = draw.choices([(False, False), (True, False), (False, True), (True, True)], [60, 20, 15, 5], k=n)
+    return spark.createDataFrame(pa.Table.from_pylist([{"url": url(*bad), "blocked": any(bad)} for bad in places]))

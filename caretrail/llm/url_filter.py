@@ -19,6 +19,7 @@ from caretrail.llm.logistic import LogisticModel, fit_logistic
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 N_BUCKETS = 1 << 16
+TRAINING_STEPS = 500
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -36,7 +37,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: LogisticModel, t
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a URL is blocked if
     the model's ``block_score`` exceeds ``threshold``. A URL that is null or has no ``://`` has an empty host
-    and path and is judged by the model. Every row is returned, repeated ones included.
+    and path and is judged by the model. Every row is returned, repeated ones included, so an empty table gives none.
+    URLs of any length are read whole.
     """
     judged = _with_rules(pages, rules).withColumn("block_score", model.probability(_features()))
     verdict = F.coalesce("fit.verdict", F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW))
@@ -51,13 +53,8 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 5000) -> LogisticMode
     """
     examples = labelled.where(F.isnotnull("blocked")).select("url", "blocked").distinct()
     examples = examples.orderBy(F.xxhash64("url", "blocked")).limit(max_examples).withColumns(_url_parts())
-    return fit_logistic(examples.select(_features().alias("buckets"), F.col("blocked").alias("label")), N_BUCKETS)
-
-
-def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The URLs that a rule decides, as a labelled table; a model of it extends the rules to similar URLs."""
-    decided = _with_rules(pages.select("url"), rules).where(F.isnotnull("fit"))
-    return decided.select("row.url", (F.col("fit.verdict") == BLOCK).alias("blocked"))
+    featured = examples.select(_features().alias("buckets"), F.col("blocked").alias("label"))
+    return fit_logistic(featured, N_BUCKETS, steps=TRAINING_STEPS)
 
 
 def _url_parts() -> dict[str, Column]:
