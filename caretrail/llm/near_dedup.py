@@ -29,6 +29,7 @@ from caretrail.llm.documents import LAST_ID, document_key, store, unwrap, with_f
 from caretrail.llm.weighted_minhash import band_keys, common_weight, samples
 from caretrail.operators.components import connected_components
 from caretrail.operators.joins import join_lookup, join_split, prefilter
+from caretrail.sources.scratch import keeps_only_result
 
 # Sums of weights are rounded differently in different places, which must not lose a pair right at the threshold.
 ROUNDING = 1e-9
@@ -56,6 +57,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     one document. Words are split at white space and lower-cased, and a text with fewer words than a shingle
     is one shingle, so null, empty and blank texts form one class. A shingle weighs its count in the text times
     ``1 + ln((1 + N) / (1 + n))``, where N is the number of distinct texts and n of them have the shingle.
+    Texts of any length are shingled whole, and an empty table gives no rows.
     """
     class_id = F.nullif(F.col("keeper.id"), F.lit(LAST_ID)).alias("class_id")
     is_duplicate = (F.col("doc") != F.col("keeper")).alias("is_duplicate")
@@ -74,6 +76,35 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unwrap(kept)
 
 
+def drop_shortened_copies(docs: DataFrame, originals: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``docs`` without those that were near duplicates among the ``originals``, before lines were removed from them.
+
+    Removing repeated lines takes from a near copy just what it shared with its source, and leaves a fragment that
+    resembles nothing. So each document joins the class of the original with its id, if that has all its lines, and
+    of each class's documents the one with the lowest id stays. Rows with a null id or text, or without such an
+    original, stay too, and a repeated row is treated alike each time.
+    """
+    return unwrap(with_findings(docs, _shortened_copies(docs, originals, similarity), "anti"))
+
+
+@keeps_only_result
+def _shortened_copies(docs: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    def lines(text: str) -> Column:
+        return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line))
+
+    grouped = _memberships(originals, similarity).where(F.col("class_size") > 1)
+    grouped = store(grouped.select("doc_id", "doc", "keeper").distinct())
+    sources = with_findings(originals.select("doc_id", "text"), grouped, "inner")
+    sources = store(sources.select("doc_id", "keeper", lines("row.text").alias("all_lines")).distinct())
+    remains = join_lookup(docs.select("doc_id", "text"), grouped.select("doc_id"), "doc_id", "semi")
+    remains = remains.select("doc_id", document_key(), lines("text").alias("lines"))
+
+    traced = join_split(remains, sources, ["doc_id"], "inner").where(F.size(F.array_except("lines", "all_lines")) == 0)
+    members = store(traced.select("doc", "keeper"))
+    firsts = store(members.groupBy("keeper").agg(F.min("doc").alias("first")))
+    return store(join_lookup(members, firsts, "keeper", "inner").where(F.col("doc") != F.col("first")).select("doc"))
+
+
 def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id`` and ``doc``, with the ``keeper`` and ``class_size`` of its class."""
     texts = docs.select("doc_id", "text")
