@@ -21,10 +21,10 @@ from caretrail.sources.scratch import keeps_only_result
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit none of the languages that ``lang`` gives examples of.
 
-    A document needs no label of its own to stay; but if no document has one, there is no language to keep.
+    A document needs no label of its own to stay. If none has one, no language can be learned and all rows stay.
     """
     models = language_id.fit_language_models(docs, Vocabulary(jobs.MULTILINGUAL_VOCABULARY))
-    return language_id.keep_identified(docs, models)
+    return language_id.keep_identified(docs, models) if models.languages else docs
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each class of repeated rows, copies and near copies."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one row, with the lowest id, of each class of repeated rows, copies and near copies.
+
+    Documents are compared as they are now, and as the data folder holds them, since removing repeated lines hides
+    most near copies. Null, empty and blank texts form one class.
+    """
+    return near_dedup.drop_near_duplicates(near_dedup.drop_shortened_copies(docs, jobs.read(spark, sf_dir)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
