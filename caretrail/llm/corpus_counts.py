@@ -1,65 +1,102 @@
 """Give every document the corpus-wide counts of its own words or shingles, however large the count table is.
 
 Joining one row per word to such a table would shuffle many times the corpus, and a frequent word would be a hot
-key. Here documents are dealt into chunks of a few megabytes. Each chunk sends its distinct keys, packed into
-byte strings, to the buckets that own them; each bucket adds up the counts and answers every chunk in the order
-in which it asked. A key costs one entry per chunk however frequent it is, and nothing is broadcast.
+key. Here documents are dealt into chunks of a few megabytes, which exchange packed keys through levels of nodes.
+A node hears from at most ``FAN_OUT`` senders about a part of their range of keys, merges equal keys and asks the next
+level about them. On the last level a node has heard from all chunks, and the totals travel back the same way.
+
+So every node handles about as many keys as a chunk has, and even a key that all documents hold reaches it at most
+``FAN_OUT`` times. One level serves 2 GB of text, two a terabyte and three 500 TB. Nothing is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.llm.arrays import binary_array, byte_view
-
 CHUNK_BYTES = 4 << 20
+FAN_OUT = 512
+
+_QUESTIONS = "receiver long, asker long, keys binary, counts binary"
+_ANSWERS = "asker long, receiver long, totals binary"
+
+Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+Finish = Callable[[pa.RecordBatch, np.ndarray], pa.Table]
 
 
 def with_corpus_counts(
-    rows: DataFrame,
-    n_bytes: int,
-    tally: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    finish: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
-    schema: str,
+    rows: DataFrame, n_bytes: int, tally: Tally, finish: Finish, schema: str, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Apply ``finish`` to chunks of ``rows``, which hold ``n_bytes`` of text and are spread by their ``doc``.
 
     Rows with the same ``doc`` meet in one chunk, so a caller must first merge those that repeat many times.
-    ``tally`` gives a chunk's distinct unsigned 64-bit keys in ascending order, and its own count of each.
+    ``tally`` gives a chunk's distinct unsigned 64-bit hashes in ascending order, and its own count of each.
     ``finish`` gets the chunk again, with the sum of those counts over all chunks, and returns ``schema``.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_chunks = max(partitions, -(-n_bytes // CHUNK_BYTES))
-
-    def ask(chunk: pa.Table) -> pa.Table:
-        keys, counts = tally(_batch(chunk))
-        bucket = ((keys >> 32) * n_chunks >> 32).astype(np.int64)
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        offsets = np.append(starts, len(keys))
-        packed = {"keys": binary_array(keys, offsets), "counts": binary_array(counts.astype(np.int64), offsets)}
-        return pa.table({"bucket": bucket[starts], "asker": pa.repeat(chunk["chunk"][0], len(starts)), **packed})
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        questions = _batch(bucket)
-        keys, offsets = byte_view(questions["keys"], np.uint64)
-        codes = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(codes, byte_view(questions["counts"], np.int64)[0]).astype(np.int64)
-        return bucket.select(["asker", "bucket"]).append_column("totals", binary_array(totals[codes], offsets))
-
-    def use(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = answers.sort_by("bucket")["totals"].combine_chunks()
-        return finish(_batch(chunk), byte_view(totals, np.int64)[0])
-
-    # Both uses of the chunks read the same shuffle, so the texts travel once.
-    chunks = rows.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(n_chunks))).groupBy("chunk")
-    questions = chunks.applyInArrow(ask, "bucket long, asker long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "asker long, bucket long, totals binary")
-    return chunks.cogroup(answers.groupBy("asker")).applyInArrow(use, schema)
+    n_chunks = max(min(partitions, fan_out), -(-n_bytes // CHUNK_BYTES))
+    n_levels = next(levels for levels in count(1) if fan_out**levels >= n_chunks)
+    width = math.ceil(n_chunks ** (1 / n_levels))
+
+    def exchange(held: DataFrame, level: int, tally: Tally, finish: Finish, schema: str) -> DataFrame:
+        """Each ``receiver`` of ``held`` asks the nodes of a level, which are numbered by group of chunks and range."""
+        n_ranges = width**level
+
+        def ask(own: pa.Table) -> pa.Table:
+            keys, counts = tally(_batch(own))
+            key_range, sender = ((keys >> 32) * n_ranges >> 32).astype(np.int64), own["receiver"][0].as_py()
+            starts = np.flatnonzero(np.diff(key_range, prepend=-1))
+            gaps = np.diff(keys, prepend=np.uint64(0))
+            gaps[starts] = keys[starts]
+            route = {"receiver": sender - sender % n_ranges + key_range[starts], "asker": np.full(len(starts), sender)}
+            parts = {"keys": np.split(gaps, starts)[1:], "counts": np.split(counts, starts)[1:]}
+            return pa.table(route | {name: _pack(numbers) for name, numbers in parts.items()})
+
+        def use(own: pa.Table, answers: pa.Table) -> pa.Table:
+            totals = np.concatenate([np.zeros(0, np.uint64), *_unpack(answers.sort_by("receiver")["totals"])])
+            return finish(_batch(own), totals.astype(np.int64))
+
+        # Both uses of the groups read the same shuffle, so their rows travel once.
+        groups = held.groupBy("receiver")
+        questions = groups.applyInArrow(ask, _QUESTIONS)
+        if level == n_levels:
+            answers = questions.groupBy("receiver").applyInArrow(lambda heard: _answer(_batch(heard)), _ANSWERS)
+        else:
+            answers = exchange(questions, level + 1, lambda heard: _merge(heard)[:2], _answer, _ANSWERS)
+        return groups.cogroup(answers.groupBy("asker")).applyInArrow(use, schema)
+
+    return exchange(rows.withColumn("receiver", F.pmod(F.xxhash64("doc"), F.lit(n_chunks))), 1, tally, finish, schema)
+
+
+def _merge(questions: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some questions, their summed counts, and the places of each question's keys among them."""
+    asked = [gaps.cumsum() for gaps in _unpack(questions["keys"])]
+    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(places, np.concatenate(_unpack(questions["counts"])).astype(np.float64))
+    return keys, counts, np.split(places, np.cumsum([*map(len, asked)])[:-1])
+
+
+def _answer(questions: pa.RecordBatch, totals: np.ndarray | None = None) -> pa.Table:
+    """Tell each asker the ``totals`` of its keys, which on the last level are the questions' own sums."""
+    _, counts, places = _merge(questions)
+    known = counts if totals is None else totals
+    replies = _pack(known[own] for own in places)
+    return pa.table({"asker": questions["asker"], "receiver": questions["receiver"], "totals": replies})
+
+
+def _pack(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Each part's numbers, all lowest bytes first. Their high bytes then form runs of zeros, which compress away."""
+    return pa.array([part.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for part in parts], pa.binary())
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(part, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for part in packed.to_pylist()]
 
 
 def _batch(table: pa.Table) -> pa.RecordBatch:
