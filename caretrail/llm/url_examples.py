@@ -41,9 +41,9 @@ def labelled_urls(spark: SparkSession, n: int = 5000, seed: int = 0) -> DataFram
         return "".join(draw.choice(options) for options in sounds * n_syllables)
 
     def near_miss() -> str:
-        """The start or the end of a bad word in another one, which teaches that a part doesn't stand for the whole."""
+        """A word that only starts like a bad one, which teaches that a stem doesn't stand for the whole."""
         word, kept = draw.choice(BAD_WORDS), draw.randint(3, 4)
-        spelled = draw.choice([word[:kept] + invented(1)[draw.randrange(2) :], invented(1) + word[-kept:]])
+        spelled = word[:kept] + draw.choice(["", *"aeiou"]) + invented(1)[: draw.randint(1, 3)]
         return invented(2) if any(bad in spelled for bad in BAD_WORDS) else spelled
 
     def harmless() -> str:
