@@ -92,7 +92,8 @@ class AttentionModel:
 
         embedded = parts.embeddings.take(inputs, axis=0)
         current = embedded[:, shape.overlap :].reshape(-1, shape.width)
-        keys = embedded.mT
+        # Products of small matrices are several times slower if the right one is a transposed view.
+        keys = embedded.mT.copy()
         queries = (current @ parts.query).reshape(by_window)
         attention = exp(queries @ keys)
         attention *= np.exp(parts.distance_bias[distance]) * (distance >= 0)
