@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each session and setting that blocks have changed: its own value, then that of each running block in order.
+_held: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_held_lock = Lock()
+
 
 def spark_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -61,10 +66,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting for a block. A stream started inside keeps the value."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(value))
+    """Change a session setting for a block. A stream started inside keeps the value.
+
+    Blocks of several threads may overlap and end in any order. The latest one that is still running decides,
+    and the session gets its own value back when the last has ended.
+    """
+    block = object()
+    with _held_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(value))
+        values = _held.setdefault((spark, key), {None: before})
+        values[block] = str(value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _held_lock:
+            del values[block]
+            if len(values) == 1:
+                del _held[spark, key]
+            spark.conf.set(key, next(reversed(values.values())))
