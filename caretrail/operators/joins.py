@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,27 @@ FILTER_BITS_PER_KEY = 4
 
 SALTS = 64
 
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def can_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to send to every executor.
 
     It is if Spark's estimate is within the session's automatic broadcast threshold. Estimates ignore
     filters and multiply at joins, so otherwise the rows are measured against
-    ``spark.caretrail.broadcastBytes``; a limit of 0 turns these broadcasts off.
+    ``spark.caretrail.broadcastBytes``; a limit of 0 turns these broadcasts off. Measuring takes a job, so a
+    lookup that serves several joins is measured only for the first.
     """
     spark = df.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if limit <= 0:
         return False
     automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= min(automatic, limit) or _measured_bytes(df) <= limit
+    if _estimated_bytes(df) <= min(automatic, limit):
+        return True
+    if df not in _sizes:
+        _sizes[df] = _measured_bytes(df)
+    return _sizes[df] <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators.joins import BROADCAST_LIMIT_SETTING, can_broadcast, join_lookup, prefilter
-from tests.support import assert_rows, physical_plan, skew_sensitive
+from tests.support import assert_rows, physical_plan, recorded_actions, skew_sensitive
 
 
 def skewed_facts(session, rows=6000):
@@ -61,6 +61,17 @@ def test_the_size_is_measured_when_the_estimate_is_too_high(spark):
     assert not can_broadcast(rows.where("id < 100"))
 
 
+def test_a_lookup_is_measured_once_and_held_against_the_current_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
+    rows = session.range(100_000).where("id < 50")
+    with recorded_actions(session) as frames:
+        assert can_broadcast(rows) and can_broadcast(rows)
+        session.conf.set(BROADCAST_LIMIT_SETTING, "100")
+        assert not can_broadcast(rows)
+    assert len(frames) == 1
+
+
 def test_prefilter_keeps_every_match_and_few_others_whatever_the_broadcast_limit(shuffling_spark):
     assert prefilter(skewed_facts(shuffling_spark), lookup(shuffling_spark).select("key")).count() == 4001
     kept = prefilter(shuffling_spark.range(300_000), shuffling_spark.range(100_000))
