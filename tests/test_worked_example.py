@@ -14,7 +14,7 @@ from tests.support import assert_rows, write_dataset
 # Two Mondays, in ISO weeks 10 and 23 and 91 days apart, and a Tuesday.
 MARCH_6, MARCH_7, JUNE_5 = date(2017, 3, 6), date(2017, 3, 7), date(2017, 6, 5)
 PHARMA, PUBLICATIONS, SOCIAL = "pharma_device", "publications_ed_tools", "professional_social_media"
-RARELY = "Less than 1 visit a month"
+RARELY, OFTEN = "Less than 1 visit a month", "More than 10x per month"
 A_SITE, B_SITE = "a.example", "http://b.example"
 
 
@@ -139,7 +139,27 @@ EXPECTED = {
         (0, "Skin"),
     ],
     "event_extract event_id authorized": list(zip(range(1, 10), (1, 1, 1, 1, 1, 0, 1, 0, 0))),
-    "frequency_by_period": [("A", RARELY, "More than 10x per month"), ("D", None, "More than 10x per month")],
+    "frequency_by_period": [("A", RARELY, OFTEN), ("D", None, OFTEN)],
+    "link_visitor_identities": [*[(name, "A", 4, 3) for name in "ABCD"], ("E", "E", 1, 0), ("Z", "Z", 1, 1)],
+    "describe_session_counts": [
+        ("single_use_case", 1, 1.0, None, 1, 1.0, 1.0, 1.0, 1),
+        ("multi_use_case", 2, 2.5, 0.5**0.5, 2, 2.25, 2.5, 2.75, 3),
+    ],
+    "content_by_frequency_band": [
+        (RARELY, "Pharma", 2, 1, 4, 2 / 3),
+        (RARELY, "Publisher", 1, 1, 1, 1 / 3),
+        (OFTEN, "Professional Social", 1, 1, 1, 0.5),
+        (OFTEN, "", 1, 1, 1, 0.5),
+    ],
+    "engagement_histograms": [
+        (series, n, low + n * (high - low) / bins, low + (n + 1) * (high - low) / bins, filled.get(n, 0))
+        for series, low, high, bins, filled in (
+            ("up_to_20", 1, 4, 20, {0: 4, 6: 1, 19: 1}),
+            ("grad_year", 1990, 2000, 67, {0: 2, 66: 1}),
+            ("urls_per_session", 1, 4 / 3, 10, {0: 1, 9: 1}),
+        )
+        for n in range(bins)
+    ],
     "session_extract_four_way session_id use_case page_views": [
         ("s1", "pharma", 3),
         ("s2", "pharma", 1),
@@ -361,3 +381,41 @@ def test_histograms_of_regular_visitors(spark, tmp_path):
     expected = [("at_least_5_sessions", 0, 5.0, 55.0, 3), ("at_least_5_sessions", 1, 55.0, 105.0, 1)]
     expected += [("10_to_100_sessions", 0, 10.0, 10.5, 1), ("10_to_100_sessions", 1, 10.5, 11.0, 1)]
     assert_rows(JOBS["regular_visitor_histograms"](spark, data_dir, bins=2), expected)
+
+
+def test_every_spelling_of_a_url_gets_its_keys_and_its_own_count(spark, tmp_path):
+    expected = [
+        ("HTTPS://WWW.Brand.example/", "brand.example", "brand", 2),
+        (" brand.example/ ", "brand.example/", "brand", 1),
+        ("m.brand.example/hcp/dosing", "m.brand.example/hcp/dosing", "m/hcp", 1),
+        ("brandhcp.example", "brandhcp.example", "brandhcp", 1),
+        ("hcp.zuvrelix.example", "hcp.zuvrelix.example", "zuvrelix/hcp", 3),
+        ("http://", None, None, 1),
+    ]
+    urls = [None, *[url for url, *_, views in expected for _ in range(views)]]
+    data_dir = write_dataset(tmp_path, web_events=rows("event_id url", *enumerate(urls)))
+    assert_rows(JOBS["url_keys"](spark, data_dir), expected)
+
+
+def test_a_timeline_needs_over_200_sessions_and_ends_with_the_views_without_a_time(spark, tmp_path):
+    heavy = [(n, "A", f"a{n}", at(JUNE_5, 9) - timedelta(minutes=n)) for n in range(201)]
+    heavy += [(201, "A", None, at(JUNE_5, 9)), (-1, "A", None, None)]
+    light = [(1000 + n, "B", f"b{n}" if n else None, at(JUNE_5, 9)) for n in range(201)]
+    data_dir = write_dataset(tmp_path, web_events=rows("event_id dg_id session_id event_ts", *heavy, *light))
+    steps = JOBS["heavy_visitor_timelines"](spark, data_dir).select("step_no", "event_id")
+    assert_rows(steps, enumerate([*range(200, -1, -1), 201, -1], 1))
+
+
+def test_only_exactly_spelled_specialties_have_a_group(spark, tmp_path):
+    specialties = [("A", "Medical Oncology (ON)"), ("B", "family medicine"), ("D", "Family Medicine")]
+    data_dir = write_dataset(tmp_path, **TABLES | {"visitors": rows("dg_id primary_specialty", *specialties)})
+    expected = [("A", "oncology", 2 / 3, 1 / 3, 0.0), ("D", "pcp", 0.0, 0.0, 1.0)]
+    assert_rows(JOBS["specialty_group_shares"](spark, data_dir), expected)
+
+
+def test_top_hosts_count_the_sessions_of_members_and_ties_go_to_the_lowest_host(spark, tmp_path):
+    visits = [("A", "s1", host) for host in "abcdefghijkk"] + [("B", "s2", "k"), ("C", "s2", "k")]
+    visits += [("D", "s3", "j"), ("A", None, "j"), ("A", "s4", None)]
+    views = rows("event_id dg_id session_id host event_ts", *[(n, *v, at(JUNE_5, 9)) for n, v in enumerate(visits)])
+    expected = [("L", 1, "k", 2), *[("L", place, host, 1) for place, host in enumerate("abcdefghi", 2)]]
+    assert_rows(JOBS["top_hosts"](spark, write_dataset(tmp_path, **TABLES | {"web_events": views})), expected)
