@@ -34,6 +34,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12, min_wo
 
     Every row is returned: a null text stays null, and a text that loses all its lines becomes empty. Rows
     that agree in id and text are one document and get the same result. ``n_chars`` is updated if it exists.
+    Texts and lines of any length are compared whole, and an empty table gives no rows.
     A line of n characters has about n ** ``max_edits`` variants, so bounds above 1 suit short lines only.
     """
     numbers = F.collect_list("place.number").alias("numbers")

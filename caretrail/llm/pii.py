@@ -61,7 +61,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, examples_per_pat
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``is_base``. Base spans are
     always returned, and others if the classifier gives them more than ``threshold``. The classifier learns
     from at most ``examples_per_pattern`` spans of each kind and pattern of votes; reliabilities come from all
-    spans. A null or empty text has no spans, and repeated rows get the same ones.
+    spans. A null or empty text has no spans, and repeated rows get the same ones. Texts of any length are searched
+    whole, and an empty table gives no rows.
     """
     proposed = sliced_udf(lambda: _candidate_array, from_arrow_type(_CANDIDATE_TYPE).simpleString())("text")
     found = store(docs.select("doc_id", document_key(), proposed.alias("candidates")))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from caretrail.cli import main
 from caretrail.llm import jobs, language_id
@@ -31,6 +32,41 @@ def test_stored_tokens_have_the_places_and_checksums_of_the_librarys_ids(spark,
     assert_rows(jobs.store_tokens(spark, sample_dir), zip(documents, starts, map(len, ids), checksums))
 
 
+def test_packed_pieces_cover_the_librarys_ids_and_leave_no_gaps(spark, sample_dir, documents):
+    expected, all_ids = [], library_ids("byte_bpe_50k.json", [row["text"] for row in documents.values()], 2)
+    for doc_id, ids in zip(documents, all_ids):
+        ends = range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)
+        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+            expected.append((doc_id, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4"))))
+    pieces, filled = jobs.pack_documents(spark, sample_dir).collect(), Counter()
+    assert_rows([(row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in pieces], expected)
+    for row in sorted(pieces, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) == 1024 and len(filled) <= 1.005 * filled.total() / 1024
+
+
+def test_flagged_documents_are_those_that_agree_with_an_item_in_11_of_13_words(spark, sample_dir, documents):
+    def words(text):
+        return enumerate(regex.findall(r"[\pL\pN]+", text.lower()))
+
+    def leaked_items(text):
+        alignments = defaultdict(list)
+        for at, word in words(text):
+            for item_id, item_at in places.get(word, ()):
+                alignments[item_id, at - item_at].append(at)
+        return {item for (item, _), hits in alignments.items() if any(b - a < 13 for a, b in zip(hits, hits[10:]))}
+
+    places = defaultdict(list)
+    for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist():
+        for at, word in words(item["text"]):
+            places[word].append((item["item_id"], at))
+    leaks = {doc_id: leaked_items(row["text"]) for doc_id, row in documents.items()}
+    assert any(leaks.values())
+    expected = [(doc_id, bool(items), len(items), min(items, default=None), 0) for doc_id, items in leaks.items()]
+    assert_rows(jobs.decontaminate(spark, sample_dir), expected)
+
+
 def test_held_out_documents_get_their_labelled_language(spark, sample_dir, documents):
     held_out = jobs.identify_languages(spark, sample_dir).where("held_out").collect()
     assert {row.doc_id for row in held_out} == {i for i in documents if zlib.crc32(str(i).encode()) % 3 == 1}

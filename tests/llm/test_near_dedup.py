@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from caretrail.llm import near_dedup
+from caretrail.llm import jobs, near_dedup
 from caretrail.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from caretrail.llm.weighted_minhash import samples
 from tests.llm.corpus import frame, odd_rows, prose, replace_words, with_clashing_columns
 from tests.support import assert_rows
 
 
-def classes_by_brute_force(rows):
+def shingle_weights(rows):
     def shingles(text):
         words = text.lower().split()
         return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
@@ -25,7 +26,25 @@ def classes_by_brute_force(rows):
     counts = {text: shingles(text) for _, text in rows}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
-    weights = {doc_id: Counter({key: n * idf[key] for key, n in counts[text].items()}) for doc_id, text in rows}
+    return {doc_id: Counter({key: n * idf[key] for key, n in counts[text].items()}) for doc_id, text in rows}
+
+
+def similar_pairs(rows):
+    """Every pair of ids at or above the threshold. Only pairs that share no shingle at all go unmeasured."""
+    holders, totals = defaultdict(list), {}
+    for doc_id, weights in shingle_weights(rows).items():
+        totals[doc_id], common = weights.total(), defaultdict(float)
+        for shingle, weight in weights.items():
+            for other, other_weight in holders[shingle]:
+                common[other] += min(weight, other_weight)
+            holders[shingle].append((doc_id, weight))
+        for other, shared in common.items():
+            if shared >= 0.8 * (totals[doc_id] + totals[other] - shared):
+                yield other, doc_id
+
+
+def classes_by_brute_force(rows):
+    weights = shingle_weights(rows)
     classes = {doc_id: {doc_id} for doc_id in weights}
     for (a, one), (b, other) in combinations(weights.items(), 2):
         if b not in classes[a] and not one.keys().isdisjoint(other):
@@ -68,6 +87,16 @@ def test_no_link_is_lost_when_all_documents_share_one_bucket(spark, monkeypatch)
     assert_rows(near_duplicate_classes(frame(spark, rows)), expected)
 
 
+def test_the_job_finds_every_link_of_the_sample_corpus_and_no_other(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()]
+    classes = {doc_id: {doc_id} for doc_id, _ in rows}
+    for a, b in similar_pairs(rows):
+        classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
+    assert len({*map(min, classes.values())}) < len({text for _, text in rows})
+    found = jobs.near_duplicates(spark, sample_dir).select("doc_id", "class_id", "class_size")
+    assert_rows(found, [(doc_id, min(members), len(members)) for doc_id, members in classes.items()])
+
+
 def test_exactly_one_row_of_each_class_stays_among_odd_rows(spark):
     long = odd_rows()[9][1]
     copies = [(2**62 + 1, replace_words(long, range(0, 3000, 50))), (None, "Z" * 5000), (None, prose(-1, 40))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caretrail.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from caretrail.llm.packing_plan import best_fit, plan_sequences
+from caretrail.llm.packing_plan import _Stock, best_fit, plan_sequences
 from caretrail.llm.tokens import Vocabulary
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -45,6 +46,21 @@ def test_best_fit_on_counts_equals_best_fit_on_pieces(counts):
     assert sorted(40 - sum(pattern) for pattern in best_fit(counts, 40).elements()) == gaps_after_best_fit(counts, 40)
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 40), max_size=25), st.integers(41, 90), st.booleans())
+def test_the_index_finds_a_smallest_complement_whenever_an_exhaustive_search_does(lengths, capacity, even_first):
+    left = Counter(lengths)
+    stock = _Stock(left, even_first)
+    while left:
+        longest, *others = sorted(left.elements(), reverse=True)
+        sizes = [size for size in (1, 2, 3) if capacity - longest in map(sum, combinations(others, size))]
+        pattern = stock.complete(capacity)
+        assert pattern[0] == longest and Counter(pattern) <= left
+        if sizes:
+            assert (sum(pattern), len(pattern)) == (capacity, 1 + sizes[0])
+        left -= Counter(pattern * stock.take(pattern))
+
+
 @pytest.mark.parametrize(
     "patterns", [[(60, 40), (50, 50)], [(51, 26, 23), (27, 27, 23, 23)], [(44, 32, 24), (40, 30, 30)], [(1,) * 100]]
 )

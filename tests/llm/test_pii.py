@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from caretrail.llm.logistic import fit_logistic
 from caretrail.llm.pii import LabelModel, find_personal_data, redact
 from caretrail.llm.pii_candidates import candidates
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
@@ -78,6 +81,41 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     np.testing.assert_allclose(model.accuracies, accuracies, atol=0.02)
 
 
+def test_reliabilities_and_probabilities_follow_bayes_rule_span_by_span(spark):
+    def posterior(votes):
+        personal, harmless = (
+            math.prod(right if vote == truth else 1 - right for vote, right in zip(votes, accuracies) if vote)
+            for truth in (1, -1)
+        )
+        return personal / (personal + math.e * harmless)
+
+    draw, accuracies = random.Random(1), [0.85] * 3
+    spans = [draw.choices([1, 0, -1], [3, 2, 1], k=3) for _ in range(300)]
+    for _ in range(5):
+        right = [[posterior(own) if own[n] > 0 else 1 - posterior(own) for own in spans if own[n]] for n in range(3)]
+        accuracies = [(sum(chances) + 85) / (len(chances) + 100) for chances in right]
+
+    model = LabelModel.fit(*np.unique(spans, axis=0, return_counts=True), iterations=5)
+    np.testing.assert_allclose(model.accuracies, accuracies)
+    voted = frame(spark, list(enumerate(spans)), "span long, votes array<int>")
+    assert_rows(voted.select("span", model.probability(F.col("votes"))), enumerate(map(posterior, spans)))
+
+
+def test_the_span_classifier_reaches_the_optimum_of_newtons_method(spark):
+    draw = np.random.default_rng(1)
+    buckets = [draw.integers(0, 6, size).tolist() for size in draw.integers(1, 4, 200)]
+    features = np.array([[*np.bincount(own, minlength=6) / math.sqrt(len(own)), 1] for own in buckets])
+    labels, penalty, best = draw.random(200) ** (1 + 4 * features[:, 0]), np.diag([0.01] * 6 + [0]), np.zeros(7)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-features @ best))
+        curvature = features.T * (chances * (1 - chances)) @ features / 200 + penalty
+        best -= np.linalg.solve(curvature, features.T @ (chances - labels) / 200 + penalty @ best)
+
+    examples = frame(spark, list(zip(buckets, labels)), "buckets array<int>, label double")
+    predicted = examples.select(fit_logistic(examples, 6, penalty=0.01).probability(F.col("buckets")))
+    np.testing.assert_allclose(np.ravel(predicted.collect()), chances, atol=1e-3)
+
+
 def test_personal_data_is_redacted_and_other_text_is_left_alone(spark):
     cases = [(number, text, left) for number, (text, left) in enumerate(PERSONAL.items())]
     cases += [(None, f"{prose(1, 30_000)} x@y.example", f"{prose(1, 30_000)} <email>"), cases[0]]

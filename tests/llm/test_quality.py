@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -27,6 +29,20 @@ def counts_by_brute_force(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def histograms(text):
+    marks = {" ": "space", ".": "pause", ",": "pause", "#": "symbol"} | dict.fromkeys("0123456789", "digit")
+    classes = Counter(marks.get(character, "upper" if character.isupper() else "lower") for character in text)
+    return classes, Counter(word.strip(".,") for word in text.lower().split())
+
+
+def distance(one, other):
+    divergence = 0
+    for key in one | other:
+        shares = one[key] / one.total(), other[key] / other.total()
+        divergence += sum(share * math.log2(2 * share / sum(shares)) for share in shares if share) / 2
+    return math.sqrt(divergence)
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     rows = [(seed, prose(seed, 200, language), language) for seed in range(30) for language in LANGUAGES]
@@ -47,6 +63,32 @@ def test_distances_have_their_known_values():
     np.testing.assert_allclose(distances, [0, 1, np.sqrt(1.5 - 0.75 * np.log2(3))], atol=1e-7)
 
 
+def test_distances_and_verdicts_match_plain_histograms(spark, references):
+    def binned(words):
+        return Counter(word if word in common else None for word in words.elements())
+
+    def allowed(n_bins, n_words):
+        return math.sqrt(0.3**2 + (n_bins - 1) / (8 * math.log(2) * n_words))
+
+    all_classes, all_words = histograms(" ".join(prose(seed, 200) for seed in range(30)))
+    all_classes["space"] -= 29
+    common = sorted(all_words, key=lambda word: (-all_words[word], word))[:40]
+    # Deliberately corrupted text: ever more of it is shouted, followed by numbers, or in another language.
+    texts = [f"{prose(50, n).upper()} {prose(51, 200 - n)}" for n in range(10, 200, 20)]
+    texts += [" ".join([prose(52, 100), *[f"#{number}" for number in range(n)]]) for n in range(0, 100, 10)]
+    texts += [prose(53, n, "south") for n in (12, 29, 30, 300)]
+    expected = []
+    for doc_id, (classes, words) in enumerate(map(histograms, texts)):
+        by_chars, by_words = distance(classes, all_classes), distance(binned(words), binned(all_words))
+        kept = by_chars <= allowed(9, words.total()) and (words.total() < 30 or by_words <= allowed(41, words.total()))
+        expected.append((doc_id, kept, "north", by_chars, by_words))
+    assert {kept for _, kept, *_ in expected} == {True, False}
+
+    [north] = [reference for reference in references if reference.language == "north"]
+    judged = judge_quality(frame(spark, list(enumerate(texts))), [north, replace(north, language="an equal one")])
+    assert_rows(judged.select("doc_id", "kept", "reference", "char_distance", "word_distance"), expected)
+
+
 def test_references_count_all_ordinary_texts_of_each_language(references):
     assert [reference.language for reference in references] == sorted(LANGUAGES)
     for reference in references:
