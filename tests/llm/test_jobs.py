@@ -19,6 +19,8 @@ from tests.llm.corpus import LANGUAGES, frame, library_ids, prose
 from tests.llm.test_pii import base_spans_by_plain_patterns
 from tests.support import assert_rows, latest_part
 
+pytestmark = pytest.mark.usefixtures("vocabulary_files")
+
 
 @pytest.fixture(scope="module")
 def documents(sample_dir):

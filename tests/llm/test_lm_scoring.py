@@ -17,6 +17,8 @@ from caretrail.llm.tokens import Vocabulary, id_counts
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("vocabulary_files")
+
 N_IDS = 9
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 

@@ -17,6 +17,8 @@ from caretrail.llm.tokens import Vocabulary
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("vocabulary_files")
+
 VOCABULARY = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, length long"
 COUNTS = st.dictionaries(st.integers(1, 40), st.integers(1, 9))

@@ -12,6 +12,8 @@ from caretrail.llm.tokens import Vocabulary
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("vocabulary_files")
+
 VOCABULARY = "word_bpe_49k.json"
 
 
