@@ -13,6 +13,7 @@ from caretrail.functions.numbers import single_bit
 
 BROADCAST_LIMIT_SETTING = "spark.caretrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+HASH_TABLE_BYTES = 64 * 1024 * 1024
 
 # A Bloom filter has at most this many 64-bit blocks, however many keys it holds, so it can always be broadcast.
 FILTER_BLOCKS = 1 << 21
@@ -36,11 +37,7 @@ def can_broadcast(df: DataFrame) -> bool:
     if limit <= 0:
         return False
     automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(df) <= min(automatic, limit):
-        return True
-    if df not in _sizes:
-        _sizes[df] = _measured_bytes(df)
-    return _sizes[df] <= limit
+    return _estimated_bytes(df) <= min(automatic, limit) or _known_bytes(df) <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -48,6 +45,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if can_broadcast(df) else df
 
 
+def sized_for_join(df: DataFrame) -> DataFrame:
+    """Hint the cheapest join that the size of ``df`` allows, for evenly spread keys and wide rows on the other side.
+
+    A table too large to broadcast is hashed by partition, which spares sorting the other side. A hash table cannot
+    spill, so if a partition's share would exceed ``HASH_TABLE_BYTES``, both sides are sorted and merged instead.
+    """
+    if can_broadcast(df):
+        return F.broadcast(df)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("shuffle_hash" if _known_bytes(df) <= partitions * HASH_TABLE_BYTES else "merge")
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
     """Join ``facts`` to ``lookup`` (``inner``, ``left``, ``semi`` or ``anti``) without a hot task.
 
@@ -101,6 +110,12 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _known_bytes(df: DataFrame) -> int:
+    if df not in _sizes:
+        _sizes[df] = _measured_bytes(df)
+    return _sizes[df]
+
+
 def _measured_bytes(df: DataFrame) -> int:
     """The size in Spark's row format: a word for the null flags, a word per column, and long values as text."""
     variable = [name for name, data_type in df.dtypes if data_type in ("string", "binary") or "<" in data_type]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.operators.joins import BROADCAST_LIMIT_SETTING, can_broadcast, join_lookup, prefilter
+from caretrail.operators import joins
+from caretrail.operators.joins import BROADCAST_LIMIT_SETTING, can_broadcast, join_lookup, prefilter, sized_for_join
 from tests.support import assert_rows, physical_plan, recorded_actions, skew_sensitive
 
 
@@ -53,6 +54,20 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "Exchange hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    ("session", "rows", "strategy"),
+    [
+        ("spark", 10, "BroadcastHashJoin"),
+        ("shuffling_spark", 500, "ShuffledHashJoin"),
+        ("shuffling_spark", 501, "SortMergeJoin"),
+    ],
+)
+def test_a_side_is_hashed_only_while_each_partition_of_it_is_small(request, monkeypatch, session, rows, strategy):
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", 1000)
+    session = request.getfixturevalue(session)
+    assert strategy in physical_plan(session.range(10**9).join(sized_for_join(session.range(rows)), "id", "left"))
+
+
 def test_the_size_is_measured_when_the_estimate_is_too_high(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
