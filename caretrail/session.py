@@ -32,6 +32,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+IDLE_TIMEOUT_SETTING = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+KILL_IDLE_SETTING = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
+
 # For each session and setting that blocks have changed: its own value, then that of each running block in order.
 _held: dict[tuple[SparkSession, str], dict[object, str]] = {}
 _held_lock = Lock()
@@ -85,3 +88,17 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             if len(values) == 1:
                 del _held[spark, key]
             spark.conf.set(key, next(reversed(values.values())))
+
+
+@contextmanager
+def ending_silent_workers(spark: SparkSession, seconds: int) -> Iterator[None]:
+    """Within the block, fail and so retry a task whose Python worker neither takes nor gives data for ``seconds``.
+
+    Spark would otherwise wait for ever on a stalled connection. If the session has a timeout of its own, that holds.
+    """
+    timeout = spark.conf.get(IDLE_TIMEOUT_SETTING)
+    with (
+        setting(spark, IDLE_TIMEOUT_SETTING, f"{seconds}s" if timeout.startswith("0") else timeout),
+        setting(spark, KILL_IDLE_SETTING, "true"),
+    ):
+        yield

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from contextlib import ExitStack
 
 import pytest
 
-from caretrail.session import setting
+from caretrail.session import IDLE_TIMEOUT_SETTING, ending_silent_workers, setting
 
 KEY = "spark.sql.shuffle.partitions"
 
@@ -31,3 +32,21 @@ def test_a_failing_inner_block_gives_the_setting_back_to_the_outer_one(spark):
                 raise RuntimeError
             assert session.conf.get(KEY) == "6"
         assert session.conf.get(KEY) == own
+
+
+def test_a_task_fails_instead_of_waiting_for_a_silent_worker(spark):
+    def stall(rows):
+        time.sleep(60)
+        return rows
+
+    session, start = spark.newSession(), time.monotonic()
+    with ending_silent_workers(session, 2), pytest.raises(Exception, match="idle timeout"):
+        session.range(1).groupBy("id").applyInArrow(stall, "id long").collect()
+    assert time.monotonic() - start < 60
+
+
+def test_a_session_keeps_its_own_timeout_for_workers(spark):
+    session = spark.newSession()
+    session.conf.set(IDLE_TIMEOUT_SETTING, "900s")
+    with ending_silent_workers(session, 2):
+        assert session.conf.get(IDLE_TIMEOUT_SETTING) == "900s"
