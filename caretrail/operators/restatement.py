@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import present
@@ -20,6 +20,7 @@ from caretrail.operators.joins import join_lookup
 from caretrail.sources.scratch import materialize
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
+_SIGNS = {"before": -1, "after": 1}
 
 
 class Basis(NamedTuple):
@@ -29,9 +30,13 @@ class Basis(NamedTuple):
     catalog: SiteCatalog
 
     def sessions(self, raw_events: DataFrame) -> DataFrame:
-        """One labelled row per session that a listed visitor started, leaving out the page views of bots."""
-        rows = sessions.aggregate_sessions(roster.clean_events(raw_events, self.visitors), self.catalog)
-        return sessions.of_listed_visitors(rows, self.visitors)
+        """One labelled row per session, whoever started it, leaving out the page views of bots."""
+        return sessions.aggregate_sessions(roster.clean_events(raw_events, self.visitors), self.catalog)
+
+    def by_standing(self, rows: DataFrame) -> list[DataFrame]:
+        """The sessions that a listed visitor started, and the others."""
+        listed = self.visitors.select("dg_id")
+        return [join_lookup(rows, listed, "dg_id", how).select(rows.columns) for how in ("semi", "anti")]
 
 
 def changed_visitors(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -55,16 +60,6 @@ def affected_sessions(raw_events: DataFrame, old: Basis, new: Basis) -> DataFram
     return views.where(F.col("changed_dg_id") | F.col("changed_root")).select("session_id").distinct()
 
 
-def session_changes(stored: DataFrame, raw_events: DataFrame, old: Basis, new: Basis) -> DataFrame:
-    """The :func:`row_changes` that turn the sessions ``stored`` under one basis into those under another.
-
-    Only the page views of affected sessions are aggregated again, and only those sessions are compared.
-    """
-    affected = materialize(affected_sessions(raw_events, old, new))
-    before, views = (join_lookup(rows, affected, "session_id", "semi") for rows in (stored, raw_events))
-    return row_changes(before, new.sessions(views), ["session_id"])
-
-
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with the ``change_type`` and the whole row ``before`` and ``after``, or null.
 
@@ -77,6 +72,36 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     return differing.select(*keys, change.alias("change_type"), "before", "after")
 
 
+def movements(changes: DataFrame) -> DataFrame:
+    """What the :func:`row_changes` of sessions do to the figures of each ``month`` and ``use_case``.
+
+    A session that passes to another month or use case is removed from one figure and added to the other. One that
+    changes in any other way is revised.
+    """
+    moves = ~_figure("before").eqNullSafe(_figure("after"))
+    sides = [F.struct(F.col(side).alias("row"), F.lit(sign).alias("sign")) for side, sign in _SIGNS.items()]
+    signed = changes.select(moves.alias("moves"), F.inline(F.array(*sides))).where(present("row"))
+    is_new, moves = F.col("sign") > 0, F.col("moves")
+    return signed.withColumn("figure", _figure("row")).groupBy("figure.month", "figure.use_case").agg(
+        F.count_if(is_new & moves).alias("sessions_added"),
+        F.count_if(~is_new & moves).alias("sessions_removed"),
+        F.count_if(is_new & ~moves).alias("sessions_revised"),
+        F.sum(F.col("sign") * F.col("row.page_views")).alias("page_views_change"),
+    )
+
+
+def with_balances(moved: DataFrame) -> DataFrame:
+    """Add to the :func:`movements` of each ``version`` the ``sessions`` and ``page_views`` that its figure then had."""
+    so_far = Window.partitionBy("month", "use_case").orderBy("version")
+    net = {"sessions": F.col("sessions_added") - F.col("sessions_removed"), "page_views": F.col("page_views_change")}
+    return moved.withColumns({name: F.sum(change).over(so_far) for name, change in net.items()})
+
+
+def _figure(row: str) -> Column:
+    """Where a session is counted. Every session has a time, so an absent one differs from all others."""
+    return F.struct(F.date_format(f"{row}.event_ts", "yyyy-MM").alias("month"), F.col(row).use_case.alias("use_case"))
+
+
 def _on_one_side(one: DataFrame, other: DataFrame) -> DataFrame:
     """The distinct rows that are in only one of two tables."""
     both = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(2)))

@@ -1,8 +1,13 @@
-"""The job that corrects the stored session history when a new roster or site catalog is adopted."""
+"""Jobs that keep one stored session history right through deliveries, new rosters and catalogs, and mistakes.
+
+They can run in any order. The stored sessions always equal a rebuild from all page views so far, under the roster
+and the catalog in force. The data folder's own page views must not change between runs.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,68 +16,143 @@ from caretrail.functions.columns import present
 from caretrail.operators import roster
 from caretrail.operators.catalog import SiteCatalog
 from caretrail.operators.joins import join_lookup
-from caretrail.operators.restatement import UNCHANGED, Basis, session_changes
+from caretrail.operators.reshape import union_batches
+from caretrail.operators.restatement import UNCHANGED, Basis, affected_sessions, movements, row_changes, with_balances
+from caretrail.operators.sessions import merge_sessions
 from caretrail.plans.dataset import Dataset
 from caretrail.session import run_together
 from caretrail.sources import deliveries
+from caretrail.sources.event_log import FILES_PER_BATCH, EventLog
 from caretrail.sources.inbox import Inbox
 from caretrail.sources.partitioned import PartitionedTable, by_month
-from caretrail.sources.schemas import URL_CATEGORIES
+from caretrail.sources.schemas import URL_CATEGORIES, WEB_EVENTS
+from caretrail.sources.scratch import materialize, short_lived_scratch
 from caretrail.sources.tables import read_parquet, store_parquet
-from caretrail.sources.versions import Versions
+from caretrail.sources.versions import Versions, version_number
 
+KEY = ["session_id"]
 SESSIONS = """session_id string, event_id bigint, dg_id string, event_ts timestamp_ntz, site_category string,
     site_sub_category string, disease_category string, disease string, pharma_firm string, use_case string,
     quarter string, page_views bigint"""
+MOVEMENTS = """version int, cause string, month string, use_case string, sessions_added bigint,
+    sessions_removed bigint, sessions_revised bigint, page_views_change bigint"""
+
+FIRST, DELIVERY, ADOPTION, REVERSAL = "first", "delivery", "adoption", "reversal"
 
 
 class SessionHistory:
-    """The sessions of a data folder's page views, stored with the roster and the catalog that they rest on.
+    """The sessions of a data folder's page views and of later ones, stored with their roster and catalog.
+
+    Each adoption, reversal or batch of delivered files is one version. It holds its new inputs, the ``changes`` for
+    review and the months of the table that they touch, so after a stop either all of these are in force or none.
 
-    Each adoption is one version. It holds the new roster or catalog, the ``changes`` for review and the months of
-    the table that they touch, so after a stop either all of these are in force or none.
+    Sessions started by unlisted visitors are ``withheld`` in a table of their own, so that a later page view cannot
+    bring one back under another visitor.
     """
 
     def __init__(self, data: Dataset, output_dir: str | None):
-        self.data = data
+        self.data, self.spark = data, data.spark
         self.versions = Versions(data.spark, output_dir, "session_history")
-        self.table = PartitionedTable(self.versions, "sessions", SESSIONS, ["session_id"], by_month("event_ts"))
+        self.log = EventLog(self.versions)
+        self.table, self.withheld = self._tables = [
+            PartitionedTable(self.versions, name, SESSIONS, KEY, by_month("event_ts"))
+            for name in ("sessions", "withheld")
+        ]
 
     def begin(self) -> None:
         """Store the sessions under the data folder's own roster and catalog, unless some are stored already."""
         if self.versions.published():
             return
         first = Basis(self.data.visitors, self.data.catalog)
-        with self.versions.publish("first") as folder:
+        end = self.data.raw_events.agg(F.zeroifnull(F.max("event_id") + 1).alias("next_event_id"))
+        with self.versions.publish(FIRST) as folder, short_lived_scratch(self.spark):
+            listed, others = first.by_standing(materialize(first.sessions(self.data.raw_events)))
             run_together(
-                self.data.spark,
-                lambda: self.table.create(first.sessions(self.data.raw_events), folder),
+                self.spark,
+                partial(self.table.create, listed, folder),
+                partial(self.withheld.create, others, folder),
+                partial(_record_movements, row_changes(listed.limit(0), listed, KEY), FIRST, folder),
                 partial(store_parquet, first.visitors, f"{folder}/roster"),
                 partial(store_parquet, first.catalog.rows, f"{folder}/catalog"),
+                partial(store_parquet, end, f"{folder}/history_end"),
             )
 
-    def basis(self) -> Basis:
-        """The roster and the catalog in force."""
-        visitors = self.data.spark.read.parquet(self.versions.published("roster")[-1])
-        sites = read_parquet(self.data.spark, URL_CATEGORIES, self.versions.published("catalog")[-1])
+    def basis(self, as_of: int | None = None) -> Basis:
+        """The roster and the catalog in force, now or with the version ``as_of``."""
+        visitors = self.spark.read.parquet(self.versions.published("roster", as_of)[-1])
+        sites = read_parquet(self.spark, URL_CATEGORIES, self.versions.published("catalog", as_of)[-1])
         return Basis(visitors, SiteCatalog(sites, self.data.hcp_brands))
 
+    def page_views(self) -> DataFrame:
+        """The data folder's page views, and the delivered ones numbered after them."""
+        return self.data.raw_events.unionByName(self._numbered(self.log.events()))
+
+    def changes_since(self, version: int) -> DataFrame:
+        """How the sessions differ from those of a version. Only the months written since then are read."""
+        return row_changes(*self.table.rewritten_since(version), KEY)
+
+    def deliver(self, inbox_dir: str, files_per_batch: int = FILES_PER_BATCH, multi_line: bool = True) -> None:
+        """Load the new page-view files of a folder and merge them into the sessions, reading no earlier page view."""
+        basis = self.basis()
+
+        def merge(delivered: DataFrame, folder: str) -> None:
+            with short_lived_scratch(self.spark):
+                pieces = materialize(basis.sessions(self._numbered(delivered)))
+                stored = [materialize(rows) for rows in self._stored(pieces.select(KEY))]
+                self._replace(stored, merge_sessions(union_batches(pieces, *stored)), basis, DELIVERY, folder)
+
+        self.log.load(inbox_dir, files_per_batch, multi_line, then=merge)
+
     def adopt(self, roster_updates: DataFrame | None = None, catalog_rows: DataFrame | None = None) -> DataFrame:
         """Apply delivered records to the roster, replace the catalog, or both, and return how the sessions changed."""
-        old = new = self.basis()
+        visitors = None
         with self.versions.publish() as folder:
             if roster_updates is not None:
-                deliveries.rejected(roster_updates).write.parquet(f"{folder}/quarantine")
-                merged = roster.merge_roster(old.visitors, deliveries.accepted(roster_updates))
-                new = new._replace(visitors=store_parquet(merged, f"{folder}/roster"))
-            if catalog_rows is not None:
-                sites = store_parquet(catalog_rows.select(URL_CATEGORIES.names), f"{folder}/catalog")
-                new = new._replace(catalog=SiteCatalog(sites, self.data.hcp_brands))
-            changes = session_changes(self.table.read(), self.data.raw_events, old, new)
-            changes = store_parquet(changes, f"{folder}/changes")
-            before, after = (changes.where(present(side)).select(f"{side}.*") for side in ("before", "after"))
-            self.table.apply(after, folder, removed=before)
-        return changes
+                deliveries.rejected(roster_updates).write.parquet(f"{folder}/roster_quarantine")
+                visitors = roster.merge_roster(self.basis().visitors, deliveries.accepted(roster_updates))
+            return self._restate(visitors, catalog_rows, ADOPTION, folder)
+
+    def revert(self, version: int) -> DataFrame:
+        """Put the roster and the catalog of a version back in force, and return how the sessions changed."""
+        earlier = self.basis(version)
+        with self.versions.publish(REVERSAL) as folder:
+            return self._restate(earlier.visitors, earlier.catalog.rows, REVERSAL, folder)
+
+    @cached_property
+    def _next_event_id(self) -> int:
+        return self.versions.read_all("history_end", "next_event_id bigint").first().next_event_id
+
+    def _numbered(self, delivered: DataFrame) -> DataFrame:
+        return delivered.withColumn("event_id", F.col("row_id") + self._next_event_id).select(WEB_EVENTS.names)
+
+    def _stored(self, keys: DataFrame) -> list[DataFrame]:
+        return [join_lookup(table.read(), keys, KEY, "semi") for table in self._tables]
+
+    def _restate(self, visitors: DataFrame | None, sites: DataFrame | None, cause: str, folder: str) -> DataFrame:
+        """Only the page views of affected sessions are aggregated again, and only those sessions are compared."""
+        old = new = self.basis()
+        if visitors is not None:
+            new = new._replace(visitors=store_parquet(visitors, f"{folder}/roster"))
+        if sites is not None:
+            sites = store_parquet(sites.select(URL_CATEGORIES.names), f"{folder}/catalog")
+            new = new._replace(catalog=SiteCatalog(sites, self.data.hcp_brands))
+        with short_lived_scratch(self.spark):
+            views = self.page_views()
+            affected = materialize(affected_sessions(views, old, new))
+            rebuilt = new.sessions(join_lookup(views, affected, KEY, "semi"))
+            return self._replace(self._stored(affected), rebuilt, new, cause, folder)
+
+    def _replace(self, stored: Sequence[DataFrame], new: DataFrame, basis: Basis, cause: str, folder: str) -> DataFrame:
+        """Put the ``new`` sessions in place of some ``stored`` rows of both tables, and return the visible changes."""
+        visible, hidden = (row_changes(*sides, KEY) for sides in zip(stored, basis.by_standing(materialize(new))))
+        visible, hidden = store_parquet(visible, f"{folder}/changes"), materialize(hidden)
+        run_together(
+            self.spark,
+            partial(_apply, visible, self.table, folder),
+            partial(_apply, hidden, self.withheld, folder),
+            partial(_record_movements, visible, cause, folder),
+        )
+        return visible
 
 
 def restate_stored_sessions(
@@ -86,7 +166,7 @@ def restate_stored_sessions(
 
     The roster takes the archives in ``roster_inbox``, if one is given, and with ``adopt_catalog`` the data folder's
     catalog delivery comes into force. What an earlier run adopted stays, so the two can be adopted together, in
-    either order or again with the same outcome. The data folder's page views must not change between runs.
+    either order or again with the same outcome. Page views delivered to the history are restated with the others.
 
     There is a row for every session that was stored before this run or is after it: with its new values, or its
     last ones if it was deleted, its ``old_use_case`` and its ``change_type``.
@@ -99,9 +179,61 @@ def restate_stored_sessions(
         lambda: deliveries.roster_updates(Inbox(spark, roster_inbox, skip_damaged=True)) if roster_inbox else None,
         lambda: data.next_catalog_rows if adopt_catalog else None,
     )
-    changes = history.adopt(updates, catalog_rows)
+    return _review(history, history.adopt(updates, catalog_rows))
+
+
+def extend_session_history(
+    spark: SparkSession,
+    data_dir: str,
+    events_inbox: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Add newly delivered page-view files to the stored sessions, under the roster and the catalog in force.
+
+    Each file counts once, and its bad records are quarantined. The page views of bots are kept too, so that they
+    return if a later roster clears them. The result has the form of that of ``restate_stored_sessions``.
+    """
+    history = SessionHistory(Dataset(spark, data_dir), output_dir)
+    history.begin()
+    start = version_number(history.versions.latest())
+    history.deliver(events_inbox, files_per_batch, multi_line)
+    return _review(history, materialize(history.changes_since(start)))
+
+
+def revert_session_history(spark: SparkSession, data_dir: str, output_dir: str, version: int) -> DataFrame:
+    """Take back all rosters and catalogs adopted after a version, and keep the page views delivered since.
+
+    The reversal is a new version, so it can itself be taken back. Remove a faulty archive from its inbox, or the next
+    adoption applies it again. The result has the form of that of ``restate_stored_sessions``.
+    """
+    history = SessionHistory(Dataset(spark, data_dir), output_dir)
+    return _review(history, history.revert(version))
+
+
+def session_history_movements(spark: SparkSession, history_dir: str) -> DataFrame:
+    """Explain how each month's sessions and page views per use case came to their present figures.
+
+    ``history_dir`` is the ``output_dir`` of the other jobs. There is a row for each ``version`` and figure that it
+    touched, with its ``cause``, the sessions added, removed and revised, and the totals afterwards. Every version
+    records its own movements, so no session is read.
+    """
+    return with_balances(Versions(spark, history_dir, "session_history").read_all("movements", MOVEMENTS))
+
+
+def _apply(changes: DataFrame, table: PartitionedTable, folder: str) -> None:
+    before, after = (changes.where(present(side)).select(f"{side}.*") for side in ("before", "after"))
+    table.apply(after, folder, removed=before)
+
+
+def _record_movements(changes: DataFrame, cause: str, folder: str) -> None:
+    origin = {"version": F.lit(version_number(folder)), "cause": F.lit(cause)}
+    movements(changes).withColumns(origin).write.parquet(f"{folder}/movements")
+
 
+def _review(history: SessionHistory, changes: DataFrame) -> DataFrame:
     latest = changes.withColumn("latest", F.coalesce("after", "before"))
     changed = latest.select("latest.*", F.col("before.use_case").alias("old_use_case"), "change_type")
-    others = join_lookup(history.table.read(), changes.select("session_id"), "session_id", "anti")
+    others = join_lookup(history.table.read(), changes.select(KEY), KEY, "anti")
     return changed.unionByName(others.withColumns({"old_use_case": F.col("use_case"), "change_type": F.lit(UNCHANGED)}))

@@ -43,13 +43,18 @@ class PartitionedTable:
         self.keys = list(keys)
         self.partition = partition
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return read_parquet(self.versions.spark, self.schema, *self.folders().values())
-
-    def folders(self) -> dict[int, str]:
-        """Where each partition is. The table doesn't need any other folder, so older copies can be expired."""
-        return {int(path.rsplit("=", 1)[1]): path for path in self.versions.published(f"{self.name}/part=*")}
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those that were in force with the version ``as_of``."""
+        return read_parquet(self.versions.spark, self.schema, *self.folders(as_of).values())
+
+    def folders(self, as_of: int | None = None) -> dict[int, str]:
+        """Where each partition is. Older copies are needed only to read earlier versions, and can be expired."""
+        return {int(path.rsplit("=", 1)[1]): path for path in self.versions.published(f"{self.name}/part=*", as_of)}
+
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows then and now of the partitions written after a version. No other row can have changed."""
+        then, now = set(self.folders(version).values()), set(self.folders().values())
+        return tuple(read_parquet(self.versions.spark, self.schema, *sorted(own)) for own in (then - now, now - then))
 
     def create(self, rows: DataFrame, folder: str) -> None:
         """Write the first rows of the table."""

@@ -65,9 +65,17 @@ class Versions:
         yield f"{self.path}/{name}"
         self._folder.touch(f"{name}/{MARKER}")
 
-    def published(self, part: str | None = None) -> list[str]:
-        """The complete versions, oldest first; or, with ``part``, that sub-folder of those that have it."""
-        return [f"{self.path}/{name}" for name in (self._parts(part) if part else self._complete())]
+    def published(self, part: str | None = None, as_of: int | None = None) -> list[str]:
+        """The complete versions, oldest first; or, with ``part``, that sub-folder of those that have it.
+
+        ``as_of`` is the number of a complete version, and leaves out all later ones.
+        """
+        names = self._parts(part) if part else self._complete()
+        if as_of is not None:
+            if as_of not in map(version_number, self._complete()):
+                raise FileNotFoundError(f"{self.path} has no complete version {as_of}")
+            names = [name for name in names if version_number(name) <= as_of]
+        return [f"{self.path}/{name}" for name in names]
 
     def has(self, label: str) -> bool:
         """Whether a version with this label is complete, which lets a repeated step be skipped."""
