@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.operators.joins import can_broadcast
+from caretrail.operators.joins import sized_for_join
 from caretrail.session import setting
 from caretrail.sources.scratch import scratch_dir
 from caretrail.sources.tables import read_parquet
@@ -37,10 +37,10 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     """Each row of ``docs`` as the struct ``row``, beside the stored ``findings`` for its ``doc`` or nulls.
 
     The struct keeps the caller's columns apart from the operator's. Texts stay in place if the findings are
-    small enough to broadcast; otherwise they are shuffled once, and not sorted.
+    small enough to broadcast; otherwise they are shuffled once, and sorted only if the findings are too many to hash.
     """
     rows = docs.select(F.struct("*").alias("row"), document_key())
-    return rows.join(F.broadcast(findings) if can_broadcast(findings) else findings.hint("shuffle_hash"), "doc", how)
+    return rows.join(sized_for_join(findings), "doc", how)
 
 
 def unwrap(found: DataFrame, **results: Column) -> DataFrame:
