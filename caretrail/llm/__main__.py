@@ -19,7 +19,11 @@ JOBS = {
         jobs.write_sequences,
         jobs.compress_vectors,
         jobs.cluster_vectors,
+        jobs.store_vector_codes,
+        jobs.restore_vectors,
+        jobs.store_clusters,
         jobs.archive_pages,
+        jobs.index_crawl,
         jobs.fetch_domain,
     )
 }

@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,6 +26,9 @@ COMPRESSION_LEVEL = 4
 REQUEST_BYTES = 1 << 20
 STRIPE_BYTES = 4 * REQUEST_BYTES
 
+# A scan copies what it has read beyond a member's end, so it takes the file in small steps.
+SCAN_BYTES = 1 << 15
+
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
@@ -97,6 +100,28 @@ def read_members(folder: str, locations: Iterable[Location]) -> Iterator[bytes]:
                         raise OSError(f"{name} is damaged at byte {offset}: {error}") from error
 
 
+def scan_members(name: str, stream: BinaryIO) -> Iterator[tuple[Location, bytes, int]]:
+    """Each member of a file in turn: where it lies, its first ``REQUEST_BYTES`` of content, and its whole size.
+
+    Members of any size are checked against their CRC in bounded memory.
+    """
+    offset, waiting = 0, b""
+    while waiting := waiting or stream.read(SCAN_BYTES):
+        unpacker, head, size = zlib.decompressobj(_GZIP_FORMAT), b"", 0
+        while not unpacker.eof:
+            waiting = waiting or stream.read(SCAN_BYTES)
+            try:
+                content = unpacker.decompress(waiting, REQUEST_BYTES)
+            except zlib.error as error:
+                raise OSError(f"{name} is damaged at byte {offset}: {error}") from error
+            if not (waiting or content or unpacker.eof):
+                raise OSError(f"{name} is damaged at byte {offset}: the file is cut off")
+            head, size = head + content[: REQUEST_BYTES - len(head)], size + len(content)
+            waiting = unpacker.unused_data if unpacker.eof else unpacker.unconsumed_tail
+        start, offset = offset, stream.tell() - len(waiting)
+        yield Location(name, start, offset - start), head, size
+
+
 def _adjacent(locations: Iterable[Location]) -> Iterator[list[Location]]:
     run: list[Location] = []
     for member in locations:

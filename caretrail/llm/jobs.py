@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from caretrail.llm.documents import document_key, store
 from caretrail.llm.pii_candidates import BASE_KINDS
 from caretrail.llm.tokens import Vocabulary
 from caretrail.llm.url_filter import ALLOW, BLOCK, Rule
+from caretrail.llm.vector_store import VectorStore
 from caretrail.llm.vectors import Grid
 from caretrail.llm.warc import WebArchive
 from caretrail.operators.joins import join_lookup, join_split
@@ -199,6 +201,40 @@ def cluster_vectors(
     return described.select("vec_id", "cluster", "distance", *clusters.columns[1:], "n_measured")
 
 
+def store_vector_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_parts: int = 16, refit: bool = False
+) -> DataFrame:
+    """Add the codes of new embeddings to a store, under its codebooks, and report each batch's mean error."""
+    codes = VectorStore(spark, output_dir, "vector_codes", vector_codes.Quantizer)
+    fit = partial(vector_codes.fit_quantizer, n_parts=n_parts)
+    codes.add(read(spark, data_dir, "embeddings"), fit, vector_codes.encode_vectors, refit)
+    return codes.drift("error")
+
+
+def restore_vectors(spark: SparkSession, codes_dir: str) -> DataFrame:
+    """Decode the ``output_dir`` of :func:`store_vector_codes` into approximate embeddings."""
+    codes = VectorStore(spark, codes_dir, "vector_codes", vector_codes.Quantizer)
+    quantizer = codes.model()
+    embedding = vector_codes.decoded("code", quantizer) if quantizer else F.array().cast("array<double>")
+    return codes.rows().select("vec_id", "version", embedding.alias("embedding"))
+
+
+def store_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 16,
+    dimensions: int = 64,
+    scale: int = 64,
+    refit: bool = False,
+) -> DataFrame:
+    """Add new embeddings to stored clusters without moving these, and report each batch's mean distance."""
+    clusters = VectorStore(spark, output_dir, "clusters", centroids.Clustering)
+    fit = partial(centroids.fit_centroids, grid=Grid(dimensions, scale), k=k)
+    clusters.add(read(spark, data_dir, "embeddings"), fit, centroids.assign_clusters, refit)
+    return clusters.drift("distance")
+
+
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to indexed WARC archives, then look each one up and report it as read from there."""
     pages = read(spark, data_dir, "pages")
@@ -216,6 +252,13 @@ def fetch_domain(spark: SparkSession, archive_dir: str, domain: str) -> DataFram
     return archive.fetch(archive.index.of_domain(domain), {"html": F.col("payload").cast("string")})
 
 
+def index_crawl(spark: SparkSession, crawl_dir: str) -> DataFrame:
+    """Build the capture index of the WARC files in ``<crawl_dir>/archives``, and list all captures from it."""
+    archive = WebArchive(spark, crawl_dir)
+    archive.index_archives()
+    return archive.index.everything()
+
+
 def packing_layout(
     docs: DataFrame, vocabulary: str = PACKING_VOCABULARY, end_id: int = PACKING_END_ID, capacity: int = SEQUENCE_LENGTH
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from caretrail.functions.columns import or_blank
 from caretrail.llm.capture_index import LINES_PER_BLOCK, CaptureIndex, as_uri, with_url_key
 from caretrail.llm.documents import ARROW_BATCH_BYTES, store
-from caretrail.llm.gzip_members import LOCATION, Location, MemberWriter, in_reading_order, read_members
+from caretrail.llm.gzip_members import LOCATION, Location, MemberWriter, in_reading_order, read_members, scan_members
 from caretrail.operators.joins import join_lookup
 from caretrail.operators.ordering import first_per_key
 from caretrail.sources.folders import Folder
+from caretrail.sources.inbox import Inbox
 
 RESPONSE, REVISIT = "response", "revisit"
 MIN_REVISIT_BYTES = 100
@@ -31,6 +33,17 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _LINE_END = "\r\n"
 _HEADER_END = b"\r\n\r\n"
+_READ_FIELDS = (
+    "WARC-Type",
+    "WARC-Record-ID",
+    "WARC-Target-URI",
+    "WARC-Payload-Digest",
+    "WARC-Refers-To",
+    "WARC-Refers-To-Target-URI",
+    "Page-ID",
+    "Content-Type",
+    "Content-Length",
+)
 
 
 class WebArchive:
@@ -76,6 +89,34 @@ class WebArchive:
         captures.select("file").distinct().write.text(f"{self.folder}/manifest")
         self.index.write(captures, lines_per_block)
 
+    def index_archives(self, lines_per_block: int = LINES_PER_BLOCK) -> None:
+        """Index the files that are already in ``archives``, such as a crawler's, in a folder that has no index.
+
+        These are the files of the manifest, or without one all named ``.warc.gz``; tasks stream one at a time. HTTP
+        responses and revisits are indexed, and other records passed over. The job fails, and writes no index, if a
+        file is damaged or doesn't compress each record by itself, since that could not be read by ranges.
+        """
+        archives, manifest = (Folder(self.spark, f"{self.folder}/{name}") for name in ("archives", "manifest"))
+        if manifest.exists():
+            names = [name for (name,) in self.spark.read.text(manifest.path).collect()]
+        else:
+            names = archives.files("*.warc.gz")
+        members = Inbox(self.spark, archives.path, names).visit(_headers, f"{LOCATION}, header string, n_bytes long")
+        field = F.col("fields")
+        is_one_record = field["Content-Length"].try_cast("long").eqNullSafe(F.col("n_bytes"))
+        refusal = F.raise_error(F.format_string("%s has no single WARC record at byte %d", "file", "offset"))
+        described = members.withColumn("fields", _fields("header")).select(
+            field["WARC-Target-URI"].alias("url"),
+            field["Page-ID"].cast("long").alias("page_id"),
+            F.when(is_one_record, field["WARC-Type"]).otherwise(refusal).alias("record_type"),
+            F.substring_index(field["WARC-Payload-Digest"], ":", -1).alias("digest"),
+            field["Content-Type"].startswith("application/http").alias("is_http"),
+            *Location._fields,
+        )
+        kind = F.col("record_type")
+        captures = described.where((kind == REVISIT) | ((kind == RESPONSE) & F.col("is_http")))
+        self.index.write(store(with_url_key(captures).drop("url", "is_http")), lines_per_block)
+
     def records(self, captures: DataFrame) -> DataFrame:
         """The record at each location that the index gave, as it is stored; a damaged one fails the job.
 
@@ -88,8 +129,8 @@ class WebArchive:
             locations = (Location(**row) for batch in batches for row in batch.to_pylist())
             rows, size = [], 0
             for record in read_members(archives_dir, locations):
-                header, _, payload = record.removesuffix(_HEADER_END).split(_HEADER_END, 2)
-                rows.append({"header": header.decode(), "payload": payload})
+                header, *block = record.removesuffix(_HEADER_END).split(_HEADER_END, 2)
+                rows.append({"header": header.decode(errors="replace"), "payload": b"".join(block[1:])})
                 size += len(record)
                 if size >= ARROW_BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows)
@@ -99,7 +140,7 @@ class WebArchive:
 
         raw = in_reading_order(captures.select(*Location._fields)).mapInArrow(read, "header string, payload binary")
         field = F.col("fields")
-        return raw.withColumn("fields", F.str_to_map("header", F.lit(_LINE_END), F.lit(": "))).select(
+        return raw.withColumn("fields", _fields("header")).select(
             field["Page-ID"].cast("long").alias("page_id"),
             field["WARC-Target-URI"].alias("url"),
             field["WARC-Type"].alias("record_type"),
@@ -115,7 +156,8 @@ class WebArchive:
 
         A revisit gets the payload of its response, which is looked up in the index and read once, whether or not it
         is among ``captures``. ``of_payload`` names expressions over ``payload`` to return in its place; they are
-        computed where it is read.
+        computed where it is read. A revisit that names no URL repeats its own, and one whose response is not in the
+        archives gets nulls. Payloads are returned as they were recorded, without undoing any transfer encoding.
         """
         derived = [column.alias(name) for name, column in (of_payload or {"payload": F.col("payload")}).items()]
         shown, is_revisit = ["page_id", "url", "record_type"], F.col("record_type") == REVISIT
@@ -126,13 +168,27 @@ class WebArchive:
             return responses
 
         revisits = store(self.records(captures.where(is_revisit)).drop("payload"))
-        wanted = store(revisits.select(F.col("original_url").alias("url"), "digest").distinct())
+        wanted = store(revisits.select(F.coalesce("original_url", "url").alias("url"), "digest").distinct())
         listed = join_lookup(self.index.of_urls(wanted).where(~is_revisit), wanted.select("digest"), "digest", "semi")
-        originals = self.records(first_per_key(listed, ["digest"], ["file", "offset"])).select(
-            F.col("record_id").alias("original_id"), *derived, F.col("page_id").alias("refers_to")
-        )
-        resolved = join_lookup(revisits.select(*shown, "original_id"), store(originals), "original_id", "left")
-        return responses.unionByName(resolved.drop("original_id"))
+        originals = self.records(first_per_key(listed, ["digest"], ["file", "offset"]))
+        link = F.col("digest").alias("_digest")
+        originals = store(originals.select(link, *derived, F.col("page_id").alias("refers_to")))
+        resolved = join_lookup(revisits.select(*shown, link), originals, "_digest", "left")
+        return responses.unionByName(resolved.drop("_digest"))
+
+
+def _headers(name: str, stream: BinaryIO) -> Iterator[dict]:
+    """The location and WARC header of each member, and the ``n_bytes`` of its block if it is one record."""
+    for location, head, size in scan_members(name, stream):
+        header = head.partition(_HEADER_END)[0]
+        n_bytes = size - len(header) - 2 * len(_HEADER_END)
+        yield location._asdict() | {"header": header.decode(errors="replace"), "n_bytes": n_bytes}
+
+
+def _fields(header: str) -> Column:
+    """The fields of a header that are read here, by name. Any other may be repeated, which a map doesn't allow."""
+    lines = F.regexp_extract_all(header, F.lit(rf"\r\n((?:{'|'.join(_READ_FIELDS)}):[^\r]*+)"))
+    return F.str_to_map(F.array_join(lines, _LINE_END), F.lit(_LINE_END), F.lit(": *"))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
