@@ -20,9 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.llm.documents import store
+from caretrail.session import ending_silent_workers
+
 CHUNK_BYTES = 4 << 20
 FAN_OUT = 512
 
+# A chunk takes seconds, so a worker that is silent on one for this long has stalled.
+PATIENCE_SECONDS = 60
+
 _QUESTIONS = "receiver long, asker long, keys binary, counts binary"
 _ANSWERS = "asker long, receiver long, totals binary"
 
@@ -74,6 +80,15 @@ def with_corpus_counts(
     return exchange(rows.withColumn("receiver", F.pmod(F.xxhash64("doc"), F.lit(n_chunks))), 1, tally, finish, schema)
 
 
+def store_counted(counted: DataFrame, longest_text: int) -> DataFrame:
+    """Store a result of :func:`with_corpus_counts`, retrying any task whose worker stalls.
+
+    A chunk holds its texts whole, so workers get more time in proportion to the bytes of the ``longest_text``.
+    """
+    with ending_silent_workers(counted.sparkSession, math.ceil(PATIENCE_SECONDS * (1 + longest_text / CHUNK_BYTES))):
+        return store(counted)
+
+
 def _merge(questions: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of some questions, their summed counts, and the places of each question's keys among them."""
     asked = [gaps.cumsum() for gaps in _unpack(questions["keys"])]

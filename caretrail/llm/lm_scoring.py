@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm.arrays import Words, byte_view, hash_values, row_sums, sliced_udf, slices, struct_array
 from caretrail.llm.attention import AttentionModel, Shape, Trainer
-from caretrail.llm.corpus_counts import with_corpus_counts
+from caretrail.llm.corpus_counts import store_counted, with_corpus_counts
 from caretrail.llm.documents import document_key, store, ticket, with_fields
 from caretrail.llm.softmax import rough_exp
 from caretrail.llm.tokens import ID_TYPE, Vocabulary, id_counts, token_ids
@@ -114,12 +114,13 @@ def unigram_baseline(docs: DataFrame, is_training: Column) -> DataFrame:
 
     rows = docs.select(document_key(), F.when(is_training, 1.0).otherwise(0.0).alias("weight"), "text")
     sizes = rows.groupBy("doc").agg(F.max(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n_rows"))
-    n_bytes, most_rows = sizes.agg(F.sum("n_bytes"), F.max("n_rows")).fillna(0).first()
+    n_bytes, longest, most_rows = sizes.agg(F.sum("n_bytes"), F.max("n_bytes"), F.max("n_rows")).fillna(0).first()
     if most_rows > 1:
         rows = rows.groupBy("doc", "text").agg(F.sum("weight").alias("weight"))
 
     schema = "id long, digest long, weight double, n_tokens long, n_known long, log_counts double, types double"
-    sums = store(with_corpus_counts(rows, n_bytes, tally, finish, schema)).withColumn("doc", F.struct("id", "digest"))
+    counted = with_corpus_counts(rows, n_bytes, tally, finish, schema)
+    sums = store_counted(counted, longest).withColumn("doc", F.struct("id", "digest"))
 
     # A word with count c adds 1/c at each of its c occurrences, so these fractions add up to V.
     totals = sums.agg(*[F.sum(F.col("weight") * F.col(name)) for name in ("n_tokens", "types")])

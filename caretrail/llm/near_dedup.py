@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.llm.arrays import Words, binary_array, offsets_of, row_sums
-from caretrail.llm.corpus_counts import with_corpus_counts
+from caretrail.llm.corpus_counts import store_counted, with_corpus_counts
 from caretrail.llm.documents import LAST_ID, document_key, store, unwrap, with_findings
 from caretrail.llm.weighted_minhash import band_keys, common_weight, samples
 from caretrail.operators.components import connected_components
@@ -114,10 +114,11 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     later = rows.where(F.col("doc") != F.col("first")).select("doc")
     distinct = with_findings(texts, later, "anti").select("doc", _node("row.text"), "row.text")
-    n_texts, n_bytes, n_rows = map(round, rows.agg(*_sizes()).fillna(0).first())
+    n_texts, n_bytes, longest, n_rows = map(round, rows.agg(*_sizes()).fillna(0).first())
     if n_rows > n_texts:
         distinct = distinct.distinct()
-    components = _link(store(_weigh(distinct, n_texts, n_bytes, similarity)), similarity.threshold - ROUNDING)
+    vectors = store_counted(_weigh(distinct, n_texts, n_bytes, similarity), longest)
+    components = _link(vectors, similarity.threshold - ROUNDING)
 
     rows = join_lookup(rows, components, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", F.when(F.col("n") > 1, F.col("node"))))
@@ -128,9 +129,9 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sizes() -> list[Column]:
-    """The number of distinct texts, their bytes, and the number of rows that hold the first document with each."""
+    """The number of distinct texts, their total and largest size, and the rows that hold each one's first document."""
     is_first = F.col("doc") == F.coalesce("first", "doc")
-    return [F.sum(1 / F.col("n")), F.sum(F.col("n_bytes") / F.col("n")), F.count_if(is_first)]
+    return [F.sum(1 / F.col("n")), F.sum(F.col("n_bytes") / F.col("n")), F.max("n_bytes"), F.count_if(is_first)]
 
 
 def _node(text: str) -> Column:
