@@ -1,6 +1,8 @@
 """Group near-duplicate documents by the weighted Jaccard similarity of their TF-IDF word shingles.
 
-Weighting keeps boilerplate that many documents share from making them look alike. The steps are:
+Weighting keeps boilerplate that many documents share from making them look alike. It would also hide a
+text's copies once they are many, since their common wording gets light while each edit stays heavy. So the weight of
+a text's rarest shingles is limited by that of its next rarest. The steps are:
 
 1. Equal texts become one *node*.
 2. Every shingle gets its exact frequency among all nodes. A node's weight in shingles that no other node has
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.llm.arrays import Words, binary_array, offsets_of, row_sums
+from caretrail.llm.arrays import Words, binary_array, offsets_of, owners, ranges, row_sums
 from caretrail.llm.corpus_counts import store_counted, with_corpus_counts
 from caretrail.llm.documents import LAST_ID, document_key, store, unwrap, with_findings
 from caretrail.llm.weighted_minhash import band_keys, common_weight, samples
@@ -57,6 +59,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     one document. Words are split at white space and lower-cased, and a text with fewer words than a shingle
     is one shingle, so null, empty and blank texts form one class. A shingle weighs its count in the text times
     ``1 + ln((1 + N) / (1 + n))``, where N is the number of distinct texts and n of them have the shingle.
+    That factor has a ceiling in each text: if the threshold lets k of its distinct shingles differ, it is the mean
+    factor of the k + 1 that follow the k rarest. So a copy is found however many others there are.
     Texts of any length are shingled whole, and an empty table gives no rows.
     """
     class_id = F.nullif(F.col("keeper.id"), F.lit(LAST_ID)).alias("class_id")
@@ -147,7 +151,8 @@ def _weigh(texts: DataFrame, n_texts: int, n_bytes: int, similarity: Similarity)
     def finish(chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
         shingles = _Shingles(chunk, similarity.shingle_words)
         frequency = totals[np.unique(shingles.keys, return_inverse=True)[1]]
-        weights = shingles.counts * (1 + np.log((1 + n_texts) / (1 + frequency)))
+        ceilings = _ceilings(frequency, shingles.offsets, n_texts, similarity.threshold)
+        weights = shingles.counts * np.minimum(_rarity(frequency, n_texts), ceilings[owners(shingles.offsets)])
         shared, private = (row_sums(weights * part, shingles.offsets) for part in (frequency > 1, frequency == 1))
 
         viable = shared >= (similarity.threshold - ROUNDING) * (shared + private)
@@ -163,6 +168,20 @@ def _weigh(texts: DataFrame, n_texts: int, n_bytes: int, similarity: Similarity)
     return with_corpus_counts(texts, n_bytes, tally, finish, schema)
 
 
+def _rarity(frequency: np.ndarray, n_texts: int) -> np.ndarray:
+    return 1 + np.log((1 + n_texts) / (1 + frequency))
+
+
+def _ceilings(frequency: np.ndarray, offsets: np.ndarray, n_texts: int, threshold: float) -> np.ndarray:
+    """The most rarity that counts in each text. It is a mean, so that similar texts have similar ceilings."""
+    sizes, span = np.diff(offsets), frequency.max() + 1
+    rarest_first = np.sort(owners(offsets) * span + frequency) % span
+    edited = np.minimum((sizes * (1 - threshold) + ROUNDING).astype(np.int64), sizes - 1)
+    following = np.minimum(edited + 1, sizes - edited)
+    rarities = _rarity(rarest_first[ranges(offsets[:-1] + edited, following)], n_texts)
+    return row_sums(rarities, offsets_of(following)) / following
+
+
 class _Shingles:
     """For each node of a chunk, the ascending hashes of its distinct shingles and their counts."""
 

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import fmean
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -26,7 +27,13 @@ def shingle_weights(rows):
     counts = {text: shingles(text) for _, text in rows}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
-    return {doc_id: Counter({key: n * idf[key] for key, n in counts[text].items()}) for doc_id, text in rows}
+
+    def weights(own):
+        edited = len(own) // 5
+        ceiling = fmean(sorted((idf[key] for key in own), reverse=True)[edited : 2 * edited + 1])
+        return Counter({key: n * min(idf[key], ceiling) for key, n in own.items()})
+
+    return {doc_id: weights(counts[text]) for doc_id, text in rows}
 
 
 def similar_pairs(rows):
@@ -77,6 +84,21 @@ def test_copies_chains_and_crowded_buckets_match_brute_force(shuffling_spark, mo
     assert_rows(near_duplicate_classes(frame(shuffling_spark, rows)), classes_by_brute_force(rows))
 
 
+def test_near_copies_are_found_however_large_their_group_is(spark):
+    source = prose(7, 200)
+    copies = [replace_words(source, [10 + n % 50, 70 + n % 50, 130 + n % 50], f"c{n}x") for n in range(150)]
+    rows = list(enumerate([source, *copies, prose(8, 200)]))
+    found = near_duplicate_classes(frame(spark, rows)).select("doc_id", "class_id")
+    assert_rows(found, [(doc_id, 0) for doc_id in range(151)] + [(151, 151)])
+
+
+def test_boilerplate_neither_joins_different_texts_nor_parts_equal_ones(spark):
+    footers = [prose(1000 + n, 30) for n in range(2)]
+    texts = [f"{prose(n, 150)} {footers[n % 2]}" for n in range(100)] + [f"{prose(0, 150)} {footers[1]}"]
+    found = near_duplicate_classes(frame(spark, list(enumerate(texts))))
+    assert_rows(found.where("is_duplicate").select("doc_id", "class_id"), [(100, 0)])
+
+
 def test_no_link_is_lost_when_all_documents_share_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "NODES_PER_TILE", 3)
     monkeypatch.setattr(near_dedup, "_bands", lambda vector, similarity: [0])
