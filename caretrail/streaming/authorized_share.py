@@ -17,6 +17,7 @@ from caretrail.streaming.feeds import publish_batches
 from caretrail.streaming.firsts import first_row_changes
 
 VISIT = ["dg_id", "session_id", "entry_id"]
+ANONYMOUS = ["traffic_date", "site_domain", "sessions"]
 SITE_DAYS = """url_category_id bigint, dt date, authorized_visits bigint, identified_visits bigint,
     unk_sessions bigint, total_visits bigint, pct_authorized double"""
 SITE_DAY = ["url_category_id", "dt"]
@@ -24,7 +25,7 @@ COUNTS = ["authorized_visits", "identified_visits", "unk_sessions"]
 
 
 class AuthorizedShareStream:
-    """Holds each visit's first page view in Spark's state store, and each site-day's counts in a table.
+    """Holds each visit's first page view and each site-day's counts in tables that are published together.
 
     Both feeds run in one query, so they share a checkpoint and never write at the same time. A late page
     view can move a visit to another day, and anonymous figures that come before any visit wait in the
@@ -43,18 +44,20 @@ class AuthorizedShareStream:
         """Start or resume the query."""
         views = self.catalog.match_pharma(events.where(present("event_ts", "dg_id")))
         dated = views.select(*VISIT, "event_id", F.to_date("event_ts").alias("dt"))
-        moves = first_row_changes(dated, VISIT, "event_id")
-        feeds = union_batches(moves, unknown.select("traffic_date", "site_domain", "sessions"))
-        return [publish_batches(feeds, self.versions, self._update, every, state_partitions)]
+        feeds = union_batches(dated, unknown.select(ANONYMOUS))
+        return [publish_batches(feeds, self.versions, self._update, every, state_partitions, has_state=False)]
 
     def read(self) -> DataFrame:
         """The current figures of the site-days that have an identified visit."""
         return self._site_days.read().where(F.col("identified_visits") > 0)
 
     def _update(self, batch: DataFrame, folder: str) -> None:
-        """The batch is reduced and stored first, so that its state is updated once and no visitor is a hot key."""
-        alike = batch.groupBy("dg_id", "entry_id", "dt", "traffic_date", "site_domain")
+        """The batch is stored, so that the feeds are read once, and reduced, so that no visitor is a hot key."""
         with short_lived_scratch(batch.sparkSession):
+            both = materialize(batch)
+            views, unknown = both.where(present("entry_id")).drop(*ANONYMOUS), both.where(F.isnull("entry_id"))
+            moves = first_row_changes(views, VISIT, "event_id", self.versions, folder)
+            alike = union_batches(moves, unknown).groupBy("dg_id", "entry_id", "dt", "traffic_date", "site_domain")
             totals = materialize(alike.agg(*sums("weight", "sessions")))
             counts = union_batches(self._identified(totals), self._anonymous(totals))
             self._site_days.merge(counts.select(*SITE_DAY, *COUNTS), _add_up, folder)

@@ -30,6 +30,7 @@ def publish_batches(
     every: str | None = None,
     state_partitions: int | None = None,
     output_mode: str = "append",
+    has_state: bool = True,
 ) -> StreamingQuery:
     """Have ``write`` put each batch into a version of its own, exactly once.
 
@@ -37,7 +38,8 @@ def publish_batches(
     though still computed, because Spark commits a stream's state only when its batch has been read.
 
     The first start fixes the number of ``state_partitions``. Each is committed after every batch, so the
-    default is one per core and not the much larger number that suits batch shuffles.
+    default is one per core and not the much larger number that suits batch shuffles. A stream that keeps
+    nothing in Spark's state store says so with ``has_state``, and its default is the session's number.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +51,8 @@ def publish_batches(
             write(batch, folder)
 
     spark = stream.sparkSession
-    with setting(spark, "spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism):
+    default = spark.sparkContext.defaultParallelism if has_state else spark.conf.get("spark.sql.shuffle.partitions")
+    with setting(spark, "spark.sql.shuffle.partitions", state_partitions or default):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(publish)

@@ -1,44 +1,41 @@
-"""The first row of each key of a stream, held in Spark's state store, when the first can arrive at any time."""
+"""The first row of each key of a stream, when the first can arrive at any time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from caretrail.functions.columns import present
-from caretrail.operators.reshape import stack
+from caretrail.operators.joins import prefilter
+from caretrail.operators.ordering import first_per_key
+from caretrail.sources.scratch import materialize
+from caretrail.sources.tables import read_parquet, store_parquet
+from caretrail.sources.versions import Versions
 
+FIRSTS = "firsts"
 
-def first_row_changes(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """The stream of changes to each key's row with the lowest ``order_by``. A null key is a key like any other.
 
-    A row that takes the lead has ``weight`` 1 and the row that it displaces has -1, so totals can be kept current
-    without reading any history. Spark's own aggregations cannot tell what they displaced, hence the function with
-    state. Tasks reduce their rows to one per key before the shuffle, so a busy key doesn't make a task large.
+def first_row_changes(
+    batch: DataFrame, keys: Sequence[str], order_by: str, versions: Versions, folder: str
+) -> DataFrame:
+    """How a batch changes each key's row with the lowest ``order_by``. A null key is a key like any other.
+
+    The batch's own first rows have ``weight`` 1. Where a key had one already, the later of the two is given again
+    with -1, so sums of weights keep totals current. The batch's first rows are stored in ``folder``, the version
+    that is being published, so they count for later batches exactly if the totals do. Those of earlier ``versions``
+    are filtered where they are read, and hardly any is shuffled unless its key comes again.
     """
-    outcome = pd.Index(["gained", "lost"])
-
-    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values("place").drop_duplicates("key")
-
-    def contest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        offered = min(min(zip(batch["place"].tolist(), batch["row"].tolist())) for batch in batches)
-        held = state.getOption
-        if held is None or offered[0] < held[0]:
-            state.update(offered)
-            yield pd.DataFrame([[offered[1], held and held[1]]], columns=outcome, dtype=object)
-
-    # As JSON, keys and rows of any type pass through pandas unchanged.
-    key, row = (F.to_json(F.struct(*names)) for names in (keys, rows.columns))
-    packed = rows.select(key.alias("key"), F.col(order_by).alias("place"), row.alias("row"))
-    by_key = packed.mapInPandas(reduce, packed.schema).groupBy("key")
-    changes = by_key.applyInPandasWithState(
-        contest, "gained string, lost string", "place long, row string", "append", GroupStateTimeout.NoTimeout
-    )
-    weighted = changes.select(stack("weight", "row", {1: "gained", -1: "lost"})).where(present("row"))
-    return weighted.select(F.inline(F.array(F.from_json("row", rows.schema))), "weight")
+    earlier = versions.published(FIRSTS)
+    if len(earlier) < len(versions.published()):
+        raise FileNotFoundError(f"A version of {versions.path} lacks its {FIRSTS}; replay the feed into a new folder.")
+    offered = store_parquet(first_per_key(batch, keys, [order_by]), f"{folder}/{FIRSTS}")
+    gained = offered.withColumn("weight", F.lit(1))
+    if not earlier:
+        return gained
+
+    recurring = prefilter(read_parquet(batch.sparkSession, offered.schema, *earlier), offered.select(*keys))
+    held = materialize(first_per_key(recurring, keys, [order_by]))
+    rivals = held.unionByName(prefilter(offered, held.select(*keys)))
+    last = first_per_key(rivals, keys, [order_by], {"weight": 1 - F.count("*")}, reverse=True)
+    return gained.unionByName(last.where(F.col("weight") < 0))

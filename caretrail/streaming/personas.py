@@ -14,6 +14,7 @@ from caretrail.operators.joins import join_salted
 from caretrail.operators.personas import SHARE_COLUMNS, count_use_cases
 from caretrail.operators.sessions import with_use_case
 from caretrail.sources.partitioned import PartitionedTable, by_hash
+from caretrail.sources.scratch import short_lived_scratch
 from caretrail.sources.versions import Versions
 from caretrail.streaming.feeds import publish_batches
 from caretrail.streaming.firsts import first_row_changes
@@ -23,10 +24,10 @@ COUNTS = ["total_sessions", *SHARE_COLUMNS]
 
 
 class PersonaStream:
-    """Holds each session's first page view in Spark's state store, and each visitor's session counts in a table.
+    """Holds each session's first page view and each visitor's session counts in tables that are published together.
 
     A late page view can become the first of its session. The session is then taken back from the visitor
-    and use case that had it and given to the new ones, so no batch reads the sessions that it doesn't touch.
+    and use case that had it and given to the new ones, so no batch counts the sessions that it doesn't touch.
     """
 
     def __init__(self, visitors: DataFrame, catalog: SiteCatalog, output_dir: str):
@@ -42,16 +43,17 @@ class PersonaStream:
         bots = self.visitors.where(is_bot()).select("dg_id")
         views = join_salted(events.where(present("event_ts", "session_id")), bots, "dg_id", "anti", salt="event_id")
         labelled = with_use_case(views, self.catalog).select("session_id", "event_id", "dg_id", "use_case")
-        starts = first_row_changes(labelled, ["session_id"], "event_id")
-        return [publish_batches(starts, self.versions, self._update, every, state_partitions)]
+        return [publish_batches(labelled, self.versions, self._update, every, state_partitions, has_state=False)]
 
     def read(self) -> DataFrame:
         """The current session counts and persona of everyone who has one."""
         return self._personas.read().where(present("persona"))
 
-    def _update(self, starts: DataFrame, folder: str) -> None:
-        changes = count_use_cases(starts, weight=F.col("weight")).select("dg_id", *COUNTS)
-        self._personas.merge(changes.join(self.visitors, "dg_id", "semi"), _add_up, folder)
+    def _update(self, views: DataFrame, folder: str) -> None:
+        with short_lived_scratch(views.sparkSession):
+            starts = first_row_changes(views, ["session_id"], "event_id", self.versions, folder)
+            changes = count_use_cases(starts, weight=F.col("weight")).select("dg_id", *COUNTS)
+            self._personas.merge(changes.join(self.visitors, "dg_id", "semi"), _add_up, folder)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

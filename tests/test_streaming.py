@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -9,9 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from caretrail.plans.dataset import Dataset
 from caretrail.plans.sql import statement, with_statements
+from caretrail.sources.versions import Versions
 from caretrail.streaming import jobs
 from caretrail.streaming.categorization import CategorizedEventStream
 from caretrail.streaming.feeds import await_all, read_feed
+from caretrail.streaming.firsts import first_row_changes
+from caretrail.streaming.personas import PersonaStream
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, run_sql, skew_sensitive, stop_at, write_dataset, write_rows
 
@@ -100,3 +104,30 @@ def test_a_late_first_page_view_takes_back_a_persona_and_moves_a_visit(spark, ar
 
     assert run((9, "A", datetime(2017, 3, 2))) == ([date(2017, 3, 2)], ["unicorn"])
     assert run((5, "A", datetime(2017, 3, 1)), (1, "stranger", datetime(2017, 3, 3))) == ([date(2017, 3, 1)], [])
+
+
+def test_weights_add_up_to_the_first_row_of_each_key_with_null_keys_and_repeats(spark, tmp_path):
+    versions, totals = Versions(spark, str(tmp_path), "leaders"), Counter()
+    for rows in ([("a", 5), ("a", 6), (None, 9)], [("a", 7), (None, 2), ("b", 3)], [("a", 1), (None, 4), ("b", 3)]):
+        with versions.publish() as folder:
+            batch = spark.createDataFrame(rows, "key string, place long")
+            for key, place, weight in first_row_changes(batch, ["key"], "place", versions, folder).collect():
+                totals[key, place] += weight
+    assert totals == Counter([("a", 1), (None, 2), ("b", 3)])
+
+
+def test_an_output_without_its_earlier_first_rows_is_refused(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path), "leaders")
+    with versions.publish():
+        pass
+    with pytest.raises(FileNotFoundError, match="lacks its firsts"), versions.publish() as folder:
+        first_row_changes(spark.range(1), [], "id", versions, folder)
+
+
+def test_personas_take_no_python_call_per_session(spark, awkward_dir, arrive, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    events = read_feed(spark, arrive("web_events", EVENT_BATCHES[0]), "web_events")
+    queries = PersonaStream(data.visitors, data.catalog, str(tmp_path)).start(events)
+    await_all(queries)
+    assert queries[0].lastProgress.stateOperators == []
+    assert "Pandas" not in queries[0]._jsq.explainInternal(False)
