@@ -13,13 +13,18 @@ from caretrail.session import run_together
 from caretrail.sources.folders import Folder
 from caretrail.sources.versions import Versions
 
-# Cells may hold line breaks, so a reader cannot split a file; this bounds the work of one task.
-RECORDS_PER_FILE = 5_000_000
+# Cells may hold line breaks, so a reader cannot split a file; this keeps one to some tens of megabytes.
+CELLS_PER_FILE = 4_000_000
 
 # Naming a null marker that never occurs makes the reader tell an empty cell (null) from "" (empty text).
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
 
+def records_per_file(n_columns: int) -> int:
+    """How many records of this width a CSV file may hold, however many rows the task that writes it has."""
+    return max(1, CELLS_PER_FILE // n_columns)
+
+
 def write_extract(
     df: DataFrame,
     path: str,
@@ -43,7 +48,7 @@ def write_extract(
         rows.withColumns(times)
         .select(*(columns or df.columns), *folders)
         .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", records_per_file(len(columns or df.columns)))
         .csv(path, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
     if expected:
