@@ -38,3 +38,7 @@ def test_the_wide_rows_of_one_task_go_to_several_files(spark, tmp_path):
 
 def test_persona_coordinates_restart_from_small_files(assert_small_files):
     assert_small_files("persona_coordinates_extract")
+
+
+def test_the_session_extract_has_small_files(assert_small_files):
+    assert_small_files("session_extract")
