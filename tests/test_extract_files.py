@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caretrail.registry import JOBS
 from caretrail.sources import extracts
+from tests.files import archive, deliver
 
 CELLS = 200
 
@@ -42,3 +43,10 @@ def test_persona_coordinates_restart_from_small_files(assert_small_files):
 
 def test_the_session_extract_has_small_files(assert_small_files):
     assert_small_files("session_extract")
+
+
+def test_a_dashboard_that_is_rolled_forward_has_small_files(assert_small_files, tmp_path):
+    # Both deliveries are made up for the test.
+    events = deliver(tmp_path / "events", {"a.csv": "dg_id,session_id,timestamp,url\nA,s,2017-09-01 08:00:00,a.b\n"})
+    rosters = deliver(tmp_path / "rosters", {"a.zip": archive({"v.csv": "dg_id,suspected_bot\nA,N\n"})})
+    assert_small_files("roll_dashboard_forward", events, rosters)
