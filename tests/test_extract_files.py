@@ -50,3 +50,7 @@ def test_a_dashboard_that_is_rolled_forward_has_small_files(assert_small_files,
     events = deliver(tmp_path / "events", {"a.csv": "dg_id,session_id,timestamp,url\nA,s,2017-09-01 08:00:00,a.b\n"})
     rosters = deliver(tmp_path / "rosters", {"a.zip": archive({"v.csv": "dg_id,suspected_bot\nA,N\n"})})
     assert_small_files("roll_dashboard_forward", events, rosters)
+
+
+def test_a_refreshed_dashboard_has_small_files(assert_small_files):
+    assert_small_files("refresh_dashboard_extracts")
