@@ -54,3 +54,7 @@ def test_a_dashboard_that_is_rolled_forward_has_small_files(assert_small_files,
 
 def test_a_refreshed_dashboard_has_small_files(assert_small_files):
     assert_small_files("refresh_dashboard_extracts")
+
+
+def test_the_four_way_session_extract_has_small_files(assert_small_files):
+    assert_small_files("session_extract_four_way")
