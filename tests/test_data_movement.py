@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators import joins
+from caretrail.operators.restatement import Basis
 from caretrail.sources.partitioned import PartitionedTable
 from caretrail.sources.scratch import materialize
 from caretrail.sources.versions import Versions
 from tests.support import assert_rows
+from tests.test_query_plans import operators
 
 N_VISITORS = 4000
 
@@ -24,6 +26,20 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def visitors(cluster):
+    return materialize(cluster.range(N_VISITORS).selectExpr("string(id) AS dg_id", "'Surgery' AS primary_specialty"))
+
+
+@pytest.fixture(scope="module")
+def views(cluster):
+    """Sessions of one page view: one of each visitor, ten of strangers, one of nobody, and most of visitor 0."""
+    visitor = f"string(CASE WHEN id < {N_VISITORS + 10} THEN id WHEN id > {N_VISITORS + 10} THEN 0 END)"
+    columns = ["id AS event_id", "string(id) AS session_id", "timestamp_ntz'2017-03-01 08:00:00' AS event_ts"]
+    rows = cluster.range(200_000, numPartitions=8)
+    return materialize(rows.selectExpr(*columns, f"{visitor} AS dg_id", f"{visitor} AS machine_fingerprint"))
+
+
 def test_a_large_change_leaves_the_other_rows_of_a_partition_together(cluster, tmp_path):
     versions = Versions(cluster, str(tmp_path), "numbers")
     table = PartitionedTable(versions, "rows", "id bigint, age string", ["id"], F.col("id") % 1)
@@ -41,3 +57,11 @@ def test_keys_are_dropped_exactly_even_if_their_filter_is_crowded(cluster, monke
     facts = materialize(cluster.range(3000).select(F.nullif("id", F.lit(0)).alias("key")))
     unwanted = facts.where(F.coalesce(F.col("key") >= 1000, F.lit(null_is_unwanted)))
     assert_rows(joins.drop_keys(facts, unwanted), [(n or None,) for n in range(null_is_unwanted, 1000)])
+
+
+def test_sessions_are_divided_by_a_large_roster_without_being_shuffled(views, visitors):
+    sides = Basis(visitors, None).by_standing(views)
+    assert [side.count() for side in sides] == [199_989, 11]
+    for side in sides:
+        [above] = [above for text, above in operators(side) if "ReadSchema" in text and "session_id" in text]
+        assert "Exchange" not in above
