@@ -12,6 +12,7 @@ from caretrail.plans.dataset import Dataset
 from caretrail.plans.sql import statement, with_statements
 from caretrail.sources.versions import Versions
 from caretrail.streaming import jobs
+from caretrail.streaming.authorized_share import AuthorizedShareStream
 from caretrail.streaming.categorization import CategorizedEventStream
 from caretrail.streaming.feeds import await_all, read_feed
 from caretrail.streaming.firsts import first_row_changes
@@ -131,3 +132,12 @@ def test_personas_take_no_python_call_per_session(spark, awkward_dir, arrive, tm
     await_all(queries)
     assert queries[0].lastProgress.stateOperators == []
     assert "Pandas" not in queries[0]._jsq.explainInternal(False)
+
+
+def test_site_days_take_no_python_call_per_visit(spark, awkward_dir, arrive, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    feeds = [read_feed(spark, arrive(name, TABLES[name]), name) for name in ("web_events", "unknown_traffic")]
+    queries = AuthorizedShareStream(data.visitors, data.catalog, str(tmp_path)).start(*feeds)
+    await_all(queries)
+    assert queries[0].lastProgress.stateOperators == []
+    assert "Pandas" not in queries[0]._jsq.explainInternal(False)
