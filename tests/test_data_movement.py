@@ -65,3 +65,14 @@ def test_sessions_are_divided_by_a_large_roster_without_being_shuffled(views, vi
     for side in sides:
         [above] = [above for text, above in operators(side) if "ReadSchema" in text and "session_id" in text]
         assert "Exchange" not in above
+
+
+def test_tables_are_narrowed_to_the_same_sessions_without_being_shuffled(views, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", 256)
+    wanted = materialize(views.where("event_id < 2000").select("session_id"))
+    one, other = (joins.narrow_to(rows, wanted) for rows in (views, views.select("session_id")))
+    [above] = [above for text, above in operators(one) if "ReadSchema" in text and "event_ts" in text]
+    assert "Exchange" not in above
+    assert wanted.subtract(other).isEmpty()
+    assert 2000 < other.count() < 20_000
+    assert_rows(one.select("session_id"), other)
