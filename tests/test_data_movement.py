@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.operators import joins
+from caretrail.operators import audiences, joins
 from caretrail.operators.restatement import Basis
 from caretrail.sources.partitioned import PartitionedTable
 from caretrail.sources.scratch import materialize
@@ -40,6 +40,16 @@ def views(cluster):
     return materialize(rows.selectExpr(*columns, f"{visitor} AS dg_id", f"{visitor} AS machine_fingerprint"))
 
 
+def largest_share(rows):
+    """The share of the rows that the fullest task has."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def on_two_lists(visitors):
+    return visitors.withColumn("list_name", F.explode(F.lit(["one", "two"])))
+
+
 def test_a_large_change_leaves_the_other_rows_of_a_partition_together(cluster, tmp_path):
     versions = Versions(cluster, str(tmp_path), "numbers")
     table = PartitionedTable(versions, "rows", "id bigint, age string", ["id"], F.col("id") % 1)
@@ -76,3 +86,9 @@ def test_tables_are_narrowed_to_the_same_sessions_without_being_shuffled(views,
     assert wanted.subtract(other).isEmpty()
     assert 2000 < other.count() < 20_000
     assert_rows(one.select("session_id"), other)
+
+
+def test_the_page_views_of_a_busy_member_are_shared_between_tasks(views, visitors):
+    joined = audiences.member_events(views, on_two_lists(visitors))
+    assert_rows(joined.groupBy("list_name").count(), [("one", 199_989), ("two", 199_989)])
+    assert largest_share(joined) < 0.5
