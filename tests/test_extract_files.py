@@ -58,3 +58,7 @@ def test_a_refreshed_dashboard_has_small_files(assert_small_files):
 
 def test_the_four_way_session_extract_has_small_files(assert_small_files):
     assert_small_files("session_extract_four_way")
+
+
+def test_the_page_view_extract_has_small_files(assert_small_files):
+    assert_small_files("event_extract")
