@@ -22,7 +22,7 @@ from caretrail.operators.sessions import merge_sessions
 from caretrail.plans.dataset import Dataset
 from caretrail.session import run_together
 from caretrail.sources import deliveries
-from caretrail.sources.event_log import FILES_PER_BATCH, EventLog
+from caretrail.sources.event_log import EventLog
 from caretrail.sources.inbox import Inbox
 from caretrail.sources.partitioned import PartitionedTable, by_month
 from caretrail.sources.schemas import URL_CATEGORIES, WEB_EVENTS
@@ -91,8 +91,21 @@ class SessionHistory:
         """How the sessions differ from those of a version. Only the months written since then are read."""
         return row_changes(*self.table.rewritten_since(version), KEY)
 
-    def deliver(self, inbox_dir: str, files_per_batch: int = FILES_PER_BATCH, multi_line: bool = True) -> None:
-        """Load the new page-view files of a folder and merge them into the sessions, reading no earlier page view."""
+    def recorded_changes_since(self, version: int) -> DataFrame:
+        """The same as :meth:`changes_since`, from the ``changes`` that later versions recorded. No month is read."""
+        paths = [path for path in self.versions.published("changes") if version_number(path) > version]
+        if not paths:
+            return self.changes_since(version)
+        steps = [self.spark.read.parquet(path).withColumn("step", F.lit(step)) for step, path in enumerate(paths)]
+        ends = [F.min_by("before", "step").alias("before"), F.max_by("after", "step").alias("after")]
+        net = materialize(union_batches(*steps).groupBy(KEY).agg(*ends))
+        return row_changes(*_sides(net), KEY)
+
+    def deliver(self, inbox_dir: str, files_per_batch: int | None = None, multi_line: bool = True) -> None:
+        """Load the new page-view files of a folder and merge them into the sessions, reading no earlier page view.
+
+        Every batch scans the stored sessions and rewrites the months that it touches, so by default there is only one.
+        """
         basis = self.basis()
 
         def merge(delivered: DataFrame, folder: str) -> None:
@@ -188,7 +201,7 @@ def extend_session_history(
     data_dir: str,
     events_inbox: str,
     output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
     """Add newly delivered page-view files to the stored sessions, under the roster and the catalog in force.
@@ -200,7 +213,7 @@ def extend_session_history(
     history.begin()
     start = version_number(history.versions.latest())
     history.deliver(events_inbox, files_per_batch, multi_line)
-    return _review(history, materialize(history.changes_since(start)))
+    return _review(history, materialize(history.recorded_changes_since(start)))
 
 
 def revert_session_history(spark: SparkSession, data_dir: str, output_dir: str, version: int) -> DataFrame:
@@ -223,8 +236,12 @@ def session_history_movements(spark: SparkSession, history_dir: str) -> DataFram
     return with_balances(Versions(spark, history_dir, "session_history").read_all("movements", MOVEMENTS))
 
 
+def _sides(changes: DataFrame) -> list[DataFrame]:
+    return [changes.where(present(side)).select(f"{side}.*") for side in ("before", "after")]
+
+
 def _apply(changes: DataFrame, table: PartitionedTable, folder: str) -> None:
-    before, after = (changes.where(present(side)).select(f"{side}.*") for side in ("before", "after"))
+    before, after = _sides(changes)
     table.apply(after, folder, removed=before)
 
 

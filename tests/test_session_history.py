@@ -19,6 +19,7 @@ from caretrail.plans.restatement import (
     session_history_movements,
 )
 from caretrail.plans.sql import statement, with_statements
+from caretrail.sources import event_log
 from caretrail.sources.schemas import URL_CATEGORIES
 from tests.awkward import awkward_tables
 from tests.files import archive, deliver
@@ -96,6 +97,20 @@ def test_earlier_versions_stay_readable_and_are_compared_by_their_rewritten_mont
     assert {file.split("/")[-2] for file in changes.inputFiles()} == {"part=201703", "part=201709"}
 
 
+@pytest.mark.parametrize("version", [1, 3, 4])
+def test_recorded_changes_add_up_to_the_difference_between_versions(worked, version):
+    assert_rows(worked.history.recorded_changes_since(version), worked.history.changes_since(version))
+
+
+def test_a_backlog_of_any_length_is_merged_once(worked, monkeypatch, tmp_path):
+    batches = []
+    monkeypatch.setattr(event_log, "file_records", lambda inbox, *_: inbox.names)
+    monkeypatch.setattr(worked.history.log, "_pending", lambda folder: [f"{n}.csv" for n in range(25_000)])
+    monkeypatch.setattr(worked.history.log, "_load_batch", lambda names, merge: batches.append(len(names)))
+    worked.history.deliver(str(tmp_path))
+    assert batches == [25_000]
+
+
 @pytest.mark.parametrize("version", [0, 2, 6])
 def test_a_version_that_was_never_in_force_is_refused(worked, version):
     with pytest.raises(FileNotFoundError, match=f"no complete version {version}"):
