@@ -13,7 +13,7 @@ from caretrail.functions.dates import REPORTING_MONTHS, REPORTING_PERIODS, Perio
 from caretrail.operators import audiences, engagement, peers, reach, roster, samples, traffic
 from caretrail.operators.catalog import with_url_keys
 from caretrail.operators.curation import explode_diseases
-from caretrail.operators.joins import join_lookup
+from caretrail.operators.joins import join_lookup, narrow_to
 from caretrail.operators.reshape import union_batches
 from caretrail.plans import ingestion
 from caretrail.plans.dataset import Dataset
@@ -159,7 +159,7 @@ def _engagement_reports(
 
 def _content_reports(data: Dataset, members: DataFrame, eligible: DataFrame) -> dict[str, DataFrame]:
     """The reports that follow from the members' own page views, which are picked out once."""
-    own = join_lookup(data.events, members.select("dg_id"), "dg_id", "semi")
+    own = narrow_to(data.events, members.select("dg_id"))
     keyed = with_url_keys(own, "url", data.hcp_brands)
     own = materialize(keyed.select("dg_id", "session_id", "host", "clean_url", "root"))
     views = audiences.member_events(own, members.select("list_name", "dg_id", "primary_specialty"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.operators import audiences, joins
+from caretrail.operators import audiences, engagement, joins
 from caretrail.operators.restatement import Basis
+from caretrail.plans.dataset import Dataset
 from caretrail.sources.partitioned import PartitionedTable
 from caretrail.sources.scratch import materialize
 from caretrail.sources.versions import Versions
@@ -40,6 +41,21 @@ def views(cluster):
     return materialize(rows.selectExpr(*columns, f"{visitor} AS dg_id", f"{visitor} AS machine_fingerprint"))
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The results of the joins that a test makes by shuffling on the visitor."""
+    results, join = [], joins.join_split
+
+    def record(facts, lookup, keys, how):
+        joined = join(facts, lookup, keys, how)
+        if "dg_id" in keys:
+            results.append(joined)
+        return joined
+
+    monkeypatch.setattr(joins, "join_split", record)
+    return results
+
+
 def largest_share(rows):
     """The share of the rows that the fullest task has."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -92,3 +108,9 @@ def test_the_page_views_of_a_busy_member_are_shared_between_tasks(views, visitor
     joined = audiences.member_events(views, on_two_lists(visitors))
     assert_rows(joined.groupBy("list_name").count(), [("one", 199_989), ("two", 199_989)])
     assert largest_share(joined) < 0.5
+
+
+def test_list_personas_share_a_busy_member_between_tasks(cluster, views, visitors, empty_dir, shuffled):
+    pieces, catalog = views.withColumn("url_category_id", F.lit(0)), Dataset(cluster, empty_dir).catalog
+    engagement.audience_personas(pieces, on_two_lists(visitors), catalog, ["list_name"])
+    assert max(map(largest_share, shuffled)) < 0.5
