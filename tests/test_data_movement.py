@@ -114,3 +114,9 @@ def test_list_personas_share_a_busy_member_between_tasks(cluster, views, visitor
     pieces, catalog = views.withColumn("url_category_id", F.lit(0)), Dataset(cluster, empty_dir).catalog
     engagement.audience_personas(pieces, on_two_lists(visitors), catalog, ["list_name"])
     assert max(map(largest_share, shuffled)) < 0.5
+
+
+def test_top_hosts_count_each_session_of_a_busy_member_once(views, visitors, shuffled):
+    joined = audiences.member_events(views.withColumn("host", F.lit("a.example")), on_two_lists(visitors))
+    assert_rows(audiences.top_hosts(joined), [(name, 1, "a.example", 199_989) for name in ("one", "two")])
+    assert max(map(largest_share, shuffled)) < 0.5
