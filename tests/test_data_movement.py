@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.operators import audiences, engagement, joins
+from caretrail.operators import audiences, engagement, joins, sessions
 from caretrail.operators.restatement import Basis
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.partitioned import PartitionedTable
@@ -120,3 +120,10 @@ def test_top_hosts_count_each_session_of_a_busy_member_once(views, visitors, shu
     joined = audiences.member_events(views.withColumn("host", F.lit("a.example")), on_two_lists(visitors))
     assert_rows(audiences.top_hosts(joined), [(name, 1, "a.example", 199_989) for name in ("one", "two")])
     assert max(map(largest_share, shuffled)) < 0.5
+
+
+@pytest.mark.parametrize("attributes", [[], ["primary_specialty"]])
+def test_the_sessions_of_a_busy_visitor_do_not_meet_in_one_task(views, visitors, attributes):
+    listed = sessions.of_listed_visitors(views, visitors, attributes)
+    assert listed.count() == 199_989
+    assert largest_share(listed) < 0.5
