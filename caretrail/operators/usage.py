@@ -11,7 +11,7 @@ from caretrail.functions.columns import or_blank, present
 from caretrail.functions.dates import calendar_parts
 from caretrail.functions.numbers import bit_set
 from caretrail.operators.devices import attach_devices
-from caretrail.operators.joins import join_lookup
+from caretrail.operators.joins import join_spread, narrow_to
 from caretrail.operators.reshape import count_bits, union_batches
 from caretrail.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def usage_profile(events: DataFrame, members: DataFrame, devices: DataFrame) ->
     Page views are read once, and reduced to a row per visitor, session and device before they meet lists or devices.
     """
     parts = calendar_parts("event_ts")
-    own = join_lookup(events.where(present("session_id")), members.select("dg_id"), "dg_id", "semi")
+    own = narrow_to(events.where(present("session_id")), members.select("dg_id"))
     times = [bit_set(parts[unit]).alias(unit) for unit in (*CLOCK_UNITS, *CALENDAR_UNITS)]
     stays = own.groupBy("dg_id", "session_id", "machine_fingerprint").agg(F.count("*").alias("views"), *times)
     stays = materialize(stays)
@@ -36,10 +36,11 @@ def usage_profile(events: DataFrame, members: DataFrame, devices: DataFrame) ->
     on_devices = materialize(attach_devices(stays, listings).withColumn("views", F.col("views") * F.col("count")))
     lists = members.select("list_name", "dg_id").distinct()
     specialties = members.select("list_name", "dg_id", or_blank("primary_specialty").alias("label")).distinct()
+    listed_on_devices = join_spread(on_devices, lists, "dg_id", salt="session_id")
     return union_batches(
-        _by_clock(join_lookup(stays, lists, "dg_id", "inner")),
-        *[breakdown(join_lookup(on_devices, lists, "dg_id", "inner")) for breakdown in (_by_platform, _by_calendar)],
-        _by_specialty(join_lookup(on_devices, specialties, "dg_id", "inner")),
+        _by_clock(join_spread(stays, lists, "dg_id", salt="session_id")),
+        *[breakdown(listed_on_devices) for breakdown in (_by_platform, _by_calendar)],
+        _by_specialty(join_spread(on_devices, specialties, "dg_id", salt="session_id")),
     ).select(PROFILE)
 
 

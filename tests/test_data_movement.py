@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.operators import audiences, engagement, joins, sessions
+from caretrail.operators import audiences, engagement, joins, sessions, usage
 from caretrail.operators.restatement import Basis
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.partitioned import PartitionedTable
@@ -127,3 +127,11 @@ def test_the_sessions_of_a_busy_visitor_do_not_meet_in_one_task(views, visitors,
     listed = sessions.of_listed_visitors(views, visitors, attributes)
     assert listed.count() == 199_989
     assert largest_share(listed) < 0.5
+
+
+def test_a_usage_profile_shares_a_busy_member_between_tasks(cluster, views, visitors, shuffled):
+    devices = cluster.sql("SELECT '0' AS machine_fingerprint, 'iOS' AS platform, 'Y' AS mobile")
+    profile = usage.usage_profile(views, on_two_lists(visitors), devices)
+    counted = profile.where("list_name = 'one' AND sessions IS NOT NULL").select("breakdown", "sessions")
+    assert_rows(counted, [("hour", 199_989), ("dow", 199_989), ("specialty", 195_990)])
+    assert max(map(largest_share, shuffled)) < 0.5
