@@ -135,3 +135,9 @@ def test_a_usage_profile_shares_a_busy_member_between_tasks(cluster, views, visi
     counted = profile.where("list_name = 'one' AND sessions IS NOT NULL").select("breakdown", "sessions")
     assert_rows(counted, [("hour", 199_989), ("dow", 199_989), ("specialty", 195_990)])
     assert max(map(largest_share, shuffled)) < 0.5
+
+
+def test_the_hours_of_a_busy_member_are_counted_by_many_tasks(views, visitors, shuffled):
+    hours = sessions.activity_by_time(audiences.member_events(views, on_two_lists(visitors)), ["hour"], ["list_name"])
+    assert_rows(hours, [(name, "hour", 8, 199_989) for name in ("one", "two")])
+    assert max(map(largest_share, shuffled)) < 0.5
