@@ -9,6 +9,7 @@ a text's rarest shingles is limited by that of its next rarest. The steps are:
    is its *private* weight, and the rest its *shared* weight. Private weight never matches, so a node with too
    much of it can have no near duplicate and goes no further.
 3. Consistent weighted samples of the other nodes are cut into bands; nodes with an equal band share a bucket.
+   Crowded buckets are replaced by those of :mod:`caretrail.llm.crowds`, which keep every matching pair together.
 4. Each node is verified against the *hub* of its buckets, and the links are closed into classes.
 5. A node that didn't join its hub's class is verified against those others in the bucket whose weights leave a
    match possible. So the classes are the same as if all pairs in all buckets had been verified.
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 
 from caretrail.llm.arrays import Words, binary_array, offsets_of, owners, ranges, row_sums
 from caretrail.llm.corpus_counts import store_counted, with_corpus_counts
+from caretrail.llm.crowds import deviation_buckets
 from caretrail.llm.documents import LAST_ID, document_key, store, unwrap, with_findings
-from caretrail.llm.weighted_minhash import band_keys, common_weight, samples
+from caretrail.llm.weighted_minhash import band_keys, common_weight, samples, unpack
 from caretrail.operators.components import connected_components
 from caretrail.operators.joins import join_lookup, join_split, prefilter
 from caretrail.sources.scratch import keeps_only_result
@@ -36,7 +38,10 @@ from caretrail.sources.scratch import keeps_only_result
 # Sums of weights are rounded differently in different places, which must not lose a pair right at the threshold.
 ROUNDING = 1e-9
 
-# A bucket is divided into cells of nodes with about the same share of private weight, and a cell into tiles.
+# A band that more nodes share makes them a crowd, which gets finer buckets in its place.
+NODES_PER_BUCKET = 32
+
+# A bucket is divided into cells of about equally remote nodes, and a cell into tiles.
 CELLS_PER_UNIT = 200
 NODES_PER_TILE = 500
 
@@ -194,13 +199,9 @@ class _Shingles:
         self.offsets = offsets_of([*map(len, keys)])
 
 
-def _unpack(vector: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(vector["keys"], np.uint64), np.frombuffer(vector["weights"], np.float64)
-
-
 def _bands(vector: dict, similarity: Similarity) -> np.ndarray:
     """Private shingles are sampled as one key with their total weight, which changes no similarity."""
-    keys, weights = _unpack(vector)
+    keys, weights = unpack(vector)
     if vector["private"]:
         keys = np.append(keys, np.frombuffer(vector["node"], np.uint64, 1))
         weights = np.append(weights, vector["private"])
@@ -209,62 +210,88 @@ def _bands(vector: dict, similarity: Similarity) -> np.ndarray:
 
 def _link(vectors: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of every ``node`` that has a verified near duplicate."""
-    private_share = F.col("private") / (F.col("shared") + F.col("private"))
-    members = vectors.select("node", "shared", "private", F.explode("bands").alias("bucket"))
-    hub = F.min(F.struct(private_share, "node"))["node"].alias("hub")
-    hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
-    members = join_lookup(members, store(hubs), "bucket", "inner")
-
-    spokes = members.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    stars = connected_components(_verified(spokes, vectors, threshold))
+    members = _members(vectors, threshold)
+    spokes = members.where((F.col("node") != F.col("hub")) & _may_match("hub_spare", "hub_need"))
+    stars = connected_components(_verified(_to_hubs(spokes), vectors, threshold))
 
     members = join_lookup(members, stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
     of_hubs = stars.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    stray = F.col("component") != F.coalesce("hub_component", "hub")
-    cell = F.floor(private_share * CELLS_PER_UNIT)
-    members = join_lookup(members, of_hubs, "hub", "left").withColumns({"stray": stray, "cell": cell})
+    stray = (F.col("component") != F.coalesce("hub_component", "hub")).alias("stray")
+    cell = F.floor(F.col("remoteness") * CELLS_PER_UNIT).alias("cell")
+    members = join_lookup(members, of_hubs, "hub", "left")
+    members = store(members.select("bucket", cell, "node", "component", "spare", "need", stray))
 
-    links = _verified(_stray_pairs(store(members.drop("hub", "hub_component")), threshold), vectors, threshold)
+    links = _verified(_stray_pairs(members), vectors, threshold)
     return stars if links.isEmpty() else connected_components(links.union(stars))
 
 
-def _stray_pairs(members: DataFrame, threshold: float) -> DataFrame:
+def _members(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` of each ``bucket`` that has several, with the bucket's ``hub``: its least remote node.
+
+    Two nodes match only if the weight that they have in common is the sum of their ``need`` or more. A node's reach is
+    the most that it can have in common with another, and what its own need leaves of that is ``spare``.
+    """
+    total = F.col("shared") + F.col("private")
+    banded = vectors.select(
+        "node",
+        F.explode("bands").alias("bucket"),
+        F.col("shared").alias("reach"),
+        (total * threshold / (1 + threshold)).alias("need"),
+        (F.col("private") / total).alias("remoteness"),
+    )
+    members, is_crowded = _with_hubs(banded), F.col("n") > NODES_PER_BUCKET
+    if members.where(is_crowded).isEmpty():
+        return members
+    crowds = connected_components(_to_hubs(members.where(is_crowded))).withColumnRenamed("component", "crowd")
+    return members.where(~is_crowded).unionByName(_with_hubs(deviation_buckets(vectors, crowds, threshold)))
+
+
+def _with_hubs(members: DataFrame) -> DataFrame:
+    members = members.withColumn("spare", F.col("reach") - F.col("need"))
+    hub = F.min(F.struct("remoteness", "node", "spare", "need")).alias("hub")
+    hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("n")).where(F.col("n") > 1)
+    hubs = hubs.select("bucket", "n", "hub.node", "hub.spare", "hub.need")
+    return join_lookup(members, store(hubs.toDF("bucket", "n", "hub", "hub_spare", "hub_need")), "bucket", "inner")
+
+
+def _to_hubs(members: DataFrame) -> DataFrame:
+    return members.select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+
+def _stray_pairs(members: DataFrame) -> DataFrame:
     """Each stray with the nodes of other classes in its buckets whose weights allow a match.
 
     A stray is held against a summary of each cell first, and is sent only to the tiles of cells that pass.
     """
     strays = members.where("stray").drop("cell")
     cells = prefilter(members, strays.select("bucket")).groupBy("bucket", "cell").agg(
-        F.min("shared").alias("least_shared"),
-        F.max("shared").alias("most_shared"),
-        F.min("private").alias("least_private"),
+        F.max("spare").alias("most_spare"),
+        F.min("need").alias("least_need"),
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
         F.ceil(F.count("*") / NODES_PER_TILE).alias("n_tiles"),
     )
     cells = store(cells)
-    closest = F.least(F.greatest("shared", "least_shared"), "most_shared")
     visits = join_lookup(strays, cells, "bucket", "inner").where(
-        ~F.col("component").eqNullSafe(F.col("only_component")) & _may_match(closest, "least_private", threshold)
+        ~F.col("component").eqNullSafe(F.col("only_component")) & _may_match("most_spare", "least_need")
     )
     tiles = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
-    visits = visits.select("bucket", "cell", tiles, "node", "component", "shared", "private")
+    visits = visits.select("bucket", "cell", tiles, "node", "component", "spare", "need")
 
     hosts = join_lookup(members, cells.select("bucket", "cell", "n_tiles"), ["bucket", "cell"], "inner")
-    host = F.struct("node", "component", "shared", "private", "stray").alias("host")
+    host = F.struct("node", "component", "spare", "need", "stray").alias("host")
     hosts = hosts.select("bucket", "cell", F.pmod(F.xxhash64("node"), "n_tiles").alias("tile"), host)
 
     pairs = join_split(visits, hosts, ["bucket", "cell", "tile"], "inner").where(
         (F.col("component") != F.col("host.component"))
         & (~F.col("host.stray") | (F.col("node") < F.col("host.node")))
-        & _may_match("host.shared", "host.private", threshold)
+        & _may_match("host.spare", "host.need")
     )
     return pairs.select(F.col("node").alias("a"), F.col("host.node").alias("b"))
 
 
-def _may_match(other_shared: Column | str, other_private: str, threshold: float) -> Column:
-    """Whether two nodes would be similar enough if the smaller shared weight were all common to both."""
-    union = F.greatest("shared", other_shared) + F.col("private") + F.col(other_private)
-    return F.least("shared", other_shared) >= threshold * union
+def _may_match(other_spare: str, other_need: str) -> Column:
+    """Whether two nodes would be similar enough if the smaller reach were all common to both."""
+    return (F.col("spare") >= F.col(other_need)) & (F.col(other_spare) >= F.col("need"))
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -283,5 +310,5 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
 
 
 def _similarity(a: dict, b: dict) -> float:
-    common = common_weight(*_unpack(a), *_unpack(b))
+    common = common_weight(*unpack(a), *unpack(b))
     return common / (a["total"] + b["total"] - common)

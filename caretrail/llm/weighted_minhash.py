@@ -13,6 +13,11 @@ KEYS_PER_BLOCK = 256
 DRAWS_PER_SAMPLE = 5
 
 
+def unpack(vector: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted set of a row that holds its ``keys`` and ``weights`` as bytes."""
+    return np.frombuffer(vector["keys"], np.uint64), np.frombuffer(vector["weights"], np.float64)
+
+
 def samples(keys: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:
     """Hashed samples of a non-empty set. Two sets agree in each with a probability equal to their similarity."""
     lowest, chosen = np.full(n_samples, np.inf, np.float32), np.zeros(n_samples, np.uint64)

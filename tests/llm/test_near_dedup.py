@@ -9,10 +9,11 @@ from itertools import combinations
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from caretrail.llm import jobs, near_dedup
+from caretrail.llm import crowds, jobs, near_dedup
 from caretrail.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from caretrail.llm.weighted_minhash import samples
 from tests.llm.corpus import frame, odd_rows, prose, replace_words, with_clashing_columns
@@ -92,6 +93,65 @@ def test_near_copies_are_found_however_large_their_group_is(spark):
     assert_rows(found, [(doc_id, 0) for doc_id in range(151)] + [(151, 151)])
 
 
+def edited_copies(n_copies, edits):
+    """Copies of one made-up text, each with one of the numbers of ``edits`` in words that other copies may have too."""
+    draw, source = random.Random(3), prose(9, 150)
+    places = [draw.sample(range(150), draw.choice(edits)) for _ in range(n_copies)]
+    return [(n, replace_words(source, own, f"e{n % 5}x")) for n, own in enumerate(places)]
+
+
+def classes_of_similar_pairs(rows):
+    classes = {doc_id: {doc_id} for doc_id, _ in rows}
+    for a, b in similar_pairs(rows):
+        if b not in classes[a]:
+            classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
+    return [(doc_id, min(members), len(members), doc_id != min(members)) for doc_id, members in classes.items()]
+
+
+def test_copies_that_narrowly_miss_each_other_are_not_all_paired(spark, monkeypatch):
+    counts, verified = [], near_dedup._verified
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    rows = edited_copies(400, edits=[3, 4])
+    assert_rows(near_duplicate_classes(frame(spark, rows)), classes_of_similar_pairs(rows))
+    assert sum(counts) < 75 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+@pytest.mark.parametrize("n_drawn", [1, 3, 60])
+def test_matching_nodes_of_a_crowd_share_a_bucket_whatever_its_centre(threshold, n_drawn):
+    draw, keys = np.random.default_rng(n_drawn), np.arange(1, 81, dtype=np.uint64)
+    flipped = draw.random((120, 80)) < draw.uniform(0, 0.6 * (1 - threshold), (120, 1))
+    weights = ((keys <= 60) ^ flipped) * draw.uniform(1, 4, 80) * draw.uniform(0.88, 1.12, (120, 1))
+    vectors = [
+        {"keys": keys[own > 0].tobytes(), "weights": own[own > 0].tobytes(), "shared": own.sum(), "private": n % 3.0}
+        for n, own in enumerate(weights)
+    ]
+    [centre] = crowds._centre(pa.Table.from_pylist([{"crowd": bytes(16), **v} for v in vectors[:n_drawn]])).to_pylist()
+    described = [crowds._deviations({"node": b"n", **vector}, centre, threshold).to_pylist() for vector in vectors]
+    buckets = [{row["bucket"]: row for row in rows} for rows in described]
+
+    def matches(a, b):
+        union = weights[[a, b]].max(axis=0).sum() + vectors[a]["private"] + vectors[b]["private"]
+        return weights[[a, b]].min(axis=0).sum() >= threshold * union
+
+    pairs = [(buckets[a], buckets[b]) for a, b in combinations(range(120), 2) if matches(a, b)]
+    assert len(pairs) > 100
+    for one, other in pairs:
+        both = [(one[bucket], other[bucket]) for bucket in one.keys() & other.keys()]
+        assert any(min(a["reach"], b["reach"]) >= a["need"] + b["need"] for a, b in both)
+
+
+def test_a_crowd_loses_no_link_when_nothing_is_broadcast(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODES_PER_BUCKET", 1)
+    rows = edited_copies(150, edits=[1, 2, 3, 4, 5])
+    assert_rows(near_duplicate_classes(frame(shuffling_spark, rows)), classes_of_similar_pairs(rows))
+
+
 def test_boilerplate_neither_joins_different_texts_nor_parts_equal_ones(spark):
     footers = [prose(1000 + n, 30) for n in range(2)]
     texts = [f"{prose(n, 150)} {footers[n % 2]}" for n in range(100)] + [f"{prose(0, 150)} {footers[1]}"]
