@@ -67,6 +67,7 @@ def event_extract(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the page-view extract: categorised page views with visitor attributes and the authorized flag."""
     data = Dataset(spark, data_dir)
     attributes = ["identity_type", "npi_number", "primary_specialty"]
-    rows = catalog.categorize_events(roster.visitor_events(data.events, data.visitors, attributes), data.catalog)
+    views = roster.visitor_events(data.events, data.visitors, attributes, salt="event_id")
+    rows = catalog.categorize_events(views, data.catalog)
     extract = rows.select("event_id", "url_category_id", "dg_id", "authorized", *attributes, "event_ts", *SITE_TOPIC)
     return publish_extract(extract, output_dir, "event_extract")

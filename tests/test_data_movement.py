@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators import audiences, engagement, joins, sessions, usage
 from caretrail.operators.restatement import Basis
+from caretrail.plans import page_views
 from caretrail.plans.dataset import Dataset
 from caretrail.sources.partitioned import PartitionedTable
 from caretrail.sources.scratch import materialize
 from caretrail.sources.versions import Versions
-from tests.support import assert_rows
+from tests.support import assert_rows, write_dataset
 from tests.test_query_plans import operators
 
 N_VISITORS = 4000
@@ -141,3 +144,11 @@ def test_the_hours_of_a_busy_member_are_counted_by_many_tasks(views, visitors, s
     hours = sessions.activity_by_time(audiences.member_events(views, on_two_lists(visitors)), ["hour"], ["list_name"])
     assert_rows(hours, [(name, "hour", 8, 199_989) for name in ("one", "two")])
     assert max(map(largest_share, shuffled)) < 0.5
+
+
+def test_the_page_view_extract_shares_a_busy_visitor_between_tasks(shuffling_spark, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(joins, "FACTS_PER_SLICE", 10)
+    events = [{"event_id": n, "dg_id": "busy", "event_ts": datetime(2017, 3, 1)} for n in range(400)]
+    data_dir = write_dataset(tmp_path, web_events=events, visitors=[{"visitor_id": 1, "dg_id": "busy"}])
+    assert_rows(page_views.event_extract(shuffling_spark, data_dir).select("event_id"), [(n,) for n in range(400)])
+    assert largest_share(shuffled[-1]) < 0.5
