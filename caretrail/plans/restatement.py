@@ -69,7 +69,7 @@ class SessionHistory:
             listed, others = first.by_standing(materialize(first.sessions(self.data.raw_events)))
             run_together(
                 self.spark,
-                partial(self.table.create, listed, folder),
+                partial(self.table.create, listed, folder, rebalance=False),
                 partial(self.withheld.create, others, folder),
                 partial(_record_movements, row_changes(listed.limit(0), listed, KEY), FIRST, folder),
                 partial(store_parquet, first.visitors, f"{folder}/roster"),

@@ -56,9 +56,9 @@ class PartitionedTable:
         then, now = set(self.folders(version).values()), set(self.folders().values())
         return tuple(read_parquet(self.versions.spark, self.schema, *sorted(own)) for own in (then - now, now - then))
 
-    def create(self, rows: DataFrame, folder: str) -> None:
-        """Write the first rows of the table."""
-        self._write(self._laid_out(rows), folder)
+    def create(self, rows: DataFrame, folder: str, rebalance: bool = True) -> None:
+        """Write the first rows of the table. Rows that come in large and even tasks need no ``rebalance``."""
+        self._write(self._laid_out(rows) if rebalance else rows.withColumn("part", self.partition), folder)
 
     def apply(self, rows: DataFrame, folder: str, removed: DataFrame | None = None) -> None:
         """Delete the stored rows ``removed``, then insert or replace ``rows``. Both are read several times.

@@ -11,6 +11,7 @@ from caretrail.operators import audiences, engagement, joins, sessions, usage
 from caretrail.operators.restatement import Basis
 from caretrail.plans import page_views
 from caretrail.plans.dataset import Dataset
+from caretrail.plans.restatement import SessionHistory
 from caretrail.sources.partitioned import PartitionedTable
 from caretrail.sources.scratch import materialize
 from caretrail.sources.versions import Versions
@@ -152,3 +153,11 @@ def test_the_page_view_extract_shares_a_busy_visitor_between_tasks(shuffling_spa
     data_dir = write_dataset(tmp_path, web_events=events, visitors=[{"visitor_id": 1, "dg_id": "busy"}])
     assert_rows(page_views.event_extract(shuffling_spark, data_dir).select("event_id"), [(n,) for n in range(400)])
     assert largest_share(shuffled[-1]) < 0.5
+
+
+def test_a_new_history_writes_its_sessions_without_shuffling_them_again(spark, awkward_dir, tmp_path, monkeypatch):
+    history, written = SessionHistory(Dataset(spark, awkward_dir), str(tmp_path)), []
+    monkeypatch.setattr(history.table, "_write", lambda rows, folder: written.extend(operators(rows)))
+    history.begin()
+    [above] = [above for text, above in written if "ReadSchema" in text and "session_id" in text]
+    assert "Exchange" not in above
