@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.operators import audiences, engagement, joins, sessions, usage
+from caretrail.operators import audiences, engagement, joins, roster, sessions, usage
 from caretrail.operators.restatement import Basis
 from caretrail.plans import page_views
 from caretrail.plans.dataset import Dataset
@@ -161,3 +161,16 @@ def test_a_new_history_writes_its_sessions_without_shuffling_them_again(spark, a
     history.begin()
     [above] = [above for text, above in written if "ReadSchema" in text and "session_id" in text]
     assert "Exchange" not in above
+
+
+def test_a_large_delivery_leaves_the_rest_of_the_roster_in_place(cluster):
+    def people(first, end, file_name):
+        known = {"dg_id": F.nullif("id", F.lit(0)), "file_name": F.lit(file_name)}
+        columns = dict.fromkeys([*roster.DELIVERY_ORDER, *roster.ATTRIBUTES], F.lit(None)) | known
+        rows = cluster.range(first, end, numPartitions=1)
+        return materialize(rows.select([value.cast("string").alias(name) for name, value in columns.items()]))
+
+    merged = roster.merge_roster(people(0, 8000, "a"), people(6000, 9000, "b"))
+    expected = [(str(n) if n else None, "a" if n < 6000 else "b") for n in range(9000)]
+    assert_rows(merged.select("dg_id", "file_name"), expected)
+    assert materialize(merged).where("file_name = 'a'").select(F.input_file_name()).distinct().count() == 1
