@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -103,6 +104,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_columns(frames: Iterable[DataFrame]) -> list[set[str]]:
+    """The columns that each Parquet scan in the plans of ``frames`` reads."""
+    plans = "\n".join(physical_plan(frame.select("*")) for frame in frames)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plans)]
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table from rows that give only the columns that matter."""
     return spark.createDataFrame(_arrow_table(name, rows), TABLES[name])

@@ -16,7 +16,16 @@ from caretrail.sources.tables import read_table
 from caretrail.sources.versions import Versions
 from tests.awkward import awkward_tables
 from tests.files import archive, deliver, workbook
-from tests.support import assert_rows, latest_part, run_sql, stop_at, with_small_blocks, write_dataset
+from tests.support import (
+    assert_rows,
+    latest_part,
+    recorded_actions,
+    run_sql,
+    scanned_columns,
+    stop_at,
+    with_small_blocks,
+    write_dataset,
+)
 
 
 def test_loading_a_dataset_twice_replaces_it(spark, tmp_path):
@@ -69,6 +78,40 @@ def test_a_dataset_keeps_line_breaks_and_quarantines_malformed_records(spark, tm
     assert_rows(stored("quarantine", "record", "reason"), malformed.items())
 
 
+def test_a_dataset_types_each_table_once_and_counts_its_records_meanwhile(spark, tmp_path):
+    for name in ingestion.EXPORT_LAYOUTS:
+        deliver(tmp_path / "csv" / name, {"part.csv": ",dg_id\n0,A\n"})
+    with recorded_actions(spark) as frames:
+        ingestion.load_dataset(spark, str(tmp_path / "csv"), str(tmp_path))
+    scans = scanned_columns(typed for typed in frames if "cells" not in typed.columns)
+    assert sum("cells" in scan for scan in scans) == len(ingestion.EXPORT_LAYOUTS)
+    assert sum({"suspected_bot", "reason"} <= scan for scan in scans) == 2
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_dataset_keeps_repeated_and_missing_ids(request, session, tmp_path):
+    # The files are made up: a bot is listed twice, another has no id, and two records are malformed.
+    views = ["1,A,2017-03-01 10:00:00"] * 2 + ["2,B,2017-03-01 10:00:00", "3,,2017-03-01 10:00:00", "4,,", "5,A,soon"]
+    exports = {
+        "visitors": ",dg_id,suspected_bot\n0,A,\n1,B,Y\n1,B,Y\n2,,Y\nx,A,Y\n",
+        "web_events": "\n".join([",dg_id,timestamp", *views]),
+        "devices": "machine_fingerprint,platform,mobile\n,,\n,,\n",
+        "url_categories": "url\n",
+    }
+    for name, body in exports.items():
+        deliver(tmp_path / "csv" / name, {"part.csv": body})
+    spark = request.getfixturevalue(session)
+    report = ingestion.load_dataset(spark, str(tmp_path / "csv"), str(tmp_path))
+    expected = [("visitors", 5, 4, 3, 6), ("web_events", 6, 3, 0, 2), ("devices", 2, 2, 0, 0)]
+    assert_rows(report, [*expected, ("url_categories", 0, 0, 0, 0)])
+
+    set_aside = latest_part(spark, tmp_path, "dataset", "set_aside.parquet").select("event_id", "reason")
+    assert_rows(set_aside, [(2, "suspected bot"), (2, "suspected bot"), (4, "no time")])
+    quarantine = latest_part(spark, tmp_path, "dataset", "quarantine.parquet")
+    refused = [("part.csv", 4, "invalid id", "x,A,Y", "visitors")]
+    assert_rows(quarantine, [*refused, ("part.csv", 5, "invalid event_ts", "5,A,soon", "web_events")])
+
+
 def test_files_load_whatever_their_names(spark, tmp_path):
     first = {"day 1.csv": "dg_id\nA\n", "_c.csv": "dg_id\nB\n"}
     later = {"day%201.csv": "dg_id\nC\n", "f.csv.gz": gzip.compress(b"dg_id\nD\n"), "nothing.csv": ""}
