@@ -58,11 +58,16 @@ def submitted_list_reports(
     data = Dataset(spark, data_dir, lists_csv)
     lists, members = data.target_lists.select("list_name").distinct(), data.members(*engagement.PROFILE)
     flagged = roster.flag_excluded_visitors(data.visitors)
+    lists = materialize(lists)
     of_members, of_views = run_together(
         spark,
         partial(_engagement_reports, data, lists, members, periods, months),
-        partial(_content_reports, data, members, roster.filter_visitors(flagged, designation, specialty_contains)),
+        partial(_content_reports, data, members),
     )
+    selected = roster.select_cohort(roster.filter_visitors(flagged, designation, specialty_contains), data.target_lists)
+    # Everyone selected is a member, so the summary already shows whether they have a page view.
+    active = of_members["npi_summary_target_lists"].where(F.col("has_event") == 1)
+    of_members["select_cohort"] = roster.flag_has_event(selected, active).select(audiences.SELECTION)
 
     with ExtractSets(spark, output_dir, "list_reports", "list_name").publish(lists, of_members | of_views) as stored:
         records = [
@@ -146,7 +151,7 @@ def _engagement_reports(
     data: Dataset, lists: DataFrame, members: DataFrame, periods: Periods, months: Sequence[date]
 ) -> dict[str, DataFrame]:
     """The reports that follow from one summary of the lists and the cohort."""
-    everyone = audiences.with_baseline(members, data.cohort)
+    everyone = materialize(audiences.with_baseline(members, data.cohort))
     both = materialize(engagement.npi_summary(data.events, everyone, data.catalog, audiences.AUDIENCE, periods, months))
     summary = both.where("not is_baseline").drop("is_baseline")
     return {
@@ -157,15 +162,13 @@ def _engagement_reports(
     }
 
 
-def _content_reports(data: Dataset, members: DataFrame, eligible: DataFrame) -> dict[str, DataFrame]:
+def _content_reports(data: Dataset, members: DataFrame) -> dict[str, DataFrame]:
     """The reports that follow from the members' own page views, which are picked out once."""
     own = narrow_to(data.events, members.select("dg_id"))
     keyed = with_url_keys(own, "url", data.hcp_brands)
     own = materialize(keyed.select("dg_id", "session_id", "host", "clean_url", "root"))
     views = audiences.member_events(own, members.select("list_name", "dg_id", "primary_specialty"))
-    audience = roster.flag_has_event(roster.select_cohort(eligible, data.target_lists), own)
     return {
-        "select_cohort": audience.select(audiences.SELECTION),
         "sessions_by_site_category": audiences.sessions_by_site_category(views, data.catalog),
         "pharma_sessions_by_disease": audiences.pharma_sessions_by_disease(views, data.catalog),
         "top_hosts": audiences.top_hosts(views),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,7 @@ from tests.support import (
     physical_plan,
     recorded_actions,
     run_sql,
+    scanned_columns,
     stop_at,
     write_dataset,
 )
@@ -97,6 +99,28 @@ def test_each_submitted_list_gets_eight_reports_that_only_its_own_resubmission_r
         assert [row["list_name"] for row in csv_rows(folders[owner] / report)] == [owner] * n_rows
 
 
+def test_list_reports_share_their_steps_and_keep_repeated_and_missing_ids(spark, tmp_path):
+    oncologist = {"professional_designation": "Physician", "primary_specialty": "Oncology"}
+    npis = [("A", 1), ("A", 1), ("idle", 2), (None, 3), ("untimed", 4), ("bot", 5)]
+    visitors = [oncologist | {"dg_id": name, "npi_number": npi} for name, npi in npis]
+    visitors[-1]["suspected_bot"] = "Y"
+    views = [{"dg_id": name, "event_ts": datetime(2017, 3, 1)} for name in ("A", "A", None, "bot")]
+    data_dir = write_dataset(tmp_path / "data", visitors=visitors, web_events=[*views, {"dg_id": "untimed"}])
+    lists = deliver(tmp_path / "lists", {"a.csv": "list_name,npi_number\nL,1\nL,1\nL,2\nL,3\nL,4\nL,5\nL,\nM,1\n"})
+    with recorded_actions(spark) as frames:
+        client_reports.submitted_list_reports(spark, data_dir, lists, str(tmp_path))
+
+    folder = Path(ExtractSets(spark, str(tmp_path), "list_reports", "list_name").latest("L").removeprefix("file:"))
+    selected = [(row["dg_id"], row["exclude"], row["has_event"]) for row in csv_rows(folder / "select_cohort")]
+    inactive = [("idle", "0", "0"), ("", "0", "0"), ("untimed", "0", "0"), ("bot", "1", "0")]
+    assert_rows(selected, [("A", "1", "1")] * 2 + inactive)
+
+    selection = scanned_columns(frame for frame in frames if "exclude" in frame.columns)
+    assert {"dg_id"} not in selection
+    summary = [frame for frame in frames if {"is_baseline", "persona"} <= set(frame.columns)]
+    assert summary and not any("visitors.parquet" in file for frame in summary for file in frame.inputFiles())
+
+
 def test_after_a_stop_each_owner_has_all_old_or_all_new_extracts(spark, tmp_path):
     sets = ExtractSets(spark, str(tmp_path), "sets", "owner")
 
